@@ -34,7 +34,9 @@ def statement_for(job: Job) -> str | None:
     It lies beside the job's code under the job's name. Estimates and learned results have none.
     """
     source = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not source.is_file():
-        return None
-    common = resources.files(plans) / "common_tables.sql"
-    return common.read_text(encoding="utf-8") + source.read_text(encoding="utf-8")
+    return with_common_tables(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def with_common_tables(select: str) -> str:
+    """A whole statement from a SELECT that uses the named subqueries which all statements share."""
+    return (resources.files(plans) / "common_tables.sql").read_text(encoding="utf-8") + select

@@ -56,10 +56,11 @@ def duplicate_stats(group_size: ColumnOrName) -> dict[str, Column]:
 
 def capacity_stats(group_size: str, capacity: int) -> dict[str, Column]:
     """Aggregates over group sizes that tell what keeping ``capacity`` rows per group would do."""
+    size = F.col(group_size)
     return {
-        "kept": sum_or_zero(F.expr(f"least(`{group_size}`, {capacity})")),
-        "surplus": sum_or_zero(F.expr(f"greatest(`{group_size}` - {capacity}, 0)")),
-        "groups_over": F.count_if(F.expr(f"`{group_size}` > {capacity}")),
+        "kept": sum_or_zero(F.when(size > capacity, capacity).otherwise(size)),
+        "surplus": sum_or_zero(F.when(size > capacity, size - capacity)),
+        "groups_over": F.count_if(size > capacity),
     }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from decantry.functions import ColumnOrName
 from decantry.functions.text import default_if_null
-from decantry.operators.skew import hot_key_test
+from decantry.operators.skew import hot_key_test, pieces_per_hot_key
 from decantry.session import pin
 
 _SLICE, _PLACE, _GROUP, _CARRIED = "_slice", "_place", "_group", "_carried"
@@ -122,7 +122,7 @@ def _accumulate(
 
     # The pinned id lets range bounds fall between rows that tie, even between exact copies.
     hot = pin(rows.where(is_hot).withColumn(_PLACE, F.monotonically_increasing_id()))
-    ranges = hot.repartitionByRange(*keys, *order_by, _PLACE)
+    ranges = hot.repartitionByRange(pieces_per_hot_key(rows.sparkSession), *keys, *order_by, _PLACE)
     sliced = pin(ranges.withColumn(_SLICE, F.spark_partition_id()).drop(_PLACE))
 
     # At most one row per hot key and one per partition, which bounds the broadcast.

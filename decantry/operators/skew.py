@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.decantry.hotKeyRows"
@@ -17,10 +17,15 @@ HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 
 _SIGHTINGS = 50
-_SALTS_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
+def pieces_per_hot_key(spark: SparkSession) -> int:
+    """More pieces than partitions, so that hashing them out gives every partition a like share."""
+    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_test(
     rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = ()
 ) -> Column | None:
@@ -68,7 +73,7 @@ def join_spread(
         return rows.join(table, list(on), how)
     if any(rows.schema[key].simpleString() != table.schema[key].simpleString() for key in on):
         raise TypeError(f"the key {list(on)} must have the same types on both sides")
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = pieces_per_hot_key(rows.sparkSession)
     salt = F.pmod(F.hash(*(row_id or rows.columns)), F.lit(salts))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))

@@ -1,6 +1,6 @@
 -- Named subqueries that the statements beside the jobs build on, in DuckDB's dialect.
 -- They state the rules in the plainest way, with no regard for scale.
-WITH RECURSIVE
+WITH
 clean_vehicles AS (
     SELECT DISTINCT isn, year_built,
            nullif(trim(COLUMNS(* EXCLUDE (isn, year_built)), ' '), '')

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from decantry.catalog import Job, statement_for, with_common_tables
 from decantry.spec import TableSpec
 
 
@@ -22,12 +26,19 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def write_rows(path: Path, spec: TableSpec, rows: Iterable) -> None:
-    """Write a Parquet file. A row is a tuple of the leading columns or a dict of some columns."""
-    named = [row if isinstance(row, dict) else dict(zip(spec.columns, row)) for row in rows]
-    schema = to_arrow_schema(StructType.fromDDL(spec.schema))
+def _arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples. Columns that a tuple does not reach are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
+def write_rows(path: Path, spec: TableSpec, rows: Iterable[tuple] | pa.Table) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(named, schema), path)
+    pq.write_table(rows if isinstance(rows, pa.Table) else _arrow_table(spec.schema, rows), path)
 
 
 def write_register(folder: Path, tables: Mapping[TableSpec, Iterable]) -> str:
@@ -44,6 +55,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def stated(query: Job | str, folder: str) -> pa.Table:
+    """What SQL says: a job's own statement, or a SELECT over the shared subqueries."""
+    return run_sql(folder, statement_for(query) if callable(query) else with_common_tables(query))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
@@ -66,3 +82,16 @@ def _frozen(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC)
     return round(value, 12) if isinstance(value, float) else value
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def largest_partition(result: DataFrame) -> int:
+    """The most rows that one task produces."""
+    rows = result.withColumn("task", F.spark_partition_id()).toArrow()
+    return max(Counter(rows["task"].to_pylist()).values())
