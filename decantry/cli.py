@@ -14,6 +14,7 @@ from decantry.errors import MigrationError
 from decantry.session import build_session
 
 _PLAIN_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
+_SHOW_DEFAULT = "default: %(default)s"
 _JSON_TYPES = ("Sequence[str]", "Sequence[int]", "Sequence[TextRule]", "Mapping[str, str]")
 
 
@@ -22,7 +23,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
@@ -40,7 +42,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, action="store_true")
         elif option.annotation in _PLAIN_TYPES:
             parse = _PLAIN_TYPES[option.annotation]
-            command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+            command.add_argument(flag, type=parse, default=option.default, help=_SHOW_DEFAULT)
         elif option.annotation in _JSON_TYPES:
             command.add_argument(flag, type=json.loads, default=option.default, help="as JSON")
 

@@ -105,7 +105,7 @@ def merge_keeping_keys(
     return known.unionByName(assign_surrogate_keys(inserted, keys, surrogate, start=next_key))
 
 
-def fingerprint_groups(rows: DataFrame, group: Column) -> DataFrame:
+def fingerprint_groups(rows: DataFrame, groups: Sequence[Column]) -> DataFrame:
     """Per group, ``row_count`` and a ``checksum`` of all columns that ignores the order of rows.
 
     The checksum is made of two sums of 64-bit row hashes. The hash skips nulls, so a flag per
@@ -116,4 +116,4 @@ def fingerprint_groups(rows: DataFrame, group: Column) -> DataFrame:
         F.sum(F.xxhash64(*ordering).cast("decimal(28,0)")).cast("string")
         for ordering in (parts, parts[::-1])
     ]
-    return summarize(rows, [group], row_count=row_count(), checksum=F.md5(F.concat_ws(":", *sums)))
+    return summarize(rows, groups, row_count=row_count(), checksum=F.md5(F.concat_ws(":", *sums)))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decantry.concurrency import map_together
 from decantry.operators.aggregates import summarize
-from decantry.operators.skew import join_spread
+from decantry.operators.skew import HotKeys, detect_hot_keys, join_spread
 from decantry.session import pin
 
 _EDGE = ("high", "low")
@@ -25,28 +28,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        shortened = pin(_skip_to_lowest(links))
-        merged = pin(_merge_lower_neighbours(shortened))
-        links = merged.select(*_EDGE)
-        if merged.where("moved").isEmpty():
-            return links.toDF("node", "component")
+        # The first step leaves the upper ends as they are, so one look serves both steps.
+        hot_high, hot_low = map_together(
+            links.sparkSession, partial(detect_hot_keys, links), (["high"], ["low"])
+        )
+        links = pin(_merge_lower_neighbours(_skip_to_lowest(links, hot_low), hot_high))
+        if links.where("moved").isEmpty():
+            return links.selectExpr("high AS node", "low AS component")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return summarize(links, ["high"], lowest=F.min("low"))
 
 
-def _skip_to_lowest(links: DataFrame) -> DataFrame:
+def _skip_to_lowest(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Point every edge past its lower end, at that end's lowest neighbour."""
     onward = _lowest_neighbours(links).toDF("low", "lowest")
-    return join_spread(links, onward, ["low"], "left", _EDGE).selectExpr(
+    return join_spread(links, onward, ["low"], "left", _EDGE, hot).selectExpr(
         "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
-def _merge_lower_neighbours(links: DataFrame) -> DataFrame:
+def _merge_lower_neighbours(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Leave every node one lower neighbour, and tie its other lower neighbours to that one."""
-    rewired = join_spread(links, _lowest_neighbours(links), ["high"], "inner", _EDGE).selectExpr(
+    neighbours = join_spread(links, _lowest_neighbours(links), ["high"], "inner", _EDGE, hot)
+    rewired = neighbours.selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
     )
     return summarize(rewired, _EDGE, moved=F.max("moved"))

@@ -157,7 +157,8 @@ def check_sequence(rows: DataFrame, key: str, index: str) -> DataFrame:
     """
     place = F.col(index).cast("bigint")
     marks = [record(place=place, filled=True), record(place=place + 1, filled=False)]
-    places = summarize(rows.select(key, one_row_each(marks)), [key, "place"], filled=F.max("filled"))
+    marked = rows.select(key, one_row_each(marks))
+    places = summarize(marked, [key, "place"], filled=F.max("filled"))
     return aggregate_having(
         places,
         [key],

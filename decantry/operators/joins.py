@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from decantry.functions.text import describe_row
 from decantry.operators.constraints import check_unique, require_none
-from decantry.operators.skew import join_spread
+from decantry.operators.skew import HotKeys, join_spread
 
 # Up to this many entries, a lookup table becomes part of the plan instead of being joined.
 INLINE_ROWS = 128
@@ -69,10 +69,10 @@ def decode(
 
 
 def resolve_parent_key(
-    children: DataFrame, parents: DataFrame, on: Sequence[str], key: str, row_id: Sequence[str] = ()
+    children: DataFrame, parents: DataFrame, on: Sequence[str], key: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Give each child the surrogate ``key`` of its parent. A child without one fails the job."""
-    resolved = join_spread(children, parents.select(*on, key), on, "left", row_id)
+    resolved = join_spread(children, parents.select(*on, key), on, "left", hot=hot)
     message = describe_row(f"no {key} for {{}}", F.to_json(F.struct(*on)))
     return resolved.withColumn(key, F.coalesce(key, F.raise_error(message)))
 
@@ -83,6 +83,7 @@ def resolve_reference(
     on: Sequence[str],
     values: Sequence[str],
     row_id: Sequence[str] = (),
+    hot: HotKeys | None = None,
     unambiguous: bool = False,
 ) -> DataFrame:
     """Append the ``values`` of the entity that goes by an alias; they are null on a miss.
@@ -93,7 +94,7 @@ def resolve_reference(
     if unambiguous:
         require_none(check_unique(named.distinct(), on), "aliases with several holders")
     holders = named.groupBy(*on).agg(F.min(_MATCH).alias(_MATCH)).select(*on, f"{_MATCH}.*")
-    return join_spread(rows, holders, on, "left", row_id)
+    return join_spread(rows, holders, on, "left", row_id, hot)
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,17 +103,17 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def matching_rows(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], row_id: Sequence[str] = ()
+    rows: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return join_spread(rows, distinct_keys(other, on), on, "left_semi", row_id)
+    return join_spread(rows, distinct_keys(other, on), on, "left_semi", hot=hot)
 
 
 def orphan_rows(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], row_id: Sequence[str] = ()
+    rows: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys | None = None
 ) -> DataFrame:
     """The rows whose key is null or does not occur in ``other``."""
-    return join_spread(rows, distinct_keys(other, on), on, "left_anti", row_id)
+    return join_spread(rows, distinct_keys(other, on), on, "left_anti", hot=hot)
 
 
 def join_related(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from decantry.functions import ColumnOrName
 from decantry.functions.text import default_if_null
-from decantry.operators.skew import hot_key_test, pieces_per_hot_key
+from decantry.operators.skew import detect_hot_keys, most_pieces
 from decantry.session import pin
 
 _SLICE, _PLACE, _GROUP, _CARRIED = "_slice", "_place", "_group", "_carried"
@@ -116,13 +116,15 @@ def _accumulate(
         window = Window.partitionBy(*columns).orderBy(*order_by)
         return so_far.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    is_hot = hot_key_test(rows, keys, row_id)
-    if is_hot is None:
+    hot_keys = detect_hot_keys(rows, keys, row_id)
+    if not hot_keys:
         return rows.withColumn(name, within(*keys))
+    is_hot = hot_keys.is_hot()
+    slices = min(sum(hot_keys.pieces_by_hash.values()), most_pieces(rows.sparkSession))
 
     # The pinned id lets range bounds fall between rows that tie, even between exact copies.
     hot = pin(rows.where(is_hot).withColumn(_PLACE, F.monotonically_increasing_id()))
-    ranges = hot.repartitionByRange(pieces_per_hot_key(rows.sparkSession), *keys, *order_by, _PLACE)
+    ranges = hot.repartitionByRange(slices, *keys, *order_by, _PLACE)
     sliced = pin(ranges.withColumn(_SLICE, F.spark_partition_id()).drop(_PLACE))
 
     # At most one row per hot key and one per partition, which bounds the broadcast.

@@ -17,7 +17,8 @@ from decantry.operators.joins import distinct_keys, matching_rows, take_if_small
 from decantry.operators.projection import compute_once
 from decantry.operators.skew import join_spread
 
-INLINE_RULES = 64
+# More rules would make the generated method too large for the JVM to compile to machine code.
+INLINE_RULES = 48
 
 _PREFIX_LENGTH = 4
 _PREFIX, _WINNER = "_prefix", "_winner"

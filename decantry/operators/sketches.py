@@ -92,7 +92,7 @@ def hash_position(value: Column | str) -> Column:
 def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows from each stratum, with their ``draw_no`` and the ``stratum_size``.
 
-    The draw follows a seeded hash of the unique ``key``, so row order and partitioning don't matter.
+    The draw follows a seeded hash of the unique ``key``, so the order of rows does not matter.
     """
     lot = F.xxhash64(F.lit(seed), key)
     drawn = top_k_per_group(rows, [stratum], [lot, key], size, "draw_no")

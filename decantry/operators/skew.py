@@ -6,7 +6,8 @@ sample taken here only decides where rows are processed; every row is still proc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,41 @@ _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
-def pieces_per_hot_key(spark: SparkSession) -> int:
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of some key columns, each with the number of pieces to cut its rows into.
+
+    Values are remembered by hash, so they can be sought in any table with equally typed columns.
+    """
+
+    columns: Sequence[str]
+    pieces_by_hash: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces_by_hash)
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.columns).isin(list(self.pieces_by_hash))
+
+    def pieces(self) -> Column:
+        """The number of pieces of a row's key, which is 1 unless it is hot."""
+        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces_by_hash.items())
+        of_hot_key = F.expr(f"map({entries})")[F.xxhash64(*self.columns)]
+        return F.when(self.is_hot(), of_hot_key).otherwise(1)
+
+
+NO_HOT_KEYS = HotKeys((), {})
+
+
+def most_pieces(spark: SparkSession) -> int:
     """More pieces than partitions, so that hashing them out gives every partition a like share."""
-    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return _PIECES_PER_PARTITION * int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(
-    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = ()
-) -> Column | None:
-    """A condition that is true for the rows of hot keys, or None if no key is hot.
+def detect_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = ()) -> HotKeys:
+    """The keys with about ``spark.decantry.hotKeyRows`` rows or more, judged by a sample.
 
-    Keys are remembered by hash, so the condition fits any table with equally typed key columns.
     ``row_id`` names columns that tell rows apart. Sampling on them is a plain filter, which Spark
     moves below joins and de-duplication, so that little of the work behind ``rows`` is repeated.
     """
@@ -42,13 +67,14 @@ def hot_key_test(
     else:
         sample = rows.sample(1 / one_in, seed=0)
     hottest = (
-        sample.groupBy(F.xxhash64(*keys).alias("key_hash"))
+        sample.groupBy(F.xxhash64(*keys))
         .count()
         .where(f"count >= {threshold // one_in}")
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return F.xxhash64(*keys).isin([row.key_hash for row in hottest]) if hottest else None
+    most = most_pieces(rows.sparkSession)
+    return HotKeys(keys, {key: min(sightings, most) for key, sightings in hottest})
 
 
 def join_spread(
@@ -57,25 +83,24 @@ def join_spread(
     on: Sequence[str],
     how: str = "inner",
     row_id: Sequence[str] = (),
-    keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, however unevenly keys occur.
 
     Rows of hot keys get a salt, and their few partners are repeated once per salt. The salt is a
     hash of ``row_id`` (by default the whole row), so a repeated task sends each row the same way.
-    Nothing is hinted: Spark broadcasts ``table`` only if it finds it small. If ``rows`` is costly to
-    sample, ``keys_like`` gives a cheaper table with the same keys.
+    The ``hot`` keys are sampled from ``rows`` unless the caller knows them already. Nothing is
+    hinted: Spark broadcasts ``table`` only if it finds it small.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread")
-    is_hot = hot_key_test(rows, on, row_id) if keys_like is None else hot_key_test(keys_like, on)
-    if is_hot is None:
+    if hot is None:
+        hot = detect_hot_keys(rows, on, row_id)
+    if not hot:
         return rows.join(table, list(on), how)
     if any(rows.schema[key].simpleString() != table.schema[key].simpleString() for key in on):
         raise TypeError(f"the key {list(on)} must have the same types on both sides")
-    salts = pieces_per_hot_key(rows.sparkSession)
-    salt = F.pmod(F.hash(*(row_id or rows.columns)), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    pieces = hot.pieces()
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*(row_id or rows.columns)), pieces))
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

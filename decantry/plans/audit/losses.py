@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decantry.functions.dates import parse_numeric_date
 from decantry.functions.numbers import as_total
 from decantry.operators.aggregates import (
     aggregate_having,
@@ -14,9 +15,10 @@ from decantry.operators.aggregates import (
     value_counts,
 )
 from decantry.operators.changes import differing_fields
-from decantry.operators.joins import distinct_keys, join_related
+from decantry.operators.joins import distinct_keys, join_related, orphan_rows
 from decantry.operators.reconcile import Tally, tabulate
 from decantry.operators.rules import rule_hits
+from decantry.operators.skew import NO_HOT_KEYS
 from decantry.plans.load.fines import convert_fines
 from decantry.plans.load.vehicles import (
     classified_vehicles,
@@ -27,7 +29,6 @@ from decantry.plans.load.vehicles import (
 )
 from decantry.plans.register import Register
 from decantry.plans.schemas import FLAT_FINES, FLAT_VEHICLES, PLATE_LIMIT, VIN_POWERTRAIN_RULE
-from decantry.functions.dates import parse_numeric_date
 
 VEHICLE_ATTRIBUTES = (
     "personnel_id",
@@ -79,14 +80,14 @@ def unresolved_fine_causes(
         amount_total=as_total(F.sum("amount")),
         first_isn=F.min("source_isn"),
     )
-    loaded = distinct_keys(leading_rows(register.clean(FLAT_VEHICLES), plate_limit), ["plate_no"])
+    loaded = leading_rows(register.clean(FLAT_VEHICLES), plate_limit)
     extracted = summarize(register.trimmed(FLAT_VEHICLES), ["plate_no"], ranked=F.max(has_vin()))
     cause = (
         "CASE WHEN plate_no IS NULL THEN 'NO_PLATE' WHEN ranked THEN 'SURPLUS_PLATE'"
         " WHEN NOT ranked THEN 'HELD_VEHICLE' ELSE 'NEVER_REGISTERED' END AS cause"
     )
     return (
-        fined.join(loaded, "plate_no", "left_anti")
+        orphan_rows(fined, loaded, ["plate_no"], NO_HOT_KEYS)
         .join(extracted, "plate_no", "left")
         .selectExpr("plate_no", cause, "fines", "amount_total", "first_isn")
     )

@@ -109,6 +109,21 @@ rejects AS (
                  format('fine {} on plate {}', fine_no, coalesce(plate_no, 'null'))
           FROM fines WHERE vin IS NULL) AS both_kinds (source_file, source_isn, reason, detail)
 ),
+load_figures (check_no, label, figure) AS (
+    VALUES
+    (1, 'one vehicle per VIN', (SELECT count(*) FROM vehicles)),
+    (2, 'plates within the limit', (SELECT count(*) FROM ranked WHERE place <= 3)),
+    (3, 'vehicle rows loaded or rejected', (SELECT count(*) FROM ranked)),
+    (4, 'vehicles with a standard type',
+        (SELECT count(*) FROM vehicles WHERE vehicle_type_code <> 'UN')),
+    (5, 'vehicles with a powertrain', (SELECT count(powertrain_code) FROM vehicles)),
+    (6, 'powertrains taken from the VIN', (SELECT count(rule_id) FROM vehicles)),
+    (7, 'fines', (SELECT count(*) FROM fines)),
+    (8, 'offences', (SELECT count(*) FROM offences)),
+    (9, 'payments', (SELECT count(*) FROM payments)),
+    (10, 'fines with a vehicle', (SELECT count(vin) FROM fines)),
+    (11, 'rejects', (SELECT count(*) FROM rejects))
+),
 last_corrections AS (
     SELECT DISTINCT ON (isn) * FROM vehicle_corrections
     ORDER BY isn, changed_at DESC, correction_id DESC
@@ -136,7 +151,8 @@ expected_files (file_name, header) AS (
             'parent_key,occurrence_index,paid_yyyymmdd,paid_amount,payment_method')
 ),
 delivered AS (
-    SELECT *, max(content) FILTER (line_no = 1) OVER (PARTITION BY delivery_id, file_name) AS header,
+    SELECT *,
+           max(content) FILTER (line_no = 1) OVER (PARTITION BY delivery_id, file_name) AS header,
            CASE WHEN regexp_full_match(',' || content, '(,("([^"]|"")*"|[^",\r\n]*))+') THEN [
                nullif(trim(if(raw[2] = '"', replace(raw[3:-2], '""', '"'), raw[2:]), ' '), '')
                FOR raw IN regexp_extract_all(',' || content, ',("([^"]|"")*"|[^",]*)')]

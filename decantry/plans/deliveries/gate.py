@@ -10,7 +10,13 @@ from decantry.operators.aggregates import summarize
 from decantry.operators.constraints import require_none
 from decantry.operators.projection import compute_once, record
 from decantry.plans.register import Register
-from decantry.plans.schemas import DELIVERY_LINES, FILE_NAMES, FLAT_FINES, FLAT_TABLES, FLAT_VEHICLES
+from decantry.plans.schemas import (
+    DELIVERY_LINES,
+    FILE_NAMES,
+    FLAT_FINES,
+    FLAT_TABLES,
+    FLAT_VEHICLES,
+)
 from decantry.sources.manifest import MANIFEST_FILE, reported_counts
 from decantry.spec import TableSpec
 
@@ -93,7 +99,7 @@ def count_faults() -> Column:
     return F.expr(
         """
         transform(filter(files, file -> file.reported != file.actual), file ->
-            format_string('%s holds %d records, not %d', file.file_name, file.actual, file.reported))
+            printf('%s holds %d records, not %d', file.file_name, file.actual, file.reported))
         """
     )
 

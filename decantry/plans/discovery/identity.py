@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from decantry.functions.text import cut, empty_to_null, fold_identifier
 from decantry.operators.aggregates import aggregate_having, summarize, value_counts
 from decantry.operators.components import connected_components
-from decantry.operators.joins import distinct_keys, join_related
+from decantry.operators.joins import distinct_keys, join_related, orphan_rows
 from decantry.operators.near_match import nearest_within_one_edit
 from decantry.operators.projection import one_row_each, record
+from decantry.operators.skew import NO_HOT_KEYS
 from decantry.plans.load.fines import convert_fines
 from decantry.plans.load.vehicles import has_vin, leading_rows
 from decantry.plans.register import Register
@@ -69,8 +70,8 @@ def suggest_plate_matches(
     loaded = loaded.withColumn("folded", folded).toDF("suggested_plate", "folded")
 
     fined = value_counts(convert_fines(register.clean(FLAT_FINES)), ["plate_no"], "fines")
-    extracted = distinct_keys(register.trimmed(FLAT_VEHICLES), ["plate_no"])
-    unknown = pin(fined.join(extracted, "plate_no", "left_anti").withColumn("folded", folded))
+    unknown = orphan_rows(fined, register.trimmed(FLAT_VEHICLES), ["plate_no"], NO_HOT_KEYS)
+    unknown = pin(unknown.withColumn("folded", folded))
     nearest = nearest_within_one_edit(unknown, loaded, "folded", "suggested_plate")
     return join_related(unknown, nearest, ["folded"], row_id=["plate_no"]).select(
         "plate_no", "suggested_plate", "distance", "candidates", "fines"

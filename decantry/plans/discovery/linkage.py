@@ -92,7 +92,7 @@ def index_vehicles(vehicles: DataFrame, loose: DataFrame) -> DataFrame:
     if lengths:
         starts = F.array(*(F.upper(cut("vin", 0, length)) for (length,) in lengths))
         fragments = vehicles.withColumn("fragment", F.explode(starts))
-        sought = matching_rows(fragments, loose, ["fragment"], row_id=["vin"])
+        sought = matching_rows(fragments, loose, ["fragment"])
         entries.append(sought.select("vin", _signatures(with_fragment=True)))
     return summarize(stack(entries), ["signature"], tied=row_count(), linked_vin=F.min("vin"))
 
@@ -120,12 +120,11 @@ def link_to_vehicles(rows: DataFrame, min_probability: float) -> DataFrame:
         lambda: pin(_comparable(surviving_rows(identified))),
         lambda: pin(_comparable(unidentified).withColumn("fragment", fragment).distinct()),
     )
+    probes = loose.select("*", _signatures())
     learned, hits = run_together(
         rows.sparkSession,
         lambda: learn_agreement(_comparable(with_base_vin(identified)), vehicles),
-        lambda: join_related(
-            loose.select("*", _signatures()), index_vehicles(vehicles, loose), ["signature"], ["isn"]
-        ),
+        lambda: join_related(probes, index_vehicles(vehicles, loose), ["signature"], ["isn"]),
     )
 
     # A row has at most one hit per combination, so these windows are small.

@@ -56,7 +56,7 @@ def legacy_value_counts(
 
 
 def profile_fine_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the text of the nested fines: missing values, widths and estimated distinct counts."""
+    """Profile the text of the nested fines: missing values, widths and estimated variety."""
     fines = Register(spark, data_dir).stored(SOURCE_FINES)
     tables = [
         fines.select(*SOURCE_FINES.text_columns),

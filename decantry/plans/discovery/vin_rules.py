@@ -52,7 +52,9 @@ def unruled_descriptors(register: Register) -> DataFrame:
 
 
 def _with_candidates(descriptors: DataFrame) -> DataFrame:
-    places = (record(vin_position=at, vin_char=cut("head", at - 1, at)) for at in DESCRIPTOR_POSITIONS)
+    places = [
+        record(vin_position=at, vin_char=cut("head", at - 1, at)) for at in DESCRIPTOR_POSITIONS
+    ]
     return descriptors.select("*", maker_of("head").alias("maker"), one_row_each(places))
 
 

@@ -122,4 +122,5 @@ def split_vin_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """View each stored VIN as maker, descriptor, serial and the suffix of a further plate."""
     vin = F.trim("vin")
     records = Register(spark, data_dir).stored(SOURCE_VEHICLES)
-    return records.select("isn", *split_fixed_width(vin, VIN_LAYOUT), has_vin(vin).alias("complete"))
+    pieces = split_fixed_width(vin, VIN_LAYOUT)
+    return records.select("isn", *pieces, has_vin(vin).alias("complete"))

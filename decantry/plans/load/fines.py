@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decantry.functions.dates import parse_numeric_date
+from decantry.operators.aggregates import aggregate_having
 from decantry.operators.joins import decode, resolve_reference
 from decantry.operators.routing import RejectKind, flag_rows, union_rejects
+from decantry.operators.skew import HotKeys
 from decantry.plans.load.vehicles import build_vehicle_plate
 from decantry.plans.schemas import FILE_NAMES, FLAT_FINES, PLATE_LIMIT
 
@@ -33,18 +35,26 @@ def convert_fines(rows: DataFrame) -> DataFrame:
     )
 
 
+def shared_fine_numbers(rows: DataFrame) -> DataFrame:
+    """The numbers that several fines have, with the first and the last. Copies do no harm."""
+    numbered = rows.dropna(subset=["fine_no"])
+    return aggregate_having(
+        numbered, ["fine_no"], "first_isn < last_isn", first_isn=F.min("isn"), last_isn=F.max("isn")
+    )
+
+
 def decode_status(fines: DataFrame, codes: DataFrame) -> DataFrame:
     return decode(fines, codes, "FINE_STATUS", "status_code", into="status")
 
 
 def resolve_vehicles(
-    fines: DataFrame, plates: DataFrame, also: Sequence[str] = ()
+    fines: DataFrame, plates: DataFrame, also: Sequence[str] = (), hot: HotKeys | None = None
 ) -> DataFrame:
     """Append the ``vin`` that holds a fine's plate, and the columns of ``plates`` in ``also``.
 
     A fine names a plate, never a vehicle. Only loaded plates count, and the lowest VIN wins.
     """
-    return resolve_reference(fines, plates, ["plate_no"], ["vin", *also], row_id=["source_isn"])
+    return resolve_reference(fines, plates, ["plate_no"], ["vin", *also], ["source_isn"], hot)
 
 
 def unresolved_fines(fines: DataFrame) -> DataFrame:
@@ -53,11 +63,15 @@ def unresolved_fines(fines: DataFrame) -> DataFrame:
 
 
 def build_traffic_fine(
-    rows: DataFrame, fine_keys: DataFrame, plates: DataFrame, codes: DataFrame
+    rows: DataFrame,
+    fine_keys: DataFrame,
+    plates: DataFrame,
+    codes: DataFrame,
+    hot_plates: HotKeys | None = None,
 ) -> DataFrame:
     """The rows of table ``traffic_fine``."""
     keyed = convert_fines(rows).join(fine_keys, "source_isn")
-    return decode_status(resolve_vehicles(keyed, plates, also=["vehicle_id"]), codes)
+    return decode_status(resolve_vehicles(keyed, plates, ["vehicle_id"], hot_plates), codes)
 
 
 def build_fine_offence(rows: DataFrame, codes: DataFrame) -> DataFrame:

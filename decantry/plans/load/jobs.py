@@ -31,32 +31,45 @@ from decantry.plans.schemas import (
     FLAT_PAYMENTS,
     FLAT_VEHICLES,
     PLATE_LIMIT,
+    TRAFFIC_FINE,
+    TRAFFIC_FINE_OFFENCE,
+    TRAFFIC_FINE_PAYMENT,
+    VEHICLE,
+    VEHICLE_PLATE,
 )
 from decantry.session import output_folder, pin
 from decantry.sources.tables import write_table
 from decantry.sources.target import Target
 from decantry.spec import TableSpec
 
+_LOADED_FROM = {
+    VEHICLE: FLAT_VEHICLES,
+    VEHICLE_PLATE: FLAT_VEHICLES,
+    TRAFFIC_FINE: FLAT_FINES,
+    TRAFFIC_FINE_OFFENCE: FLAT_OFFENCES,
+    TRAFFIC_FINE_PAYMENT: FLAT_PAYMENTS,
+}
+
 
 def _begin(
     spark: SparkSession,
     data_dir: str,
     target_dir: str | None,
-    source: TableSpec,
+    table: TableSpec,
     strict: bool,
     plate_limit: int = PLATE_LIMIT,
 ) -> Load:
     register = Register(spark, data_dir)
     if strict:
-        require_clean(register, [source])
-    return Load(register, Target(spark, output_folder(spark, target_dir)), plate_limit)
+        require_clean(register, [_LOADED_FROM[table]])
+    return Load(register, Target(spark, output_folder(spark, target_dir)), plate_limit, [table])
 
 
 def load_vehicle(
     spark: SparkSession, data_dir: str, *, target_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load one row per vehicle, with its standard type and derived powertrain."""
-    return _begin(spark, data_dir, target_dir, FLAT_VEHICLES, strict).vehicle.commit().read()
+    return _begin(spark, data_dir, target_dir, VEHICLE, strict).vehicle.commit().read()
 
 
 def load_vehicle_plate(
@@ -71,7 +84,7 @@ def load_vehicle_plate(
 
     Neither table is committed unless the two account for every row that has a VIN.
     """
-    load = _begin(spark, data_dir, target_dir, FLAT_VEHICLES, strict, plate_limit)
+    load = _begin(spark, data_dir, target_dir, VEHICLE_PLATE, strict, plate_limit)
     source_file = FILE_NAMES[FLAT_VEHICLES]
     _, surplus = load.plates_and_surplus
     plates, rejects = run_together(
@@ -96,7 +109,7 @@ def load_traffic_fine(
     plate_limit: int = PLATE_LIMIT,
 ) -> DataFrame:
     """Load every numbered fine with its vehicle; those without one also go to the reject table."""
-    load = _begin(spark, data_dir, target_dir, FLAT_FINES, strict, plate_limit)
+    load = _begin(spark, data_dir, target_dir, TRAFFIC_FINE, strict, plate_limit)
     fines = load.traffic_fine
     stage_rejects(load.target, unresolved_fines(fines.read()), [FILE_NAMES[FLAT_FINES]]).commit()
     return fines.commit().read()
@@ -106,7 +119,7 @@ def load_fine_offence(
     spark: SparkSession, data_dir: str, *, target_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the decoded offences under their fine's key, holding orphans and empty codes."""
-    load = _begin(spark, data_dir, target_dir, FLAT_OFFENCES, strict)
+    load = _begin(spark, data_dir, target_dir, TRAFFIC_FINE_OFFENCE, strict)
     return load.traffic_fine_offence.commit().read()
 
 
@@ -114,7 +127,7 @@ def load_fine_payment(
     spark: SparkSession, data_dir: str, *, target_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the dated and decoded payments under their fine's key, holding orphans."""
-    load = _begin(spark, data_dir, target_dir, FLAT_PAYMENTS, strict)
+    load = _begin(spark, data_dir, target_dir, TRAFFIC_FINE_PAYMENT, strict)
     return load.traffic_fine_payment.commit().read()
 
 

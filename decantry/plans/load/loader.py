@@ -18,11 +18,13 @@ from decantry.operators.joins import resolve_parent_key
 from decantry.operators.projection import add_constants, stack
 from decantry.operators.ranking import assign_surrogate_keys
 from decantry.operators.routing import union_rejects
+from decantry.operators.skew import NO_HOT_KEYS, detect_hot_keys
 from decantry.plans.load import keys
 from decantry.plans.load.fines import (
     build_fine_offence,
     build_fine_payment,
     build_traffic_fine,
+    shared_fine_numbers,
     unresolved_fines,
 )
 from decantry.plans.load.lookups import install_lookups, with_target_lookups
@@ -53,12 +55,23 @@ from decantry.spec import TableSpec
 
 
 class Load:
-    """Stages target tables on demand. What several of them need is computed once."""
-
-    def __init__(self, register: Register, target: Target, plate_limit: int = PLATE_LIMIT):
+    """Stages target tables on demand. What several of them need is computed once.
+
+    ``replaced`` names the tables that this load will commit. A parent table that is not among them
+    and is already in the target supplies its own keys, so that the new children fit it.
+    """
+
+    def __init__(
+        self,
+        register: Register,
+        target: Target,
+        plate_limit: int = PLATE_LIMIT,
+        replaced: Sequence[TableSpec] = TARGET_TABLES,
+    ):
         self.register = with_target_lookups(register, target)
         self.target = target
         self.plate_limit = plate_limit
+        self.replaced = replaced
 
     def stage(self, spec: TableSpec) -> Staged:
         """Write a target table, ready to be committed."""
@@ -66,10 +79,14 @@ class Load:
 
     @shared_property
     def vehicle_keys(self) -> DataFrame:
+        if self._stays(VEHICLE):
+            return self.target.read(VEHICLE).select("vin", "vehicle_id")
         return keys.vehicle_keys(self.register)
 
     @shared_property
     def fine_keys(self) -> DataFrame:
+        if self._stays(TRAFFIC_FINE):
+            return self.target.read(TRAFFIC_FINE).select("source_isn", "fine_id")
         return keys.fine_keys(self.register)
 
     @shared_property
@@ -78,7 +95,7 @@ class Load:
             lambda: pin(plate_candidates(self.register)), lambda: self.vehicle_keys
         )
         plates, surplus = build_vehicle_plate(candidates, self.plate_limit)
-        return resolve_parent_key(plates, vehicle_keys, ["vin"], "vehicle_id"), surplus
+        return resolve_parent_key(plates, vehicle_keys, ["vin"], "vehicle_id", NO_HOT_KEYS), surplus
 
     @shared_property
     def vehicle(self) -> Staged:
@@ -101,15 +118,17 @@ class Load:
 
     @shared_property
     def traffic_fine(self) -> Staged:
-        rows = self.register.clean(FLAT_FINES)
-        (plates, _), fine_keys, *_ = self._together(
+        trimmed = self.register.trimmed(FLAT_FINES)
+        (plates, _), fine_keys, hot_plates, *_ = self._together(
             lambda: self.plates_and_surplus,
             lambda: self.fine_keys,
+            lambda: detect_hot_keys(trimmed, ["plate_no"]),
             lambda: self._hold_parents(FLAT_FINES),
             lambda: self._report_invalid_dates(FLAT_FINES),
-            lambda: self._report("shared_fine_numbers", check_unique(rows, ["fine_no"])),
+            lambda: self._report("shared_fine_numbers", shared_fine_numbers(trimmed)),
         )
-        fines = build_traffic_fine(rows, fine_keys, plates, self.register.stored(CODE_LOOKUP))
+        rows, codes = self.register.clean(FLAT_FINES), self.register.stored(CODE_LOOKUP)
+        fines = build_traffic_fine(rows, fine_keys, plates, codes, hot_plates)
         return self.target.stage(TRAFFIC_FINE, fines)
 
     @shared_property
@@ -130,10 +149,17 @@ class Load:
         rejects = union_rejects(surplus, unresolved_fines(self.traffic_fine.read()))
         return stage_rejects(self.target, rejects)
 
+    def _stays(self, spec: TableSpec) -> bool:
+        return spec not in self.replaced and self.target.table(spec).exists()
+
     def _stage_children(
         self, source: TableSpec, build: Callable[[DataFrame, DataFrame], DataFrame], spec: TableSpec
     ) -> Staged:
-        rows = pin(with_parent(self.register.clean(source), self.fine_keys))
+        fine_keys, hot_parents = self._together(
+            lambda: self.fine_keys,
+            lambda: detect_hot_keys(self.register.stored(source), ["parent_key"]),
+        )
+        rows = pin(with_parent(self.register.clean(source), fine_keys, hot_parents))
         admitted, held = admit(rows, source)
         staged, _ = self._together(
             lambda: self.target.stage(spec, build(admitted, self.register.stored(CODE_LOOKUP))),
@@ -187,21 +213,19 @@ def stage_rejects(
     return target.stage(MIGRATION_REJECT, numbered)
 
 
-def install_missing_lookups(register: Register, target: Target) -> None:
-    """Give the target the lookups that it lacks; those that it has are never touched."""
-    if missing := [spec for spec in LOOKUP_TABLES if not target.table(spec).exists()]:
-        install_lookups(register, target, missing)
-
-
 def load_target(
     register: Register, target: Target, strict: bool = False, plate_limit: int = PLATE_LIMIT
 ) -> None:
-    """Replace all six tables of a target. It is safe to repeat, also after a stop halfway."""
+    """Replace all six tables of a target. It is safe to repeat, also after a stop halfway.
+
+    Lookups that the target lacks are installed; those that it has are used and never touched.
+    """
     if strict:
         require_clean(register, FLAT_TABLES)
     load = Load(register, target, plate_limit)
+    missing = [spec for spec in LOOKUP_TABLES if not target.table(spec).exists()]
     run_together(
         target.spark,
-        lambda: install_missing_lookups(register, target),
+        lambda: install_lookups(register, target, missing),
         lambda: reload_tables(target, TARGET_TABLES, load.stage),
     )

@@ -92,21 +92,8 @@ def with_target_lookups(register: Register, target: Target) -> Register:
     return register.replacing({spec: target.read(spec) for spec in installed})
 
 
-def install_lookups(
-    register: Register, target: Target, specs: Sequence[TableSpec] = LOOKUP_TABLES
-) -> DataFrame:
-    """Write lookups to the target, and return each one's counts and status as read back."""
+def install_lookups(register: Register, target: Target, specs: Sequence[TableSpec]) -> None:
     map_together(target.spark, lambda spec: target.replace(spec, register.stored(spec)), specs)
-    figures = {
-        spec.name: {
-            "expected": [Tally(register.stored(spec))],
-            "actual": [Tally(target.read(spec))],
-            "broken_references": tally_broken_references(target, spec, LOOKUP_TABLES),
-        }
-        for spec in specs
-    }
-    sound = F.expr("expected = actual AND broken_references = 0")
-    return tabulate("table_name", figures).withColumn("status", match_status(sound))
 
 
 def tally_broken_references(
@@ -131,4 +118,15 @@ def install_lookup_tables(
     They come from ``data_dir``, or with ``standard`` from the codes that this library ships.
     """
     register = Register(spark, data_dir, load_lookups(spark) if standard else {})
-    return install_lookups(register, Target(spark, output_folder(spark, target_dir)))
+    target = Target(spark, output_folder(spark, target_dir))
+    install_lookups(register, target, LOOKUP_TABLES)
+    figures = {
+        spec.name: {
+            "expected": [Tally(register.stored(spec))],
+            "actual": [Tally(target.read(spec))],
+            "broken_references": tally_broken_references(target, spec, LOOKUP_TABLES),
+        }
+        for spec in LOOKUP_TABLES
+    }
+    sound = F.expr("expected = actual AND broken_references = 0")
+    return tabulate("table_name", figures).withColumn("status", match_status(sound))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from decantry.concurrency import map_together, run_together
 from decantry.functions.dates import is_invalid_date
 from decantry.functions.text import blank_to_null
-from decantry.operators.constraints import check_unique, require_none
+from decantry.operators.constraints import require_none
 from decantry.operators.projection import add_constants, stack
 from decantry.operators.routing import split_rows
-from decantry.operators.skew import join_spread
+from decantry.operators.skew import HotKeys, join_spread
+from decantry.plans.load.fines import shared_fine_numbers
 from decantry.plans.load.keys import loadable_fines
 from decantry.plans.load.vehicles import has_vin
 from decantry.plans.register import Register
@@ -41,11 +42,11 @@ def row_address(spec: TableSpec) -> list[str]:
     return [f"{key} AS source_isn", f"{index} AS occurrence_index"]
 
 
-def with_parent(children: DataFrame, fines: DataFrame) -> DataFrame:
+def with_parent(children: DataFrame, fines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Append ``has_parent`` and the columns of the fine whose ``source_isn`` a child names."""
     parents = fines.withColumnRenamed("source_isn", "parent_key")
     marked = parents.withColumn("has_parent", F.lit(True))
-    return join_spread(children, marked, ["parent_key"], "left", FLAT_OFFENCES.key)
+    return join_spread(children, marked, ["parent_key"], "left", FLAT_OFFENCES.key, hot)
 
 
 def holding_problems(spec: TableSpec) -> dict[str, Column]:
@@ -75,9 +76,10 @@ def screen(register: Register, spec: TableSpec) -> DataFrame:
     if spec.foreign_keys:
         rows = with_parent(rows, loadable_fines(register))
     if spec == FLAT_FINES:
+        shared = shared_fine_numbers(register.trimmed(spec)).withColumnRenamed("fine_no", "number")
         rows = rows.withColumn("number", blank_to_null("fine_no"))
-        rows = join_spread(rows, check_unique(rows, ["number"]), ["number"], "left", spec.key)
-        problems["SHARED_FINE_NO"] = F.isnotnull("row_count")
+        rows = join_spread(rows, shared, ["number"], "left", spec.key)
+        problems["SHARED_FINE_NO"] = F.isnotnull("first_isn")
     names = F.array_compact(F.array(*_names_that_apply(problems)))
     return rows.select(*spec.columns, names.alias("problems"))
 

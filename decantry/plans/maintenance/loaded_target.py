@@ -93,7 +93,8 @@ def relink(target: Target, plates: DataFrame) -> DataFrame:
 
     def update_rejects() -> None:
         rejects = target.read(MIGRATION_REJECT)
-        untouched = rejects.join(UNRESOLVED_FINES.describe(changed), list(REJECT_ORDER), "left_anti")
+        outdated = UNRESOLVED_FINES.describe(changed)
+        untouched = rejects.join(outdated, list(REJECT_ORDER), "left_anti")
         orphaned = assign_surrogate_keys(
             unresolved_fines(changed), REJECT_ORDER, "reject_id", next_key(rejects, "reject_id")
         )
@@ -116,7 +117,7 @@ def relink(target: Target, plates: DataFrame) -> DataFrame:
 def merge_vehicle_target(
     spark: SparkSession, data_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
-    """Merge the effect of source corrections into the vehicle table, by VIN and keeping its keys."""
+    """Merge source corrections into the vehicle table by VIN, keeping its keys."""
     target = Target(spark, output_folder(spark, target_dir))
     register = with_target_lookups(Register(spark, data_dir), target)
 

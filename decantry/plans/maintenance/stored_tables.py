@@ -83,7 +83,7 @@ def add_missing_fields(
     out_dir: str | None = None,
     fields: Sequence[Field] = WIDER_LAYOUT,
 ) -> DataFrame:
-    """Bring the vehicles of two offices into one table, widening it for the fields of the second."""
+    """Bring the vehicles of two offices into one table, widened for the fields of the second."""
     register = Register(spark, data_dir)
     table = Table(spark, f"{output_folder(spark, out_dir)}/office_vehicles")
     if not table.exists():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from decantry.concurrency import run_together
 from decantry.operators.aggregates import value_counts
+from decantry.operators.constraints import check_foreign_key
 from decantry.operators.joins import distinct_keys, lookup
 from decantry.operators.ranking import number_within_group
 from decantry.operators.reconcile import Check, Tally, reconciliation_report, require_verified
@@ -21,8 +22,7 @@ from decantry.operators.routing import (
     split_rows,
     union_rejects,
 )
-from decantry.operators.constraints import check_foreign_key
-from decantry.operators.skew import join_spread
+from decantry.operators.skew import detect_hot_keys, join_spread
 from decantry.session import output_folder, pin
 from decantry.sources.records import literal_rows
 from decantry.sources.tables import write_table, write_tables
@@ -138,9 +138,8 @@ def _place_children(sources: Mapping[str, DataFrame], mapping: FamilyMapping) ->
     order = [F.asc_nulls_last(name) for name in mapping.child_order]
     ranked = number_within_group(children, [key], order, "seq_no")
     parents = sources[mapping.parents].select(mapping.parent_key, F.lit(True))
-    return join_spread(
-        ranked, parents.toDF(key, "has_parent"), [key], "left", ["seq_no"], keys_like=children
-    )
+    hot = detect_hot_keys(children, [key])
+    return join_spread(ranked, parents.toDF(key, "has_parent"), [key], "left", ["seq_no"], hot)
 
 
 def _family_checks(

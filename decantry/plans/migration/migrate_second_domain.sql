@@ -1,5 +1,6 @@
 SELECT o_orderkey AS order_key, c_custkey AS customer_key,
-       CASE o_orderstatus WHEN 'O' THEN 'Open' WHEN 'F' THEN 'Finished' ELSE 'Unknown' END AS status,
+       CASE o_orderstatus WHEN 'O' THEN 'Open' WHEN 'F' THEN 'Finished' ELSE 'Unknown' END
+           AS status,
        least(coalesce(lines, 0), 10) AS lines_loaded,
        greatest(coalesce(lines, 0) - 10, 0) + (c_custkey IS NULL)::BIGINT AS reject_rows
 FROM orders

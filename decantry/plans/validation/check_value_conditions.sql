@@ -6,6 +6,7 @@ FROM (SELECT 'PLATE_SEQ', isn, place <= 3 FROM ranked
       UNION ALL SELECT 'FINE_STATUS', isn, status IN ('I', 'P', 'C', 'A') FROM clean_fines
       UNION ALL SELECT 'PAID_AMOUNT', parent_key, paid_amount BETWEEN 0 AND 99999.99
                 FROM clean_payments
-      UNION ALL SELECT unnest(['PLATE_SEQ', 'FINE_AMOUNT', 'FINE_STATUS', 'PAID_AMOUNT']), NULL, NULL
+      UNION ALL SELECT unnest(['PLATE_SEQ', 'FINE_AMOUNT', 'FINE_STATUS', 'PAID_AMOUNT']),
+                       NULL, NULL
      ) AS results (condition_name, key, holds)
 GROUP BY condition_name

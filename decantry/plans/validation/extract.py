@@ -217,7 +217,7 @@ def check_occurrence_gaps(
 def unmapped_codes(
     spark: SparkSession, data_dir: str, *, domains: Sequence[str] = tuple(CODED_COLUMNS)
 ) -> DataFrame:
-    """List the codes that no lookup knows, null included, with the rows that would get a default."""
+    """List the codes that no lookup knows, null included, and how many rows get a default."""
     register = Register(spark, data_dir)
 
     def find_unmapped(domain: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
@@ -23,15 +24,15 @@ SETTINGS_PREFIX = "spark.decantry.jdbc."
 _STANDARD_TYPES = {"string": "CLOB", "int": "INTEGER"}
 _VENDOR_TYPES = {
     "mysql": {"string": "LONGTEXT"},
-    "oracle": {"bigint": "NUMBER(19)"},
     "postgresql": {"string": "TEXT"},
     "sqlserver": {"string": "NVARCHAR(MAX)"},
 }
 
 
-def create_table_statement(spec: TableSpec, vendor: str, parents: Collection[TableSpec]) -> str:
+def create_table_statement(
+    spec: TableSpec, types: Mapping[str, str], parents: Collection[TableSpec]
+) -> str:
     """DDL for a table with its primary key, required columns and foreign keys to ``parents``."""
-    types = _STANDARD_TYPES | _VENDOR_TYPES.get(vendor, {})
     parts = [
         f"{column.name} {types.get(column.type, column.type.upper())}"
         + (" NOT NULL" if column.name in spec.required_columns else "")
@@ -54,6 +55,11 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    types: Mapping[str, str] = field(default_factory=dict)
+
+    def column_types(self) -> dict[str, str]:
+        """The database's names for those Spark types that it spells differently."""
+        return {**_STANDARD_TYPES, **_VENDOR_TYPES.get(self.url.split(":")[1], {}), **self.types}
 
     def query(self, statement: str) -> DataFrame:
         """The result of a query that the database runs itself; meant for small results."""
@@ -88,7 +94,7 @@ class Database:
         """
         for spec in tables:
             if not self._has_table(spec):
-                self.execute(create_table_statement(spec, self.url.split(":")[1], tables))
+                self.execute(create_table_statement(spec, self.column_types(), tables))
         for spec in reversed(tables):
             self.execute(f"DELETE FROM {spec.name}")
         for spec, rows in tables.items():
@@ -127,8 +133,9 @@ class Database:
 def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
     """The database at ``url``, or the one that ``spark.decantry.jdbc.url`` names.
 
-    Other ``spark.decantry.jdbc.*`` settings, such as ``user`` and ``password``, become connection
-    properties. With no URL at all, a local session rehearses on a database in its own memory.
+    Under the same prefix, ``connections`` limits the writers and ``types`` maps Spark types to the
+    database's in JSON. Other settings there, such as ``user``, become connection properties.
+    With no URL at all, a local session rehearses on a database in its own memory.
     """
     properties = {
         name.removeprefix(SETTINGS_PREFIX): value
@@ -137,8 +144,9 @@ def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Datab
     }
     configured_url = properties.pop("url", None)
     connections = int(properties.pop("connections", Database.connections))
+    types = json.loads(properties.pop("types", "{}"))
     if url or configured_url:
-        yield Database(spark, url or configured_url, properties, connections)
+        yield Database(spark, url or configured_url, properties, connections, types)
         return
     if not runs_in_one_process(spark):
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")

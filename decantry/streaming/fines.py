@@ -10,7 +10,12 @@ from decantry.concurrency import map_together, run_together
 from decantry.functions.numbers import as_total
 from decantry.operators.aggregates import summarize, value_counts
 from decantry.operators.projection import stack
-from decantry.plans.load.fines import convert_fines, decode_status, resolve_vehicles, unresolved_fines
+from decantry.plans.load.fines import (
+    convert_fines,
+    decode_status,
+    resolve_vehicles,
+    unresolved_fines,
+)
 from decantry.plans.load.screening import admit
 from decantry.plans.register import Register, drop_copies, trim_text
 from decantry.plans.reports.model import open_model

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from decantry.plans.register import Register
+from decantry.session import runs_in_one_process
 from decantry.sources import folders
 from decantry.spec import TableSpec
 
@@ -27,12 +28,14 @@ _starting = threading.Lock()
 def replay(register: Register, spec: TableSpec, folder: str, batches: int) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches.
 
-    A table that is a folder of files is followed where it lies, so files added later arrive too.
-    One that is a single file is first cut into pieces under ``<folder>/replay``.
+    A folder with that many files is followed where it lies, so files added later arrive too.
+    Any other table is first cut into pieces under ``<folder>/replay``.
     """
     spark, rows, path = register.spark, register.stored(spec), register.path(spec)
-    if folders.is_file(spark, path):
-        path = _cut_into_files(rows, f"{folder}/replay/{spec.name}", batches)
+    pieces = f"{folder}/replay/{spec.name}"
+    too_few = folders.is_file(spark, path) or len(rows.inputFiles()) < batches
+    if too_few or folders.exists(spark, pieces):
+        path = _cut_into_files(rows, pieces, batches)
     files = len(spark.read.schema(spec.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(spec.schema)
     return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(path)
@@ -62,17 +65,21 @@ def start_query(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts in this block keep its state in RocksDB, unless the user chose."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts in this block the settings for state that the user left open."""
+    defaults = dict(_STATE_ON_DISK)
+    if runs_in_one_process(spark):
+        # Every partition has a store to commit in every batch, and Spark cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

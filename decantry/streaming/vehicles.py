@@ -103,7 +103,7 @@ def current_plate_slots(spark: SparkSession, folder: str, limit: int = PLATE_LIM
 def stream_plate_slots(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Fill the plate places from a stream of vehicle rows, where late rows displace earlier ones."""
+    """Fill the plate places from a stream of vehicle rows, where late rows displace others."""
     folder = output_folder(spark, out_dir)
     vehicle_rows = replay(Register(spark, data_dir), FLAT_VEHICLES, folder, batches)
     start_plate_slots(vehicle_rows, folder).awaitTermination()

@@ -13,7 +13,11 @@ from tests.support import write_register
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

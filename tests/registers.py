@@ -93,7 +93,7 @@ def miniature() -> dict[TableSpec, list]:
 
 
 TEXTS = [None, "", "  ", "plain", " padded ", "a,b", 'say "hi"', "back\\", "two\nlines", "\ttab\t"]
-TEXTS += ["cr\r\nlf", "NULL", "ÄÖÜ" * 6, "𝔘𝔫", "long " * 900, "no break ", "(blank)"]
+TEXTS += ["cr\r\nlf", "NULL", "ÄÖÜ" * 6, "𝔘𝔫", "long " * 900, "no\xa0break\xa0", "(blank)"]
 FUELS = [None, " ", "Plug-in hybrid", "e.v.", "BEV", "diesel", "the van", "Benzin ß", "(blank)"]
 FUELS += ["électrique", "ELEC", "hyb/petrol", "gasoline 95", "EV 400V"]
 BASE_VINS = [f"{start}{n:08d}" for n, start in enumerate(["FORZE1JZW", "BMWZZ1JXW"] * 4)]
@@ -136,12 +136,15 @@ class _Dice(random.Random):
         return isn, number, *stop, self.choice(CODES), self.choice([None, "00000000"])
 
     def child_keys(self, parents: list[int]) -> list[tuple[int, int]]:
-        places = [[], [1], [1, 2], [1, 2, 3, 4, 5], [2, 3], [1, 2, 4], [0, 1], [-1000, 1, 2**31 - 1]]
+        places = [[], [1], [1, 2], [1, 2, 3, 4, 5]]
+        places += [[2, 3], [1, 2, 4], [0, 1], [-1000, 1, 2**31 - 1]]
         return [(parent, place) for parent in parents for place in self.choice(places)]
 
     def items(self, make) -> list | None:
         length = self.choice([None, 0, 1, 2, 3, 10, 11, 14])
-        return None if length is None else [self.choice([make(), make(), None]) for _ in range(length)]
+        if length is None:
+            return None
+        return [self.choice([make(), make(), None]) for _ in range(length)]
 
     def with_copies(self, rows: list) -> list:
         rows = rows + self.sample(rows, len(rows) // 8) + rows[:1] * 5
@@ -155,7 +158,8 @@ class _Dice(random.Random):
             FLAT_FINES: [self.fine(isn) for isn in isns],
             FLAT_OFFENCES: [(*key, self.choice(CODES)) for key in self.child_keys(parents)],
             FLAT_PAYMENTS: [
-                (*key, *map(self.choice, (DAYS, AMOUNTS, CODES))) for key in self.child_keys(parents)
+                (*key, *map(self.choice, (DAYS, AMOUNTS, CODES)))
+                for key in self.child_keys(parents)
             ],
         }
 
@@ -178,7 +182,8 @@ class _Dice(random.Random):
         vehicles = files["vehicles.csv"]
         vehicles[1] = f"{number},P{number},,,,,,{BASE_VINS[0]}{number},,"
         counts = {name: len(lines) - 1 for name, lines in files.items()}
-        sound = json.dumps({"extracted_at": "soon", "source": {"desk": 1}, "files": counts}, indent=1)
+        members = {"extracted_at": "soon", "source": {"desk": 1}, "files": counts}
+        sound = json.dumps(members, indent=1)
         manifests = [None, "", sound[:-1], f"{sound} x", f"[{sound}]", f"{sound},{sound}", "{}"]
         manifests += [sound.replace('"', "'"), '{"files": {}}', '{"files": {"vehicles.csv": "9"}}']
         manifests += ['{"files": {"vehicles.csv": 9.5}}', '{"files": {"vehicles.csv": 9}}']
@@ -189,7 +194,7 @@ class _Dice(random.Random):
             {"traffic_fines.csv": files["traffic_fines.csv"][:1]},
             {"vehicles.csv": vehicles[:-1]},
             {"vehicles.csv": [*vehicles, vehicles[1]]},
-            {"vehicles.csv": [f"﻿{vehicles[0]}", *vehicles[1:]]},
+            {"vehicles.csv": [f"\ufeff{vehicles[0]}", *vehicles[1:]]},
             {"vehicles.csv": [vehicles[0], '1,P,,,,,,"  ",,', *vehicles[2:]]},
         ]
         for width in (6, 7, 9):

@@ -69,7 +69,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     """Both have the same column names and types, and the same rows in any order."""
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    found, wanted = (Counter(map(_frozen, rows.to_pylist())) for rows in (result.toArrow(), expected))
+    found = Counter(map(_frozen, result.toArrow().to_pylist()))
+    wanted = Counter(map(_frozen, expected.to_pylist()))
     surplus, lacking = list(found - wanted), list(wanted - found)
     assert not surplus and not lacking, f"surplus rows {surplus[:3]}, lacking rows {lacking[:3]}"
 

@@ -11,7 +11,7 @@ def test_every_job_is_a_documented_command():
         assert job.__doc__ and parser.parse_args([name, "tables"]).job is job
 
 
-def test_options_reach_the_job_and_the_result_is_shown_and_saved(spark, miniature, tmp_path, capsys):
+def test_options_reach_the_job_and_its_result_is_saved(spark, miniature, tmp_path, capsys):
     saved = str(tmp_path / "result")
     assert main(["payment_history", miniature, "--fine-no", "F000000303", "--save", saved]) == 0
     assert "Bank transfer" in capsys.readouterr().out

@@ -61,7 +61,9 @@ def test_strict_checks_pass_a_clean_extract(spark, miniature, job):
     job(spark, miniature, strict=True)
 
 
-@pytest.mark.parametrize("job", [*CLEAN_IN_MINIATURE, *ABOUT_THE_PLATE_LIMIT, check_manifest_counts])
+@pytest.mark.parametrize(
+    "job", [*CLEAN_IN_MINIATURE, *ABOUT_THE_PLATE_LIMIT, check_manifest_counts]
+)
 def test_strict_checks_fail_a_dirty_extract(spark, odd, job):
     with pytest.raises(DataQualityError):
         job(spark, odd, strict=True)

@@ -17,7 +17,13 @@ from decantry.plans.discovery import profiles, suggestions
 from decantry.plans.discovery.identity import vehicle_identity_clusters
 from decantry.plans.discovery.linkage import link_rows_without_vin
 from decantry.plans.discovery.vin_rules import choose_vin_rules, mine_vin_rules
-from decantry.plans.schemas import FLAT_VEHICLES, PLACEHOLDER_VIN, SOURCE_FINES, SOURCE_VEHICLES
+from decantry.plans.schemas import (
+    FLAT_VEHICLES,
+    PLACEHOLDER_VIN,
+    SOURCE_FINES,
+    SOURCE_VEHICLES,
+    VIN_POWERTRAIN_RULE,
+)
 from decantry.sources.tables import read_table
 from tests import registers
 from tests.support import data_folder, frame, rows_of, stated, write_register
@@ -33,6 +39,10 @@ def values(query, folder: str) -> list[tuple]:
     return [tuple(row.values()) for row in stated(query, folder).to_pylist()]
 
 
+def vehicle(isn: int, vin: str, legacy_type: str | None, fuel: str | None) -> tuple:
+    return isn, *[None] * 6, vin, legacy_type, fuel
+
+
 def lowest_connected(nodes, edges) -> dict:
     groups = {node: {node} for node in nodes}
     for one, other in edges:
@@ -48,12 +58,13 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(strained):
     edges = [*zip(chain, chain[1:]), *((max(hub), leaf) for leaf in hub)]
     edges += [tuple(dice.choices(tangle, k=2)) for _ in range(90)]
     found = dict(rows_of(connected_components(frame(strained, "a bigint, b bigint", edges))))
-    assert found == {node: low for node, low in lowest_connected(nodes, edges).items() if node != low}
+    lowest = lowest_connected(nodes, edges)
+    assert found == {node: low for node, low in lowest.items() if node != low}
 
 
 def test_clusters_follow_every_chain_of_vins_and_plates(spark, odd):
     rows = values(
-        f"""SELECT isn, CASE WHEN length(vin) >= 17 THEN nullif(left(vin, 17), '{PLACEHOLDER_VIN}') END,
+        f"""SELECT isn, if(length(vin) >= 17, nullif(left(vin, 17), '{PLACEHOLDER_VIN}'), NULL),
                    plate_no FROM clean_vehicles""",
         odd,
     )
@@ -82,18 +93,20 @@ def test_no_text_within_one_edit_is_missed_or_counted_twice(spark):
         if min(row) <= 1
     ]
     unknown = frame(spark, "text string", [(word,) for word in words])
-    found = nearest_within_one_edit(unknown, frame(spark, "id int, text string", known), "text", "id")
+    known_rows = frame(spark, "id int, text string", known)
+    found = nearest_within_one_edit(unknown, known_rows, "text", "id")
     assert rows_of(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("budget", [3, 20])
 def test_rules_are_chosen_as_a_plain_greedy_loop_would(spark, tables, tmp_path, budget):
     candidates = sorted(row[:4] for row in values(mine_vin_rules, tables))
-    unknown = {vin for (vin,) in values("SELECT vin FROM vehicles WHERE powertrain_code = 'UN'", tables)}
+    undecided = values("SELECT vin FROM vehicles WHERE powertrain_code = 'UN'", tables)
+    unknown = {vin for (vin,) in undecided}
     expected = []
     for number in range(1, budget + 1):
         covers = {
-            (maker, at, char, code): {vin for vin in unknown if (vin[:3], vin[at - 1]) == (maker, char)}
+            (maker, at, char, code): {v for v in unknown if (v[:3], v[at - 1]) == (maker, char)}
             for maker, at, char, code in candidates
         }
         best = max(covers, key=lambda candidate: len(covers[candidate]))
@@ -101,7 +114,8 @@ def test_rules_are_chosen_as_a_plain_greedy_loop_would(spark, tables, tmp_path,
             unknown -= covers[best]
             expected.append((number, *best, len(covers[best]), len(unknown)))
 
-    assert rows_of(choose_vin_rules(spark, tables, out_dir=str(tmp_path), budget=budget)) == expected
+    chosen = choose_vin_rules(spark, tables, out_dir=str(tmp_path), budget=budget)
+    assert rows_of(chosen) == expected
     proposals = rows_of(read_table(spark, str(tmp_path), "proposed_vin_rules"))
     assert [row[1] for row in proposals] == [
         (maker.ljust(at - 1, "_") + char).ljust(17, "_") for _, maker, at, char, *_ in expected
@@ -141,8 +155,9 @@ def test_quantiles_are_amounts_near_their_place(spark, tables):
 
 
 def test_frequent_values_stand_out_among_very_many(spark):
-    key = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' WHEN id % 9 > 0 THEN id END"
-    rows = spark.range(200_000).selectExpr(f"{key.replace('THEN id', 'THEN string(id)')} AS key")
+    key = """CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm'
+                  WHEN id % 9 > 0 THEN string(id) END AS key"""
+    rows = spark.range(200_000).selectExpr(key)
     found = rows_of(frequent_values(rows, {"key": rows["key"]}, share=0.01))
     assert found == [("key", "hot", 200_000, pytest.approx(2000, abs=200))]
 
@@ -172,21 +187,22 @@ def test_a_sample_is_even_and_depends_only_on_its_seed(spark, tables, tmp_path):
     sample = rows_of(profiles.audit_sample(spark, tables))
     for source, vins in strata.items():
         drawn = [row[1:4] for row in sample if row[0] == source]
-        assert [row[:2] for row in drawn] == [(n + 1, len(vins)) for n in range(min(len(vins), 100))]
+        size = len(vins)
+        assert [row[:2] for row in drawn] == [(n + 1, size) for n in range(min(size, 100))]
         places = {vins.index(vin) for *_, vin in drawn}
         assert len(places) == len(drawn)
         assert len(vins) < 200 or 30 <= sum(place < len(vins) / 2 for place in places) <= 70
 
     reordered = "FROM flat_vehicles UNION ALL FROM flat_vehicles ORDER BY isn DESC"
     copy = {FLAT_VEHICLES: stated(reordered, tables)}
-    copy[registers.VIN_POWERTRAIN_RULE] = stated("FROM vin_powertrain_rule", tables)
+    copy[VIN_POWERTRAIN_RULE] = stated("FROM vin_powertrain_rule", tables)
     assert rows_of(profiles.audit_sample(spark, write_register(tmp_path, copy))) == sample
     assert rows_of(profiles.audit_sample(spark, tables, seed=2)) != sample
 
 
 def test_predicted_powertrains_beat_a_guess_by_make_and_model(spark, tables, tmp_path):
     result = suggestions.predict_unknown_powertrain(spark, tables, out_dir=str(tmp_path)).collect()
-    kind = {vin: tuple(rest) for vin, *rest in values("SELECT vin, make, model FROM vehicles", tables)}
+    kind = dict(values("SELECT vin, [make, model]::VARCHAR FROM vehicles", tables))
     assert sorted(row.vin for row in result) == sorted(kind)
     seen, overall = defaultdict(Counter), Counter()
     for row in result:
@@ -196,7 +212,8 @@ def test_predicted_powertrains_beat_a_guess_by_make_and_model(spark, tables, tmp
     assert all(row.predicted_code in overall and 0 <= row.confidence <= 1 for row in result)
 
     held_out = [row for row in result if row.split_name == "TEST"]
-    guessed = sum((seen[kind[r.vin]] or overall).most_common(1)[0][0] == r.known_code for r in held_out)
+    guesses = [(seen[kind[row.vin]] or overall).most_common(1)[0][0] for row in held_out]
+    guessed = sum(guess == row.known_code for guess, row in zip(guesses, held_out))
     correct = sum(row.predicted_code == row.known_code for row in held_out)
     assert len(held_out) >= 500 and correct > guessed
     score = read_table(spark, str(tmp_path), "powertrain_accuracy")
@@ -215,7 +232,7 @@ def test_spellings_are_learned_and_carried_over_to_typing_errors(spark, tmp_path
     examples = [("FORZE", "zero emission")] * 35 + [("FORZG", "zero emission")] * 5
     examples += [("FORZG", "sans plomb")] * 50 + [("FORZG", "petrol"), ("FORZG", None)]
     examples += [("OTHER", "zero emision"), ("OTHER", "SANS PLOM")]
-    rows = [(n, *[None] * 6, f"{vin}{n:012d}", None, fuel) for n, (vin, fuel) in enumerate(examples)]
+    rows = [vehicle(n, f"{vin}{n:012d}", None, fuel) for n, (vin, fuel) in enumerate(examples)]
     folder = write_register(tmp_path, registers.lookups() | {FLAT_VEHICLES: rows})
     assert rows_of(suggestions.learn_fuel_spellings(spark, folder).drop("confidence")) == [
         ("SANS PLOM", 1, 0, "PETROL"),
@@ -234,17 +251,19 @@ def test_spellings_are_learned_and_carried_over_to_typing_errors(spark, tmp_path
     ],
 )
 def test_learning_from_no_or_one_example(spark, tmp_path, job, columns, only_class):
-    stranger = (1, *[None] * 6, "X" * 17, "X-OLD", "steam")
-    example = (2, *[None] * 6, "FORZE" + "0" * 12, "SEDAN", "?")
+    stranger = vehicle(1, "X" * 17, "X-OLD", "steam")
+    example = vehicle(2, "FORZE" + "0" * 12, "SEDAN", "?")
     for rows, expected in ([stranger], (None, None)), ([stranger, example], (only_class, 1.0)):
-        folder = write_register(tmp_path / str(len(rows)), registers.lookups() | {FLAT_VEHICLES: rows})
+        register = registers.lookups() | {FLAT_VEHICLES: rows}
+        folder = write_register(tmp_path / str(len(rows)), register)
         assert rows_of(job(spark, folder), *columns) == [expected] * len(rows)
 
 
 def test_rows_whose_vin_was_hidden_find_their_vehicle_again(spark, tables, tmp_path):
     truth = dict(
         values(
-            f"SELECT isn, vin FROM ranked WHERE place = 2 AND isn % 2 = 0 AND vin <> '{PLACEHOLDER_VIN}'",
+            f"""SELECT isn, vin FROM ranked
+                WHERE place = 2 AND isn % 2 = 0 AND vin <> '{PLACEHOLDER_VIN}'""",
             tables,
         )
     )
@@ -255,7 +274,8 @@ def test_rows_whose_vin_was_hidden_find_their_vehicle_again(spark, tables, tmp_p
             FROM flat_vehicles""",
         tables,
     )
-    links = link_rows_without_vin(spark, write_register(tmp_path, {FLAT_VEHICLES: hidden})).collect()
+    folder = write_register(tmp_path, {FLAT_VEHICLES: hidden})
+    links = link_rows_without_vin(spark, folder).collect()
     tested = [row for row in links if row.isn in truth]
     accepted = [row for row in tested if row.accepted]
     assert len(tested) == len(truth) > 200
@@ -266,7 +286,7 @@ def test_rows_whose_vin_was_hidden_find_their_vehicle_again(spark, tables, tmp_p
 
 def test_every_odd_row_without_a_vin_is_listed_once(strained, odd):
     real = dict(values(f"SELECT isn, vin FROM ranked WHERE vin <> '{PLACEHOLDER_VIN}'", odd))
-    loose = sorted(isn for (isn,) in values("SELECT isn FROM clean_vehicles", odd) if isn not in real)
+    loose = sorted({isn for (isn,) in values("SELECT isn FROM clean_vehicles", odd)} - set(real))
     links = link_rows_without_vin(strained, odd).collect()
     assert sorted(row.isn for row in links) == loose
     assert {row.defect for row in links} == {"MISSING", "SHORT", "PLACEHOLDER"}

@@ -28,7 +28,8 @@ def check(spark):
 
 
 def test_blank_to_null_trims_only_spaces(check):
-    check(text.blank_to_null("value"), {" a b ": "a b", "  ": None, "": None, "\t": "\t", None: None})
+    trimmed = {" a b ": "a b", "  ": None, "": None, "\t": "\t", None: None}
+    check(text.blank_to_null("value"), trimmed)
 
 
 def test_drop_padding_keeps_leading_spaces(check):
@@ -65,7 +66,7 @@ def test_default_if_null_keeps_empty_text(check):
 
 
 def test_zero_pad_never_cuts(check):
-    padded = {0: "00000000", -5: "-0000005", 20240229: "20240229", 123456789: "123456789", None: None}
+    padded = {0: "00000000", -5: "-0000005", 10**7: "10000000", 10**8: "100000000", None: None}
     check(dates.zero_pad("value"), padded, "int")
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from decantry.errors import DataQualityError
 from decantry.operators import joins, rules
-from decantry.operators.skew import hot_key_test, join_spread
+from decantry.operators.skew import detect_hot_keys, join_spread
 from tests.support import frame, largest_partition, plan_of, rows_of
 
 
@@ -29,9 +29,9 @@ def test_a_hot_key_is_joined_by_many_tasks(strained):
 def test_only_frequent_keys_are_hot(spark):
     rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1L, id % 1000) AS key")
     for row_id in ([], ["id"]):
-        hot = rows.where(hot_key_test(rows, ["key"], row_id))
+        hot = rows.where(detect_hot_keys(rows, ["key"], row_id).is_hot())
         assert rows_of(hot.select("key").distinct()) == [(-1,)]
-    assert hot_key_test(rows, ["id"]) is None
+    assert not detect_hot_keys(rows, ["id"])
 
 
 def test_joins_that_keep_unmatched_partners_cannot_be_spread(spark):
@@ -52,7 +52,8 @@ def test_a_lookup_neither_adds_nor_drops_rows(any_session, padding):
 
 def test_an_empty_table_gives_every_row_the_default(spark):
     table = frame(spark, "id bigint, name string", [])
-    assert rows_of(joins.lookup(spark.range(1), table, ["id"], ["name"], {"name": "?"})) == [(0, "?")]
+    found = joins.lookup(spark.range(1), table, ["id"], ["name"], {"name": "?"})
+    assert rows_of(found) == [(0, "?")]
 
 
 def test_codes_of_other_domains_do_not_decode(spark):
@@ -105,7 +106,8 @@ def rule_table(request, strained):
 
 def test_the_first_matching_rule_wins(strained, rule_table):
     texts = frame(strained, "text string", [(text,) for text in WINNERS] * 3)
-    matched = rules.match_rules(texts, rule_table, "text", "pattern", ["priority", "rule"], ["rule"])
+    order = ["priority", "rule"]
+    matched = rules.match_rules(texts, rule_table, "text", "pattern", order, ["rule"])
     found = rows_of(matched)
     assert dict(found) == WINNERS and len(found) == 3 * len(WINNERS)
 

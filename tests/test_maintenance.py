@@ -53,7 +53,7 @@ def test_any_two_extracts_can_be_compared(spark, miniature, tmp_path):
 def test_checksums_tell_apart_what_a_plain_hash_would_not(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", "")]
     rows = frame(spark, "x string, y string", pairs)
-    sums = fingerprint_groups(rows, F.struct("x", "y").alias("pair"))
+    sums = fingerprint_groups(rows, [F.struct("x", "y").alias("pair")])
     assert len(set(rows_of(sums, "checksum"))) == len(pairs)
 
 
@@ -66,7 +66,10 @@ def test_ranges_are_the_same_exactly_when_their_rows_are(strained, odd):
     for side, table in copies.items():
         for row in table.to_pylist():
             ranges[row["isn"] // 100][side].add(tuple(row.values()))
-    expected = [(no, len(r["old"]), len(r["new"]), r["old"] == r["new"]) for no, r in ranges.items()]
+    expected = [
+        (number, len(rows["old"]), len(rows["new"]), rows["old"] == rows["new"])
+        for number, rows in ranges.items()
+    ]
     result = reconcile_range_checksums(strained, odd)
     assert rows_of(result, "range_no", "old_rows", "new_rows", "same") == sorted(expected)
     assert {same for *_, same in expected} == {True, False}

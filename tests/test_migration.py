@@ -14,17 +14,24 @@ from decantry.errors import DataQualityError, ExtractError, MigrationError, Reco
 from decantry.plans import schemas
 from decantry.plans.audit.reconciliation import audit_stale_target, reconcile_migration
 from decantry.plans.deliveries.gate import gate_deliveries
-from decantry.plans.extract.files import extract_fines, extract_vehicles, extract_with_manifest
+from decantry.plans.extract.files import (
+    extract_fines,
+    extract_vehicles,
+    extract_with_manifest,
+    verify_extract,
+)
 from decantry.plans.load import jobs
 from decantry.plans.maintenance.corrections import apply_corrections
+from decantry.plans.migration.catch_up import catch_up_target
 from decantry.plans.migration.restart import load_until
 from decantry.plans.migration.runs import migrate_full, migrate_skip_extract
 from decantry.plans.register import Register
 from decantry.plans.reports.rejects import reject_summary
+from decantry.plans.validation.target import check_target_constraints
 from decantry.sources.tables import read_table
 from decantry.sources.target import Target
 from tests import registers
-from tests.support import assert_same_table, rows_of, run_sql, stated, write_register
+from tests.support import assert_same_table, frame, rows_of, run_sql, stated, write_register
 
 MINIATURE_FIGURES = [4, 8, 9, 3, 4, 1, 7, 10, 4, 5, 3]
 REPORTS = {name: job for name, job in all_jobs().items() if ".reports." in job.__module__}
@@ -40,7 +47,9 @@ def migrated(spark, miniature, tmp_path_factory) -> Path:
 
 @pytest.fixture
 def copied(migrated, tmp_path) -> Path:
-    return Path(shutil.copytree(migrated, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc")))
+    """A copy to damage. It has no file checksums, which would refuse an edited file."""
+    checksums = shutil.ignore_patterns("*.crc")
+    return Path(shutil.copytree(migrated, tmp_path / "copy", ignore=checksums))
 
 
 def places(folder: Path) -> dict[str, str]:
@@ -122,7 +131,10 @@ def test_missing_files_stop_the_run(spark, miniature, tmp_path):
 
 @pytest.mark.parametrize(
     ("tables", "message"),
-    [({schemas.SOURCE_VEHICLES: [(1, "A")]}, "no vehicle"), ({schemas.SOURCE_FINES: []}, "no fines")],
+    [
+        ({schemas.SOURCE_VEHICLES: [(1, "A")]}, "no vehicle has a VIN"),
+        ({schemas.SOURCE_FINES: []}, "there are no fines"),
+    ],
 )
 def test_an_unprepared_source_gets_no_manifest(spark, copied, tables, message):
     source = write_register(copied / "source", registers.miniature() | tables)
@@ -217,7 +229,8 @@ def test_odd_nested_records_migrate_and_every_row_is_loaded_or_held(strained, od
 
 
 def test_accepted_deliveries_form_one_extract(strained, odd, tmp_path):
-    passed = [row["delivery_id"] for row in stated(gate_deliveries, odd).to_pylist() if row["passed"]]
+    verdicts = stated(gate_deliveries, odd).to_pylist()
+    passed = [row["delivery_id"] for row in verdicts if row["passed"]]
     miscounted = stated("SELECT delivery_id FROM file_counts WHERE status = 'MISMATCH'", odd)
     accepted = sorted(set(passed) - set(miscounted["delivery_id"].to_pylist()))
     files = {}
@@ -255,6 +268,45 @@ def test_a_stale_target_is_measured_against_the_corrected_source(spark, odd, tmp
     assert set(rows_of(report, "verdict")) == {(f"FAILED: {differences.count(0)}/11 verified",)}
 
 
+def test_catching_up_keeps_the_keys_and_matches_the_corrected_source(spark, miniature, copied):
+    target = Target(spark, f"{copied}/target")
+    report = catch_up_target(spark, miniature, target_dir=target.folder)
+    assert figures(report) == [4, 7, 7, 3, 4, 2, 7, 10, 4, 5, 2]
+    vehicles = rows_of(target.read(schemas.VEHICLE), "vehicle_id", "source_isn")
+    assert vehicles == [(1, 202), (3, 205), (4, 203), (5, 210)]
+    fines = dict(rows_of(target.read(schemas.TRAFFIC_FINE), "fine_id", "vehicle_id"))
+    assert fines == {1: None, 2: 1, 3: 4, 4: None, 5: 3, 6: 4, 7: 5}
+    check_target_constraints(spark, miniature, target_dir=target.folder, strict=True)
+
+
+def test_catching_up_on_odd_rows_equals_a_load_of_the_corrected_source(spark, odd, tmp_path):
+    corrected = {schemas.FLAT_VEHICLES: stated(apply_corrections, odd).drop_columns("origin")}
+    assert figures(catch_up_target(spark, odd)) == figures_by_sql(odd, tmp_path, corrected)
+
+
+def test_each_kind_of_constraint_notices_a_damaged_target(spark, miniature, copied):
+    target, plates = Target(spark, f"{copied}/target"), schemas.VEHICLE_PLATE
+    strays = [(3, "V", 3, "A PLATE THAT IS TOO LONG", 202), (99, None, 4, "A", 1)]
+    target.table(plates).append(frame(spark, plates.schema, strays))
+    counts = check_target_constraints(spark, miniature, target_dir=target.folder)
+    assert rows_of(counts.where("violations > 0")) == [
+        ("vehicle", "plates per vehicle", 1),
+        ("vehicle_plate", "column widths", 1),
+        ("vehicle_plate", "foreign key vehicle_id", 1),
+        ("vehicle_plate", "plate places", 1),
+        ("vehicle_plate", "primary key", 1),
+        ("vehicle_plate", "required columns", 1),
+        ("vehicle_plate", "unique source_isn", 1),
+    ]
+
+
+def test_an_edited_value_shows_although_all_counts_agree(spark, miniature, copied):
+    (piece,) = copied.glob("work/extract/*/vehicles.csv/part-*")
+    piece.write_text(piece.read_text().replace("BLUE", "PINK"))
+    compared = verify_extract(spark, miniature, work_dir=f"{copied}/work")
+    assert rows_of(compared.where("NOT same")) == [("vehicles.csv", 9, 9, False)]
+
+
 def test_the_pieces_of_the_reject_list_are_in_order(strained, odd, tmp_path):
     listing = REPORTS["reject_listing"](strained, odd, out_dir=str(tmp_path))
     pieces, numbers = sorted(tmp_path.glob("reject_listing/*/rejects.csv/part-*")), []

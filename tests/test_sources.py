@@ -45,7 +45,8 @@ def test_records_may_be_exported_as_json(spark, tmp_path):
 
 
 def test_any_text_survives_a_file_and_other_readers_agree(spark, tmp_path):
-    texts = [None, " lead", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "NULL", "𝔘"]
+    texts = [None, " lead", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "NULL"]
+    texts.append("𝔘")
     rows, path = list(enumerate(texts)), tmp_path / "notes.csv"
     assert write_contract_csv(frame(spark, PARENT.schema, rows).coalesce(1), str(path)) == len(rows)
     assert rows_of(read_contract_csv(spark, str(path), PARENT)) == rows
@@ -111,7 +112,7 @@ def test_a_reload_that_fails_leaves_parents_without_children_and_no_mark(spark,
     reload_tables(target, [PARENT, CHILD], stage)
     assert target.is_complete()
     with pytest.raises(ZeroDivisionError):
-        reload_tables(target, [PARENT, CHILD], lambda spec: stage(spec) if spec == PARENT else 1 / 0)
+        reload_tables(target, [PARENT, CHILD], lambda spec: 1 / 0 if spec == CHILD else stage(spec))
     assert not target.is_complete()
     assert (target.read(PARENT).count(), target.read(CHILD).count()) == (1, 0)
 
@@ -140,14 +141,12 @@ def test_the_connection_may_come_from_the_session(spark):
     session = spark.newSession()
     # The address and the user are made up, and nothing connects to them.
     settings = {"url": "jdbc:postgresql://db.invalid/x", "user": "clerk", "connections": "3"}
+    settings["types"] = '{"bigint": "INT8"}'
     for name, value in settings.items():
         session.conf.set(SETTINGS_PREFIX + name, value)
     with open_database(session) as database:
         assert (database.url, database.properties) == (settings["url"], {"user": "clerk"})
         assert database.connections == 3
-
-
-def test_column_types_follow_the_vendor():
-    assert create_table_statement(PARENT, "postgresql", []) == (
-        "CREATE TABLE parent (id BIGINT NOT NULL, note TEXT, PRIMARY KEY (id))"
-    )
+        assert create_table_statement(PARENT, database.column_types(), []) == (
+            "CREATE TABLE parent (id INT8 NOT NULL, note TEXT, PRIMARY KEY (id))"
+        )

@@ -56,9 +56,9 @@ def test_a_stream_resumes_after_a_stop_between_write_and_checkpoint(
     with monkeypatch.context() as patch:
         patch.setattr(Table, "append", append_then_stop)
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            job(spark, inbox, out_dir=out_dir)
+            job(spark, inbox, out_dir=out_dir, batches=2)
     deliver(2)
-    assert_same_table(job(spark, inbox, out_dir=out_dir), stated(job, whole))
+    assert_same_table(job(spark, inbox, out_dir=out_dir, batches=2), stated(job, whole))
 
 
 def test_replaying_a_table_again_adds_nothing(spark, miniature, tmp_path):
