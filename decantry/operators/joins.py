@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from decantry.functions.text import describe_row
 from decantry.operators.constraints import check_unique, require_none
-from decantry.operators.skew import HotKeys, join_spread
+from decantry.operators.copies import drop_copies
+from decantry.operators.skew import HotKeys, join_spread, require_same_key_types
 
 # Up to this many entries, a lookup table becomes part of the plan instead of being joined.
 INLINE_ROWS = 128
+# Up to this many keys are broadcast, as hashes of eight bytes each.
+BROADCAST_KEYS = 2_000_000
 
 _MATCH = "_match"
 
@@ -123,12 +126,25 @@ def join_related(
     return join_spread(children, parents, on, "inner", row_id)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin out a large table before a join with ``wanted``, without shuffling it.
+
+    If few keys are wanted, all but a few rows with other keys are dropped as they are scanned.
+    If there are too many to broadcast, the rows stay as they are and the join does all the work.
+    """
+    hashes = wanted.select(F.xxhash64(*on).alias("_wanted")).distinct()
+    if hashes.count() > BROADCAST_KEYS:
+        return rows
+    require_same_key_types(rows, wanted, on)
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
 def fetch_by_key(rows: DataFrame, keys: Sequence[str], requested: DataFrame) -> DataFrame:
     """One row per requested key, with ``found`` and the record's values, null if it is absent.
 
     Rows with equal keys must be copies.
     """
-    records = rows.dropDuplicates(list(keys)).withColumn("found", F.lit(True))
+    records = drop_copies(narrow_to(rows, requested, keys), keys).withColumn("found", F.lit(True))
     fetched = distinct_keys(requested, keys).join(records, list(keys), "left")
     values = [name for name in rows.columns if name not in keys]
     return fetched.select(*keys, F.isnotnull("found").alias("found"), *values)

@@ -14,8 +14,8 @@ from decantry.operators.ranking import top_k_per_group
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's place is off by at most 1/10,000 of the rows.
-_QUANTILE_ACCURACY = 10_000
+# A quantile's place is off by at most 1/2,000 of the rows.
+_QUANTILE_ACCURACY = 2_000
 # With this many counters per reportable value, counts are off by under a tenth of the threshold.
 _COUNTERS_PER_VALUE = 30
 

@@ -77,6 +77,12 @@ def detect_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]
     return HotKeys(keys, {key: min(sightings, most) for key, sightings in hottest})
 
 
+def require_same_key_types(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would miss each other unnoticed."""
+    if any(one.schema[key].simpleString() != other.schema[key].simpleString() for key in keys):
+        raise TypeError(f"the key {list(keys)} must have the same types on both sides")
+
+
 def join_spread(
     rows: DataFrame,
     table: DataFrame,
@@ -98,8 +104,7 @@ def join_spread(
         hot = detect_hot_keys(rows, on, row_id)
     if not hot:
         return rows.join(table, list(on), how)
-    if any(rows.schema[key].simpleString() != table.schema[key].simpleString() for key in on):
-        raise TypeError(f"the key {list(on)} must have the same types on both sides")
+    require_same_key_types(rows, table, on)
     pieces = hot.pieces()
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*(row_id or rows.columns)), pieces))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -1,4 +1,4 @@
-"""Learn a class from lists of text cues, with multinomial logistic regression."""
+"""Learn the class of short texts from their spelling, with multinomial logistic regression."""
 
 from __future__ import annotations
 
@@ -6,55 +6,40 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decantry.functions import ColumnOrName, as_column
-from decantry.functions.text import default_if_null
-from decantry.operators.aggregates import summarize, value_counts
+from decantry.functions.text import character_ngrams
+from decantry.operators.aggregates import summarize
 from decantry.operators.joins import take_if_small
-from decantry.session import pin
 
-CUES = "cues"
 MAX_CLASSES = 500
-# The model keeps one weight per class for at most this many of the commonest cues.
-MAX_CUES = 1 << 17
+# The model keeps one weight per class for at most this many of the commonest pieces of text.
+MAX_PIECES = 1 << 17
 
+_PIECE_LENGTH = 3
 _ITERATIONS = 30
-# Weights are pulled towards zero as if by this many rows, so that rare cues count for little.
+# Weights are pulled towards zero as if by this many rows, so that rare pieces count for little.
 _PRIOR_ROWS = 1.0
 
 
-def cue(name: str, *values: ColumnOrName) -> Column:
-    """A cue for a combination of values. A missing value is a value of its own."""
-    texts = [default_if_null(as_column(value).cast("string"), "") for value in values]
-    return F.concat_ws("|", F.lit(name), *texts)
-
-
-def train_classifier(
-    examples: DataFrame, label: str, weight: ColumnOrName | None = None
+def train_text_classifier(
+    examples: DataFrame, text: str, label: str, weight: str
 ) -> PipelineModel | None:
-    """Fit a model on the column ``cues`` of the labelled rows; None if there are none.
-
-    Equal examples are merged into one with a weight, so the optimiser passes over few rows.
-    """
+    """Fit a model on the labelled rows, each standing for ``weight``; None if there are none."""
     labelled = examples.dropna(subset=[label])
-    if weight is None:
-        merged = pin(value_counts(labelled, [CUES, label], "_weight"))
-    else:
-        merged = pin(summarize(labelled, [CUES, label], _weight=F.sum(weight)))
-    sizes = take_if_small(summarize(merged, [label], size=F.sum("_weight")), MAX_CLASSES)
+    sizes = take_if_small(summarize(labelled, [label], size=F.sum(weight)), MAX_CLASSES)
     if sizes is None:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values and is not a class")
     if not sizes:
         return None
     classes = sorted(row[label] for row in sizes)
     stages = [
-        CountVectorizer(inputCol=CUES, outputCol="_features", vocabSize=MAX_CUES, binary=True),
+        CountVectorizer(inputCol="_pieces", outputCol="_counts", vocabSize=MAX_PIECES, binary=True),
         LogisticRegression(
-            featuresCol="_features",
+            featuresCol="_counts",
             labelCol="_class",
-            weightCol="_weight",
+            weightCol=weight,
             predictionCol="_predicted_class",
             rawPredictionCol="_margins",
             probabilityCol="_probabilities",
@@ -66,15 +51,22 @@ def train_classifier(
         IndexToString(inputCol="_predicted_class", outputCol="_predicted", labels=classes),
     ]
     place = F.array_position(F.lit(classes), F.col(label)) - 1
-    return Pipeline(stages=stages).fit(merged.withColumn("_class", place))
+    return Pipeline(stages=stages).fit(_with_pieces(labelled, text).withColumn("_class", place))
 
 
-def predict_class(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
+def classify_spelling(
+    rows: DataFrame, model: PipelineModel | None, text: str, name: str
+) -> DataFrame:
     """Append the likeliest class as ``name``, with its ``confidence``; nulls without a model."""
     if model is None:
         predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
         return rows.withColumns({name: predicted, "confidence": confidence})
     confidence = F.array_max(vector_to_array(F.col("_probabilities")))
-    return model.transform(rows).select(
+    return model.transform(_with_pieces(rows, text)).select(
         *rows.columns, F.col("_predicted").alias(name), confidence.alias("confidence")
     )
+
+
+def _with_pieces(rows: DataFrame, text: str) -> DataFrame:
+    framed = F.concat(F.lit("^"), F.upper(text), F.lit("$"))
+    return rows.withColumn("_pieces", character_ngrams(framed, _PIECE_LENGTH))

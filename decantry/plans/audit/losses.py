@@ -95,14 +95,14 @@ def unresolved_fine_causes(
 
 def duplicate_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that are lost because a vehicle's further rows differ from its first."""
-    rows = Register(spark, data_dir).trimmed(FLAT_VEHICLES)
+    rows = Register(spark, data_dir).clean(FLAT_VEHICLES)
     attributes = F.struct(*VEHICLE_ATTRIBUTES)
     survivors = surviving_rows(rows).select(
         "vin", F.col("isn").alias("survivor_isn"), attributes.alias("old")
     )
     members = with_base_vin(rows).select("isn", "vin", attributes.alias("new"))
     pairs = join_related(members, survivors, ["vin"], row_id=["isn"])
-    conflicts = differing_fields(pairs, VEHICLE_ATTRIBUTES).selectExpr(
+    return differing_fields(pairs, VEHICLE_ATTRIBUTES).selectExpr(
         "isn",
         "column_name",
         "vin",
@@ -110,7 +110,6 @@ def duplicate_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFra
         "old_value AS kept_value",
         "new_value AS lost_value",
     )
-    return conflicts.distinct()
 
 
 def vin_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

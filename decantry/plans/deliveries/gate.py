@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from decantry.functions.records import split_record
 from decantry.operators.aggregates import summarize
 from decantry.operators.constraints import require_none
+from decantry.operators.copies import drop_copies
 from decantry.operators.projection import compute_once, record
 from decantry.plans.register import Register
 from decantry.plans.schemas import (
@@ -40,7 +41,7 @@ def inspect_deliveries(lines: DataFrame) -> DataFrame:
     """
     # Only the first two lines of a file are read; the others are just counted.
     opening = F.expr("if(line_no BETWEEN 1 AND 2, content, NULL)")
-    distinct = lines.withColumn("content", opening).distinct()
+    distinct = drop_copies(lines.withColumn("content", opening), lines.columns)
     files = [
         record(
             file_name=name,

@@ -72,7 +72,7 @@ def learn_agreement(rows: DataFrame, vehicles: DataFrame) -> dict[str, float]:
         for name in ATTRIBUTES
     }
     learned = summarize(
-        further.distinct(),
+        further,
         [],
         **rates,
         fragment=F.expr("(count(*) + 1) / (count(*) + 2)"),
@@ -123,7 +123,7 @@ def link_to_vehicles(rows: DataFrame, min_probability: float) -> DataFrame:
     probes = loose.select("*", _signatures())
     learned, hits = run_together(
         rows.sparkSession,
-        lambda: learn_agreement(_comparable(with_base_vin(identified)), vehicles),
+        lambda: learn_agreement(_comparable(with_base_vin(identified)).distinct(), vehicles),
         lambda: join_related(probes, index_vehicles(vehicles, loose), ["signature"], ["isn"]),
     )
 

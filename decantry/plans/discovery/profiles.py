@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from decantry.functions.dates import parse_numeric_date, zero_pad
 from decantry.functions.text import blank_to_null, cut
 from decantry.operators.aggregates import row_count, summarize, value_counts
+from decantry.operators.joins import narrow_to, orphan_rows
 from decantry.operators.projection import compute_once, one_row_each, record, stack
 from decantry.operators.sketches import (
     distinct_sketch,
@@ -19,7 +20,7 @@ from decantry.operators.sketches import (
     profile_text,
     stratified_sample,
 )
-from decantry.operators.skew import join_spread
+from decantry.operators.skew import NO_HOT_KEYS, join_spread
 from decantry.plans.load.vehicles import classified_vehicles
 from decantry.plans.register import Register
 from decantry.plans.schemas import FLAT_VEHICLES, SOURCE_FINES, SOURCE_VEHICLES, VIN_LENGTH
@@ -29,7 +30,6 @@ TYPED_BY_HAND = ("make", "model", "color", "veh_type", "fuel_desc")
 
 # With this many plates per period, the unregistered share has a standard error under 0.3 points.
 _SKETCHED_PLATES = 1 << 15
-_BROADCAST_HASHES = 2_000_000
 
 
 def legacy_value_counts(
@@ -117,9 +117,8 @@ def estimate_plate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = pin(sketch.select("period", "plate").distinct())
     registered = register.stored(SOURCE_VEHICLES).where("reg_num IS NOT NULL")
     registered = registered.selectExpr("xxhash64(trim(reg_num)) AS plate")
-    if sketch.count() <= _BROADCAST_HASHES:
-        registered = registered.join(F.broadcast(sketch), "plate", "left_semi")
-    strangers = sketch.join(registered.distinct(), "plate", "left_anti")
+    registered = narrow_to(registered, sketch, ["plate"])
+    strangers = orphan_rows(sketch, registered, ["plate"], NO_HOT_KEYS)
     return periods.join(value_counts(strangers, ["period"], "seen"), "period", "left").selectExpr(
         "period",
         "fines",

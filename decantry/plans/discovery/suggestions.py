@@ -4,37 +4,38 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decantry.functions.text import character_ngrams, cut
+from decantry.functions import ColumnOrName
+from decantry.functions.text import cut
 from decantry.operators.aggregates import count_rows, summarize, value_counts
+from decantry.operators.decision_list import cue, decide, learn_decision_list, with_cues
 from decantry.operators.joins import lookup
-from decantry.operators.learning import CUES, cue, predict_class, train_classifier
-from decantry.plans.discovery.vin_rules import DESCRIPTOR_POSITIONS, maker_of
+from decantry.operators.text_classifier import classify_spelling, train_text_classifier
+from decantry.plans.discovery.vin_rules import DESCRIPTOR_POSITIONS
 from decantry.plans.load.vehicles import classified_vehicles, surviving_vehicles
 from decantry.plans.register import Register
 from decantry.plans.schemas import UNKNOWN_CODE, VEHICLE_TYPE_MAP
 from decantry.session import output_folder, pin
-from decantry.sources import folders
 from decantry.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_APPEARANCE = ("make", "model", "year_built")
 # One in this many classified vehicles is kept from training, to measure accuracy on.
 _HELD_OUT_ONE_IN = 5
 # A spelling on this many vehicles with a VIN rule speaks for itself and needs no model.
 _WELL_ATTESTED = 30
 
 
-def _make_and_model_cues() -> list[Column]:
-    return [
-        cue("make", F.upper("make")),
-        cue("model", F.upper("model")),
-        cue("year", "year_built"),
-        cue("make and model", "make", "model"),
-    ]
+def _with_vehicle_cues(vehicles: DataFrame, **details: ColumnOrName) -> DataFrame:
+    """Make and model decide, unless the year or one of the ``details`` marks an exception."""
+    make, model = F.upper("make"), F.upper("model")
+    defaults = [cue("make and model", "make", "model"), cue("model", model), cue("make", make)]
+    details = {"year": "year_built", **details}
+    exceptions = [cue(name, make, model, detail) for name, detail in details.items()]
+    return with_cues(vehicles, defaults, exceptions)
 
 
 def predict_unknown_powertrain(
@@ -42,31 +43,25 @@ def predict_unknown_powertrain(
 ) -> DataFrame:
     """Propose a powertrain for every vehicle from its make, model, year, type and VIN characters.
 
-    Writes the model under ``powertrain_model``, what the saved model predicts as
-    ``powertrain_proposals``, and its score on held-out vehicles as ``powertrain_accuracy``.
+    Writes the ``powertrain_model``, what the saved model predicts as ``powertrain_proposals``, and
+    its score on held-out vehicles as ``powertrain_accuracy``.
     """
     folder = output_folder(spark, out_dir)
-    cues = F.array(
-        *_make_and_model_cues(),
-        cue("type", "source_vehicle_type"),
-        *(cue(f"vin {at}", maker_of("vin"), cut("vin", at - 1, at)) for at in DESCRIPTOR_POSITIONS),
+    vehicles = classified_vehicles(Register(spark, data_dir)).selectExpr(
+        "vin",
+        "CASE WHEN powertrain_source = 'UNKNOWN' THEN 'PREDICT'"
+        f" WHEN source_isn % {_HELD_OUT_ONE_IN} = 0 THEN 'TEST' ELSE 'TRAIN' END AS split_name",
+        "if(powertrain_source = 'UNKNOWN', NULL, powertrain_code) AS known_code",
+        "source_vehicle_type",
+        *_APPEARANCE,
     )
-    vehicles = classified_vehicles(Register(spark, data_dir)).withColumn(CUES, cues)
-    vehicles = pin(
-        vehicles.selectExpr(
-            "vin",
-            "CASE WHEN powertrain_source = 'UNKNOWN' THEN 'PREDICT'"
-            f" WHEN source_isn % {_HELD_OUT_ONE_IN} = 0 THEN 'TEST' ELSE 'TRAIN' END AS split_name",
-            "if(powertrain_source = 'UNKNOWN', NULL, powertrain_code) AS known_code",
-            CUES,
-        )
+    descriptor = {f"vin_{at}": cut("vin", at - 1, at) for at in DESCRIPTOR_POSITIONS}
+    vehicles = _with_vehicle_cues(pin(vehicles), type="source_vehicle_type", **descriptor)
+    learned = learn_decision_list(vehicles.where("split_name = 'TRAIN'"), "known_code")
+    model = write_table(learned, folder, "powertrain_model")
+    predicted = decide(vehicles, model, "predicted_code", row_id=["vin"]).select(
+        "vin", "split_name", "known_code", "predicted_code", "confidence"
     )
-    model = train_classifier(vehicles.where("split_name = 'TRAIN'"), "known_code")
-    if model is not None:
-        path = folders.next_entry(spark, f"{folder}/powertrain_model")
-        model.save(path)
-        model = PipelineModel.load(path)
-    predicted = predict_class(vehicles, model, "predicted_code").drop(CUES)
     proposals = write_table(predicted, folder, "powertrain_proposals")
 
     held_out = proposals.where("split_name = 'TEST'")
@@ -85,13 +80,14 @@ def suggest_type_mappings(
     """
     register = Register(spark, data_dir)
     vehicles = surviving_vehicles(register).withColumnRenamed("source_vehicle_type", "source_type")
-    cues = F.array(*_make_and_model_cues()).alias(CUES)
-    kinds = value_counts(vehicles.dropna(subset=["source_type"]), ["source_type", cues], "vehicles")
+    coded = vehicles.dropna(subset=["source_type"])
+    kinds = value_counts(coded, ["source_type", *_APPEARANCE], "vehicles")
     mappings = register.stored(VEHICLE_TYPE_MAP).withColumnRenamed("type_code", "mapped_type")
-    kinds = pin(lookup(kinds, mappings, ["source_type"], ["mapped_type"]))
+    kinds = _with_vehicle_cues(pin(lookup(kinds, mappings, ["source_type"], ["mapped_type"])))
 
     typed = kinds.where(F.col("mapped_type") != UNKNOWN_CODE)
-    predicted = predict_class(kinds, train_classifier(typed, "mapped_type", "vehicles"), "guess")
+    model = learn_decision_list(typed, "mapped_type", weight="vehicles")
+    predicted = decide(kinds, model, "guess", row_id=["source_type"])
     code = ["source_type", "mapped_type"]
     suggestions = summarize(
         summarize(predicted, [*code, "guess"], votes=F.sum("vehicles")),
@@ -122,22 +118,20 @@ def learn_fuel_spellings(
         "text_class",
         "if(rule_id IS NULL, NULL, powertrain_code) AS label",
     )
-    votes = value_counts(vehicles.dropna(subset=["fuel_desc"]), vehicles.columns, "votes")
-    pieces = character_ngrams(F.expr("'^' || upper(fuel_desc) || '$'"), 3)
-    votes = pin(votes.withColumn(CUES, F.array_distinct(pieces)))
+    votes = pin(value_counts(vehicles.dropna(subset=["fuel_desc"]), vehicles.columns, "votes"))
 
     labelled = "FILTER (WHERE label IS NOT NULL)"
     spellings = summarize(
         votes.where("text_class IS NULL"),
-        ["fuel_desc", CUES],
+        ["fuel_desc"],
         vehicles=F.sum("votes"),
         labelled_vehicles=F.expr("sum(if(label IS NULL, 0, votes))"),
         commonest=F.expr(f"min_by(label, (-votes, label)) {labelled}"),
         its_share=F.expr(f"max(votes) {labelled} / sum(votes) {labelled}"),
     )
     attested = f"labelled_vehicles >= {_WELL_ATTESTED}"
-    model = train_classifier(votes, "label", weight="votes")
-    suggestions = predict_class(spellings, model, "guess").selectExpr(
+    model = train_text_classifier(votes, "fuel_desc", "label", weight="votes")
+    suggestions = classify_spelling(spellings, model, "fuel_desc", "guess").selectExpr(
         "fuel_desc",
         "vehicles",
         "labelled_vehicles",

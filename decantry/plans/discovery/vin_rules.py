@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.concurrency import run_together
@@ -40,10 +40,6 @@ _CHOICES = TableSpec(
 )
 
 
-def maker_of(vin: str) -> Column:
-    return cut(vin, 0, VIN_LAYOUT["maker"])
-
-
 def unruled_descriptors(register: Register) -> DataFrame:
     """The number of vehicles without a rule, by the start of their VIN and their text class."""
     unruled = classified_vehicles(register).where("rule_id IS NULL")
@@ -55,7 +51,8 @@ def _with_candidates(descriptors: DataFrame) -> DataFrame:
     places = [
         record(vin_position=at, vin_char=cut("head", at - 1, at)) for at in DESCRIPTOR_POSITIONS
     ]
-    return descriptors.select("*", maker_of("head").alias("maker"), one_row_each(places))
+    maker = cut("head", 0, VIN_LAYOUT["maker"]).alias("maker")
+    return descriptors.select("*", maker, one_row_each(places))
 
 
 def candidate_rules(

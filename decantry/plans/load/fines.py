@@ -96,5 +96,5 @@ def build_migration_reject(
 ) -> DataFrame:
     """Surplus plates and unresolved fines in one table. ``fine_rows`` may hold copies."""
     plates, surplus = build_vehicle_plate(plate_candidates, limit)
-    unresolved = unresolved_fines(resolve_vehicles(convert_fines(fine_rows), plates))
-    return union_rejects(surplus, unresolved.distinct())
+    fines = convert_fines(fine_rows).select("source_isn", "fine_no", "plate_no").distinct()
+    return union_rejects(surplus, unresolved_fines(resolve_vehicles(fines, plates)))

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from decantry.concurrency import run_together
+from decantry.concurrency import map_together
 from decantry.operators import ranking
-from decantry.operators.joins import distinct_keys
+from decantry.operators.joins import distinct_keys, resolve_parent_key
+from decantry.operators.projection import add_constants, stack
+from decantry.operators.routing import filter_rows
+from decantry.operators.skew import NO_HOT_KEYS
 from decantry.plans.load.fines import convert_fines
 from decantry.plans.load.vehicles import with_base_vin
 from decantry.plans.register import Register
-from decantry.plans.schemas import FLAT_FINES, FLAT_VEHICLES
+from decantry.plans.schemas import FLAT_FINES, FLAT_VEHICLES, KEY_MAP, TRAFFIC_FINE, VEHICLE
 from decantry.session import output_folder
-from decantry.sources.tables import write_table
+from decantry.sources.target import Target
+from decantry.spec import TableSpec
 
 REJECT_ORDER = ("source_file", "source_isn")
 
 
-def vehicle_keys(register: Register) -> DataFrame:
-    """``vin`` and ``vehicle_id``. Only this narrow map is sorted, not the vehicles themselves."""
-    vins = distinct_keys(with_base_vin(register.trimmed(FLAT_VEHICLES)), ["vin"])
-    return ranking.assign_surrogate_keys(vins, ["vin"], "vehicle_id")
+def loadable_vehicles(register: Register) -> DataFrame:
+    """The ``vin`` of each vehicle that loads."""
+    return distinct_keys(with_base_vin(register.trimmed(FLAT_VEHICLES)), ["vin"])
 
 
 def loadable_fines(register: Register) -> DataFrame:
@@ -28,22 +35,47 @@ def loadable_fines(register: Register) -> DataFrame:
     return distinct_keys(convert_fines(register.trimmed(FLAT_FINES)), ["source_isn"])
 
 
-def fine_keys(register: Register) -> DataFrame:
-    """``source_isn`` and ``fine_id``."""
-    return ranking.assign_surrogate_keys(loadable_fines(register), ["source_isn"], "fine_id")
+@dataclass(frozen=True)
+class Entity:
+    """Something that gets a surrogate key. Only its natural keys are sorted, not its rows."""
+
+    name: str
+    table: TableSpec
+    natural_key: str
+    find: Callable[[Register], DataFrame]
+
+    @property
+    def surrogate_key(self) -> str:
+        return self.table.key[0]
+
+    def new_keys(self, register: Register) -> DataFrame:
+        natural = self.find(register)
+        return ranking.assign_surrogate_keys(natural, [self.natural_key], self.surrogate_key)
+
+    def mapped_keys(self, register: Register, key_map: DataFrame) -> DataFrame:
+        """The keys that a map gives. The job fails if the map lacks one."""
+        natural = self.find(register)
+        entries = filter_rows(key_map, entity=self.name).select(
+            F.col("source_key").cast(natural.schema[0].dataType).alias(self.natural_key),
+            F.col("surrogate_id").alias(self.surrogate_key),
+        )
+        on = [self.natural_key]
+        return resolve_parent_key(natural, entries, on, self.surrogate_key, NO_HOT_KEYS)
+
+
+VEHICLES = Entity("vehicle", VEHICLE, "vin", loadable_vehicles)
+FINES = Entity("fine", TRAFFIC_FINE, "source_isn", loadable_fines)
 
 
 def assign_surrogate_keys(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
-    """Write the keys that a load gives to vehicles and fines as table ``key_map``."""
+    """Number vehicles and fines as ``key_map``, from which later loads of the target take keys."""
     register = Register(spark, data_dir)
-    vehicles, fines = run_together(
-        spark, lambda: vehicle_keys(register), lambda: fine_keys(register)
-    )
-    key_map = (
-        vehicles.selectExpr("'vehicle'", "vin", "vehicle_id")
-        .union(fines.selectExpr("'fine'", "string(source_isn)", "fine_id"))
-        .toDF("entity", "source_key", "surrogate_id")
-    )
-    return write_table(key_map, output_folder(spark, out_dir), "key_map")
+
+    def number(entity: Entity) -> DataFrame:
+        keys = entity.new_keys(register).toDF("source_key", "surrogate_id")
+        return KEY_MAP.conform(add_constants(keys, entity=entity.name))
+
+    key_map = stack(map_together(spark, number, (VEHICLES, FINES)))
+    return Target(spark, output_folder(spark, target_dir)).replace(KEY_MAP, key_map)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from decantry.concurrency import run_together, shared_property
 from decantry.functions.dates import is_invalid_date
 from decantry.operators.constraints import check_foreign_key, check_unique, require_none
+from decantry.operators.copies import drop_copies
 from decantry.operators.joins import resolve_parent_key
 from decantry.operators.projection import add_constants, stack
 from decantry.operators.ranking import assign_surrogate_keys
@@ -30,7 +31,7 @@ from decantry.plans.load.fines import (
 from decantry.plans.load.lookups import install_lookups, with_target_lookups
 from decantry.plans.load.screening import DATE_COLUMNS, admit, require_clean, with_parent
 from decantry.plans.load.vehicles import build_vehicle, build_vehicle_plate, plate_candidates
-from decantry.plans.register import Register, drop_copies
+from decantry.plans.register import Register
 from decantry.plans.schemas import (
     CODE_LOOKUP,
     FLAT_FINES,
@@ -38,6 +39,7 @@ from decantry.plans.schemas import (
     FLAT_PAYMENTS,
     FLAT_TABLES,
     FLAT_VEHICLES,
+    KEY_MAP,
     LOOKUP_TABLES,
     MIGRATION_REJECT,
     PLATE_LIMIT,
@@ -58,7 +60,8 @@ class Load:
     """Stages target tables on demand. What several of them need is computed once.
 
     ``replaced`` names the tables that this load will commit. A parent table that is not among them
-    and is already in the target supplies its own keys, so that the new children fit it.
+    and is already in the target supplies its own keys, so that the new children fit it. Other keys
+    come from the target's key map if it has one, and are numbered anew if not.
     """
 
     def __init__(
@@ -79,15 +82,11 @@ class Load:
 
     @shared_property
     def vehicle_keys(self) -> DataFrame:
-        if self._stays(VEHICLE):
-            return self.target.read(VEHICLE).select("vin", "vehicle_id")
-        return keys.vehicle_keys(self.register)
+        return self._keys(keys.VEHICLES)
 
     @shared_property
     def fine_keys(self) -> DataFrame:
-        if self._stays(TRAFFIC_FINE):
-            return self.target.read(TRAFFIC_FINE).select("source_isn", "fine_id")
-        return keys.fine_keys(self.register)
+        return self._keys(keys.FINES)
 
     @shared_property
     def plates_and_surplus(self) -> tuple[DataFrame, DataFrame]:
@@ -149,8 +148,12 @@ class Load:
         rejects = union_rejects(surplus, unresolved_fines(self.traffic_fine.read()))
         return stage_rejects(self.target, rejects)
 
-    def _stays(self, spec: TableSpec) -> bool:
-        return spec not in self.replaced and self.target.table(spec).exists()
+    def _keys(self, entity: keys.Entity) -> DataFrame:
+        if entity.table not in self.replaced and self.target.table(entity.table).exists():
+            return self.target.read(entity.table).select(entity.natural_key, entity.surrogate_key)
+        if self.target.table(KEY_MAP).exists():
+            return pin(entity.mapped_keys(self.register, self.target.read(KEY_MAP)))
+        return entity.new_keys(self.register)
 
     def _stage_children(
         self, source: TableSpec, build: Callable[[DataFrame, DataFrame], DataFrame], spec: TableSpec
@@ -169,7 +172,7 @@ class Load:
 
     def _hold_parents(self, source: TableSpec) -> None:
         _, held = admit(self.register.trimmed(source), source)
-        self._hold(source, drop_copies(held, source))
+        self._hold(source, drop_copies(held, source.key))
 
     def _hold(self, source: TableSpec, held: DataFrame) -> None:
         write_table(held, self.target.folder, f"held/{source.name}")

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from decantry.functions.text import blank_to_null
+from decantry.operators.copies import drop_copies
 from decantry.operators.projection import convert_columns
 from decantry.plans.schemas import CODE_LOOKUP, POWERTRAIN_TYPE
 from decantry.sources.records import scan_records
@@ -19,11 +20,6 @@ def trim_text(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return convert_columns(rows, spec.text_columns, blank_to_null)
 
 
-def drop_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keep one of each record that was sent more than once. Equal keys mean equal rows."""
-    return rows.dropDuplicates(list(spec.key))
-
-
 @dataclass(frozen=True)
 class Register:
     """The tables ``<name>.parquet`` in a folder, except for those that are ``given`` instead."""
@@ -55,7 +51,7 @@ class Register:
     def once(self, spec: TableSpec) -> DataFrame:
         """Each record once, with values as stored."""
         rows = self.stored(spec)
-        return rows if spec in self.free_of_copies else drop_copies(rows, spec)
+        return rows if spec in self.free_of_copies else drop_copies(rows, spec.key)
 
     def trimmed(self, spec: TableSpec) -> DataFrame:
         """Trimmed rows with their copies, for work that copies cannot change."""

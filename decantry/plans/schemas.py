@@ -289,6 +289,12 @@ MIGRATION_REJECT = TableSpec(
     key=("reject_id",),
 )
 
+KEY_MAP = TableSpec(
+    "key_map",
+    (Field("entity"), Field("source_key"), Field("surrogate_id", "bigint", required=True)),
+    key=("entity", "source_key"),
+)
+
 # Parents come before their children.
 TARGET_TABLES = (
     VEHICLE,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from decantry.concurrency import map_together, run_together
 from decantry.functions.numbers import as_total
 from decantry.operators.aggregates import summarize, value_counts
+from decantry.operators.copies import drop_copies
+from decantry.operators.joins import narrow_to
 from decantry.operators.projection import stack
 from decantry.plans.load.fines import (
     convert_fines,
@@ -17,12 +21,12 @@ from decantry.plans.load.fines import (
     unresolved_fines,
 )
 from decantry.plans.load.screening import admit
-from decantry.plans.register import Register, drop_copies, trim_text
+from decantry.plans.register import Register, trim_text
 from decantry.plans.reports.model import open_model
 from decantry.plans.schemas import CODE_LOOKUP, FLAT_FINES, FLAT_PAYMENTS
 from decantry.session import output_folder, pin
 from decantry.sources.tables import Table, read_table
-from decantry.streaming.running import REPLAY_BATCHES, replay, start_query
+from decantry.streaming.running import REPLAY_BATCHES, cached, replay, start_query
 from decantry.streaming.sinks import UpdatedTable, append_once, newest_per_key
 
 
@@ -32,18 +36,20 @@ def start_fine_load(
     """Append each new fine to ``fines`` or ``held_fines``, and to ``rejects`` if unresolved."""
     spark = fines.sparkSession
 
-    def load_batch(batch: DataFrame, batch_no: int) -> None:
-        rows = pin(trim_text(batch, FLAT_FINES))
-        admitted, held = admit(rows, FLAT_FINES)
-        loaded = pin(decode_status(resolve_vehicles(convert_fines(admitted), plates), codes))
-        outputs = {"fines": loaded, "rejects": unresolved_fines(loaded), "held_fines": held}
-
-        def append(name: str) -> None:
-            append_once(Table(spark, f"{folder}/{name}"), outputs[name], batch_no)
+    def append(outputs: Mapping[str, DataFrame], batch_no: int) -> None:
+        tables = {Table(spark, f"{folder}/{name}"): rows for name, rows in outputs.items()}
+        map_together(spark, lambda table: append_once(table, tables[table], batch_no), tables)
 
-        map_together(spark, append, outputs)
-
-    new_fines = drop_copies(fines, FLAT_FINES)
+    def load_batch(batch: DataFrame, batch_no: int) -> None:
+        with cached(trim_text(batch, FLAT_FINES)) as rows:
+            admitted, held = admit(rows, FLAT_FINES)
+            fined_plates = narrow_to(plates, rows, ["plate_no"])
+            resolved = resolve_vehicles(convert_fines(admitted), fined_plates)
+            with cached(decode_status(resolved, codes)) as loaded:
+                rejects = unresolved_fines(loaded)
+                append({"fines": loaded, "rejects": rejects, "held_fines": held}, batch_no)
+
+    new_fines = drop_copies(fines, FLAT_FINES.key)
     return start_query(new_fines, load_batch, f"{folder}/progress/fine_load", interval)
 
 
@@ -95,7 +101,7 @@ def start_payment_matching(
         ]
     )
     totals = summarize(
-        events.dropDuplicates(["fine_isn", "is_fine", "occurrence_index"]),
+        drop_copies(events, ["fine_isn", "is_fine", "occurrence_index"]),
         ["fine_isn"],
         has_fine=F.max("is_fine"),
         amount=F.max("amount"),

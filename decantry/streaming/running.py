@@ -69,6 +69,17 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for several uses. Unlike a checkpoint, this leaves no files behind per batch."""
+    batch.persist()
+    try:
+        batch.count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Give a query that starts in this block the settings for state that the user left open."""

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from decantry.operators.aggregates import summarize, value_counts
+from decantry.operators.copies import drop_copies
 from decantry.operators.reshape import add_missing_fields
 from decantry.plans.load.vehicles import RANK_ORDER, leading_rows, with_base_vin
 from decantry.plans.maintenance.corrections import is_delete, latest_corrections
-from decantry.plans.register import Register, drop_copies, trim_text
+from decantry.plans.register import Register, trim_text
 from decantry.plans.schemas import FLAT_VEHICLES, PLATE_LIMIT, VEHICLE_CORRECTIONS
-from decantry.session import output_folder, pin
+from decantry.session import output_folder
 from decantry.sources.tables import Table
-from decantry.streaming.running import REPLAY_BATCHES, replay, start_query
+from decantry.streaming.running import REPLAY_BATCHES, cached, replay, start_query
 from decantry.streaming.sinks import UpdatedTable
 
 
@@ -78,13 +79,13 @@ def start_plate_slots(
     table = _slot_table(vehicle_rows.sparkSession, folder, limit)
 
     def rank_batch(batch: DataFrame, batch_no: int) -> None:
-        rows = pin(batch)
-        contenders = F.collect_list(F.struct(*RANK_ORDER, "plate_no"))
-        slots = summarize(leading_rows(rows, limit), ["vin"], slots=contenders)
-        table.update(slots.join(value_counts(with_base_vin(rows), ["vin"]), "vin"), batch_no)
+        with cached(batch) as rows:
+            contenders = F.collect_list(F.struct(*RANK_ORDER, "plate_no"))
+            slots = summarize(leading_rows(rows, limit), ["vin"], slots=contenders)
+            table.update(slots.join(value_counts(with_base_vin(rows), ["vin"]), "vin"), batch_no)
 
     plates = trim_text(vehicle_rows, FLAT_VEHICLES).select("isn", "vin", "plate_no")
-    new_rows = drop_copies(plates, FLAT_VEHICLES)
+    new_rows = drop_copies(plates, FLAT_VEHICLES.key)
     return start_query(new_rows, rank_batch, f"{folder}/progress/plate_slots", interval)
 
 

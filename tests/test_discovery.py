@@ -200,9 +200,9 @@ def test_a_sample_is_even_and_depends_only_on_its_seed(spark, tables, tmp_path):
     assert rows_of(profiles.audit_sample(spark, tables, seed=2)) != sample
 
 
-def test_predicted_powertrains_beat_a_guess_by_make_and_model(spark, tables, tmp_path):
-    result = suggestions.predict_unknown_powertrain(spark, tables, out_dir=str(tmp_path)).collect()
-    kind = dict(values("SELECT vin, [make, model]::VARCHAR FROM vehicles", tables))
+def held_out_hits(result: list, folder: str) -> tuple[int, int, int]:
+    """The held-out vehicles, those predicted right, and those that make and model would guess."""
+    kind = dict(values("SELECT vin, [make, model]::VARCHAR FROM vehicles", folder))
     assert sorted(row.vin for row in result) == sorted(kind)
     seen, overall = defaultdict(Counter), Counter()
     for row in result:
@@ -214,10 +214,30 @@ def test_predicted_powertrains_beat_a_guess_by_make_and_model(spark, tables, tmp
     held_out = [row for row in result if row.split_name == "TEST"]
     guesses = [(seen[kind[row.vin]] or overall).most_common(1)[0][0] for row in held_out]
     guessed = sum(guess == row.known_code for guess, row in zip(guesses, held_out))
-    correct = sum(row.predicted_code == row.known_code for row in held_out)
-    assert len(held_out) >= 500 and correct > guessed
+    return len(held_out), sum(row.predicted_code == row.known_code for row in held_out), guessed
+
+
+def test_predicted_powertrains_beat_a_guess_by_make_and_model(spark, tables, tmp_path):
+    result = suggestions.predict_unknown_powertrain(spark, tables, out_dir=str(tmp_path))
+    held_out, correct, guessed = held_out_hits(result.collect(), tables)
+    assert held_out >= 500 and correct > guessed
     score = read_table(spark, str(tmp_path), "powertrain_accuracy")
-    assert rows_of(score) == [(len(held_out), correct, correct / len(held_out))]
+    assert rows_of(score) == [(held_out, correct, correct / held_out)]
+
+
+@pytest.mark.parametrize(("models", "purity"), [(1200, 1.0), (60, 0.3)], ids=["sparse", "noisy"])
+def test_meaningless_vins_and_years_do_not_spoil_predictions(strained, tmp_path, models, purity):
+    dice, fuels, rows = random.Random(1), ["petrol", "hybrid", "ev", "plug"], []
+    usual = dice.choices(fuels, k=models)
+    for isn in range(3000):
+        model, year = dice.randrange(models), dice.randrange(1990, 2025)
+        vin = f"M{model % 20:02d}{''.join(dice.choices('ABCDEFGHJKLMNPRSTUVWXYZ', k=5))}{isn:09d}"
+        fuel = usual[model] if dice.random() < purity else dice.choice(fuels)
+        rows.append((isn, None, None, vin[:3], str(model), None, year, vin, None, fuel))
+    folder = write_register(tmp_path, registers.lookups() | {FLAT_VEHICLES: rows})
+    result = suggestions.predict_unknown_powertrain(strained, folder)
+    held_out, correct, guessed = held_out_hits(result.collect(), folder)
+    assert correct >= guessed - 0.02 * held_out
 
 
 def test_common_type_codes_get_their_own_mapping_back(spark, tables, tmp_path):
@@ -243,17 +263,17 @@ def test_spellings_are_learned_and_carried_over_to_typing_errors(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("job", "columns", "only_class"),
+    ("job", "columns", "from_one"),
     [
-        (suggestions.predict_unknown_powertrain, ["predicted_code", "confidence"], "EV"),
-        (suggestions.suggest_type_mappings, ["suggested_type", "agreement"], "PC"),
-        (suggestions.learn_fuel_spellings, ["suggested_code", "confidence"], "EV"),
+        (suggestions.predict_unknown_powertrain, ["predicted_code", "confidence"], ("EV", 2 / 3)),
+        (suggestions.suggest_type_mappings, ["suggested_type", "agreement"], ("PC", 1.0)),
+        (suggestions.learn_fuel_spellings, ["suggested_code", "confidence"], ("EV", 1.0)),
     ],
 )
-def test_learning_from_no_or_one_example(spark, tmp_path, job, columns, only_class):
+def test_learning_from_no_or_one_example(spark, tmp_path, job, columns, from_one):
     stranger = vehicle(1, "X" * 17, "X-OLD", "steam")
     example = vehicle(2, "FORZE" + "0" * 12, "SEDAN", "?")
-    for rows, expected in ([stranger], (None, None)), ([stranger, example], (only_class, 1.0)):
+    for rows, expected in ([stranger], (None, None)), ([stranger, example], from_one):
         register = registers.lookups() | {FLAT_VEHICLES: rows}
         folder = write_register(tmp_path / str(len(rows)), register)
         assert rows_of(job(spark, folder), *columns) == [expected] * len(rows)

@@ -87,6 +87,17 @@ def test_matching_and_orphan_rows_split_the_input(any_session):
     assert rows_of(joins.orphan_rows(rows, other, ["key"]), "id") == [(4,), (5,)]
 
 
+def test_narrowing_drops_rows_only_while_the_keys_are_few(spark, monkeypatch):
+    assert rows_of(joins.narrow_to(spark.range(9), spark.range(2), ["id"])) == [(0,), (1,)]
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
+    assert joins.narrow_to(spark.range(9), spark.range(2), ["id"]).count() == 9
+
+
+def test_keys_of_different_types_are_not_compared_by_hash(spark):
+    with pytest.raises(TypeError, match="same types"):
+        joins.narrow_to(spark.range(9), frame(spark, "id int", [(1,)]), ["id"])
+
+
 def test_fetch_names_the_keys_not_found(spark):
     rows = frame(spark, "id int, name string", [(1, "a"), (1, "a"), (2, None), (3, "c")])
     asked = frame(spark, "id int", [(1,), (1,), (2,), (9,)])

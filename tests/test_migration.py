@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from decantry.catalog import all_jobs, statement_for
 from decantry.errors import DataQualityError, ExtractError, MigrationError, ReconciliationError
@@ -21,6 +22,7 @@ from decantry.plans.extract.files import (
     verify_extract,
 )
 from decantry.plans.load import jobs
+from decantry.plans.load.keys import assign_surrogate_keys
 from decantry.plans.maintenance.corrections import apply_corrections
 from decantry.plans.migration.catch_up import catch_up_target
 from decantry.plans.migration.restart import load_until
@@ -203,6 +205,18 @@ def test_loads_of_single_tables_share_the_reject_table(spark, miniature, tmp_pat
     assert rows_of(rejects, "reject_id", "source_isn") == [(1, 306), (2, 307), (3, 209)]
 
 
+def test_later_loads_take_their_keys_from_the_key_map(spark, miniature, tmp_path):
+    tables, target = registers.miniature(), str(tmp_path / "target")
+    assign_surrogate_keys(spark, miniature, target_dir=target)
+    fewer = {schemas.FLAT_VEHICLES: tables[schemas.FLAT_VEHICLES][2:3]}
+    fewer[schemas.FLAT_FINES] = tables[schemas.FLAT_FINES][6:]
+    part = write_register(tmp_path / "part", tables | fewer)
+    assert rows_of(jobs.load_vehicle(spark, part, target_dir=target), "vehicle_id") == [(4,)]
+    assert rows_of(jobs.load_fine_payment(spark, part, target_dir=target), "fine_id") == [(7,)]
+    with pytest.raises(SparkRuntimeException, match="no vehicle_id"):
+        jobs.load_vehicle_plate(spark, miniature, target_dir=target)
+
+
 def test_odd_nested_records_migrate_and_every_row_is_loaded_or_held(strained, odd, tmp_path):
     listing = f"({statement_for(extract_fines)})"
     child = "isn AS parent_key, occurrence_index"
