@@ -9,19 +9,28 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from decantry.catalog import Job, all_jobs
 from decantry.errors import MigrationError
 from decantry.session import build_session
 
 _PLAIN_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
-_SHOW_DEFAULT = "default: %(default)s"
 _JSON_TYPES = ("Sequence[str]", "Sequence[int]", "Sequence[TextRule]", "Mapping[str, str]")
+_OPTION_HELP = {
+    "out_dir": "where to write; by default a new folder under spark.checkpoint.dir",
+    "work_dir": "the folder for extract files, intermediate tables and reports",
+    "target_dir": "the folder of the target tables",
+    "strict": "fail on faulty rows instead of reporting them",
+    "plate_limit": "how many plates a vehicle may have; default: %(default)s",
+    "interval": 'keep running, with a batch this often, such as "1 minute"',
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="decantry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -37,18 +46,22 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for option in inspect.signature(job).parameters.values():
         if option.kind is not option.KEYWORD_ONLY:
             continue
-        flag = f"--{option.name.replace('_', '-')}"
         if option.annotation == "bool":
-            command.add_argument(flag, action="store_true")
+            how = {"action": "store_true"}
         elif option.annotation in _PLAIN_TYPES:
-            parse = _PLAIN_TYPES[option.annotation]
-            command.add_argument(flag, type=parse, default=option.default, help=_SHOW_DEFAULT)
+            shown = None if option.default is None else "default: %(default)s"
+            how = {"type": _PLAIN_TYPES[option.annotation], "help": shown}
         elif option.annotation in _JSON_TYPES:
-            command.add_argument(flag, type=json.loads, default=option.default, help="as JSON")
+            how = {"type": json.loads, "help": "as JSON"}
+        else:
+            continue
+        if option.name in _OPTION_HELP:
+            how["help"] = _OPTION_HELP[option.name]
+        command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **how)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name. The status is 1 if the data made it fail."""
+    """Run the job that the arguments name. The status is 1 if it fails."""
     options = vars(build_parser().parse_args(arguments))
     job, show, save = (options.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(message)s")
@@ -56,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         result = job(spark, **options)
-    except MigrationError as error:
+    except (MigrationError, FileNotFoundError, ValueError, AnalysisException) as error:
         print(f"{job.__name__} failed: {error}", file=sys.stderr)
         return 1
     if save:

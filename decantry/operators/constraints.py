@@ -44,22 +44,27 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("column_name", F.explode(missing)).dropna(subset=["column_name"])
 
 
-def tally_conditions(rows: DataFrame, conditions: Mapping[str, Column], key: str) -> DataFrame:
+def tally_conditions(
+    rows: DataFrame, conditions: Mapping[str, Column], keys: Sequence[str]
+) -> DataFrame:
     """In one pass, how often each named condition holds, fails or is unknown.
 
-    ``first_key`` is the lowest key of a row that fails.
+    Rows with equal ``keys`` count once, and only their verdicts are shuffled to find that out.
+    ``first_key`` is the lowest value of the first key among the rows that fail.
     """
+    verdicts = {name: f"_holds_{place}" for place, name in enumerate(conditions)}
+    judged = rows.select(*keys, *(conditions[name].alias(verdicts[name]) for name in conditions))
     tallies = [
         record(
             condition_name=name,
-            true_rows=F.count_if(condition),
-            false_rows=F.count_if(~condition),
-            unknown_rows=F.count_if(F.isnull(condition)),
-            first_key=F.min(F.when(~condition, rows[key])),
+            true_rows=F.count_if(holds),
+            false_rows=F.expr(f"count_if(NOT {holds})"),
+            unknown_rows=F.expr(f"count_if({holds} IS NULL)"),
+            first_key=F.expr(f"min(`{keys[0]}`) FILTER (WHERE NOT {holds})"),
         )
-        for name, condition in conditions.items()
+        for name, holds in verdicts.items()
     ]
-    return summarize(rows, [], tallies=F.array(*tallies)).select(F.inline("tallies"))
+    return summarize(judged.distinct(), [], tallies=F.array(*tallies)).select(F.inline("tallies"))
 
 
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

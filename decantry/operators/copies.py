@@ -8,15 +8,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from decantry.operators.ranking import deduplicate
+
 
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, given that rows with equal keys are equal. ``rows`` may be a stream.
 
-    In a batch, each task drops its own copies before the shuffle. In a stream Spark does not, and
-    a record that was sent a million times would arrive a million times at one task. So a stream
-    is first thinned within each Arrow batch.
+    Each task drops its own copies before the shuffle. For a table, a limited window does that, and
+    moves whole rows faster than ``dropDuplicates`` with its aggregate per column. For a stream
+    Spark has no such step, so it is first thinned within each Arrow batch.
     """
     keys = list(keys)
+    if not rows.isStreaming:
+        return deduplicate(rows, keys, order_by=keys)
 
     def thin(batches):
         for batch in batches:
@@ -24,6 +28,4 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = placed.group_by(keys, use_threads=False).aggregate([("place", "min")])
             yield batch.take(firsts["place_min"].combine_chunks())
 
-    if rows.isStreaming:
-        rows = rows.mapInArrow(thin, rows.schema)
-    return rows.dropDuplicates(keys)
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)

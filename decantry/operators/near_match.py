@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decantry.operators.aggregates import row_count, summarize
+from decantry.operators.joins import narrow_to
 from decantry.operators.projection import one_row_each, record
 
 _WHOLE, _SHORTENED = 0, -1
@@ -30,7 +31,9 @@ def nearest_within_one_edit(
     )
 
     filed = [record(slot=place), record(slot=F.when(new_text, _SHORTENED))]
-    signatures = _deletions(known, text).select(label, "rest", one_row_each(filed))
+    probes = _deletions(unknown.select(text).distinct(), text)
+    relevant = narrow_to(_deletions(known, text), probes, ["rest"])
+    signatures = relevant.select(label, "rest", one_row_each(filed))
     index = summarize(
         signatures.dropna(subset=["slot"]), ["rest", "slot"], size=row_count(), lowest=F.min(label)
     )
@@ -39,7 +42,6 @@ def nearest_within_one_edit(
         record(slot=place, distance=F.when(whole, 0).otherwise(1)),
         record(slot=F.when(whole, _SHORTENED).when(new_text, _WHOLE), distance=1),
     ]
-    probes = _deletions(unknown.select(text).distinct(), text)
     hits = probes.select(text, "rest", one_row_each(sought)).join(index, ["rest", "slot"])
     return summarize(
         hits,

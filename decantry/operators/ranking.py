@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from decantry.functions import ColumnOrName
 from decantry.functions.text import default_if_null
-from decantry.operators.skew import detect_hot_keys, most_pieces
+from decantry.operators.skew import HotKeys, detect_hot_keys, most_pieces
 from decantry.session import pin
 
 _SLICE, _PLACE, _GROUP, _CARRIED = "_slice", "_place", "_group", "_carried"
@@ -26,9 +26,14 @@ def sort_rows(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
 def first_rows(
     rows: DataFrame, count: int, order_by: Sequence[ColumnOrName], name: str = "place"
 ) -> DataFrame:
-    """The first ``count`` rows in a total order, numbered from 1 in column ``name``."""
-    first = rows.orderBy(*order_by).limit(count)
-    return first.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
+    """The ``count`` rows that are lowest in ``order_by``, numbered from 1 in column ``name``.
+
+    Negate a number to get its highest first. Every task hands on only its own first rows.
+    """
+    entry = F.struct(F.struct(*order_by).alias("order"), F.struct(*rows.columns).alias("row"))
+    first = rows.orderBy(*order_by).limit(count).agg(F.collect_list(entry).alias("entries"))
+    placed = first.select(F.posexplode(F.sort_array("entries")))
+    return placed.selectExpr("col.row.*", f"pos + 1 AS `{name}`")
 
 
 def assign_surrogate_keys(
@@ -58,7 +63,8 @@ def number_within_group(
     step: int = 1,
 ) -> DataFrame:
     """Give every row its exact place in its group, as a bigint. Tied rows get different places."""
-    ranked = _accumulate(rows, keys, order_by, name, F.row_number(), F.count(F.lit(1)), row_id)
+    hot = detect_hot_keys(rows, keys, row_id)
+    ranked = _accumulate(rows, keys, order_by, name, F.row_number(), F.count(F.lit(1)), hot)
     return ranked.withColumn(name, F.expr(f"(bigint(`{name}`) - 1) * {step} + {start}"))
 
 
@@ -68,11 +74,13 @@ def running_total(
     order_by: Sequence[ColumnOrName],
     value: ColumnOrName,
     name: str,
-    row_id: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The sum of ``value`` over a group's rows up to and including each row, with null as 0."""
     total = F.sum(default_if_null(value, 0))
-    return _accumulate(rows, keys, order_by, name, total, total, row_id)
+    if hot is None:
+        hot = detect_hot_keys(rows, keys)
+    return _accumulate(rows, keys, order_by, name, total, total, hot)
 
 
 def top_k_per_group(
@@ -105,7 +113,7 @@ def _accumulate(
     name: str,
     so_far: Column,
     slice_total: Column,
-    row_id: Sequence[str],
+    hot_keys: HotKeys,
 ) -> DataFrame:
     """Evaluate the additive window function ``so_far``, cutting hot groups into ordered slices.
 
@@ -116,7 +124,6 @@ def _accumulate(
         window = Window.partitionBy(*columns).orderBy(*order_by)
         return so_far.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    hot_keys = detect_hot_keys(rows, keys, row_id)
     if not hot_keys:
         return rows.withColumn(name, within(*keys))
     is_hot = hot_keys.is_hot()

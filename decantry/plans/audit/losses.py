@@ -15,16 +15,18 @@ from decantry.operators.aggregates import (
     value_counts,
 )
 from decantry.operators.changes import differing_fields
-from decantry.operators.joins import distinct_keys, join_related, orphan_rows
+from decantry.operators.copies import drop_copies
+from decantry.operators.joins import distinct_keys, join_related, narrow_to_shared, orphan_rows
+from decantry.operators.ranking import deduplicate
 from decantry.operators.reconcile import Tally, tabulate
 from decantry.operators.rules import rule_hits
 from decantry.operators.skew import NO_HOT_KEYS
 from decantry.plans.load.fines import convert_fines
 from decantry.plans.load.vehicles import (
+    RANK_ORDER,
     classified_vehicles,
     has_vin,
     leading_rows,
-    surviving_rows,
     with_base_vin,
 )
 from decantry.plans.register import Register
@@ -95,12 +97,13 @@ def unresolved_fine_causes(
 
 def duplicate_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that are lost because a vehicle's further rows differ from its first."""
-    rows = Register(spark, data_dir).clean(FLAT_VEHICLES)
+    rows = with_base_vin(Register(spark, data_dir).trimmed(FLAT_VEHICLES))
+    rows = drop_copies(narrow_to_shared(rows, ["vin"], "isn"), ["isn"])
     attributes = F.struct(*VEHICLE_ATTRIBUTES)
-    survivors = surviving_rows(rows).select(
+    survivors = deduplicate(rows, ["vin"], RANK_ORDER).select(
         "vin", F.col("isn").alias("survivor_isn"), attributes.alias("old")
     )
-    members = with_base_vin(rows).select("isn", "vin", attributes.alias("new"))
+    members = rows.select("isn", "vin", attributes.alias("new"))
     pairs = join_related(members, survivors, ["vin"], row_id=["isn"])
     return differing_fields(pairs, VEHICLE_ATTRIBUTES).selectExpr(
         "isn",
@@ -140,8 +143,8 @@ def double_entered_fines(spark: SparkSession, data_dir: str) -> DataFrame:
         .trimmed(FLAT_FINES)
         .where(F.isnotnull("plate_no") & F.isnotnull(parse_numeric_date("offence_yyyymmdd")))
         .select("isn", "fine_no", F.struct(*STOP_COLUMNS).alias("stop"))
-        .distinct()
     )
+    fines = narrow_to_shared(fines, ["stop"], "isn").distinct()
     repeated = aggregate_having(
         fines, ["stop"], "group_size > 1", first_isn=F.min("isn"), group_size=row_count()
     )

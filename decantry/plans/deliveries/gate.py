@@ -41,7 +41,7 @@ def inspect_deliveries(lines: DataFrame) -> DataFrame:
     """
     # Only the first two lines of a file are read; the others are just counted.
     opening = F.expr("if(line_no BETWEEN 1 AND 2, content, NULL)")
-    distinct = drop_copies(lines.withColumn("content", opening), lines.columns)
+    distinct = drop_copies(lines.withColumn("content", opening), DELIVERY_LINES.key)
     files = [
         record(
             file_name=name,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from decantry.concurrency import run_together
 from decantry.functions.text import cut
 from decantry.operators.aggregates import row_count, summarize
-from decantry.operators.joins import join_related, matching_rows
+from decantry.operators.joins import join_related, matching_rows, narrow_to
 from decantry.operators.projection import record, stack
 from decantry.operators.ranking import deduplicate
 from decantry.operators.routing import split_rows
@@ -94,7 +94,8 @@ def index_vehicles(vehicles: DataFrame, loose: DataFrame) -> DataFrame:
         fragments = vehicles.withColumn("fragment", F.explode(starts))
         sought = matching_rows(fragments, loose, ["fragment"])
         entries.append(sought.select("vin", _signatures(with_fragment=True)))
-    return summarize(stack(entries), ["signature"], tied=row_count(), linked_vin=F.min("vin"))
+    relevant = narrow_to(stack(entries), loose.select(_signatures()), ["signature"])
+    return summarize(relevant, ["signature"], tied=row_count(), linked_vin=F.min("vin"))
 
 
 def _match_weight(learned: dict[str, float]) -> Column:

@@ -50,7 +50,7 @@ from decantry.plans.schemas import (
     VEHICLE,
     VEHICLE_PLATE,
 )
-from decantry.session import pin
+from decantry.session import output_folder, pin
 from decantry.sources.tables import Staged, write_table
 from decantry.sources.target import Target, reload_tables
 from decantry.spec import TableSpec
@@ -71,6 +71,8 @@ class Load:
         plate_limit: int = PLATE_LIMIT,
         replaced: Sequence[TableSpec] = TARGET_TABLES,
     ):
+        if plate_limit < 1:
+            raise ValueError("a vehicle needs room for at least one plate")
         self.register = with_target_lookups(register, target)
         self.target = target
         self.plate_limit = plate_limit
@@ -232,3 +234,16 @@ def load_target(
         lambda: install_lookups(register, target, missing),
         lambda: reload_tables(target, TARGET_TABLES, load.stage),
     )
+
+
+def target_or_trial(
+    register: Register, target_dir: str | None, plate_limit: int
+) -> tuple[Target, Callable[[], None]]:
+    """A target to examine, and what to call first: nothing if it is given, else a trial load."""
+    target = Target(register.spark, output_folder(register.spark, target_dir))
+
+    def fill() -> None:
+        if not target_dir:
+            load_target(register, target, plate_limit=plate_limit)
+
+    return target, fill

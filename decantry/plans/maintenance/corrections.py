@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.operators import changes
-from decantry.operators.joins import fetch_by_key
+from decantry.operators.joins import fetch_by_key, narrow_to
 from decantry.operators.ranking import deduplicate
 from decantry.plans.register import Register
 from decantry.plans.schemas import FLAT_VEHICLES, VEHICLE_CORRECTIONS
@@ -63,6 +63,11 @@ def diff_vehicle_snapshots(
 ) -> DataFrame:
     """List every change from the vehicle extract to the corrected one, or that in ``newer_dir``."""
     register = Register(spark, data_dir)
+    if not newer_dir:
+        # A record that no correction names is the same on both sides and need not be shuffled.
+        corrections = register.stored(VEHICLE_CORRECTIONS)
+        named = narrow_to(register.stored(FLAT_VEHICLES), corrections, ["isn"])
+        register = register.replacing({FLAT_VEHICLES: named})
     before, after = register.once(FLAT_VEHICLES), newer_vehicles(register, newer_dir)
     return changes.diff_snapshots(before, after, FLAT_VEHICLES.key, FLAT_VEHICLES.value_columns)
 

@@ -8,7 +8,7 @@ from decantry.concurrency import run_together
 from decantry.errors import MigrationError
 from decantry.operators.reconcile import require_verified
 from decantry.plans.audit.reconciliation import audit_target
-from decantry.plans.load.loader import Load, load_target, stage_rejects
+from decantry.plans.load.loader import Load, stage_rejects, target_or_trial
 from decantry.plans.load.vehicles import build_vehicle
 from decantry.plans.maintenance.corrections import corrected_register
 from decantry.plans.maintenance.loaded_target import merge_vehicles, relink
@@ -45,14 +45,14 @@ def catch_up_target(
     Unlike a reload, this keeps the keys of vehicles and fines, which other systems may already
     hold. Without ``target_dir`` it is rehearsed on a trial load of the uncorrected extract.
     """
-    register, target = Register(spark, data_dir), Target(spark, output_folder(spark, target_dir))
+    register = Register(spark, data_dir)
+    target, fill = target_or_trial(register, target_dir, plate_limit)
     if target_dir and not target.was_loaded():
         raise MigrationError(f"{target_dir} has not been loaded yet")
     corrected = corrected_register(register)
 
     def update() -> None:
-        if not target_dir:
-            load_target(register, target, plate_limit=plate_limit)
+        fill()
         catch_up(corrected, target, plate_limit)
 
     report = audit_target(corrected, target, output_folder(spark, out_dir), plate_limit, update)

@@ -70,7 +70,7 @@ def check_required_columns(
     def count_missing(spec: TableSpec) -> DataFrame:
         filled = {name: F.isnotnull(name) for name in spec.columns}
         required = F.col("condition_name").isin(spec.required_columns)
-        return constraints.tally_conditions(register.clean(spec), filled, spec.key[0]).select(
+        return constraints.tally_conditions(register.trimmed(spec), filled, spec.key).select(
             F.lit(spec.name).alias("table_name"),
             F.expr("condition_name AS column_name"),
             required.alias("required"),
@@ -130,11 +130,11 @@ def check_value_conditions(
     register = Register(spark, data_dir)
 
     def evaluate(spec: TableSpec) -> DataFrame:
-        rows = register.clean(spec)
+        rows = register.trimmed(spec)
         if spec == FLAT_VEHICLES:
-            rows = ranked_rows(rows.select("isn", "vin"))
+            rows = ranked_rows(rows.select("isn", "vin").distinct())
         conditions = {name: F.expr(text) for name, text in VALUE_CONDITIONS[spec].items()}
-        return constraints.tally_conditions(rows, conditions, spec.key[0])
+        return constraints.tally_conditions(rows, conditions, spec.key)
 
     results = stack(map(evaluate, VALUE_CONDITIONS)).selectExpr("*", "false_rows = 0 AS passed")
     if strict:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from decantry.concurrency import map_together
 from decantry.session import runs_in_one_process
 from decantry.spec import TableSpec
 
@@ -49,7 +50,7 @@ def create_table_statement(
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. At most ``connections`` tasks talk to the database at a time."""
+    """A JDBC connection. At most ``connections`` tasks work on one table at a time."""
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -97,8 +98,11 @@ class Database:
                 self.execute(create_table_statement(spec, self.column_types(), tables))
         for spec in reversed(tables):
             self.execute(f"DELETE FROM {spec.name}")
-        for spec, rows in tables.items():
-            self._fill(spec, rows)
+        waiting = list(tables)
+        while waiting:
+            ready = [spec for spec in waiting if spec.parents.isdisjoint(waiting)]
+            map_together(self.spark, lambda spec: self._fill(spec, tables[spec]), ready)
+            waiting = [spec for spec in waiting if spec not in ready]
 
     def execute(self, statement: str) -> None:
         """Run and commit one statement."""

@@ -56,6 +56,10 @@ class TableSpec:
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.required or field.name in self.key]
 
+    @property
+    def parents(self) -> set[TableSpec]:
+        return {link.parent for link in self.foreign_keys}
+
     @property
     def schema(self) -> str:
         """The columns in Spark's DDL notation."""

@@ -42,10 +42,15 @@ def start_delivery_progress(
 
 
 def stream_delivery_progress(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Follow the delivered lines as a stream, and tell which deliveries are complete."""
     folder = output_folder(spark, out_dir)
     lines = replay(Register(spark, data_dir), DELIVERY_LINES, folder, batches)
-    start_delivery_progress(lines, folder).awaitTermination()
+    start_delivery_progress(lines, folder, interval).awaitTermination()
     return progress_table(spark, folder).read()

@@ -60,6 +60,7 @@ def stream_load_fines(
     out_dir: str | None = None,
     target_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Load the fines as a stream, against the plates in ``target_dir`` or else of the extract.
 
@@ -71,7 +72,7 @@ def stream_load_fines(
         lambda: replay(Register(spark, data_dir), FLAT_FINES, folder, batches),
         lambda: pin(model.plates("plate_no", "vin")),
     )
-    start_fine_load(fines, plates, model.lookup(CODE_LOOKUP), folder).awaitTermination()
+    start_fine_load(fines, plates, model.lookup(CODE_LOOKUP), folder, interval).awaitTermination()
     rejects = value_counts(read_table(spark, folder, "rejects"), ["source_isn"], "reject_rows")
     return (
         read_table(spark, folder, "fines")
@@ -118,12 +119,17 @@ def start_payment_matching(
 
 
 def stream_payment_matching(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Match the payments with the fines as two streams, and return each fine's balance."""
     register, folder = Register(spark, data_dir), output_folder(spark, out_dir)
     fines, payments = map_together(
         spark, lambda spec: replay(register, spec, folder, batches), (FLAT_FINES, FLAT_PAYMENTS)
     )
-    start_payment_matching(fines, payments, folder).awaitTermination()
+    start_payment_matching(fines, payments, folder, interval).awaitTermination()
     return balance_table(spark, folder).read()

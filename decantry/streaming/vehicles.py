@@ -48,12 +48,18 @@ def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_apply_corrections(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Apply the corrections to the vehicle extract as a stream, and return the snapshot."""
     register, folder = Register(spark, data_dir), output_folder(spark, out_dir)
     corrections = replay(register, VEHICLE_CORRECTIONS, folder, batches)
-    start_corrections(corrections, register.once(FLAT_VEHICLES), folder).awaitTermination()
+    extracted = register.once(FLAT_VEHICLES)
+    start_corrections(corrections, extracted, folder, interval).awaitTermination()
     return current_snapshot(spark, folder)
 
 
@@ -102,10 +108,15 @@ def current_plate_slots(spark: SparkSession, folder: str, limit: int = PLATE_LIM
 
 
 def stream_plate_slots(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Fill the plate places from a stream of vehicle rows, where late rows displace others."""
     folder = output_folder(spark, out_dir)
     vehicle_rows = replay(Register(spark, data_dir), FLAT_VEHICLES, folder, batches)
-    start_plate_slots(vehicle_rows, folder).awaitTermination()
+    start_plate_slots(vehicle_rows, folder, interval).awaitTermination()
     return current_plate_slots(spark, folder)

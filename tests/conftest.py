@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from decantry.operators.joins import BROADCAST_KEYS_SETTING
 from decantry.operators.skew import HOT_KEY_ROWS_SETTING
 from decantry.session import build_session
 from tests import registers
@@ -28,10 +29,11 @@ def spark() -> Iterator[SparkSession]:
 def strained(spark: SparkSession) -> SparkSession:
     """A session in which a few rows take the paths of very many.
 
-    Three rows make a key hot, nothing is broadcast unasked, and partitions are not merged.
+    Three rows make a key hot, no table is small enough to broadcast, and partitions are not merged.
     """
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    session.conf.set(BROADCAST_KEYS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

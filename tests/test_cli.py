@@ -28,3 +28,10 @@ def test_rule_lists_are_given_as_json(spark, miniature, tmp_path):
 def test_a_refused_input_ends_with_a_failure_status(spark, odd, capsys):
     assert main(["check_vin_length", odd, "--strict"]) == 1
     assert "rows have no whole VIN, starting at isn" in capsys.readouterr().err
+
+
+def test_a_missing_table_and_an_impossible_option_are_named(spark, miniature, tmp_path, capsys):
+    assert main(["reject_summary", str(tmp_path)]) == 1
+    assert "flat_fines.parquet" in capsys.readouterr().err
+    assert main(["load_vehicle_plate", miniature, "--plate-limit", "0"]) == 1
+    assert "at least one plate" in capsys.readouterr().err

@@ -87,10 +87,14 @@ def test_matching_and_orphan_rows_split_the_input(any_session):
     assert rows_of(joins.orphan_rows(rows, other, ["key"]), "id") == [(4,), (5,)]
 
 
-def test_narrowing_drops_rows_only_while_the_keys_are_few(spark, monkeypatch):
+def test_narrowing_drops_rows_only_while_the_keys_are_few(spark, strained):
     assert rows_of(joins.narrow_to(spark.range(9), spark.range(2), ["id"])) == [(0,), (1,)]
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
-    assert joins.narrow_to(spark.range(9), spark.range(2), ["id"]).count() == 9
+    assert joins.narrow_to(strained.range(9), strained.range(2), ["id"]).count() == 9
+
+
+def test_null_can_be_a_shared_key_but_copies_share_nothing(spark):
+    rows = frame(spark, "id int, key int", [(1, None), (2, None), (3, 7), (3, 7), (4, 8), (5, 8)])
+    assert rows_of(joins.narrow_to_shared(rows, ["key"], "id"), "id") == [(1,), (2,), (4,), (5,)]
 
 
 def test_keys_of_different_types_are_not_compared_by_hash(spark):

@@ -26,10 +26,11 @@ from decantry.plans.load.keys import assign_surrogate_keys
 from decantry.plans.maintenance.corrections import apply_corrections
 from decantry.plans.migration.catch_up import catch_up_target
 from decantry.plans.migration.restart import load_until
-from decantry.plans.migration.runs import migrate_full, migrate_skip_extract
+from decantry.plans.migration.runs import load_database_target, migrate_full, migrate_skip_extract
 from decantry.plans.register import Register
 from decantry.plans.reports.rejects import reject_summary
 from decantry.plans.validation.target import check_target_constraints
+from decantry.sources.database import open_database
 from decantry.sources.tables import read_table
 from decantry.sources.target import Target
 from tests import registers
@@ -107,9 +108,8 @@ def test_the_miniature_loads_as_worked_out_by_hand(spark, migrated):
 
 
 def test_a_rerun_from_the_files_replaces_the_target(spark, miniature, copied):
-    report = migrate_full(
-        spark, miniature, **places(copied), skip_extract=True, strict=True, plate_limit=4
-    )
+    options = {"skip_extract": True, "split_files": True, "strict": True, "plate_limit": 4}
+    report = migrate_full(spark, miniature, **places(copied), **options)
     assert figures(report) == [4, 9, 9, 3, 4, 1, 7, 10, 4, 6, 1]
     assert [path.name for path in (copied / "work/extract").iterdir()] == ["000000001"]
 
@@ -173,6 +173,15 @@ def test_a_lost_surplus_reject_fails_two_checks_and_the_report_stays(spark, mini
     assert set((copied / "target").rglob("*")) == before
 
 
+def test_a_database_is_loaded_and_audited_like_any_target(spark, miniature):
+    with open_database(spark) as database:
+        load_database_target(spark, miniature, url=database.url)
+        assert figures(reconcile_migration(spark, miniature, url=database.url)) == MINIATURE_FIGURES
+        database.execute("DELETE FROM traffic_fine_payment WHERE seq_no = 2")
+        with pytest.raises(ReconciliationError, match="payments: expected 4, found 3"):
+            reconcile_migration(spark, miniature, url=database.url)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_read_a_loaded_target_as_they_read_its_extract(spark, miniature, migrated, name):
     assert_same_table(REPORTS[name](spark, f"{migrated}/target"), stated(REPORTS[name], miniature))

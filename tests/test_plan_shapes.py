@@ -44,6 +44,13 @@ def test_jobs_need_no_python_no_pairs_and_no_forced_broadcast(strained, odd, nam
     assert not re.findall("Python|InArrow|InPandas|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize("name", READING_JOBS)
+def test_every_ranking_is_cut_short_before_its_shuffle(strained, odd, name):
+    plan = plan_of(JOBS[name](strained, odd))
+    limited = re.findall(r"WindowGroupLimit .* Partial", plan)
+    assert len(limited) == plan.count("Window [row_number()")
+
+
 def test_vehicles_are_built_with_one_shuffle_and_no_join(strained, miniature):
     plan = plan_of(build_vehicle(Register(strained, miniature)))
     assert plan.count("Exchange") == 1 and "Join" not in plan
