@@ -41,7 +41,8 @@ def legacy_value_counts(
     frequencies, however many different values they hold.
     """
     rows = Register(spark, data_dir).once(FLAT_VEHICLES)
-    values = rows.select(one_row_each(record(column_name=n, raw_value=rows[n]) for n in columns))
+    entries = [record(column_name=name, raw_value=rows[name].cast("string")) for name in columns]
+    values = rows.select(one_row_each(entries))
     counts = pin(value_counts(values, values.columns))
     frequency = ["column_name", "row_count"]
     in_column = Window.partitionBy("column_name")

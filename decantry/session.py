@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -53,7 +56,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder that the caller chose for a job's output, else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/decantry-{uuid.uuid4().hex}"
+    if chosen:
+        return chosen.rstrip("/")
+    folder = f"{shared_folder(spark)}/decantry-{uuid.uuid4().hex}"
+    log.info("no folder was given; writing to %s", folder)
+    return folder
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 from decantry.catalog import all_jobs
 from decantry.cli import build_parser, main
 from tests.support import rows_of
 
 
 def test_every_job_is_a_documented_command():
-    parser = build_parser()
+    parser, listed = build_parser(), (Path(__file__).parents[1] / "docs/jobs.md").read_text()
     for name, job in all_jobs().items():
         assert job.__doc__ and parser.parse_args([name, "tables"]).job is job
+        assert f"| `{name}` |" in listed
 
 
 def test_options_reach_the_job_and_its_result_is_saved(spark, miniature, tmp_path, capsys):

@@ -9,11 +9,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from decantry.catalog import all_jobs, statement_for
 from decantry.errors import DataQualityError, ExtractError, MigrationError, ReconciliationError
 from decantry.plans import schemas
 from decantry.plans.audit.reconciliation import audit_stale_target, reconcile_migration
+from decantry.plans.audit.values import reconcile_values
 from decantry.plans.deliveries.gate import gate_deliveries
 from decantry.plans.extract.files import (
     extract_fines,
@@ -25,7 +27,7 @@ from decantry.plans.load import jobs
 from decantry.plans.load.keys import assign_surrogate_keys
 from decantry.plans.maintenance.corrections import apply_corrections
 from decantry.plans.migration.catch_up import catch_up_target
-from decantry.plans.migration.restart import load_until
+from decantry.plans.migration.restart import load_until, reload_after_stop
 from decantry.plans.migration.runs import load_database_target, migrate_full, migrate_skip_extract
 from decantry.plans.register import Register
 from decantry.plans.reports.rejects import reject_summary
@@ -323,6 +325,27 @@ def test_each_kind_of_constraint_notices_a_damaged_target(spark, miniature, copi
     ]
 
 
+def test_wrong_values_are_traced_although_all_counts_agree(spark, miniature, copied):
+    target, fines = Target(spark, f"{copied}/target"), schemas.TRAFFIC_FINE
+    day = "CASE source_isn WHEN 303 THEN NULL WHEN 305 THEN offence_date + 1 ELSE offence_date END"
+    amount = "if(source_isn = 302, amount * 100, amount)"
+    faults = {"amount": F.expr(amount), "offence_date": F.expr(day)}
+    target.replace(fines, target.read(fines).withColumns(faults))
+    traced = reconcile_values(spark, miniature, target_dir=target.folder)
+    assert rows_of(traced.where("differing_rows > 0")) == [
+        ("traffic_fine", "amount", 6, 1, 302),
+        ("traffic_fine", "offence_date", 5, 2, 303),
+    ]
+
+
+def test_every_value_of_an_odd_load_traces_back_to_its_source(spark, odd):
+    tables = stated(reload_after_stop, odd).to_pylist()
+    sizes = {row["table_name"]: row["row_count"] for row in tables}
+    del sizes["migration_reject"]
+    traced = reconcile_values(spark, odd, strict=True)
+    assert set(rows_of(traced, "table_name", "agreeing_rows")) == set(sizes.items())
+
+
 def test_an_edited_value_shows_although_all_counts_agree(spark, miniature, copied):
     (piece,) = copied.glob("work/extract/*/vehicles.csv/part-*")
     piece.write_text(piece.read_text().replace("BLUE", "PINK"))
