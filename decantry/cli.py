@@ -13,10 +13,19 @@ from pyspark.errors import AnalysisException
 
 from decantry.catalog import Job, all_jobs
 from decantry.errors import MigrationError
+from decantry.plans.migration.family import FamilyMapping
 from decantry.session import build_session
+from decantry.spec import Field
 
 _PLAIN_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
-_JSON_TYPES = ("Sequence[str]", "Sequence[int]", "Sequence[TextRule]", "Mapping[str, str]")
+_JSON_TYPES = {
+    "Sequence[str]": json.loads,
+    "Sequence[int]": json.loads,
+    "Sequence[TextRule]": json.loads,
+    "Sequence[Field]": lambda text: [Field(**field) for field in json.loads(text)],
+    "Mapping[str, str]": json.loads,
+    "FamilyMapping": FamilyMapping.from_json,
+}
 _OPTION_HELP = {
     "out_dir": "where to write; by default a new folder under spark.checkpoint.dir",
     "work_dir": "the folder for extract files, intermediate tables and reports",
@@ -52,7 +61,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             shown = None if option.default is None else "default: %(default)s"
             how = {"type": _PLAIN_TYPES[option.annotation], "help": shown}
         elif option.annotation in _JSON_TYPES:
-            how = {"type": json.loads, "help": "as JSON"}
+            how = {"type": _JSON_TYPES[option.annotation], "help": "as JSON"}
         else:
             continue
         if option.name in _OPTION_HELP:

@@ -1,4 +1,4 @@
-"""Judge whole deliveries by their files, headers and manifest, before any record is parsed."""
+"""Accept or refuse deliveries by their files, headers and manifest, without parsing records."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def header_line(spec: TableSpec, fields: int | None = None) -> str:
 
 
 def inspect_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivery with all that is needed to judge it. ``lines`` may be a stream.
+    """One row per delivery with all that is needed to decide on it. ``lines`` may be a stream.
 
     ``files`` holds per expected file its ``file_name``, ``header_ok``, the ``actual`` number of
     records (null if the file is absent) and the ``reported`` number (null if none is readable).

@@ -12,18 +12,19 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.concurrency import run_together
 from decantry.functions.text import cut
 from decantry.operators.aggregates import row_count, summarize
+from decantry.operators.copies import drop_copies
 from decantry.operators.joins import join_related, matching_rows, narrow_to
 from decantry.operators.projection import record, stack
 from decantry.operators.ranking import deduplicate
 from decantry.operators.routing import split_rows
 from decantry.plans.discovery.identity import has_real_vin
-from decantry.plans.load.vehicles import has_vin, surviving_rows, with_base_vin
+from decantry.plans.load.vehicles import has_vin, leading_rows
 from decantry.plans.register import Register
 from decantry.plans.schemas import FLAT_VEHICLES
 from decantry.session import output_folder, pin
@@ -33,11 +34,10 @@ ATTRIBUTES = ("owner", "model", "year")
 FIELDS = (*ATTRIBUTES, "fragment")
 
 
-def _comparable(rows: DataFrame) -> DataFrame:
+def _comparable(rows: DataFrame, *kept: str) -> DataFrame:
     """Trimmed rows with their attributes as text. Case is ignored, and year 0 is no year."""
     return rows.selectExpr(
-        "isn",
-        "vin",
+        *kept,
         "upper(personnel_id) AS owner",
         "upper(model) AS model",
         "string(nullif(year_built, 0)) AS year",
@@ -59,29 +59,26 @@ def _signatures(with_fragment: bool | None = None) -> Column:
     return F.expr(f"explode(array_compact(array({', '.join(signatures)}))) AS signature")
 
 
-def learn_agreement(rows: DataFrame, vehicles: DataFrame) -> dict[str, float]:
-    """How often a further row of a vehicle agrees with its first, per field.
+def learn_agreement(leading: DataFrame) -> Row:
+    """Per field, how often a vehicle's second row agrees with its first.
 
-    Also gives the number of ``vehicles``, and as ``prior`` the chance that a row has a vehicle
-    among the others at all. A fragment is taken to be a VIN that was cut short, and so to agree.
+    One pair per vehicle keeps an undeclared placeholder VIN from drowning the others. A fragment
+    is taken to be a VIN that was cut short, and so to agree. Also gives the number of ``vehicles``,
+    and as ``prior`` the chance that a row has a fellow row at all.
     """
-    first = vehicles.select("vin", F.struct("isn", *ATTRIBUTES).alias("first"))
-    further = join_related(rows, first, ["vin"], row_id=["isn"]).where("isn != first.isn")
-    rates = {
-        name: F.expr(f"(count_if({name} = first.{name}) + 1) / (count({name}) + 2)")
-        for name in ATTRIBUTES
-    }
-    learned = summarize(
-        further,
-        [],
-        **rates,
-        fragment=F.expr("(count(*) + 1) / (count(*) + 2)"),
-        accompanied=F.expr("count(*) + count(DISTINCT vin)"),
-        further=row_count(),
+    values = f"struct({', '.join(ATTRIBUTES)})"
+    pairs = summarize(
+        leading,
+        ["vin"],
+        one=F.expr(f"max({values}) FILTER (WHERE plate_seq = 1)"),
+        two=F.expr(f"max({values}) FILTER (WHERE plate_seq = 2)"),
     )
-    found, count = learned.first().asDict(), vehicles.count()
-    prior = (found.pop("accompanied") + 1) / (count + found.pop("further") + 2)
-    return {**found, "vehicles": count, "prior": prior}
+    return pairs.selectExpr(
+        *(f"(count_if(two.{a} = one.{a}) + 1) / (count(two.{a}) + 2) AS {a}" for a in ATTRIBUTES),
+        "(count(two) + 1) / (count(two) + 2) AS fragment",
+        "count(*) AS vehicles",
+        "(2 * count(two) + 1) / (count(*) + count(two) + 2) AS prior",
+    ).first()
 
 
 def index_vehicles(vehicles: DataFrame, loose: DataFrame) -> DataFrame:
@@ -98,7 +95,7 @@ def index_vehicles(vehicles: DataFrame, loose: DataFrame) -> DataFrame:
     return summarize(relevant, ["signature"], tied=row_count(), linked_vin=F.min("vin"))
 
 
-def _match_weight(learned: dict[str, float]) -> Column:
+def _match_weight(learned: Row) -> Column:
     """The log2 likelihood ratio of a hit, given the row's values and their frequencies."""
     terms = []
     for name in FIELDS:
@@ -116,15 +113,17 @@ def link_to_vehicles(rows: DataFrame, min_probability: float) -> DataFrame:
     """One row per trimmed extract row without a real VIN, with its likeliest vehicle if any."""
     identified, unidentified = split_rows(rows, has_real_vin())
     fragment = F.when(~has_vin(), F.upper("vin"))
-    vehicles, loose = run_together(
+    first_two = leading_rows(drop_copies(identified, ["isn"]), limit=2)
+    unlinked = _comparable(drop_copies(unidentified, ["isn"]), "isn", "vin")
+    leading, loose = run_together(
         rows.sparkSession,
-        lambda: pin(_comparable(surviving_rows(identified))),
-        lambda: pin(_comparable(unidentified).withColumn("fragment", fragment).distinct()),
+        lambda: pin(_comparable(first_two, "vin", "plate_seq")),
+        lambda: pin(unlinked.withColumn("fragment", fragment)),
     )
-    probes = loose.select("*", _signatures())
+    vehicles, probes = leading.where("plate_seq = 1"), loose.select("*", _signatures())
     learned, hits = run_together(
         rows.sparkSession,
-        lambda: learn_agreement(_comparable(with_base_vin(identified)).distinct(), vehicles),
+        lambda: learn_agreement(leading),
         lambda: join_related(probes, index_vehicles(vehicles, loose), ["signature"], ["isn"]),
     )
 

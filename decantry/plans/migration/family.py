@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -63,6 +64,17 @@ class FamilyMapping:
     codes: tuple[CodeTable, ...] = ()
     key_name: str = "parent_key"
 
+    @classmethod
+    def from_json(cls, text: str) -> FamilyMapping:
+        """A mapping from an object with the fields of this class, and of its links and codes."""
+        declared = json.loads(text)
+        nested = {
+            "child_order": tuple(declared["child_order"]),
+            "links": tuple(Link(**link) for link in declared.get("links", ())),
+            "codes": tuple(CodeTable(**codes) for codes in declared.get("codes", ())),
+        }
+        return cls(**declared | nested)
+
     def unresolved(self, link: Link) -> RejectKind:
         reason = f"{link.column} matches no row of {link.table}"
         return RejectKind(

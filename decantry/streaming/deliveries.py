@@ -51,6 +51,6 @@ def stream_delivery_progress(
 ) -> DataFrame:
     """Follow the delivered lines as a stream, and tell which deliveries are complete."""
     folder = output_folder(spark, out_dir)
-    lines = replay(Register(spark, data_dir), DELIVERY_LINES, folder, batches)
+    lines = replay(Register(spark, data_dir), DELIVERY_LINES, folder, batches, interval)
     start_delivery_progress(lines, folder, interval).awaitTermination()
     return progress_table(spark, folder).read()

@@ -69,7 +69,7 @@ def stream_load_fines(
     folder, model = output_folder(spark, out_dir), open_model(spark, target_dir or data_dir)
     fines, plates = run_together(
         spark,
-        lambda: replay(Register(spark, data_dir), FLAT_FINES, folder, batches),
+        lambda: replay(Register(spark, data_dir), FLAT_FINES, folder, batches, interval),
         lambda: pin(model.plates("plate_no", "vin")),
     )
     start_fine_load(fines, plates, model.lookup(CODE_LOOKUP), folder, interval).awaitTermination()
@@ -129,7 +129,9 @@ def stream_payment_matching(
     """Match the payments with the fines as two streams, and return each fine's balance."""
     register, folder = Register(spark, data_dir), output_folder(spark, out_dir)
     fines, payments = map_together(
-        spark, lambda spec: replay(register, spec, folder, batches), (FLAT_FINES, FLAT_PAYMENTS)
+        spark,
+        lambda spec: replay(register, spec, folder, batches, interval),
+        (FLAT_FINES, FLAT_PAYMENTS),
     )
     start_payment_matching(fines, payments, folder, interval).awaitTermination()
     return balance_table(spark, folder).read()

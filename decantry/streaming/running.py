@@ -16,29 +16,44 @@ from decantry.sources import folders
 from decantry.spec import TableSpec
 
 REPLAY_BATCHES = 3
+# However large the backlog, a batch stays small enough to cache and to repeat.
+MAX_FILES_PER_BATCH = 2_000
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _starting = threading.Lock()
 
 
-def replay(register: Register, spec: TableSpec, folder: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+def follow(
+    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there later, as a stream."""
+    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
-    A folder with that many files is followed where it lies, so files added later arrive too.
-    Any other table is first cut into pieces under ``<folder>/replay``.
+
+def replay(
+    register: Register, spec: TableSpec, folder: str, batches: int, interval: str | None = None
+) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, or more if it is large.
+
+    A table with too few files for that is first cut into pieces under ``<folder>/replay``. A query
+    that keeps running at an ``interval`` always follows the table's own folder.
     """
     spark, rows, path = register.spark, register.stored(spec), register.path(spec)
+    if interval:
+        return follow(spark, path, spec)
     pieces = f"{folder}/replay/{spec.name}"
     too_few = folders.is_file(spark, path) or len(rows.inputFiles()) < batches
     if too_few or folders.exists(spark, pieces):
         path = _cut_into_files(rows, pieces, batches)
     files = len(spark.read.schema(spec.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(spec.schema)
-    return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(path)
+    return follow(spark, path, spec, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
 
 
 def _cut_into_files(rows: DataFrame, folder: str, pieces: int) -> str:

@@ -57,7 +57,7 @@ def stream_apply_corrections(
 ) -> DataFrame:
     """Apply the corrections to the vehicle extract as a stream, and return the snapshot."""
     register, folder = Register(spark, data_dir), output_folder(spark, out_dir)
-    corrections = replay(register, VEHICLE_CORRECTIONS, folder, batches)
+    corrections = replay(register, VEHICLE_CORRECTIONS, folder, batches, interval)
     extracted = register.once(FLAT_VEHICLES)
     start_corrections(corrections, extracted, folder, interval).awaitTermination()
     return current_snapshot(spark, folder)
@@ -117,6 +117,6 @@ def stream_plate_slots(
 ) -> DataFrame:
     """Fill the plate places from a stream of vehicle rows, where late rows displace others."""
     folder = output_folder(spark, out_dir)
-    vehicle_rows = replay(Register(spark, data_dir), FLAT_VEHICLES, folder, batches)
+    vehicle_rows = replay(Register(spark, data_dir), FLAT_VEHICLES, folder, batches, interval)
     start_plate_slots(vehicle_rows, folder, interval).awaitTermination()
     return current_plate_slots(spark, folder)

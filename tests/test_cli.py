@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 from decantry.catalog import all_jobs
 from decantry.cli import build_parser, main
+from decantry.sources.tables import read_table
 from tests.support import rows_of
 
 
@@ -28,6 +30,24 @@ def test_rule_lists_are_given_as_json(spark, miniature, tmp_path):
     assert rows_of(shifted, "powertrain_code", "shift") == [("PHEV", -1), ("UN", 1)]
 
 
+def test_other_files_are_migrated_from_a_declared_mapping(spark, miniature, tmp_path):
+    mapping = {
+        "parents": "flat_fines",
+        "parent_key": "isn",
+        "children": "flat_offences",
+        "child_parent_key": "parent_key",
+        "child_order": ["offence_code"],
+        "child_limit": 2,
+        "links": [{"column": "plate_no", "table": "flat_vehicles", "key": "plate_no", "into": "p"}],
+    }
+    options = ["--target-dir", str(tmp_path), "--mapping", json.dumps(mapping)]
+    assert main(["migrate_second_domain", miniature, *options]) == 0
+    assert rows_of(read_table(spark, str(tmp_path), "rejects"), "source_isn", "detail") == [
+        (305, "offence_code SPD1, would have been row 3"),
+        (307, "plate_no FGN00001"),
+    ]
+
+
 def test_a_refused_input_ends_with_a_failure_status(spark, odd, capsys):
     assert main(["check_vin_length", odd, "--strict"]) == 1
     assert "rows have no whole VIN, starting at isn" in capsys.readouterr().err

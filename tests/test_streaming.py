@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,13 @@ from decantry.plans.schemas import (
 )
 from decantry.sources.tables import Table
 from decantry.streaming.deliveries import stream_delivery_progress
-from decantry.streaming.fines import stream_load_fines, stream_payment_matching
+from decantry.streaming.fines import (
+    balance_table,
+    start_payment_matching,
+    stream_load_fines,
+    stream_payment_matching,
+)
+from decantry.streaming.running import follow
 from decantry.streaming.sinks import UpdatedTable, newest_per_key
 from decantry.streaming.vehicles import stream_apply_corrections, stream_plate_slots
 from tests import registers
@@ -61,6 +68,28 @@ def test_a_stream_resumes_after_a_stop_between_write_and_checkpoint(
     assert_same_table(job(spark, inbox, out_dir=out_dir, batches=2), stated(job, whole))
 
 
+def test_a_running_query_settles_a_payment_that_came_before_its_fine(spark, tmp_path):
+    inboxes = {spec: tmp_path / spec.name for spec in (FLAT_FINES, FLAT_PAYMENTS)}
+
+    def balances_after(spec, row) -> list[tuple]:
+        write_rows(tmp_path / "next.parquet", spec, [row])
+        (tmp_path / "next.parquet").rename(inboxes[spec] / "arrived.parquet")
+        query.processAllAvailable()
+        return rows_of(balance_table(spark, str(tmp_path)).read(), "fine_isn", "state")
+
+    for inbox in inboxes.values():
+        inbox.mkdir()
+    streams = [follow(spark, str(inbox), spec) for spec, inbox in inboxes.items()]
+    query = start_payment_matching(*streams, str(tmp_path), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert balances_after(FLAT_PAYMENTS, (7, 1, None, Decimal(5))) == [(7, "NO_FINE")]
+        assert balances_after(FLAT_FINES, (7, *[None] * 4, Decimal(5))) == [(7, "SETTLED")]
+        assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    finally:
+        query.stop()
+
+
 def test_replaying_a_table_again_adds_nothing(spark, miniature, tmp_path):
     runs = [stream_apply_corrections(spark, miniature, out_dir=str(tmp_path)) for _ in range(2)]
     assert rows_of(runs[0]) == rows_of(runs[1])
