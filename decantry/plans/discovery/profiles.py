@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from decantry.functions.dates import parse_numeric_date, zero_pad
 from decantry.functions.text import blank_to_null, cut
-from decantry.operators.aggregates import row_count, summarize, value_counts
+from decantry.operators.aggregates import summarize, value_counts
 from decantry.operators.joins import narrow_to, orphan_rows
 from decantry.operators.projection import compute_once, one_row_each, record, stack
 from decantry.operators.sketches import (
@@ -109,9 +109,13 @@ def estimate_plate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("xxhash64(trim(plate_no)) AS plate"),
     )
     estimate = F.hll_sketch_estimate(distinct_sketch("plate"))
-    periods = summarize(fined, ["period"], fines=row_count(), approx_plates=estimate)
+    even_if_empty = spark.sql("SELECT 'ALL' AS period")
+    periods = summarize(
+        stack([fined, even_if_empty]), ["period"], fines=F.count("plate"), approx_plates=estimate
+    )
     # Four-digit years bound this table to about ten thousand rows.
-    periods = pin(periods.selectExpr("*", f"least(1, {_SKETCHED_PLATES} / approx_plates) AS rate"))
+    rate = F.expr(f"{_SKETCHED_PLATES} / greatest(approx_plates, {_SKETCHED_PLATES})")
+    periods = pin(periods.withColumn("rate", rate))
 
     below_threshold = hash_position("plate") < F.col("rate")
     sketch = fined.join(F.broadcast(periods), "period").where(below_threshold)

@@ -16,7 +16,7 @@ from decantry.functions.dates import is_invalid_date
 from decantry.operators.constraints import check_foreign_key, check_unique, require_none
 from decantry.operators.copies import drop_copies
 from decantry.operators.joins import resolve_parent_key
-from decantry.operators.projection import add_constants, stack
+from decantry.operators.projection import add_constants, one_row_each, record, stack
 from decantry.operators.ranking import assign_surrogate_keys
 from decantry.operators.routing import union_rejects
 from decantry.operators.skew import NO_HOT_KEYS, detect_hot_keys
@@ -196,10 +196,9 @@ class Load:
         self._report(f"unknown_{spec.name}_codes", stack(findings))
 
     def _require_unique(self, spec: TableSpec, rows: DataFrame) -> None:
-        repeats = stack(
-            check_unique(rows, [name]).selectExpr(f"'{name}' AS key", f"string({name}) AS value")
-            for name in (*spec.key, *spec.unique)
-        )
+        names = (*spec.key, *spec.unique)
+        values = one_row_each(record(key=name, value=rows[name].cast("string")) for name in names)
+        repeats = check_unique(rows.select(values), ["key", "value"])
         require_none(repeats, f"repeated keys in {spec.name}")
 
     def _together(self, *actions: Callable) -> list:

@@ -93,7 +93,8 @@ def miniature() -> dict[TableSpec, list]:
 
 
 TEXTS = [None, "", "  ", "plain", " padded ", "a,b", 'say "hi"', "nul,\x00\\", "two\nlines"]
-TEXTS += ["\ttab\t", "cr\r\nlf", "NULL", "ÄÖÜ" * 6, "𝔘𝔫", "long " * 900, "no\xa0break\xa0", "(blank)"]
+TEXTS += ["\ttab\t", "cr\r\nlf", "NULL", "ÄÖÜ" * 6, "𝔘𝔫", "long " * 900]
+TEXTS += ["no\xa0break\xa0", "(blank)"]
 FUELS = [None, " ", "Plug-in hybrid", "e.v.", "BEV", "diesel", "the van", "Benzin ß", "(blank)"]
 FUELS += ["électrique", "ELEC", "hyb/petrol", "gasoline 95", "EV 400V"]
 BASE_VINS = [f"{start}{n:08d}" for n, start in enumerate(["FORZE1JZW", "BMWZZ1JXW"] * 4)]

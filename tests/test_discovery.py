@@ -180,6 +180,11 @@ def test_overlap_is_estimated_for_large_and_tiny_periods_alike(spark, tmp_path):
     ]
 
 
+def test_overlap_has_its_overall_row_even_without_a_plate(spark, tmp_path):
+    folder = write_register(tmp_path, {SOURCE_FINES: [(1, "F", None)], SOURCE_VEHICLES: []})
+    assert rows_of(profiles.estimate_plate_overlap(spark, folder)) == [("ALL", 0, 0, 0)]
+
+
 def test_a_sample_is_even_and_depends_only_on_its_seed(spark, tables, tmp_path):
     strata = defaultdict(list)
     for vin, source in values("SELECT vin, powertrain_source FROM vehicles ORDER BY vin", tables):

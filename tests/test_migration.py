@@ -52,9 +52,8 @@ def migrated(spark, miniature, tmp_path_factory) -> Path:
 
 @pytest.fixture
 def copied(migrated, tmp_path) -> Path:
-    """A copy to damage. It has no file checksums, which would refuse an edited file."""
-    checksums = shutil.ignore_patterns("*.crc")
-    return Path(shutil.copytree(migrated, tmp_path / "copy", ignore=checksums))
+    """A copy to damage."""
+    return Path(shutil.copytree(migrated, tmp_path / "copy"))
 
 
 def places(folder: Path) -> dict[str, str]:

@@ -22,7 +22,7 @@ def comparisons(request, spark, strained, odd):
         assert_same_table(job(session, folder), stated(job, folder))
 
     cases = [item.callspec for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case.id: pool.submit(compare, **case.params) for case in cases}
     pool.shutdown(cancel_futures=True)
 
