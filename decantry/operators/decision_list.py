@@ -10,6 +10,7 @@ Training is one pass, and the model is a table of any size that a person can rea
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 from decantry.functions import ColumnOrName, as_column
 from decantry.operators.aggregates import row_count, summarize
 from decantry.operators.joins import join_related
-from decantry.operators.projection import record
+from decantry.operators.projection import one_row_each, record
 from decantry.operators.skew import join_spread
-
-CUES = "cues"
+from decantry.session import pin
 
 # A share is proven down to this many standard errors below it, which is 95% certain.
 _DOUBT = 1.645
@@ -33,22 +33,29 @@ def cue(name: str, *values: ColumnOrName) -> Column:
     return F.to_json(texts)
 
 
-def with_cues(
-    rows: DataFrame, defaults: Sequence[Column], exceptions: Sequence[Column]
-) -> DataFrame:
-    """Append the column ``cues``. A last default that all rows share leaves none undecided."""
-    cues = [record(cue=text, fallback=at) for at, text in enumerate([*defaults, cue("any")])]
-    cues += [record(cue=text, fallback=None) for text in exceptions]
-    return rows.withColumn(CUES, F.array(*cues))
+@dataclass(frozen=True)
+class Cues:
+    """Cues that depend only on the columns ``features``; rows alike in those share the work."""
+
+    features: Sequence[str]
+    defaults: Sequence[Column]
+    exceptions: Sequence[Column]
+
+    def each(self) -> Column:
+        """A row per ``cue``, with a default's rank as ``fallback``. The last default fits all."""
+        defaults = [*self.defaults, cue("any")]
+        cues = [record(cue=text, fallback=rank) for rank, text in enumerate(defaults)]
+        return one_row_each(cues + [record(cue=text, fallback=None) for text in self.exceptions])
 
 
-def learn_decision_list(examples: DataFrame, label: str, weight: str | None = None) -> DataFrame:
+def learn_decision_list(
+    examples: DataFrame, cues: Cues, label: str, weight: str | None = None
+) -> DataFrame:
     """The ``decision`` of every default cue and of every proven exception, with its evidence."""
-    votes = summarize(
-        examples.dropna(subset=[label]).select("*", F.inline(CUES)),
-        ["cue", "fallback", label],
-        votes=F.sum(weight) if weight else row_count(),
-    )
+    size = F.sum(weight) if weight else row_count()
+    kinds = summarize(examples.dropna(subset=[label]), [*cues.features, label], votes=size)
+    cued = kinds.select(label, "votes", cues.each())
+    votes = summarize(cued, ["cue", "fallback", label], votes=F.sum("votes"))
     majorities = summarize(
         votes,
         ["cue", "fallback"],
@@ -60,14 +67,12 @@ def learn_decision_list(examples: DataFrame, label: str, weight: str | None = No
     return majorities.withColumn("proven", proven).where("fallback IS NOT NULL OR proven > 0.5")
 
 
-def decide(rows: DataFrame, model: DataFrame, name: str, row_id: Sequence[str] = ()) -> DataFrame:
-    """Append the decided class as ``name``, with its ``confidence``; nulls if the model is empty.
-
-    Rows with the same cues are decided once.
-    """
-    kinded = rows.withColumn(_KIND, F.md5(F.array_join(f"{CUES}.cue", "")))
-    kinds = kinded.select(_KIND, f"{CUES}.cue").distinct()
-    evidence = join_related(kinds.withColumn("cue", F.explode("cue")), model, ["cue"], [_KIND])
+def decide(rows: DataFrame, cues: Cues, model: DataFrame, name: str) -> DataFrame:
+    """Append the decided class as ``name``, with its ``confidence``; nulls for an empty model."""
+    kinded = rows.withColumn(_KIND, F.struct(*cues.features))
+    kinds = pin(kinded.select(_KIND).distinct()).select(_KIND, f"{_KIND}.*")
+    cued = kinds.select(_KIND, cues.each()).drop("fallback")
+    evidence = join_related(cued, model, ["cue"], row_id=[_KIND])
     verdict = "struct(proven, decision, (agreeing + 1) / (support + 2) AS confidence)"
     verdicts = summarize(
         evidence,
@@ -80,8 +85,8 @@ def decide(rows: DataFrame, model: DataFrame, name: str, row_id: Sequence[str] =
         "coalesce(array_max(filter(exceptions, other -> other.decision != usual.decision)),"
         " array_max(array_append(exceptions, usual))) AS best",
     )
-    return join_spread(kinded.drop(CUES), verdicts, [_KIND], "left", row_id).select(
-        *rows.drop(CUES).columns, F.col("best.decision").alias(name), "best.confidence"
+    return join_spread(kinded, verdicts, [_KIND], "left").select(
+        *rows.columns, F.col("best.decision").alias(name), "best.confidence"
     )
 
 

@@ -7,10 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decantry.functions import ColumnOrName
 from decantry.functions.text import cut
 from decantry.operators.aggregates import count_rows, summarize, value_counts
-from decantry.operators.decision_list import cue, decide, learn_decision_list, with_cues
+from decantry.operators.decision_list import Cues, cue, decide, learn_decision_list
 from decantry.operators.joins import lookup
 from decantry.operators.text_classifier import classify_spelling, train_text_classifier
 from decantry.plans.discovery.vin_rules import DESCRIPTOR_POSITIONS
@@ -22,20 +21,20 @@ from decantry.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-_APPEARANCE = ("make", "model", "year_built")
 # One in this many classified vehicles is kept from training, to measure accuracy on.
 _HELD_OUT_ONE_IN = 5
 # A spelling on this many vehicles with a VIN rule speaks for itself and needs no model.
 _WELL_ATTESTED = 30
 
 
-def _with_vehicle_cues(vehicles: DataFrame, **details: ColumnOrName) -> DataFrame:
-    """Make and model decide, unless the year or one of the ``details`` marks an exception."""
+def _vehicle_cues(*details: str) -> Cues:
+    """Make and model decide, unless one of the columns in ``details`` marks an exception."""
     make, model = F.upper("make"), F.upper("model")
-    defaults = [cue("make and model", "make", "model"), cue("model", model), cue("make", make)]
-    details = {"year": "year_built", **details}
-    exceptions = [cue(name, make, model, detail) for name, detail in details.items()]
-    return with_cues(vehicles, defaults, exceptions)
+    return Cues(
+        features=["make", "model", *details],
+        defaults=[cue("make and model", "make", "model"), cue("model", model), cue("make", make)],
+        exceptions=[cue(detail, make, model, detail) for detail in details],
+    )
 
 
 def predict_unknown_powertrain(
@@ -47,21 +46,21 @@ def predict_unknown_powertrain(
     its score on held-out vehicles as ``powertrain_accuracy``.
     """
     folder = output_folder(spark, out_dir)
-    vehicles = classified_vehicles(Register(spark, data_dir)).selectExpr(
-        "vin",
-        "CASE WHEN powertrain_source = 'UNKNOWN' THEN 'PREDICT'"
-        f" WHEN source_isn % {_HELD_OUT_ONE_IN} = 0 THEN 'TEST' ELSE 'TRAIN' END AS split_name",
-        "if(powertrain_source = 'UNKNOWN', NULL, powertrain_code) AS known_code",
-        "source_vehicle_type",
-        *_APPEARANCE,
-    )
     descriptor = {f"vin_{at}": cut("vin", at - 1, at) for at in DESCRIPTOR_POSITIONS}
-    vehicles = _with_vehicle_cues(pin(vehicles), type="source_vehicle_type", **descriptor)
-    learned = learn_decision_list(vehicles.where("split_name = 'TRAIN'"), "known_code")
-    model = write_table(learned, folder, "powertrain_model")
-    predicted = decide(vehicles, model, "predicted_code", row_id=["vin"]).select(
-        "vin", "split_name", "known_code", "predicted_code", "confidence"
+    cues = _vehicle_cues("year_built", "source_vehicle_type", *descriptor)
+    classified = classified_vehicles(Register(spark, data_dir)).withColumns(descriptor)
+    vehicles = pin(
+        classified.selectExpr(
+            "vin",
+            "CASE WHEN powertrain_source = 'UNKNOWN' THEN 'PREDICT'"
+            f" WHEN source_isn % {_HELD_OUT_ONE_IN} = 0 THEN 'TEST' ELSE 'TRAIN' END AS split_name",
+            "if(powertrain_source = 'UNKNOWN', NULL, powertrain_code) AS known_code",
+            *cues.features,
+        )
     )
+    learned = learn_decision_list(vehicles.where("split_name = 'TRAIN'"), cues, "known_code")
+    model = write_table(learned, folder, "powertrain_model")
+    predicted = decide(vehicles, cues, model, "predicted_code").drop(*cues.features)
     proposals = write_table(predicted, folder, "powertrain_proposals")
 
     held_out = proposals.where("split_name = 'TEST'")
@@ -81,13 +80,14 @@ def suggest_type_mappings(
     register = Register(spark, data_dir)
     vehicles = surviving_vehicles(register).withColumnRenamed("source_vehicle_type", "source_type")
     coded = vehicles.dropna(subset=["source_type"])
-    kinds = value_counts(coded, ["source_type", *_APPEARANCE], "vehicles")
+    cues = _vehicle_cues("year_built")
+    kinds = value_counts(coded, ["source_type", *cues.features], "vehicles")
     mappings = register.stored(VEHICLE_TYPE_MAP).withColumnRenamed("type_code", "mapped_type")
-    kinds = _with_vehicle_cues(pin(lookup(kinds, mappings, ["source_type"], ["mapped_type"])))
+    kinds = pin(lookup(kinds, mappings, ["source_type"], ["mapped_type"]))
 
     typed = kinds.where(F.col("mapped_type") != UNKNOWN_CODE)
-    model = learn_decision_list(typed, "mapped_type", weight="vehicles")
-    predicted = decide(kinds, model, "guess", row_id=["source_type"])
+    model = learn_decision_list(typed, cues, "mapped_type", weight="vehicles")
+    predicted = decide(kinds, cues, model, "guess")
     code = ["source_type", "mapped_type"]
     suggestions = summarize(
         summarize(predicted, [*code, "guess"], votes=F.sum("vehicles")),

@@ -56,7 +56,7 @@ class Entity:
         """The keys that a map gives. The job fails if the map lacks one."""
         natural = self.find(register)
         entries = filter_rows(key_map, entity=self.name).select(
-            F.col("source_key").cast(natural.schema[0].dataType).alias(self.natural_key),
+            F.col("source_key").try_cast(natural.schema[0].dataType).alias(self.natural_key),
             F.col("surrogate_id").alias(self.surrogate_key),
         )
         on = [self.natural_key]

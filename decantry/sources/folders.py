@@ -27,6 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _open(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file. It is an error if the file is already there."""
     file_system, location = _open(spark, path)

@@ -59,17 +59,17 @@ class Table:
         """Write rows that will replace the content when they are committed."""
         return self._write(rows, _WHOLE)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace the content and return it as read back."""
-        return self.stage(rows).commit().read()
+        return self._write(rows, _WHOLE, tag).commit().read()
 
-    def append(self, rows: DataFrame, tag: str = "rows") -> None:
-        """Add rows. ``holds(tag)`` tells a restarted job whether they are already there."""
-        self._write(rows, f"{_ADDED}-{tag}").commit()
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        self._write(rows, _ADDED, tag).commit()
 
     def holds(self, tag: str) -> bool:
+        """Whether a write with this tag was committed, so that a restarted job can skip it."""
         return any(
-            name.endswith(f"-{_ADDED}-{tag}") and self._is_committed(name)
+            name.split("-", 2)[2:] == [tag] and self._is_committed(name)
             for name in folders.numbered_entries(self.spark, self.folder)
         )
 
@@ -92,7 +92,7 @@ class Table:
         for name in reversed(folders.numbered_entries(self.spark, self.folder)):
             if self._is_committed(name):
                 names.append(name)
-                if name.partition("-")[2] == _WHOLE:
+                if name.split("-")[1] == _WHOLE:
                     break
         return names[::-1]
 
@@ -102,8 +102,8 @@ class Table:
     def _next_path(self, kind: str) -> str:
         return f"{folders.next_entry(self.spark, self.folder)}-{kind}"
 
-    def _write(self, rows: DataFrame, kind: str) -> Staged:
-        path = self._next_path(kind)
+    def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> Staged:
+        path = self._next_path(f"{kind}-{tag}" if tag else kind)
         rows.write.parquet(path)
         return Staged(self.spark, path, rows.schema)
 

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decantry.operators.ranking import deduplicate
+from decantry.sources import folders
 from decantry.sources.tables import Table
 
 BATCH_NO = "batch_no"
 
+_FAIR_SHARE = 0.25
+_MOST_PILED_UP = 1_000
+
+
+def _tag(batch_no: int) -> str:
+    return f"batch-{batch_no}"
+
 
 def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
-    tag = f"batch-{batch_no}"
+    tag = _tag(batch_no)
     if table.holds(tag):
         # The rows are computed all the same, because that is what moves the query's state on.
         rows.write.format("noop").mode("append").save()
@@ -28,7 +37,8 @@ class UpdatedTable:
     """A keyed table that a stream updates at the cost of the batch, not of the table.
 
     Changes are appended, and ``combine`` reduces all rows of a key to its current one when the
-    table is read. After ``compact_after`` batches the combined rows replace what has piled up.
+    table is read. Every ``compact_after`` batches the combined rows replace what has piled up, but
+    only if that is a fair share of the table, so a trickle does not keep rewriting a large one.
     """
 
     table: Table
@@ -37,8 +47,8 @@ class UpdatedTable:
 
     def update(self, changes: DataFrame, batch_no: int) -> None:
         append_once(self.table, changes.withColumn(BATCH_NO, F.expr(f"{batch_no}L")), batch_no)
-        if len(self.table.paths()) > self.compact_after:
-            self.table.replace(self.combine(self.table.read()))
+        if self._is_worth_compacting():
+            self.table.replace(self.combine(self.table.read()), _tag(batch_no))
 
     def begin_with(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its first content."""
@@ -48,6 +58,13 @@ class UpdatedTable:
     def read(self) -> DataFrame:
         return self.combine(self.table.read()).drop(BATCH_NO)
 
+    def _is_worth_compacting(self) -> bool:
+        base, *added = self.table.paths()
+        if not added or len(added) % self.compact_after:
+            return False
+        size = partial(folders.size_in_bytes, self.table.spark)
+        return len(added) >= _MOST_PILED_UP or sum(map(size, added)) >= _FAIR_SHARE * size(base)
+
 
 def newest_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """The way to combine rows of which each replaces the earlier ones of its key."""

@@ -8,9 +8,11 @@ from decantry.cli import build_parser, main
 from decantry.sources.tables import read_table
 from tests.support import rows_of
 
+ROOT = Path(__file__).parents[1]
+
 
 def test_every_job_is_a_documented_command():
-    parser, listed = build_parser(), (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    parser, listed = build_parser(), (ROOT / "docs/jobs.md").read_text()
     for name, job in all_jobs().items():
         assert job.__doc__ and parser.parse_args([name, "tables"]).job is job
         assert f"| `{name}` |" in listed
@@ -58,3 +60,14 @@ def test_a_missing_table_and_an_impossible_option_are_named(spark, miniature, tm
     assert "flat_fines.parquet" in capsys.readouterr().err
     assert main(["load_vehicle_plate", miniature, "--plate-limit", "0"]) == 1
     assert "at least one plate" in capsys.readouterr().err
+
+
+def test_the_mapping_in_the_readme_runs(spark, tmp_path):
+    section = (ROOT / "README.md").read_text(encoding="utf-8").split("## A mapping of your own")[1]
+    names = {
+        "accounts": spark.range(2).toDF("account_no"),
+        "cards": spark.range(6).selectExpr("id AS isn", "1L AS account_no"),
+        "target_dir": str(tmp_path),
+    }
+    exec(section.split("```")[1].removeprefix("python"), names)
+    assert rows_of(names["written"]["reject"], "source_isn", "detail") == [(5, "account 1")]

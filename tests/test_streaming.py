@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
@@ -104,6 +105,13 @@ def test_compaction_keeps_the_newest_rows(spark, tmp_path):
     assert len(table.table.paths()) == 2
 
 
+def test_a_trickle_of_changes_does_not_rewrite_a_large_table(spark, tmp_path):
+    table = UpdatedTable(Table(spark, str(tmp_path)), newest_per_key(["id"]), compact_after=1)
+    table.begin_with(spark.range(100_000))
+    table.update(spark.range(1), 0)
+    assert table.table.superseded() == []
+
+
 def test_a_batch_offered_again_after_compaction_is_not_counted_twice(spark, tmp_path):
     def add_up(parts):
         return parts.groupBy("key").agg(F.sum("n").alias("n"))
@@ -111,4 +119,6 @@ def test_a_batch_offered_again_after_compaction_is_not_counted_twice(spark, tmp_
     table = UpdatedTable(Table(spark, str(tmp_path)), add_up, compact_after=1)
     for batch_no in (0, 1, 1, 2):
         table.update(frame(spark, "key string, n bigint", [("a", 1)]), batch_no)
+        for folder in table.table.superseded():
+            shutil.rmtree(folder)
     assert rows_of(table.read()) == [("a", 3)]
