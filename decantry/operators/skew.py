@@ -106,6 +106,7 @@ def join_spread(
         return rows.join(table, list(on), how)
     require_same_key_types(rows, table, on)
     pieces = hot.pieces()
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*(row_id or rows.columns)), pieces))
+    hashable = [name for name, column_type in rows.dtypes if "map<" not in column_type]
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*(row_id or hashable)), pieces))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

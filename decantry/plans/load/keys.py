@@ -70,7 +70,10 @@ FINES = Entity("fine", TRAFFIC_FINE, "source_isn", loadable_fines)
 def assign_surrogate_keys(
     spark: SparkSession, data_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
-    """Number vehicles and fines as ``key_map``, from which later loads of the target take keys."""
+    """Number vehicles and fines as ``key_map``, from which later loads of the target take keys.
+
+    Such a load fails on an entity that the map lacks, so run this again when the extract grows.
+    """
     register = Register(spark, data_dir)
 
     def number(entity: Entity) -> DataFrame:

@@ -1,7 +1,8 @@
 """Update a target that is already loaded, without changing the keys that others rely on.
 
 Each job works on the tables in ``target_dir``. If they are not there yet, it first stores them
-from the uncorrected extract, which makes it a rehearsal of the update.
+from the uncorrected extract, which makes it a rehearsal of the update. Merging and relinking
+are single steps; ``catch_up_target`` runs all that keep a whole target consistent.
 """
 
 from __future__ import annotations

@@ -60,7 +60,7 @@ class UpdatedTable:
 
     def _is_worth_compacting(self) -> bool:
         base, *added = self.table.paths()
-        if not added or len(added) % self.compact_after:
+        if not added or len(added) % max(self.compact_after, 1):
             return False
         size = partial(folders.size_in_bytes, self.table.spark)
         return len(added) >= _MOST_PILED_UP or sum(map(size, added)) >= _FAIR_SHARE * size(base)

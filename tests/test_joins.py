@@ -26,6 +26,11 @@ def test_a_hot_key_is_joined_by_many_tasks(strained):
     assert largest_partition(join_spread(rows, table, ["key"], row_id=["id"])) < 500
 
 
+def test_rows_with_a_map_can_be_spread_although_maps_have_no_hash(strained):
+    rows = strained.range(9).selectExpr("0L AS id", "map(id, id) AS extras")
+    assert join_spread(rows, strained.range(1), ["id"]).count() == 9
+
+
 def test_only_frequent_keys_are_hot(spark):
     rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1L, id % 1000) AS key")
     for row_id in ([], ["id"]):
