@@ -9,17 +9,28 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.llm.arrays import sizes_of, slices_of
 
 # Small enough for the temporary arrays of a piece to stay in the processor's cache.
 PIECE_SIZE = 1 << 18
+BATCH_BYTES = 8 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OUTPUT_BATCH_BYTES = 1 << 18
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Make Arrow batches smaller than Spark's default, unless the session has chosen a size.
+
+    The JVM and every Python worker each hold a batch, outside the memory that Spark manages.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def piecewise_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``compute`` to bounded pieces of texts or lists."""
 
@@ -60,8 +71,8 @@ def map_groups(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready, size = [], 0
-        for _, parts in groupby(_split_at_keys(batches, keys), lambda keyed: keyed[0]):
-            for result in compute(part for _, part in parts):
+        for parts in groups_in(batches, keys):
+            for result in compute(parts):
                 ready.append(result)
                 size += result.get_total_buffer_size() + 1024
                 if size >= _OUTPUT_BATCH_BYTES:
@@ -74,6 +85,12 @@ def map_groups(
     return grouped.mapInArrow(apply, returns)
 
 
+def groups_in(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator]:
+    """The batches of each group, given batches that are sorted by the keys."""
+    for _, parts in groupby(_split_at_keys(batches, keys), lambda keyed: keyed[0]):
+        yield (part for _, part in parts)
+
+
 def whole(parts: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     """The batches of a group of bounded size as one."""
     parts = list(parts)
