@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.llm.byte_bpe import ByteBPE
+from decantry.llm.embedding_duplicates import find_duplicate_embeddings
+from decantry.llm.katz import train_and_score
 from decantry.llm.language_id import identify_languages, train_language_filters
 from decantry.llm.mixing import cycled_weights, plan_mix
+from decantry.llm.near_duplicates import find_near_duplicates
 from decantry.llm.pii import find_personal_data
+from decantry.llm.repeated_passages import remove_repeated_passages
 
 SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_EPOCHS = 1.5
@@ -25,6 +29,41 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model of the six sevenths not ``held_out``."""
+    model, scores = train_and_score(read_corpus_table(spark, data_dir), ~in_fold(2, 7))
+    return scores.select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.outline.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def group_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every vector, linking those of one label whose cosine is at least 0.93."""
+    return find_duplicate_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, linking those that share 75% of their five-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir)).drop("text_key")
+
+
+def report_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to repeats of 400 bytes, and a digest of what it keeps."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the four fifths that are not ``held_out``."""
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(0, 5))
