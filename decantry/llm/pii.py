@@ -75,8 +75,9 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     for last, (length, kinds) in _anchors().iter(folded):
         at = last + 1 - length
         for kind in kinds:
-            if at >= floors[kind] and (match := DETECTORS[kind][0](text, at, last + 1, floors[kind])):
-                floors[kind] = match.end if match.end > match.start else floors[kind]
+            parse, floor = DETECTORS[kind][0], floors[kind]
+            if at >= floor and (match := parse(text, at, last + 1, floor)):
+                floors[kind] = match.end
                 if match.valid:
                     found[kind].append((kind, match.start, match.end))
     return [span for kind in KINDS for span in found.get(kind, ())]

@@ -109,9 +109,9 @@ def parse_identifier(text: str, at: int, after: int, floor: int) -> Match | None
     if not _stands_apart(text, at, after):
         return None
     start = _skip(text, after, _AFTER_CUE)
-    end = _skip(text, start, _IDENTIFIER)
+    end = _skip(text, start, _IDENTIFIER, start + 40)
     valid = 6 <= _count_digits(text[start:end]) <= 20 and _stands_apart(text, start, end)
-    return Match(start, end, valid)
+    return Match(start, end, True) if valid else None
 
 
 def parse_secret(text: str, at: int, after: int, floor: int) -> Match | None:
