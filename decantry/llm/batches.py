@@ -42,7 +42,9 @@ def piecewise_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     return F.arrow_udf(apply, returns)
 
 
-def pieces_of(batches: Iterable[pa.RecordBatch], size: int = PIECE_SIZE) -> Iterator[pa.RecordBatch]:
+def pieces_of(
+    batches: Iterable[pa.RecordBatch], size: int = PIECE_SIZE
+) -> Iterator[pa.RecordBatch]:
     """The rows in pieces that hold about ``size`` bytes in the column ``text``."""
     for batch in batches:
         for piece in slices_of(sizes_of(batch["text"]), size):

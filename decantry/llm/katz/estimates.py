@@ -17,7 +17,7 @@ _PIECES_PER_SHARD = 8
 
 
 def good_turing_discounts(tally: list[int]) -> list[float]:
-    """The factor for each count from 0 to ``RELIABLE_COUNT + 1``; ``tally[r]`` n-grams occur r times.
+    """The factor for each count from 0 to 6, given that ``tally[r]`` n-grams occur r times.
 
     Where a corpus is too small or too repetitive to give a factor between 0 and 1, it is 1.
     """
@@ -92,7 +92,7 @@ class Outline:
         return np.where(counts > 0, self.discounted(1, counts) / divisor, unknown)
 
     def pieces_of(self, contexts: Columns) -> np.ndarray:
-        """Over how many shards each context is spread: more than one if all its words are common."""
+        """Over how many shards each context is spread: several if all its words are common."""
         at_most = self.counts_of(np.maximum.reduce(contexts))
         return np.minimum(at_most * _PIECES_PER_SHARD // self.shard_tokens + 1, self.shards)
 

@@ -146,8 +146,8 @@ def _questions(outline: Outline, holder: pa.Scalar, grams: Columns) -> Iterator[
         grams, _ = distinct_rows(grams)
         shards, parcels = deal(grams, outline.shards_of(grams))
         orders = np.full(len(shards), len(grams), np.int32)
-        holders = pa.repeat(holder, len(shards))
-        yield pa.record_batch({"holder": holders, "order": orders, "shard": shards, "grams": parcels})
+        address = {"holder": pa.repeat(holder, len(shards)), "order": orders, "shard": shards}
+        yield pa.record_batch(address | {"grams": parcels})
         grams = grams[1:]
 
 

@@ -34,7 +34,10 @@ DETECTORS = {
         parsers.parse_identifier,
         ["ssn", "social security number", "passport", "passport no", "passport number"],
     ),
-    "secret": (parsers.parse_secret, ["password", "passwd", "secret", "token", "api_key", "apikey"]),
+    "secret": (
+        parsers.parse_secret,
+        ["password", "passwd", "secret", "token", "api_key", "apikey"],
+    ),
 }
 KINDS = tuple(DETECTORS)
 

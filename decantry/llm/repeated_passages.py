@@ -76,7 +76,7 @@ class _Search:
     scratch: Scratch
 
     def spans(self, texts: DataFrame, anchors: Sequence[int]) -> DataFrame:
-        """The ``key``, ``start`` and ``end`` of spans that together cover all repeats in the texts."""
+        """The ``key``, ``start`` and ``end`` of spans that together cover all repeats."""
         texts = texts.where(F.length("text") >= self.length)
         cut = piecewise_udf(partial(segments_of, window=self.length, anchor=anchors[0]), SEGMENTS)
         distinct = self.scratch.store(

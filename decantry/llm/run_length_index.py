@@ -44,7 +44,7 @@ class RunLengthIndex:
         return cls(transform[starts], lengths, firsts, lasts, overlaps, offsets[:-1] + numbers)
 
     def matching_statistics(self) -> np.ndarray:
-        """For each position, the length of the longest string from there that also starts elsewhere.
+        """Per position, the length of the longest string from there that also starts elsewhere.
 
         One sweep in text order carries the end of the current match, which only a sample can move.
         """
@@ -65,7 +65,7 @@ class RunLengthIndex:
 
 
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The suffix array by prefix doubling, and the ranks of all prefixes of 1, 2, 4, ... symbols."""
+    """The suffix array by prefix doubling, and the ranks of prefixes of 1, 2, 4... symbols."""
     levels = [symbols]
     while True:
         known = 1 << len(levels) - 1

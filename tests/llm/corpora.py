@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import data_folder, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "É é É  ", "\0 \0", "🙂" * 40, "A" * 3_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "É é\u00a0É \u2003", "\0 \0", "🙂" * 40, "A" * 3_000]
 # Names that the operators give to their results or use on the way.
 CLASHING_NAMES = """
     key node count score size lot weight spans ids target repeats row block home start cells vector

@@ -39,7 +39,8 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(any_session):
     near, too_far = at_cosine(chance, loners[:60], 0.99), at_cosine(chance, loners[60:90], 0.9299)
     points = np.concatenate([loners, crowd, near, too_far, 3 * loners[:30], *[loners[:10]] * 4])
     labels = np.arange(len(points)) % 2
-    result = find_duplicate_embeddings(table(any_session, points, labels), cell_rows=20, block_rows=25)
+    vectors = table(any_session, points, labels)
+    result = find_duplicate_embeddings(vectors, cell_rows=20, block_rows=25)
     assert rows_of(result) == plain_groups(points, labels)
 
 

@@ -108,6 +108,14 @@ def test_a_stored_model_scores_another_and_larger_corpus(spark, trigrams, plain)
     assert_scores(scores, [(at, *plain.row(text)) for at, text in enumerate(texts)])
 
 
+def test_a_model_of_single_words_is_trained_into_a_chosen_folder(spark, tmp_path):
+    model = train_katz(documents(spark, corpus(1)), order=1, folder=f"{tmp_path}/model")
+    plain, texts = PlainKatz(corpus(1), order=1), corpus(2)
+    assert (tmp_path / "model/outline.json").exists()
+    expected = [(at, *plain.row(text)) for at, text in enumerate(texts)]
+    assert_scores(model.score(documents(spark, texts)), expected)
+
+
 def test_every_distribution_sums_to_one(spark, trigrams):
     model, _ = trigrams
     words = np.arange(1, model.outline.unknown + 1)

@@ -38,7 +38,8 @@ def filters(spark):
 def test_unseen_texts_get_their_language_among_more_than_one_byte_of_them(spark, filters):
     chance = random.Random(4)
     texts = [spoken(chance, language, 12).title() for language in LANGUAGES * 10]
-    found = rows_of(identify_languages(documents(spark, texts), filters), "doc_id", "lang_pred", "score")
+    identified = identify_languages(documents(spark, texts), filters)
+    found = rows_of(identified, "doc_id", "lang_pred", "score")
     assert sorted(filters.languages) == LANGUAGES
     assert [language for _, language, _ in found] == LANGUAGES * 10
     assert all(0.6 < score <= 1 for *_, score in found)

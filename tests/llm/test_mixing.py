@@ -47,7 +47,8 @@ def assert_meets_targets(planned, rows, tolerance: float) -> None:
     )
     for row in planned:
         source = source_of[row.doc_id]
-        assert (row.source_size, row.target) == (sizes[source], pytest.approx(float(targets[source])))
+        assert row.source_size == sizes[source]
+        assert row.target == pytest.approx(float(targets[source]))
         assert row.taken == row.size * row.repeats and 0 <= row.repeats <= 2
         taken[source] += row.taken
     assert all(abs(taken[name] - targets[name]) <= tolerance * targets[name] for name in sizes)

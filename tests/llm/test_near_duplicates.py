@@ -48,7 +48,8 @@ def corpus() -> list[str | None]:
         # A chain in which only neighbours are linked, at exactly three quarters.
         *(" ".join(numbered[start : start + 74]) for start in range(0, 200, 10)),
         " ".join(numbered[201:275]),
-        *[long, edited(chance, long, 100), "One two", "one\tTWO", "two one", "a a a a a a", "a " * 9],
+        *[long, edited(chance, long, 100)],
+        *["One two", "one\tTWO", "two one", "a a a a a a", "a " * 9],
         *[prose(chance, 30)] * 40,
     ]
     chance.shuffle(texts)

@@ -82,10 +82,10 @@ def test_an_empty_table_has_no_repeats(spark):
 @given(PASSAGES)
 def test_matching_statistics_are_the_longest_matches_elsewhere(passages):
     suffixes = [passage[at:] for passage in passages for at in range(len(passage) + 1)]
-    expected = [
-        max(len(os.path.commonprefix([own, other])) for other in [b"", *suffixes[:at], *suffixes[at + 1 :]])
-        for at, own in enumerate(suffixes)
-    ]
+    expected = []
+    for at, own in enumerate(suffixes):
+        others = [b"", *suffixes[:at], *suffixes[at + 1 :]]
+        expected.append(max(len(os.path.commonprefix([own, other])) for other in others))
     index = RunLengthIndex.build(*bytes_of(pa.array(passages)))
     assert index.matching_statistics().tolist() == expected
 
@@ -111,7 +111,11 @@ def test_copies_add_few_runs():
 def test_every_window_lies_in_one_segment_and_decides_its_anchor(texts, anchor, slack):
     window, anchors = anchor + slack, {}
     for text, segments in zip(texts, segments_of(pa.array(texts), window, anchor).to_pylist()):
-        places = [(at, s["anchor"]) for s in segments for at in range(s["start"], s["end"] - window + 1)]
+        places = [
+            (at, segment["anchor"])
+            for segment in segments
+            for at in range(segment["start"], segment["end"] - window + 1)
+        ]
         assert [at for at, _ in places] == list(range(len(text) - window + 1))
         for at, found in places:
             assert anchors.setdefault(text[at : at + window], found) == found
