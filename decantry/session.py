@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Mapping
 
@@ -43,14 +42,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    Without that setting it is a folder in the warehouse, which on a cluster must not be local.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not named and warehouse.startswith("file:") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="decantry-"))
+        context.setCheckpointDir(named or f"{warehouse}/_decantry")
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
