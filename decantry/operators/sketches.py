@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from decantry.operators.aggregates import row_count, summarize, value_counts
 from decantry.operators.projection import record
 from decantry.operators.ranking import top_k_per_group
+from decantry.operators.skew import most_pieces
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -93,8 +94,12 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
     """Draw ``size`` rows from each stratum, with their ``draw_no`` and the ``stratum_size``.
 
     The draw follows a seeded hash of the unique ``key``, so the order of rows does not matter.
+    It takes two rounds, so that the picks of all tasks for one stratum do not meet in one task.
     """
     lot = F.xxhash64(F.lit(seed), key)
-    drawn = top_k_per_group(rows, [stratum], [lot, key], size, "draw_no")
+    heat = F.spark_partition_id() % math.isqrt(most_pieces(rows.sparkSession))
+    heats = rows.withColumn("_heat", heat)
+    finalists = top_k_per_group(heats, [stratum, "_heat"], [lot, key], size, "draw_no")
+    drawn = top_k_per_group(finalists.drop("_heat"), [stratum], [lot, key], size, "draw_no")
     sizes = value_counts(rows, [stratum]).toDF("_stratum", "stratum_size")
     return drawn.join(sizes, F.equal_null(stratum, "_stratum")).drop("_stratum")

@@ -6,7 +6,8 @@ sample taken here only decides where rows are processed; every row is still proc
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.decantry.hotKeyRows"
 HOT_KEY_ROWS = 5_000
-# A key that is not among this many largest holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
 
 _SIGHTINGS = 50
 _PIECES_PER_PARTITION = 4
@@ -36,13 +35,22 @@ class HotKeys:
         return bool(self.pieces_by_hash)
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(list(self.pieces_by_hash))
+        return self._is_among(self.pieces_by_hash)
 
     def pieces(self) -> Column:
         """The number of pieces of a row's key, which is 1 unless it is hot."""
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces_by_hash.items())
-        of_hot_key = F.expr(f"map({entries})")[F.xxhash64(*self.columns)]
-        return F.when(self.is_hot(), of_hot_key).otherwise(1)
+        alike = defaultdict(list)
+        for key, count in self.pieces_by_hash.items():
+            alike[count].append(key)
+        pieces = F.when(~self.is_hot(), 1)
+        for count, keys in alike.items():
+            pieces = pieces.when(self._is_among(keys), count)
+        return pieces
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        columns = ", ".join(f"`{name}`" for name in self.columns)
+        listed = ", ".join(f"{key}L" for key in hashes)
+        return F.expr(f"xxhash64({columns}) IN ({listed})") if listed else F.lit(False)
 
 
 NO_HOT_KEYS = HotKeys((), {})
@@ -55,26 +63,36 @@ def most_pieces(spark: SparkSession) -> int:
 
 
 def detect_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str] = ()) -> HotKeys:
-    """The keys with about ``spark.decantry.hotKeyRows`` rows or more, judged by a sample.
+    """The keys that would each fill a good part of a shuffle partition, judged by a sample.
+
+    That is a share of one in ``most_pieces`` of all rows, so there cannot be more of them than
+    that, but never fewer than 5,000 rows. ``spark.decantry.hotKeyRows`` sets a number instead.
 
     ``row_id`` names columns that tell rows apart. Sampling on them is a plain filter, which Spark
     moves below joins and de-duplication, so that little of the work behind ``rows`` is repeated.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    one_in = max(threshold // _SIGHTINGS, 1)
+    chosen = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
+    fewest_rows, most = int(chosen or HOT_KEY_ROWS), most_pieces(rows.sparkSession)
+    one_in = max(fewest_rows // _SIGHTINGS, 1)
     if row_id:
         sample = rows.where(F.pmod(F.xxhash64(*row_id), F.lit(one_in)) == 0)
     else:
         sample = rows.sample(1 / one_in, seed=0)
-    hottest = (
-        sample.groupBy(F.xxhash64(*keys))
+    sightings = dict(
+        sample.select(F.xxhash64(*keys).alias("key"))
+        .rollup("key")
         .count()
-        .where(f"count >= {threshold // one_in}")
+        .where(f"count >= {fewest_rows // one_in}")
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(most + 1)
     )
-    most = most_pieces(rows.sparkSession)
-    return HotKeys(keys, {key: min(sightings, most) for key, sightings in hottest})
+    total = sightings.pop(None, 0)
+    pieces = {
+        key: most if chosen else min(_PIECES_PER_PARTITION * most * count // total, most)
+        for key, count in sightings.items()
+        if chosen or count * most >= total
+    }
+    return HotKeys(keys, pieces)
 
 
 def require_same_key_types(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
