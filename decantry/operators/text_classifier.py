@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decantry.functions.text import character_ngrams
 from decantry.operators.aggregates import summarize
-from decantry.operators.joins import take_if_small
 
-MAX_CLASSES = 500
-# The model keeps one weight per class for at most this many of the commonest pieces of text.
-MAX_PIECES = 1 << 17
+# Every piece of text is hashed to one of so many weights per class, so no vocabulary is kept.
+FEATURES = 1 << 14
 
 _PIECE_LENGTH = 3
 _ITERATIONS = 30
@@ -24,18 +22,16 @@ _PRIOR_ROWS = 1.0
 
 
 def train_text_classifier(
-    examples: DataFrame, text: str, label: str, weight: str
+    examples: DataFrame, text: str, label: str, weight: str, features: int = FEATURES
 ) -> PipelineModel | None:
     """Fit a model on the labelled rows, each standing for ``weight``; None if there are none."""
     labelled = examples.dropna(subset=[label])
-    sizes = take_if_small(summarize(labelled, [label], size=F.sum(weight)), MAX_CLASSES)
-    if sizes is None:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values and is not a class")
+    sizes = summarize(labelled, [label], size=F.sum(weight)).collect()
     if not sizes:
         return None
     classes = sorted(row[label] for row in sizes)
     stages = [
-        CountVectorizer(inputCol="_pieces", outputCol="_counts", vocabSize=MAX_PIECES, binary=True),
+        HashingTF(inputCol="_pieces", outputCol="_counts", numFeatures=features, binary=True),
         LogisticRegression(
             featuresCol="_counts",
             labelCol="_class",
@@ -55,15 +51,20 @@ def train_text_classifier(
 
 
 def classify_spelling(
-    rows: DataFrame, model: PipelineModel | None, text: str, name: str
+    rows: DataFrame, model: PipelineModel | None, text: str, name: str, known: Column
 ) -> DataFrame:
-    """Append the likeliest class as ``name``, with its ``confidence``; nulls without a model."""
+    """Append as ``name`` the ``known`` class, else the likeliest; nulls without a model.
+
+    ``confidence`` is the probability that the model gives to that class.
+    """
     if model is None:
         predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
         return rows.withColumns({name: predicted, "confidence": confidence})
-    confidence = F.array_max(vector_to_array(F.col("_probabilities")))
+    chosen = F.coalesce(known, "_predicted")
+    place = F.array_position(F.lit(model.stages[-1].getLabels()), chosen).cast("int")
+    confidence = F.element_at(vector_to_array(F.col("_probabilities")), place)
     return model.transform(_with_pieces(rows, text)).select(
-        *rows.columns, F.col("_predicted").alias(name), confidence.alias("confidence")
+        *rows.columns, chosen.alias(name), confidence.alias("confidence")
     )
 
 

@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 # One in this many classified vehicles is kept from training, to measure accuracy on.
 _HELD_OUT_ONE_IN = 5
-# A spelling on this many vehicles with a VIN rule speaks for itself and needs no model.
-_WELL_ATTESTED = 30
+# A spelling speaks for itself if this many vehicles with a VIN rule have it and nearly all agree.
+_WELL_ATTESTED = "labelled_vehicles >= 30 AND 5 * its_votes >= 4 * labelled_vehicles"
 
 
 def _vehicle_cues(*details: str) -> Cues:
@@ -127,15 +127,11 @@ def learn_fuel_spellings(
         vehicles=F.sum("votes"),
         labelled_vehicles=F.expr("sum(if(label IS NULL, 0, votes))"),
         commonest=F.expr(f"min_by(label, (-votes, label)) {labelled}"),
-        its_share=F.expr(f"max(votes) {labelled} / sum(votes) {labelled}"),
+        its_votes=F.expr(f"max(votes) {labelled}"),
     )
-    attested = f"labelled_vehicles >= {_WELL_ATTESTED}"
     model = train_text_classifier(votes, "fuel_desc", "label", weight="votes")
-    suggestions = classify_spelling(spellings, model, "fuel_desc", "guess").selectExpr(
-        "fuel_desc",
-        "vehicles",
-        "labelled_vehicles",
-        f"if({attested}, commonest, guess) AS suggested_code",
-        f"if({attested}, its_share, confidence) AS confidence",
+    attested = F.when(F.expr(_WELL_ATTESTED), F.col("commonest"))
+    suggestions = classify_spelling(spellings, model, "fuel_desc", "suggested_code", attested).drop(
+        "commonest", "its_votes"
     )
     return write_table(suggestions, output_folder(spark, out_dir), "fuel_spellings")

@@ -267,6 +267,19 @@ def test_spellings_are_learned_and_carried_over_to_typing_errors(spark, tmp_path
     ]
 
 
+def test_only_a_clear_majority_overrules_the_spelling_model(spark, tmp_path):
+    examples = [("FORZE", "VOLTS")] * 300 + [("FORZG", "volts")] * 24 + [("FORZE", "volts")] * 6
+    examples += [("FORZG", "Volts")] * 23 + [("FORZE", "Volts")] * 7
+    rows = [vehicle(n, f"{vin}{n:012d}", None, fuel) for n, (vin, fuel) in enumerate(examples)]
+    folder = write_register(tmp_path, registers.lookups() | {FLAT_VEHICLES: rows})
+    learned = suggestions.learn_fuel_spellings(spark, folder)
+    assert rows_of(learned.selectExpr("fuel_desc", "suggested_code", "confidence > 0.5")) == [
+        ("VOLTS", "EV", True),
+        ("Volts", "EV", True),
+        ("volts", "PETROL", False),
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "columns", "from_one"),
     [
