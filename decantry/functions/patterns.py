@@ -13,6 +13,25 @@ def literal_prefix(pattern: ColumnOrName) -> Column:
     return F.regexp_extract(pattern, r"\A[^_%]*", 0)
 
 
+def fixed_places(pattern: ColumnOrName) -> Column:
+    """The places at which every text that fits a pattern has one certain character.
+
+    They count up from 1 before the first ``%``, and down from -1 after the last.
+    """
+
+    def places_in(part: Column, sign: int) -> Column:
+        characters = F.regexp_extract_all(part, F.lit("(?s)."), 0)
+        return F.transform(characters, lambda found, at: F.when(found != "_", sign * (at + 1)))
+
+    head = F.substring_index(pattern, "%", 1)
+    tail = F.reverse(F.regexp_extract(pattern, r"%([^%]*)\z", 1))
+    return F.array_compact(F.concat(places_in(head, 1), places_in(tail, -1)))
+
+
+def characters_at(text: ColumnOrName, places: ColumnOrName) -> Column:
+    return F.array_join(F.transform(places, lambda place: F.substring(text, place, 1)), "")
+
+
 def fits_pattern(text: ColumnOrName, pattern: ColumnOrName) -> Column:
     """Whether the pattern covers the whole text. Backslashes are doubled, as LIKE escapes them."""
     return F.like(text, F.replace(pattern, F.lit("\\"), F.lit("\\\\")))

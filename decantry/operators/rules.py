@@ -1,18 +1,25 @@
 """Match text against a table of wildcard patterns.
 
-A short rule table is compiled into one expression. A long one is joined on the literal start of
-its patterns, so that a text only meets the rules that could fit it.
+A short rule table is compiled into one expression. A long one is joined: patterns are grouped by
+the places at which they fix a character, and a text meets only those that have its own characters
+in all of these places.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from decantry.functions.patterns import fits_pattern, literal_prefix, pattern_to_regex
-from decantry.functions.text import cut
+from decantry.functions.patterns import (
+    characters_at,
+    fits_pattern,
+    fixed_places,
+    literal_prefix,
+    pattern_to_regex,
+)
 from decantry.operators.joins import distinct_keys, matching_rows, take_if_small
 from decantry.operators.projection import compute_once
 from decantry.operators.skew import join_spread
@@ -20,8 +27,7 @@ from decantry.operators.skew import join_spread
 # More rules would make the generated method too large for the JVM to compile to machine code.
 INLINE_RULES = 48
 
-_PREFIX_LENGTH = 4
-_PREFIX, _WINNER = "_prefix", "_winner"
+_PLACES, _MASKED, _WINNER = "_places", "_masked", "_winner"
 
 
 def match_rules(
@@ -41,20 +47,29 @@ def match_rules(
         winners = hits.groupBy(column).agg(F.min_by(outcome, F.struct(*order_by)).alias(_WINNER))
         matched = join_spread(rows, winners, [column], "left")
     else:
-        text = F.col(column)
         place = F.when(F.lit(False), 0)
-        for at, (wildcards, prefix, _) in enumerate(few):
-            fits = F.startswith(text, F.lit(prefix)) & fits_pattern(text, F.lit(wildcards))
+        for at, fits in enumerate(_inline_tests(few, column)):
             place = place.when(fits, at)
-        outcomes = F.array(*(F.struct(*map(F.lit, rule[_WINNER])) for rule in few))
-        outcome_type = dict(ordered.dtypes)[_WINNER]
-        matched = compute_once(rows, _WINNER, F.get(outcomes.cast(f"array<{outcome_type}>"), place))
+        matched = compute_once(rows, _WINNER, F.get(_inline_outcomes(few, ordered), place))
     return matched.select(*rows.columns, f"{_WINNER}.*")
 
 
 def rule_hits(rows: DataFrame, rules: DataFrame, column: str, pattern: str) -> DataFrame:
     """Each row together with every rule whose pattern covers ``column``."""
-    return _candidates(rows, rules, column, pattern).where(fits_pattern(column, pattern))
+    listed = rules.select(pattern, literal_prefix(pattern), F.struct("*").alias(_WINNER))
+    few = take_if_small(listed, INLINE_RULES)
+    if few is None:
+        # For a pattern without a run, the join has compared all but the length.
+        fits = F.when(F.col(pattern).contains("%"), fits_pattern(column, pattern))
+        candidates = candidate_rules(rows, rules, column, pattern)
+        return candidates.where(fits.otherwise(F.length(column) == F.length(pattern)))
+    tests = [F.when(fits, at) for at, fits in enumerate(_inline_tests(few, column))]
+    hits = rows.withColumn(_WINNER, F.explode(F.array(*tests).cast("array<int>")))
+    return (
+        hits.dropna(subset=[_WINNER])
+        .withColumn(_WINNER, F.get(_inline_outcomes(few, listed), _WINNER))
+        .select(*rows.columns, f"{_WINNER}.*")
+    )
 
 
 def matches_any_pattern(rows: DataFrame, rules: DataFrame, column: str, pattern: str) -> DataFrame:
@@ -65,13 +80,36 @@ def matches_any_pattern(rows: DataFrame, rules: DataFrame, column: str, pattern:
     regex = pattern_to_regex(pattern)
     few = take_if_small(rules.dropna(subset=[pattern]).select(regex), INLINE_RULES)
     if few is None:
-        hits = _candidates(distinct_keys(rows, [column]), rules, column, pattern)
+        hits = candidate_rules(distinct_keys(rows, [column]), rules, column, pattern)
         return matching_rows(rows, hits.where(F.rlike(column, regex)), [column])
     return rows.where(F.col(column).rlike("|".join(rule[0] for rule in few) or "(?!)"))
 
 
-def _candidates(rows: DataFrame, rules: DataFrame, column: str, pattern: str) -> DataFrame:
-    starts = F.array(*(cut(column, 0, length) for length in range(_PREFIX_LENGTH + 1)))
-    probes = rows.withColumn(_PREFIX, F.explode(F.array_distinct(starts)))
-    indexed = rules.withColumn(_PREFIX, cut(literal_prefix(pattern), 0, _PREFIX_LENGTH))
-    return join_spread(probes, indexed, [_PREFIX], row_id=[column]).drop(_PREFIX)
+def candidate_rules(rows: DataFrame, rules: DataFrame, column: str, pattern: str) -> DataFrame:
+    """Each row with the rules that agree with it wherever their pattern fixes a character.
+
+    A text is masked once per layout of fixed places. The layouts are few, and their number is bound
+    by the width of the patterns however many rules there are.
+    """
+    laid_out = rules.dropna(subset=[pattern]).withColumn(_PLACES, fixed_places(pattern))
+    layouts = json.dumps([places for (places,) in distinct_keys(laid_out, [_PLACES]).collect()])
+    probes = rows.withColumn(_PLACES, F.explode(F.from_json(F.lit(layouts), "array<array<int>>")))
+
+    def masked(table: DataFrame, text: str) -> DataFrame:
+        return table.withColumn(_MASKED, characters_at(text, _PLACES))
+
+    on = [_PLACES, _MASKED]
+    pairs = join_spread(masked(probes, column), masked(laid_out, pattern), on, row_id=[column])
+    return pairs.drop(*on)
+
+
+def _inline_tests(rules: Sequence[Row], column: str) -> list[Column]:
+    return [
+        F.startswith(column, F.lit(prefix)) & fits_pattern(column, F.lit(wildcards))
+        for wildcards, prefix, _ in rules
+    ]
+
+
+def _inline_outcomes(rules: Sequence[Row], table: DataFrame) -> Column:
+    outcomes = F.array(*(F.struct(*map(F.lit, rule[_WINNER])) for rule in rules))
+    return outcomes.cast(f"array<{dict(table.dtypes)[_WINNER]}>")
