@@ -164,7 +164,7 @@ manifests AS (
     FROM (SELECT delivery_id, if(json_valid(content), content, 'null') -> '$.files' AS counts
           FROM delivered WHERE file_name = 'manifest.json' AND line_no = 1)
     WHERE json_type(counts) = 'OBJECT'
-      AND list_has_all(['BIGINT', 'UBIGINT'], json_type(counts, '$.*'))
+      AND list_has_all(['BIGINT', 'UBIGINT', 'NULL'], json_type(counts, '$.*'))
 ),
 file_counts AS (
     SELECT delivery_id, file_name, (counts ->> ('/' || file_name))::BIGINT AS reported, actual,

@@ -163,5 +163,7 @@ def test_a_manifest_must_be_one_whole_object(check):
     # These manifests are broken on purpose.
     broken = [None, "", "null", "{}", sound[:-1], f"{sound} x", f"{sound}}}", f"[{sound}]"]
     broken += [f"{sound},{sound}", sound.replace('"', "'"), sound[:-1] + ', "source": "cut']
-    broken += [sound.replace("2", count) for count in ('"2"', "2.0", "null", "true", "[2]")]
+    broken += [sound.replace("2", count) for count in ('"2"', "2.0", "true", "[2]")]
+    broken += [f'{sound}],"x":[1', f"{sound}]", f'{sound},"end"]', f'1],"items":[{sound}']
+    readable['{"files": {"a.csv": null, "b.csv": 1}}'] = {"a.csv": None, "b.csv": 1}
     check(reported_counts("value"), readable | dict.fromkeys(broken))
