@@ -20,8 +20,10 @@ from decantry.operators.aggregates import (
     summarize,
     value_counts,
 )
+from decantry.operators.narrowing import narrow_to
 from decantry.operators.projection import one_row_each, record
-from decantry.spec import TableSpec
+from decantry.session import pin
+from decantry.spec import Field, TableSpec
 
 _EXAMPLES = 3
 
@@ -76,19 +78,17 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def explain_repeated_keys(rows: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """The values of the named text keys that stand in several rows.
 
-    ``distinct_rows`` counts identical rows once, so 1 is a plain repeat and more is a clash.
+    ``distinct_rows`` counts identical rows once, so 1 is a plain repeat and more is a clash. The
+    keys are counted first, and whole rows are only compared where a key repeats.
     """
-    values = value_counts(rows, rows.columns, "_copies").select(
+    on = ["key_name", "key_value"]
+    values = rows.select(
         one_row_each(record(key_name=name, key_value=value) for name, value in keys.items()),
-        "_copies",
-    )
-    return aggregate_having(
-        values.dropna(subset=["key_value"]),
-        ["key_name", "key_value"],
-        "row_count > 1",
-        row_count=F.sum("_copies"),
-        distinct_rows=row_count(),
-    )
+        F.struct(*rows.columns).alias("row"),
+    ).dropna(subset=on)
+    repeated = pin(check_unique(values, on))
+    versions = value_counts(narrow_to(values, repeated, on).distinct(), on, "distinct_rows")
+    return repeated.join(versions, on)
 
 
 def check_foreign_key(
@@ -107,12 +107,7 @@ def check_widths(rows: DataFrame, spec: TableSpec) -> DataFrame:
     Text is measured in UTF-8 bytes, as most databases do, and integers in digits.
     """
     limited = [field for field in spec.fields if field.width is not None]
-    texts = [
-        F.expr(f"`{field.name}`")
-        if field.type == "string"
-        else F.expr(f"replace(string(`{field.name}`), '-', '')")
-        for field in limited
-    ]
+    texts = [*map(_measured_text, limited)]
     sizes = [
         record(
             column_name=field.name,
@@ -127,6 +122,29 @@ def check_widths(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return offenders.select(*spec.key, one_row_each(sizes)).where("byte_count > max_width")
 
 
+def measure_widths(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per field with a width: its widest value, the rows that are too wide, and a width for all."""
+    measures = []
+    for field in (field for field in spec.fields if field.width is not None):
+        width = F.octet_length(_measured_text(field))
+        widest = default_if_null(F.max(width), 0)
+        measures.append(
+            record(
+                column_name=field.name,
+                declared_width=field.width,
+                measured_width=widest,
+                too_wide=F.count_if(width > field.width),
+                chosen_width=F.greatest(widest, F.lit(field.width)),
+            )
+        )
+    return summarize(rows, [], measures=F.array(*measures)).select(F.inline("measures"))
+
+
+def _measured_text(field: Field) -> Column:
+    name = f"`{field.name}`"
+    return F.expr(name if field.type == "string" else f"replace(string({name}), '-', '')")
+
+
 def check_cardinality(
     parents: DataFrame, children: DataFrame, on: Sequence[str], fewest: int, most: int
 ) -> DataFrame:

@@ -8,19 +8,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from decantry.functions.text import describe_row
-from decantry.operators.aggregates import aggregate_having
 from decantry.operators.constraints import check_unique, require_none
 from decantry.operators.copies import drop_copies
-from decantry.operators.skew import HotKeys, join_spread, require_same_key_types
-from decantry.session import pin
+from decantry.operators.narrowing import narrow_to
+from decantry.operators.skew import HotKeys, join_spread
 
 # Up to this many entries, a lookup table becomes part of the plan instead of being joined.
 INLINE_ROWS = 128
-# Up to this many keys are broadcast, as hashes of eight bytes each.
-BROADCAST_KEYS_SETTING = "spark.decantry.broadcastKeys"
-BROADCAST_KEYS = 2_000_000
 
-_MATCH, _HASH = "_match", "_hash"
+_MATCH = "_match"
 
 
 def take_if_small(table: DataFrame, limit: int = INLINE_ROWS) -> list[Row] | None:
@@ -129,31 +125,6 @@ def join_related(
     return join_spread(children, parents, on, "inner", row_id)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Thin out a large table before a join with ``wanted``, without shuffling it.
-
-    If few keys are wanted, all but a few rows with other keys are dropped as they are scanned.
-    If there are too many to broadcast, the rows stay as they are and the join does all the work.
-    """
-    require_same_key_types(rows, wanted, on)
-    return _keep_hashes(rows, on, wanted.select(F.xxhash64(*on).alias(_HASH)).distinct())
-
-
-def narrow_to_shared(rows: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """Like ``narrow_to``, before work that only concerns keys which different rows share."""
-    shared = aggregate_having(
-        rows, [F.xxhash64(*on).alias(_HASH)], "low < high", low=F.min(row_id), high=F.max(row_id)
-    )
-    return _keep_hashes(rows, on, pin(shared.select(_HASH)))
-
-
-def _keep_hashes(rows: DataFrame, on: Sequence[str], hashes: DataFrame) -> DataFrame:
-    most = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
-    if hashes.count() > most:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col(_HASH), "left_semi")
-
-
 def fetch_by_key(rows: DataFrame, keys: Sequence[str], requested: DataFrame) -> DataFrame:
     """One row per requested key, with ``found`` and the record's values, null if it is absent.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decantry.operators.aggregates import row_count, summarize
-from decantry.operators.joins import narrow_to
+from decantry.operators.narrowing import narrow_to
 from decantry.operators.projection import one_row_each, record
 
 _WHOLE, _SHORTENED = 0, -1

@@ -16,7 +16,8 @@ from decantry.operators.aggregates import (
 )
 from decantry.operators.changes import differing_fields
 from decantry.operators.copies import drop_copies
-from decantry.operators.joins import distinct_keys, join_related, narrow_to_shared, orphan_rows
+from decantry.operators.joins import distinct_keys, join_related, orphan_rows
+from decantry.operators.narrowing import narrow_to_shared
 from decantry.operators.ranking import deduplicate
 from decantry.operators.reconcile import Tally, tabulate
 from decantry.operators.rules import rule_hits

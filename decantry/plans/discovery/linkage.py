@@ -19,7 +19,8 @@ from decantry.concurrency import run_together
 from decantry.functions.text import cut
 from decantry.operators.aggregates import row_count, summarize
 from decantry.operators.copies import drop_copies
-from decantry.operators.joins import join_related, matching_rows, narrow_to
+from decantry.operators.joins import join_related, matching_rows
+from decantry.operators.narrowing import narrow_to
 from decantry.operators.projection import record, stack
 from decantry.operators.ranking import deduplicate
 from decantry.operators.routing import split_rows

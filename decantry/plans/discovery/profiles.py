@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from decantry.functions.dates import parse_numeric_date, zero_pad
 from decantry.functions.text import blank_to_null, cut
 from decantry.operators.aggregates import summarize, value_counts
-from decantry.operators.joins import narrow_to, orphan_rows
+from decantry.operators.joins import orphan_rows
+from decantry.operators.narrowing import narrow_to
 from decantry.operators.projection import compute_once, one_row_each, record, stack
 from decantry.operators.sketches import (
     distinct_sketch,

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.operators import changes
-from decantry.operators.joins import fetch_by_key, narrow_to
+from decantry.operators.joins import fetch_by_key
+from decantry.operators.narrowing import narrow_to
 from decantry.operators.ranking import deduplicate
 from decantry.plans.register import Register
 from decantry.plans.schemas import FLAT_VEHICLES, VEHICLE_CORRECTIONS
