@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach.
 
-Nothing here deletes or overwrites: a new result always goes to a new, higher-numbered folder.
+Nothing here deletes or overwrites. What is superseded stays until a retention policy removes it.
 """
 
 from __future__ import annotations
@@ -32,6 +32,26 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A name that changes when a file is written again."""
+    file_system, location = _open(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    (file_system, old), (_, new) = _open(spark, path), _open(spark, new_path)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{path} cannot be moved to {new_path}")
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file. It is an error if the file is already there."""
     file_system, location = _open(spark, path)

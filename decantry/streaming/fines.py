@@ -12,7 +12,6 @@ from decantry.concurrency import map_together, run_together
 from decantry.functions.numbers import as_total
 from decantry.operators.aggregates import summarize, value_counts
 from decantry.operators.copies import drop_copies
-from decantry.operators.joins import narrow_to
 from decantry.operators.projection import stack
 from decantry.plans.load.fines import (
     convert_fines,
@@ -25,25 +24,26 @@ from decantry.plans.register import Register, trim_text
 from decantry.plans.reports.model import open_model
 from decantry.plans.schemas import CODE_LOOKUP, FLAT_FINES, FLAT_PAYMENTS
 from decantry.session import output_folder, pin
+from decantry.sources.buckets import BucketedTable
 from decantry.sources.tables import Table, read_table
 from decantry.streaming.running import REPLAY_BATCHES, cached, replay, start_query
-from decantry.streaming.sinks import UpdatedTable, append_once, newest_per_key
+from decantry.streaming.sinks import GrowingTable, UpdatedTable, newest_per_key
 
 
 def start_fine_load(
     fines: DataFrame, plates: DataFrame, codes: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each new fine to ``fines`` or ``held_fines``, and to ``rejects`` if unresolved."""
-    spark = fines.sparkSession
+    spark, stored_plates = fines.sparkSession, BucketedTable.write(plates, "plate_no")
 
     def append(outputs: Mapping[str, DataFrame], batch_no: int) -> None:
-        tables = {Table(spark, f"{folder}/{name}"): rows for name, rows in outputs.items()}
-        map_together(spark, lambda table: append_once(table, tables[table], batch_no), tables)
+        tables = {name: GrowingTable(Table(spark, f"{folder}/{name}")) for name in outputs}
+        map_together(spark, lambda name: tables[name].append(outputs[name], batch_no), tables)
 
     def load_batch(batch: DataFrame, batch_no: int) -> None:
         with cached(trim_text(batch, FLAT_FINES)) as rows:
             admitted, held = admit(rows, FLAT_FINES)
-            fined_plates = narrow_to(plates, rows, ["plate_no"])
+            fined_plates = stored_plates.narrowed_to(rows)
             resolved = resolve_vehicles(convert_fines(admitted), fined_plates)
             with cached(decode_status(resolved, codes)) as loaded:
                 rejects = unresolved_fines(loaded)

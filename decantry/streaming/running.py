@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -34,7 +35,8 @@ def follow(
 ) -> DataFrame:
     """The Parquet files that are in a folder or arrive there later, as a stream."""
     reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # By default, a file that arrives with a date a week before the newest one's is never read.
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
 def replay(
@@ -42,29 +44,25 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, or more if it is large.
 
-    A table with too few files for that is first cut into pieces under ``<folder>/replay``. A query
-    that keeps running at an ``interval`` always follows the table's own folder.
+    A folder is followed itself, so a later run reads whatever has arrived since. Spark cannot
+    follow a single file, so every new version of one is cut into pieces under ``<folder>/replay``.
     """
     spark, rows, path = register.spark, register.stored(spec), register.path(spec)
+    if folders.is_file(spark, path):
+        pieces = f"{folder}/replay/{spec.name}"
+        _cut_into_files(rows, pieces, f"version-{folders.version_of(spark, path)}", batches)
+        path = f"{pieces}/version-*"
     if interval:
         return follow(spark, path, spec)
-    pieces = f"{folder}/replay/{spec.name}"
-    too_few = folders.is_file(spark, path) or len(rows.inputFiles()) < batches
-    if too_few or folders.exists(spark, pieces):
-        path = _cut_into_files(rows, pieces, batches)
     files = len(spark.read.schema(spec.schema).parquet(path).inputFiles())
-    return follow(spark, path, spec, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
-
-
-def _cut_into_files(rows: DataFrame, folder: str, pieces: int) -> str:
-    spark = rows.sparkSession
-    for name in folders.numbered_entries(spark, folder):
-        if folders.exists(spark, f"{folder}/{name}/_READY"):
-            return f"{folder}/{name}"
-    path = folders.next_entry(spark, folder)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
-    folders.create_file(spark, f"{path}/_READY")
-    return path
+    return follow(spark, path, spec, min(math.ceil(files / batches) or 1, MAX_FILES_PER_BATCH))
+
+
+def _cut_into_files(rows: DataFrame, folder: str, name: str, pieces: int) -> None:
+    if not folders.exists(rows.sparkSession, f"{folder}/{name}"):
+        unfinished = f"{folder}/unfinished-{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(unfinished)
+        folders.move(rows.sparkSession, unfinished, f"{folder}/{name}")
 
 
 def start_query(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +34,39 @@ def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
 
 
 @dataclass(frozen=True)
-class UpdatedTable:
-    """A keyed table that a stream updates at the cost of the batch, not of the table.
+class GrowingTable:
+    """A table to which a stream appends.
 
-    Changes are appended, and ``combine`` reduces all rows of a key to its current one when the
-    table is read. Every ``compact_after`` batches the combined rows replace what has piled up, but
-    only if that is a fair share of the table, so a trickle does not keep rewriting a large one.
+    Every ``compact_after`` batches its rows pass through ``combine`` and replace what has piled up,
+    but only if that is a fair share of the table, so a trickle does not keep rewriting a large one.
     """
 
     table: Table
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] = methodcaller("hint", "rebalance")
     compact_after: int = 20
 
-    def update(self, changes: DataFrame, batch_no: int) -> None:
-        append_once(self.table, changes.withColumn(BATCH_NO, F.expr(f"{batch_no}L")), batch_no)
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        append_once(self.table, rows, batch_no)
         if self._is_worth_compacting():
             self.table.replace(self.combine(self.table.read()), _tag(batch_no))
 
+    def _is_worth_compacting(self) -> bool:
+        base, *added = self.table.paths()
+        if not added or len(added) % max(self.compact_after, 1):
+            return False
+        size = partial(folders.size_in_bytes, self.table.spark)
+        return len(added) >= _MOST_PILED_UP or sum(map(size, added)) >= _FAIR_SHARE * size(base)
+
+
+class UpdatedTable(GrowingTable):
+    """A keyed table that a stream updates at the cost of the batch, not of the table.
+
+    Changes are appended, and ``combine`` reduces all rows of a key to its current one.
+    """
+
+    def update(self, changes: DataFrame, batch_no: int) -> None:
+        self.append(changes.withColumn(BATCH_NO, F.expr(f"{batch_no}L")), batch_no)
+
     def begin_with(self, rows: DataFrame) -> None:
         """Give a table that does not exist yet its first content."""
         if not self.table.exists():
@@ -58,13 +75,6 @@ class UpdatedTable:
     def read(self) -> DataFrame:
         return self.combine(self.table.read()).drop(BATCH_NO)
 
-    def _is_worth_compacting(self) -> bool:
-        base, *added = self.table.paths()
-        if not added or len(added) % max(self.compact_after, 1):
-            return False
-        size = partial(folders.size_in_bytes, self.table.spark)
-        return len(added) >= _MOST_PILED_UP or sum(map(size, added)) >= _FAIR_SHARE * size(base)
-
 
 def newest_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """The way to combine rows of which each replaces the earlier ones of its key."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from decimal import Decimal
 from pathlib import Path
@@ -26,7 +27,7 @@ from decantry.streaming.fines import (
     stream_payment_matching,
 )
 from decantry.streaming.running import follow
-from decantry.streaming.sinks import UpdatedTable, newest_per_key
+from decantry.streaming.sinks import GrowingTable, UpdatedTable, newest_per_key
 from decantry.streaming.vehicles import stream_apply_corrections, stream_plate_slots
 from tests import registers
 from tests.support import assert_same_table, frame, rows_of, stated, write_register, write_rows
@@ -69,6 +70,38 @@ def test_a_stream_resumes_after_a_stop_between_write_and_checkpoint(
     assert_same_table(job(spark, inbox, out_dir=out_dir, batches=2), stated(job, whole))
 
 
+@pytest.mark.parametrize("job", STREAMED_TABLES)
+def test_a_stream_that_began_on_one_file_reads_those_that_come_later(spark, tmp_path: Path, job):
+    tables = registers.odd_register(seed=3)
+    whole = write_register(tmp_path / "whole", tables)
+    arriving = {spec: tables.pop(spec) for spec in STREAMED_TABLES[job]}
+    inbox = write_register(tmp_path / "inbox", tables)
+    for wave in (0, 1):
+        for spec, rows in arriving.items():
+            path = Path(inbox, f"{spec.name}.parquet", f"{wave}.parquet")
+            write_rows(path, spec, rows[wave::2])
+            a_month_older = path.stat().st_mtime - wave * 30 * 86_400
+            os.utime(path, (a_month_older, a_month_older))
+        result = job(spark, inbox, out_dir=str(tmp_path / "out"))
+    assert_same_table(result, stated(job, whole))
+
+
+def test_a_single_file_that_is_written_again_is_read_again(spark, miniature, tmp_path):
+    rows = registers.miniature()[FLAT_VEHICLES]
+    for known in (rows[:1], rows):
+        inbox = write_register(tmp_path, {FLAT_VEHICLES: known})
+        result = stream_plate_slots(spark, inbox, out_dir=f"{inbox}/out", batches=1)
+    assert_same_table(result, stated(stream_plate_slots, miniature))
+
+
+def test_appended_batches_are_compacted_without_loss(spark, tmp_path):
+    table = GrowingTable(Table(spark, str(tmp_path)), compact_after=2)
+    for batch_no in (0, 1, 2, 2):
+        table.append(spark.range(batch_no, batch_no + 1), batch_no)
+    assert rows_of(table.table.read()) == [(0,), (1,), (2,)]
+    assert len(table.table.paths()) == 1
+
+
 def test_a_running_query_settles_a_payment_that_came_before_its_fine(spark, tmp_path):
     inboxes = {spec: tmp_path / spec.name for spec in (FLAT_FINES, FLAT_PAYMENTS)}
 
