@@ -22,6 +22,8 @@ _JSON_TYPES = {
     "Sequence[str]": json.loads,
     "Sequence[int]": json.loads,
     "Sequence[TextRule]": json.loads,
+    "Sequence[TextRule] | None": json.loads,
+    "Mapping[str, Sequence]": json.loads,
     "Sequence[Field]": lambda text: [Field(**field) for field in json.loads(text)],
     "Mapping[str, str]": json.loads,
     "FamilyMapping": FamilyMapping.from_json,
@@ -32,6 +34,7 @@ _OPTION_HELP = {
     "target_dir": "the folder of the target tables",
     "strict": "fail on faulty rows instead of reporting them",
     "plate_limit": "how many plates a vehicle may have; default: %(default)s",
+    "fuel_rules": 'ordered rules as JSON, such as [["EV", ["ELEC", "BATTERY"], ["EV"]]]',
     "interval": 'keep running, with a batch this often, such as "1 minute"',
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import threading
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -12,21 +12,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def each_together(spark: SparkSession, action: Callable[[Any], Any], items: Collection) -> Iterator:
-    """Apply an action to a few items at the same time, and yield the results in their order.
+def map_together(spark: SparkSession, action: Callable[[Any], Any], items: Collection) -> list:
+    """Apply an action to a few items at the same time, and return the results in their order.
 
-    The actions inherit the caller's job group and tags. A failure is raised in its turn, once all
-    actions have ended.
+    The actions inherit the caller's job group and tags. The first failure in that order is raised
+    once all actions have ended.
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        for future in [pool.submit(inherit(action), item) for item in items]:
-            yield future.result()
-
-
-def map_together(spark: SparkSession, action: Callable[[Any], Any], items: Collection) -> list:
-    """All results of ``each_together``."""
-    return list(each_together(spark, action, items))
+        futures = [pool.submit(inherit(action), item) for item in items]
+    return [future.result() for future in futures]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -26,8 +26,8 @@ def classify_text(text: ColumnOrName, ordered_rules: Sequence[TextRule]) -> Colu
     text = as_column(text)
     verdict = F.when(F.lit(False), F.lit(""))
     for code, contains, equals in (TextRule(*rule) for rule in ordered_rules):
-        tests = [text.contains(word) for word in contains] + [text == word for word in equals]
-        verdict = verdict.when(reduce(operator.or_, tests, F.lit(False)), code)
+        is_one = text.isin(*equals) if equals else F.lit(False)
+        verdict = verdict.when(reduce(operator.or_, map(text.contains, contains), is_one), code)
     return verdict
 
 

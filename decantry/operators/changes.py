@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decantry.operators.aggregates import row_count, summarize
-from decantry.operators.projection import one_row_each, record
+from decantry.operators.projection import one_row_each, record, stack
 from decantry.operators.ranking import assign_surrogate_keys
 from decantry.operators.routing import split_rows
 from decantry.session import pin
@@ -85,12 +85,12 @@ def _compare_member(name: str) -> Column:
 
 
 def merge_keeping_keys(
-    stored: DataFrame, wanted: DataFrame, keys: Sequence[str], surrogate: str, next_key: int
+    stored: DataFrame, wanted: DataFrame, keys: Sequence[str], surrogate: str, first_new: int
 ) -> DataFrame:
     """Plan how a stored table becomes the wanted one while its surrogate keys stay valid.
 
     One row per natural key, with ``merge_action`` INSERT, UPDATE, DELETE or KEEP, the wanted values
-    and the surrogate: the stored one, or a new one counted from ``next_key`` for an INSERT.
+    and the surrogate: the stored one, or a new one counted from ``first_new`` for an INSERT.
     """
     values = [name for name in stored.columns if name != surrogate and name not in keys]
     old = stored.select(*keys, surrogate, F.struct(*values).alias("old"))
@@ -102,7 +102,22 @@ def merge_keeping_keys(
     paired = old.join(new, list(keys), "full")
     plan = pin(paired.select(*keys, action.alias("merge_action"), "new.*", surrogate))
     inserted, known = split_rows(plan, F.col("merge_action") == "INSERT")
-    return known.unionByName(assign_surrogate_keys(inserted, keys, surrogate, start=next_key))
+    return known.unionByName(assign_surrogate_keys(inserted, keys, surrogate, start=first_new))
+
+
+def keep_keys(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], surrogate: str, first_new: int
+) -> DataFrame:
+    """Give each row the ``surrogate`` that is stored for its natural key, or else a new one."""
+    paired = pin(rows.join(stored.select(*keys, surrogate), list(keys), "left"))
+    new, known = split_rows(paired, F.isnull(surrogate))
+    return known.unionByName(assign_surrogate_keys(new, keys, surrogate, start=first_new))
+
+
+def next_key(tables: Sequence[DataFrame], surrogate: str) -> int:
+    """The first number above every value of a key in these tables."""
+    used = stack(rows.select(surrogate) for rows in tables)
+    return (used.agg(F.max(surrogate)).first()[0] or 0) + 1
 
 
 def fingerprint_groups(rows: DataFrame, groups: Sequence[Column]) -> DataFrame:

@@ -23,42 +23,59 @@ class Tally:
     value: Column = field(default_factory=row_count)
 
 
+# A number that is known already, or the sum of some tallies.
+Figure = int | Sequence[Tally]
+
+MAIN_SECTION = "CHECK"
+
+
 @dataclass(frozen=True)
 class Check:
-    """A claim that two sums of tallies are equal."""
+    """A claim that two figures are equal. The ``note`` explains it, or what ``note_count`` is."""
 
     label: str
-    expected: Sequence[Tally]
-    actual: Sequence[Tally]
+    expected: Figure
+    actual: Figure
+    note: str = ""
+    note_count: Figure | None = None
+    section: str = MAIN_SECTION
 
 
 def match_status(agrees: Column) -> Column:
     return F.when(agrees, "OK").otherwise("MISMATCH")
 
 
-def reconcile_row_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> list[Check]:
-    """One check per label that the second table has as many rows as the first."""
+def reconcile_row_counts(
+    tables: Mapping[str, DataFrame], expected: Mapping[str, Figure], section: str, note: str = ""
+) -> list[Check]:
+    """One check per named table that it has the ``expected`` number of rows."""
     return [
-        Check(label, [Tally(source)], [Tally(written)])
-        for label, (source, written) in pairs.items()
+        Check(name, expected[name], [Tally(rows)], note, section=section)
+        for name, rows in tables.items()
     ]
 
 
-def tabulate(key: str, lines: Mapping[object, Mapping[str, Sequence[Tally]]]) -> DataFrame:
+def tabulate(key: str, lines: Mapping[object, Mapping[str, Figure | str | None]]) -> DataFrame:
     """One row per line, named in column ``key``, with each of its figures as a sum of tallies."""
     return _measure(key, lines).select(F.inline("lines"))
 
 
 def reconciliation_report(checks: Sequence[Check]) -> DataFrame:
-    """One row per check, numbered from 1, with both figures, a status and the overall verdict."""
-    lines = {check.label: {"expected": check.expected, "actual": check.actual} for check in checks}
+    """One row per check, numbered from 1, with its fields, a status and the overall verdict.
+
+    The verdict counts the checks of the main section, but any other can fail it too.
+    """
+    lines = {check.label: dict(vars(check)) for check in checks}
     if len(lines) < len(checks):
         raise ValueError("every check needs a label of its own")
-    passed, total = F.expr("size(filter(lines, line -> line.expected = line.actual))"), len(checks)
-    verdict = F.when(passed == total, f"VERIFIED: {total}/{total}").otherwise(
-        F.format_string(f"FAILED: %d/{total} verified", passed)
-    )
-    status = match_status(F.expr("line.expected = line.actual"))
+    for line in lines.values():
+        del line["label"]
+    total = sum(check.section == MAIN_SECTION for check in checks)
+    agrees = "line.expected = line.actual"
+    passed = F.expr(f"size(filter(lines, line -> {agrees} AND line.section = '{MAIN_SECTION}'))")
+    verified = F.when(F.expr(f"forall(lines, line -> {agrees})"), f"VERIFIED: {total}/{total}")
+    verdict = verified.otherwise(F.format_string(f"FAILED: %d/{total} verified", passed))
+    status = match_status(F.expr(agrees))
     return (
         _measure("label", lines)
         .select(F.posexplode("lines").alias("place", "line"), verdict.alias("verdict"))
@@ -66,21 +83,25 @@ def reconciliation_report(checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _measure(key: str, lines: Mapping[object, Mapping[str, Sequence[Tally]]]) -> DataFrame:
+def _measure(key: str, lines: Mapping[object, Mapping[str, Figure | str | None]]) -> DataFrame:
     """One row with all lines in an array. Tallies of the same DataFrame share one pass over it."""
     tables: dict[int, DataFrame] = {}
     entries: dict[int, list[Column]] = {}
     cells = count()
 
-    def total(tallies: Sequence[Tally]) -> Column:
+    def total(figure: Figure | str | None) -> Column:
+        if isinstance(figure, str):
+            return F.lit(figure)
+        if not isinstance(figure, Sequence):
+            return F.lit(figure).cast("bigint")
         cell = next(cells)
-        for tally in tallies:
+        for tally in figure:
             tables[id(tally.rows)] = tally.rows
             entries.setdefault(id(tally.rows), []).append(record(cell=cell, value=tally.value))
         return F.expr(f"coalesce(sum(value) FILTER (WHERE cell = {cell}), 0)")
 
     summed = [
-        record(**{key: line}, **{name: total(tallies) for name, tallies in figures.items()})
+        record(**{key: line}, **{name: total(figure) for name, figure in figures.items()})
         for line, figures in lines.items()
     ]
     measured = stack(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from decantry.operators.constraints import require_none, tally_conditions
 from decantry.operators.projection import stack
 from decantry.plans import schemas
+from decantry.plans.extract.intake import files_or_tables
 from decantry.plans.load.loader import target_or_trial
 from decantry.plans.register import Register
 from decantry.session import pin
@@ -100,13 +101,19 @@ def trace_values(register: Register, target: Target, spec: TableSpec) -> DataFra
 
 
 def reconcile_values(
-    spark: SparkSession, data_dir: str, *, target_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_dir: str | None = None,
+    work_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Compare every copied or converted value of a target with the extract, column by column.
 
     The target in ``target_dir`` is only read. Without one, a trial load is made and compared.
+    With ``work_dir``, the extract is the files there.
     """
-    register = Register(spark, data_dir)
+    register = files_or_tables(Register(spark, data_dir), work_dir, out_dir=None)
     target, fill = target_or_trial(register, target_dir, schemas.PLATE_LIMIT)
     fill()
     columns = pin(stack(trace_values(register, target, spec) for spec in TRACES))

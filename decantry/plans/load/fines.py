@@ -63,21 +63,21 @@ def unresolved_fines(fines: DataFrame) -> DataFrame:
 
 
 def build_traffic_fine(
-    rows: DataFrame,
-    fine_keys: DataFrame,
-    plates: DataFrame,
-    codes: DataFrame,
-    hot_plates: HotKeys | None = None,
+    rows: DataFrame, plates: DataFrame, codes: DataFrame, hot_plates: HotKeys | None = None
 ) -> DataFrame:
-    """The rows of table ``traffic_fine``."""
-    keyed = convert_fines(rows).join(fine_keys, "source_isn")
-    return decode_status(resolve_vehicles(keyed, plates, ["vehicle_id"], hot_plates), codes)
+    """The rows of table ``traffic_fine``, from rows that have their ``fine_id``."""
+    resolved = resolve_vehicles(convert_fines(rows), plates, ["vehicle_id"], hot_plates)
+    return decode_status(resolved, codes)
+
+
+def decode_offences(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    offences = rows.withColumnsRenamed(_CHILD_NAMES)
+    return decode(offences, codes, "OFFENCE", "offence_code", into="offence_desc")
 
 
 def build_fine_offence(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """The offences that have a code, decoded and under their target names."""
-    offences = rows.dropna(subset=["offence_code"]).withColumnsRenamed(_CHILD_NAMES)
-    return decode(offences, codes, "OFFENCE", "offence_code", into="offence_desc")
+    return decode_offences(rows.dropna(subset=["offence_code"]), codes)
 
 
 def convert_payments(rows: DataFrame) -> DataFrame:

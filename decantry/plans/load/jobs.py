@@ -1,14 +1,18 @@
 """Jobs that load one target table at a time, and that explain what the mapping does with a row.
 
 With ``strict``, a job fails before its first write if its input has any problem at all.
+A parent table that is loaded again keeps its keys, so its stored children stay with their parents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.concurrency import run_together
+from decantry.functions.classify import TextRule
 from decantry.operators.aggregates import row_count, summarize
 from decantry.operators.joins import distinct_keys
 from decantry.operators.reconcile import Check, Tally, reconciliation_report, require_verified
@@ -38,7 +42,7 @@ from decantry.plans.schemas import (
     VEHICLE_PLATE,
 )
 from decantry.session import output_folder, pin
-from decantry.sources.tables import write_table
+from decantry.sources.tables import Staged, write_table
 from decantry.sources.target import Target
 from decantry.spec import TableSpec
 
@@ -58,18 +62,25 @@ def _begin(
     table: TableSpec,
     strict: bool,
     plate_limit: int = PLATE_LIMIT,
+    fuel_rules: Sequence[TextRule] | None = None,
 ) -> Load:
-    register = Register(spark, data_dir)
+    register = Register(spark, data_dir, fuel_rules=fuel_rules)
     if strict:
         require_clean(register, [_LOADED_FROM[table]])
     return Load(register, Target(spark, output_folder(spark, target_dir)), plate_limit, [table])
 
 
 def load_vehicle(
-    spark: SparkSession, data_dir: str, *, target_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_dir: str | None = None,
+    strict: bool = False,
+    fuel_rules: Sequence[TextRule] | None = None,
 ) -> DataFrame:
     """Load one row per vehicle, with its standard type and derived powertrain."""
-    return _begin(spark, data_dir, target_dir, VEHICLE, strict).vehicle.commit().read()
+    load = _begin(spark, data_dir, target_dir, VEHICLE, strict, fuel_rules=fuel_rules)
+    return load.vehicle.commit().read()
 
 
 def load_vehicle_plate(
@@ -110,8 +121,13 @@ def load_traffic_fine(
 ) -> DataFrame:
     """Load every numbered fine with its vehicle; those without one also go to the reject table."""
     load = _begin(spark, data_dir, target_dir, TRAFFIC_FINE, strict, plate_limit)
-    fines = load.traffic_fine
-    stage_rejects(load.target, unresolved_fines(fines.read()), [FILE_NAMES[FLAT_FINES]]).commit()
+
+    def stage_unresolved() -> Staged:
+        unresolved = unresolved_fines(load.fine_rows.read())
+        return stage_rejects(load.target, unresolved, [FILE_NAMES[FLAT_FINES]])
+
+    fines, rejects = run_together(spark, lambda: load.traffic_fine, stage_unresolved)
+    rejects.commit()
     return fines.commit().read()
 
 

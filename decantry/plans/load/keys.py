@@ -1,15 +1,19 @@
-"""Surrogate keys: 1 to n in the order of the natural key, and so the same on every run."""
+"""Surrogate keys: 1 to n in the order of the natural key, and so the same on every full load.
+
+A parent table that is loaded alone keeps the keys that its stored children point at.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.concurrency import map_together
 from decantry.operators import ranking
+from decantry.operators.changes import keep_keys, next_key
 from decantry.operators.joins import distinct_keys, resolve_parent_key
 from decantry.operators.projection import add_constants, stack
 from decantry.operators.routing import filter_rows
@@ -17,12 +21,26 @@ from decantry.operators.skew import NO_HOT_KEYS
 from decantry.plans.load.fines import convert_fines
 from decantry.plans.load.vehicles import with_base_vin
 from decantry.plans.register import Register
-from decantry.plans.schemas import FLAT_FINES, FLAT_VEHICLES, KEY_MAP, TRAFFIC_FINE, VEHICLE
+from decantry.plans.schemas import (
+    FLAT_FINES,
+    FLAT_VEHICLES,
+    KEY_MAP,
+    MIGRATION_REJECT,
+    NATURAL_KEYS,
+    TRAFFIC_FINE,
+    VEHICLE,
+)
 from decantry.session import output_folder
+from decantry.sources.tables import Table
 from decantry.sources.target import Target
 from decantry.spec import TableSpec
 
-REJECT_ORDER = ("source_file", "source_isn")
+REJECT_ORDER = NATURAL_KEYS[MIGRATION_REJECT]
+
+
+def row_key(spec: TableSpec) -> Column:
+    """The natural key of a target row as one text."""
+    return F.concat_ws(":", *NATURAL_KEYS[spec]).alias("row_key")
 
 
 def loadable_vehicles(register: Register) -> DataFrame:
@@ -52,6 +70,26 @@ class Entity:
         natural = self.find(register)
         return ranking.assign_surrogate_keys(natural, [self.natural_key], self.surrogate_key)
 
+    def stored_keys(self, target: Target) -> DataFrame:
+        return target.read(self.table).select(self.natural_key, self.surrogate_key)
+
+    def retired_keys(self, target: Target) -> Table:
+        """The keys of rows that have left the table. They are never given out again."""
+        return Table(target.spark, f"{target.folder}/retired_{self.name}_keys")
+
+    def first_free_key(self, target: Target) -> int:
+        retired = self.retired_keys(target)
+        used = [target.read(self.table), *([retired.read()] if retired.exists() else [])]
+        return next_key(used, self.surrogate_key)
+
+    def kept_keys(self, register: Register, target: Target) -> DataFrame:
+        """The stored keys, and new ones for newcomers. Those of the departed are retired."""
+        stored, on = self.stored_keys(target), [self.natural_key]
+        first_new = self.first_free_key(target)
+        kept = keep_keys(self.find(register), stored, on, self.surrogate_key, first_new)
+        self.retired_keys(target).append(stored.join(kept, on, "left_anti"))
+        return kept
+
     def mapped_keys(self, register: Register, key_map: DataFrame) -> DataFrame:
         """The keys that a map gives. The job fails if the map lacks one."""
         natural = self.find(register)

@@ -1,20 +1,21 @@
 """One load of an extract into a target.
 
 Beside the tables, a load writes ``held/<table>`` for rows that have no place in the target and
-``findings/<name>`` for flaws in rows that were loaded.
+``findings/<name>`` for flaws in rows that were loaded. No flat table is scanned more than twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decantry.concurrency import run_together, shared_property
 from decantry.functions.dates import is_invalid_date
+from decantry.operators.changes import keep_keys, next_key
 from decantry.operators.constraints import check_foreign_key, check_unique, require_none
-from decantry.operators.copies import drop_copies
 from decantry.operators.joins import resolve_parent_key
 from decantry.operators.projection import add_constants, one_row_each, record, stack
 from decantry.operators.ranking import assign_surrogate_keys
@@ -22,15 +23,27 @@ from decantry.operators.routing import union_rejects
 from decantry.operators.skew import NO_HOT_KEYS, detect_hot_keys
 from decantry.plans.load import keys
 from decantry.plans.load.fines import (
-    build_fine_offence,
     build_fine_payment,
     build_traffic_fine,
+    decode_offences,
     shared_fine_numbers,
     unresolved_fines,
 )
-from decantry.plans.load.lookups import install_lookups, with_target_lookups
-from decantry.plans.load.screening import DATE_COLUMNS, admit, require_clean, with_parent
-from decantry.plans.load.vehicles import build_vehicle, build_vehicle_plate, plate_candidates
+from decantry.plans.load.lookups import (
+    install_lookups,
+    require_seeds,
+    stage_fuel_rules,
+    with_target_lookups,
+)
+from decantry.plans.load.screening import DATE_COLUMNS, holding_reason, require_clean, with_parent
+from decantry.plans.load.vehicles import (
+    build_vehicle_plate,
+    has_vin,
+    in_target_names,
+    ranked_rows,
+    surviving_and_stray_rows,
+    with_derived_columns,
+)
 from decantry.plans.register import Register
 from decantry.plans.schemas import (
     CODE_LOOKUP,
@@ -40,7 +53,6 @@ from decantry.plans.schemas import (
     FLAT_TABLES,
     FLAT_VEHICLES,
     KEY_MAP,
-    LOOKUP_TABLES,
     MIGRATION_REJECT,
     PLATE_LIMIT,
     TARGET_TABLES,
@@ -51,7 +63,7 @@ from decantry.plans.schemas import (
     VEHICLE_PLATE,
 )
 from decantry.session import output_folder, pin
-from decantry.sources.tables import Staged, write_table
+from decantry.sources.tables import Staged, Table
 from decantry.sources.target import Target, reload_tables
 from decantry.spec import TableSpec
 
@@ -59,9 +71,9 @@ from decantry.spec import TableSpec
 class Load:
     """Stages target tables on demand. What several of them need is computed once.
 
-    ``replaced`` names the tables that this load will commit. A parent table that is not among them
-    and is already in the target supplies its own keys, so that the new children fit it. Other keys
-    come from the target's key map if it has one, and are numbered anew if not.
+    ``replaced`` names the tables that this load will commit. Unless those are all, a parent table
+    that is in the target keeps its keys, so that old and new children fit it alike. Other keys come
+    from the target's key map if it has one, and are numbered anew if not.
     """
 
     def __init__(
@@ -83,35 +95,38 @@ class Load:
         return getattr(self, spec.name)
 
     @shared_property
-    def vehicle_keys(self) -> DataFrame:
-        return self._keys(keys.VEHICLES)
-
-    @shared_property
-    def fine_keys(self) -> DataFrame:
-        return self._keys(keys.FINES)
+    def vehicle(self) -> Staged:
+        rows = self._keyed_vehicles
+        vehicles = in_target_names(rows.where(has_vin("full_vin")))
+        staged, held = self._together(
+            lambda: self.target.stage(VEHICLE, with_derived_columns(vehicles, self.register)),
+            lambda: self._stage_flaws(FLAT_VEHICLES, rows.withColumn("vin", F.col("full_vin"))),
+        )
+        unknown_codes, _ = self._together(
+            lambda: self._stage_unknown_codes(VEHICLE, staged.read()),
+            lambda: self._require_unique(VEHICLE, staged.read()),
+        )
+        if self.register.fuel_rules is not None:
+            staged = staged.along_with(stage_fuel_rules(self.target, self.register.fuel_rules))
+        return staged.along_with(*held, unknown_codes)
 
     @shared_property
     def plates_and_surplus(self) -> tuple[DataFrame, DataFrame]:
-        candidates, vehicle_keys = self._together(
-            lambda: pin(plate_candidates(self.register)), lambda: self.vehicle_keys
-        )
+        def rank() -> DataFrame:
+            rows = pin(self.register.clean(FLAT_VEHICLES).select("isn", "plate_no", "vin"))
+            return pin(in_target_names(ranked_rows(rows)))
+
+        def known_keys() -> DataFrame | None:
+            loaded_too = VEHICLE in self.replaced
+            return self._keyed_vehicles if loaded_too else self._given_keys(keys.VEHICLES)
+
+        candidates, vehicle_keys = self._together(rank, known_keys)
+        if vehicle_keys is None:
+            vins = candidates.where("plate_seq = 1").select("vin")
+            vehicle_keys = assign_surrogate_keys(vins, ["vin"], "vehicle_id")
         plates, surplus = build_vehicle_plate(candidates, self.plate_limit)
         return resolve_parent_key(plates, vehicle_keys, ["vin"], "vehicle_id", NO_HOT_KEYS), surplus
 
-    @shared_property
-    def vehicle(self) -> Staged:
-        vehicles, vehicle_keys, _ = self._together(
-            lambda: build_vehicle(self.register),
-            lambda: self.vehicle_keys,
-            lambda: self._hold_parents(FLAT_VEHICLES),
-        )
-        staged = self.target.stage(VEHICLE, vehicles.join(vehicle_keys, "vin"))
-        self._together(
-            lambda: self._require_unique(VEHICLE, staged.read()),
-            lambda: self._report_unknown_codes(VEHICLE, staged.read()),
-        )
-        return staged
-
     @shared_property
     def vehicle_plate(self) -> Staged:
         plates, _ = self.plates_and_surplus
@@ -119,81 +134,122 @@ class Load:
 
     @shared_property
     def traffic_fine(self) -> Staged:
-        trimmed = self.register.trimmed(FLAT_FINES)
-        (plates, _), fine_keys, hot_plates, *_ = self._together(
+        def shared_numbers() -> Staged:
+            fines = self.fine_rows.read().withColumnRenamed("source_isn", "isn")
+            return self._stage_beside("findings/shared_fine_numbers", shared_fine_numbers(fines))
+
+        def flaws() -> list[Staged]:
+            flawed = self._keyed_fines.where(_is_flawed(FLAT_FINES))
+            return self._stage_flaws(FLAT_FINES, pin(flawed))
+
+        numbers, beside = self._together(shared_numbers, flaws)
+        return self.fine_rows.along_with(numbers, *beside)
+
+    @shared_property
+    def fine_rows(self) -> Staged:
+        """The table of fines without its findings, which is all that other tables wait for."""
+        rows, (plates, _), hot_plates = self._together(
+            lambda: self._keyed_fines,
             lambda: self.plates_and_surplus,
-            lambda: self.fine_keys,
-            lambda: detect_hot_keys(trimmed, ["plate_no"]),
-            lambda: self._hold_parents(FLAT_FINES),
-            lambda: self._report_invalid_dates(FLAT_FINES),
-            lambda: self._report("shared_fine_numbers", shared_fine_numbers(trimmed)),
+            lambda: detect_hot_keys(self.register.trimmed(FLAT_FINES), ["plate_no"]),
         )
-        rows, codes = self.register.clean(FLAT_FINES), self.register.stored(CODE_LOOKUP)
-        fines = build_traffic_fine(rows, fine_keys, plates, codes, hot_plates)
+        fines = build_traffic_fine(rows, plates, self.register.stored(CODE_LOOKUP), hot_plates)
         return self.target.stage(TRAFFIC_FINE, fines)
 
     @shared_property
     def traffic_fine_offence(self) -> Staged:
-        return self._stage_children(FLAT_OFFENCES, build_fine_offence, TRAFFIC_FINE_OFFENCE)
+        return self._stage_children(FLAT_OFFENCES, decode_offences, TRAFFIC_FINE_OFFENCE)
 
     @shared_property
     def traffic_fine_payment(self) -> Staged:
-        staged, _ = self._together(
-            lambda: self._stage_children(FLAT_PAYMENTS, build_fine_payment, TRAFFIC_FINE_PAYMENT),
-            lambda: self._report_invalid_dates(FLAT_PAYMENTS),
-        )
-        return staged
+        return self._stage_children(FLAT_PAYMENTS, build_fine_payment, TRAFFIC_FINE_PAYMENT)
 
     @shared_property
     def migration_reject(self) -> Staged:
         _, surplus = self.plates_and_surplus
-        rejects = union_rejects(surplus, unresolved_fines(self.traffic_fine.read()))
-        return stage_rejects(self.target, rejects)
+        rejects = union_rejects(surplus, unresolved_fines(self.fine_rows.read()))
+        numbered = assign_surrogate_keys(rejects, keys.REJECT_ORDER, "reject_id")
+        return self.target.stage(MIGRATION_REJECT, numbered)
+
+    @shared_property
+    def _keyed_vehicles(self) -> DataFrame:
+        rows = surviving_and_stray_rows(self.register.trimmed(FLAT_VEHICLES))
+        return self._with_keys(keys.VEHICLES, rows, has_vin("full_vin"))
+
+    @shared_property
+    def _keyed_fines(self) -> DataFrame:
+        rows = self.register.clean(FLAT_FINES).withColumnRenamed("isn", "source_isn")
+        keyed = self._with_keys(keys.FINES, rows, F.isnotnull("fine_no"))
+        return keyed.withColumnRenamed("source_isn", "isn")
 
-    def _keys(self, entity: keys.Entity) -> DataFrame:
-        if entity.table not in self.replaced and self.target.table(entity.table).exists():
-            return self.target.read(entity.table).select(entity.natural_key, entity.surrogate_key)
-        if self.target.table(KEY_MAP).exists():
+    @shared_property
+    def _fine_keys(self) -> DataFrame:
+        if TRAFFIC_FINE in self.replaced:
+            return self.fine_rows.read().select("source_isn", "fine_id")
+        given = self._given_keys(keys.FINES)
+        return keys.FINES.new_keys(self.register) if given is None else given
+
+    def _with_keys(self, entity: keys.Entity, rows: DataFrame, loads: Column) -> DataFrame:
+        """All rows, computed once. Those that are held sort last, so they use up no key."""
+        given = self._given_keys(entity)
+        if given is None:
+            return assign_surrogate_keys(rows, [~loads, entity.natural_key], entity.surrogate_key)
+        return pin(rows.join(given, entity.natural_key, "left"))
+
+    def _given_keys(self, entity: keys.Entity) -> DataFrame | None:
+        if self.target.has(entity.table) and entity.table not in self.replaced:
+            return entity.stored_keys(self.target)
+        if self.target.has(entity.table) and set(self.replaced) != set(TARGET_TABLES):
+            return entity.kept_keys(self.register, self.target)
+        if self.target.has(KEY_MAP):
             return pin(entity.mapped_keys(self.register, self.target.read(KEY_MAP)))
-        return entity.new_keys(self.register)
+        return None
 
     def _stage_children(
         self, source: TableSpec, build: Callable[[DataFrame, DataFrame], DataFrame], spec: TableSpec
     ) -> Staged:
+        """Write a child table and its flawed rows in one pass.
+
+        A row that is set aside needs no description, so that column carries its source record.
+        """
         fine_keys, hot_parents = self._together(
-            lambda: self.fine_keys,
+            lambda: self._fine_keys,
             lambda: detect_hot_keys(self.register.stored(source), ["parent_key"]),
         )
-        rows = pin(with_parent(self.register.clean(source), fine_keys, hot_parents))
-        admitted, held = admit(rows, source)
-        staged, _ = self._together(
-            lambda: self.target.stage(spec, build(admitted, self.register.stored(CODE_LOOKUP))),
-            lambda: self._hold(source, held),
+        reason, description = holding_reason(source), spec.text_columns[-1]
+        routes = F.array(F.when(reason == "", False), F.when(_is_flawed(source), True))
+        routed = (
+            with_parent(self.register.clean(source), fine_keys, hot_parents)
+            .withColumn("record", F.struct(*source.columns, "has_parent"))
+            .withColumn("aside", F.explode(routes))
+            .dropna(subset=["aside"])
         )
-        return staged
-
-    def _hold_parents(self, source: TableSpec) -> None:
-        _, held = admit(self.register.trimmed(source), source)
-        self._hold(source, drop_copies(held, source.key))
-
-    def _hold(self, source: TableSpec, held: DataFrame) -> None:
-        write_table(held, self.target.folder, f"held/{source.name}")
-
-    def _report(self, name: str, findings: DataFrame) -> None:
-        write_table(findings, self.target.folder, f"findings/{name}")
-
-    def _report_invalid_dates(self, source: TableSpec) -> None:
-        column = DATE_COLUMNS[source]
-        dates = self.register.trimmed(source).select(*source.key, column)
-        self._report(f"invalid_{column}", dates.where(is_invalid_date(column)).distinct())
-
-    def _report_unknown_codes(self, spec: TableSpec, rows: DataFrame) -> None:
+        rows = build(routed, self.register.stored(CODE_LOOKUP)).withColumn(
+            description, F.expr(f"if(aside, to_json(record), {description})")
+        )
+        staged, aside = self.target.table(spec).stage_apart(spec.conform(rows, "aside"), "aside")
+        records = aside.select(F.from_json(description, dict(routed.dtypes)["record"]).alias("row"))
+        return staged.along_with(*self._stage_flaws(source, records.select("row.*")))
+
+    def _stage_flaws(self, source: TableSpec, rows: DataFrame) -> list[Staged]:
+        """The held rows and the invalid dates among some rows of a flat table."""
+        held = rows.select(*source.columns, holding_reason(source).alias("reason"))
+        tables = {f"held/{source.name}": held.where("reason != ''")}
+        if column := DATE_COLUMNS.get(source):
+            dates = rows.select(*source.key, column).where(is_invalid_date(column))
+            tables[f"findings/invalid_{column}"] = dates
+        return self._together(*(partial(self._stage_beside, *table) for table in tables.items()))
+
+    def _stage_unknown_codes(self, spec: TableSpec, rows: DataFrame) -> Staged:
         findings = []
         for link in spec.foreign_keys:
             known = self.register.stored(link.parent)
             missing = check_foreign_key(rows, link.column, known, link.parent_column)
             findings.append(add_constants(missing, column_name=link.column))
-        self._report(f"unknown_{spec.name}_codes", stack(findings))
+        return self._stage_beside(f"findings/unknown_{spec.name}_codes", stack(findings))
+
+    def _stage_beside(self, name: str, rows: DataFrame) -> Staged:
+        return Table(self.target.spark, f"{self.target.folder}/{name}").stage(rows)
 
     def _require_unique(self, spec: TableSpec, rows: DataFrame) -> None:
         names = (*spec.key, *spec.unique)
@@ -205,15 +261,26 @@ class Load:
         return run_together(self.target.spark, *actions)
 
 
+def _is_flawed(source: TableSpec) -> Column:
+    is_held = holding_reason(source) != ""
+    return is_held | is_invalid_date(DATE_COLUMNS[source]) if source in DATE_COLUMNS else is_held
+
+
 def stage_rejects(
     target: Target, rejects: DataFrame, source_files: Sequence[str] | None = None
 ) -> Staged:
-    """Stage the reject table. With ``source_files``, the stored rejects of other files stay."""
-    table = target.table(MIGRATION_REJECT)
-    if source_files and table.exists():
-        others = table.read().where(~F.col("source_file").isin(*source_files))
-        rejects = union_rejects(rejects, others)
-    numbered = assign_surrogate_keys(rejects, keys.REJECT_ORDER, "reject_id")
+    """Stage the reject table. With ``source_files``, the stored rejects of other files stay.
+
+    A row that was rejected before keeps its ``reject_id``.
+    """
+    if not target.has(MIGRATION_REJECT):
+        numbered = assign_surrogate_keys(rejects, keys.REJECT_ORDER, "reject_id")
+        return target.stage(MIGRATION_REJECT, numbered)
+    stored = target.read(MIGRATION_REJECT)
+    first_new = next_key([stored], "reject_id")
+    numbered = keep_keys(rejects, stored, keys.REJECT_ORDER, "reject_id", first_new)
+    if source_files:
+        numbered = numbered.unionByName(stored.where(~F.col("source_file").isin(*source_files)))
     return target.stage(MIGRATION_REJECT, numbered)
 
 
@@ -222,15 +289,16 @@ def load_target(
 ) -> None:
     """Replace all six tables of a target. It is safe to repeat, also after a stop halfway.
 
-    Lookups that the target lacks are installed; those that it has are used and never touched.
+    Lookups that the target lacks are installed. Those that it has are checked against their
+    recorded sizes before anything is written, and then used as they are.
     """
     if strict:
         require_clean(register, FLAT_TABLES)
+    require_seeds(target)
     load = Load(register, target, plate_limit)
-    missing = [spec for spec in LOOKUP_TABLES if not target.table(spec).exists()]
     run_together(
         target.spark,
-        lambda: install_lookups(register, target, missing),
+        lambda: install_lookups(register, target),
         lambda: reload_tables(target, TARGET_TABLES, load.stage),
     )
 

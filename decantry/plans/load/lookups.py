@@ -1,27 +1,45 @@
-"""The five lookup tables of a target. They outlive reloads and may be maintained there."""
+"""The five lookup tables of a target. They outlive reloads and may be maintained there.
+
+Their row counts are recorded whenever they are installed or deliberately changed, so that a lookup
+which has lost rows is noticed before it turns codes into "Unknown".
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decantry.concurrency import map_together
+from decantry.functions.classify import TextRule
 from decantry.operators.aggregates import sum_or_zero
 from decantry.operators.constraints import check_foreign_key
-from decantry.operators.reconcile import Tally, match_status, tabulate
+from decantry.operators.reconcile import (
+    MAIN_SECTION,
+    Check,
+    Tally,
+    match_status,
+    reconcile_row_counts,
+    reconciliation_report,
+    require_verified,
+    tabulate,
+)
 from decantry.plans.register import Register
 from decantry.plans.schemas import (
     CODE_LOOKUP,
+    FUEL_RULE,
     LOOKUP_TABLES,
     POWERTRAIN_TYPE,
+    SEED_COUNT,
     VEHICLE_TYPE,
     VEHICLE_TYPE_MAP,
     VIN_POWERTRAIN_RULE,
 )
 from decantry.session import output_folder
+from decantry.sources.database import Database
 from decantry.sources.records import literal_rows
+from decantry.sources.tables import Staged
 from decantry.sources.target import Target
 from decantry.spec import TableSpec
 
@@ -86,14 +104,67 @@ def load_lookups(spark: SparkSession) -> dict[TableSpec, DataFrame]:
     return {spec: literal_rows(spark, spec, rows) for spec, rows in STANDARD_LOOKUPS.items()}
 
 
-def with_target_lookups(register: Register, target: Target) -> Register:
-    """The register with the target's own lookups, wherever the target has them."""
-    installed = [spec for spec in LOOKUP_TABLES if target.table(spec).exists()]
-    return register.replacing({spec: target.read(spec) for spec in installed})
+def seed_counts(target: Target | Database) -> dict[str, int]:
+    """The recorded number of rows of each lookup."""
+    return dict(target.read(SEED_COUNT).collect()) if target.has(SEED_COUNT) else {}
+
+
+def installed_lookups(target: Target | Database) -> dict[TableSpec, DataFrame]:
+    """The lookups that a target has. Until any is installed, an empty one does not count."""
+    tables = {spec: target.read(spec) for spec in LOOKUP_TABLES if target.has(spec)}
+    if target.has(SEED_COUNT):
+        return tables
+    return {spec: rows for spec, rows in tables.items() if not rows.isEmpty()}
+
+
+def store_lookups(target: Target | Database, tables: Mapping[TableSpec, DataFrame]) -> None:
+    """Replace lookups on purpose, and record how many rows each is now expected to have."""
+    if tables:
+        sizes = {spec.name: {"size": [Tally(rows)]} for spec, rows in tables.items()}
+        counts = seed_counts(target) | dict(tabulate("name", sizes).collect())
+        target.replace_all(tables)
+        target.replace_all({SEED_COUNT: literal_rows(target.spark, SEED_COUNT, counts.items())})
+
+
+def install_lookups(register: Register, target: Target | Database, again: bool = False) -> None:
+    """Give a target the register's lookups: those that it lacks, or with ``again`` all."""
+    kept = {} if again else installed_lookups(target)
+    missing = [spec for spec in LOOKUP_TABLES if spec not in kept]
+    store_lookups(target, {spec: register.stored(spec) for spec in missing})
+
+
+def reconcile_seeds(target: Target | Database, expected: Mapping[str, int]) -> list[Check]:
+    """One check per lookup with an ``expected`` count, that the target has so many rows in it."""
+    tables = {spec.name: target.read(spec) for spec in LOOKUP_TABLES if spec.name in expected}
+    return reconcile_row_counts(tables, expected, "SEED", "rows when installed or last changed")
+
+
+def require_seeds(target: Target | Database) -> None:
+    """Fail if an installed lookup has changed its size without that being recorded."""
+    present = {spec.name for spec in LOOKUP_TABLES if target.has(spec)}
+    expected = {name: count for name, count in seed_counts(target).items() if name in present}
+    if expected:
+        checks = [replace(seed, section=MAIN_SECTION) for seed in reconcile_seeds(target, expected)]
+        require_verified(reconciliation_report(checks))
+
+
+def stored_fuel_rules(target: Target | Database) -> list[TextRule] | None:
+    if not target.has(FUEL_RULE):
+        return None
+    return [TextRule(*rule) for _, *rule in sorted(target.read(FUEL_RULE).collect())]
+
+
+def stage_fuel_rules(target: Target, rules: Sequence[TextRule]) -> Staged:
+    """Keep fuel rules with a target, so that later loads and updates classify alike."""
+    placed = [(place, *TextRule(*rule)) for place, rule in enumerate(rules)]
+    return target.stage(FUEL_RULE, literal_rows(target.spark, FUEL_RULE, placed))
 
 
-def install_lookups(register: Register, target: Target, specs: Sequence[TableSpec]) -> None:
-    map_together(target.spark, lambda spec: target.replace(spec, register.stored(spec)), specs)
+def with_target_lookups(register: Register, target: Target | Database) -> Register:
+    """The register with the target's own lookups and, unless it names others, its fuel rules."""
+    if register.fuel_rules is None:
+        register = replace(register, fuel_rules=stored_fuel_rules(target))
+    return register.replacing(installed_lookups(target))
 
 
 def tally_broken_references(
@@ -119,7 +190,7 @@ def install_lookup_tables(
     """
     register = Register(spark, data_dir, load_lookups(spark) if standard else {})
     target = Target(spark, output_folder(spark, target_dir))
-    install_lookups(register, target, LOOKUP_TABLES)
+    install_lookups(register, target, again=True)
     figures = {
         spec.name: {
             "expected": [Tally(register.stored(spec))],

@@ -39,9 +39,10 @@ def decide_powertrain(text_class: ColumnOrName) -> tuple[Column, Column]:
 
 
 def classify_powertrain(
-    vehicles: DataFrame, vin_rules: DataFrame, fuel_rules: Sequence[TextRule] = FUEL_RULES
+    vehicles: DataFrame, vin_rules: DataFrame, fuel_rules: Sequence[TextRule] | None = None
 ) -> DataFrame:
     """Append ``rule_id``, ``text_class``, ``powertrain_code`` and ``powertrain_source``."""
+    fuel_rules = FUEL_RULES if fuel_rules is None else fuel_rules
     evidence = gather_evidence(vehicles, vin_rules)
     code, source = decide_powertrain("text_class")
     return (

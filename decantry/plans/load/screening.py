@@ -61,9 +61,14 @@ def holding_problems(spec: TableSpec) -> dict[str, Column]:
     return problems
 
 
+def holding_reason(spec: TableSpec) -> Column:
+    """All reasons to hold a row, as one text; it is empty for a row that may load."""
+    return F.concat_ws(", ", *_names_that_apply(holding_problems(spec)))
+
+
 def admit(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """The rows that may load, and the held ones with their ``reason``."""
-    reason = F.concat_ws(", ", *_names_that_apply(holding_problems(spec)))
+    reason = holding_reason(spec)
     admitted, held = split_rows(rows, reason == "")
     return admitted, held.select(*spec.columns, reason.alias("reason"))
 

@@ -55,6 +55,15 @@ def surviving_rows(rows: DataFrame) -> DataFrame:
     return deduplicate(with_base_vin(rows), ["vin"], RANK_ORDER)
 
 
+def surviving_and_stray_rows(rows: DataFrame) -> DataFrame:
+    """Like ``surviving_rows``, plus each row without a VIN once, under a ``vin`` of its own."""
+    # Longer than a VIN, so that it equals none.
+    stand_in = F.lpad(F.col("isn").cast("string"), 2 * VIN_LENGTH, " ")
+    group = F.when(has_vin(), cut("vin", 0, VIN_LENGTH)).otherwise(stand_in)
+    grouped = rows.withColumns({"full_vin": F.col("vin"), "vin": group})
+    return deduplicate(grouped, ["vin"], RANK_ORDER)
+
+
 def leading_rows(rows: DataFrame, limit: int = PLATE_LIMIT) -> DataFrame:
     """The first ``limit`` rows of each VIN, with their rank as ``plate_seq``."""
     return top_k_per_group(with_base_vin(rows), ["vin"], RANK_ORDER, limit, "plate_seq")
@@ -76,9 +85,14 @@ def surviving_vehicles(register: Register) -> DataFrame:
     )
 
 
+def classify_vehicles(vehicles: DataFrame, register: Register) -> DataFrame:
+    """Set the powertrain and the evidence for it, by the register's rules."""
+    return classify_powertrain(vehicles, register.stored(VIN_POWERTRAIN_RULE), register.fuel_rules)
+
+
 def classified_vehicles(register: Register) -> DataFrame:
     """One row per vehicle with its powertrain and the evidence for it."""
-    return classify_powertrain(surviving_vehicles(register), register.stored(VIN_POWERTRAIN_RULE))
+    return classify_vehicles(surviving_vehicles(register), register)
 
 
 def map_vehicle_types(vehicles: DataFrame, type_map: DataFrame) -> DataFrame:
@@ -93,10 +107,15 @@ def map_vehicle_types(vehicles: DataFrame, type_map: DataFrame) -> DataFrame:
     )
 
 
+def with_derived_columns(vehicles: DataFrame, register: Register) -> DataFrame:
+    """Set the standard type, the powertrain and what decided it."""
+    classified = classify_vehicles(vehicles, register).drop("rule_id", "text_class")
+    return map_vehicle_types(classified, register.stored(VEHICLE_TYPE_MAP))
+
+
 def build_vehicle(register: Register) -> DataFrame:
     """The rows of table ``vehicle``, without their surrogate key."""
-    vehicles = classified_vehicles(register).drop("rule_id", "text_class")
-    return map_vehicle_types(vehicles, register.stored(VEHICLE_TYPE_MAP))
+    return with_derived_columns(surviving_vehicles(register), register)
 
 
 def surplus_plates(limit: int = PLATE_LIMIT) -> RejectKind:

@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 from decantry.concurrency import run_together
 from decantry.operators import changes
 from decantry.operators.joins import resolve_parent_key
-from decantry.operators.projection import stack
 from decantry.operators.ranking import assign_surrogate_keys
 from decantry.operators.routing import filter_rows, split_rows
+from decantry.operators.skew import NO_HOT_KEYS
 from decantry.plans.load.fines import (
     UNRESOLVED_FINES,
     convert_fines,
     resolve_vehicles,
     unresolved_fines,
 )
-from decantry.plans.load.keys import REJECT_ORDER
+from decantry.plans.load.keys import REJECT_ORDER, VEHICLES
 from decantry.plans.load.loader import stage_rejects
-from decantry.plans.load.lookups import with_target_lookups
+from decantry.plans.load.lookups import require_seeds, store_lookups, with_target_lookups
 from decantry.plans.load.vehicles import (
     build_vehicle,
     leading_rows,
@@ -52,19 +52,13 @@ from decantry.sources.target import Target
 NEW_TYPE_MAPPINGS = {"PKW-A": "CR", "OLD/VAN": "VN", "MISC": "CR"}
 
 
-def next_key(rows: DataFrame, key: str) -> int:
-    return (rows.agg(F.max(key)).first()[0] or 0) + 1
-
-
 def merge_vehicles(target: Target, wanted: DataFrame) -> DataFrame:
     """Make the stored vehicles the wanted ones. Returns each VIN's action and earlier key.
 
     The keys of deleted vehicles go to ``retired_vehicle_keys`` and are never given out again.
     """
-    stored = target.read(VEHICLE)
-    retired = Table(target.spark, f"{target.folder}/retired_vehicle_keys")
-    used = stack([stored, retired.read()]) if retired.exists() else stored
-    first_free = next_key(used, "vehicle_id")
+    stored, retired = target.read(VEHICLE), VEHICLES.retired_keys(target)
+    first_free = VEHICLES.first_free_key(target)
     plan = changes.merge_keeping_keys(stored, wanted, ["vin"], "vehicle_id", first_free)
     deleted, remaining = split_rows(plan, F.col("merge_action") == "DELETE")
     merged, _ = run_together(
@@ -79,26 +73,22 @@ def merge_vehicles(target: Target, wanted: DataFrame) -> DataFrame:
 
 
 def relink(target: Target, plates: DataFrame) -> DataFrame:
-    """Resolve the stored fines against ``plates``, and return those whose vehicle changes.
+    """Resolve the stored fines against keyed ``plates``, and return those whose vehicle changes.
 
     Fines that find a vehicle leave the reject table and those that lose theirs enter it. The
     rejects are committed first, so after a stop the same call finds the same changes again.
     """
-    stored, links = target.read(TRAFFIC_FINE), []
-    if target.table(VEHICLE).exists():
-        links = ["vehicle_id"]
-        plates = resolve_parent_key(plates, target.read(VEHICLE), ["vin"], "vehicle_id")
-    unlinked = stored.withColumnRenamed("vin", "old_vin").drop(*links)
-    relinked = pin(resolve_vehicles(unlinked, plates, also=links))
+    unlinked = target.read(TRAFFIC_FINE).withColumnRenamed("vin", "old_vin").drop("vehicle_id")
+    relinked = pin(resolve_vehicles(unlinked, plates, also=["vehicle_id"]))
     changed = relinked.where("NOT (old_vin <=> vin)")
 
     def update_rejects() -> None:
         rejects = target.read(MIGRATION_REJECT)
         outdated = UNRESOLVED_FINES.describe(changed)
         untouched = rejects.join(outdated, list(REJECT_ORDER), "left_anti")
-        orphaned = assign_surrogate_keys(
-            unresolved_fines(changed), REJECT_ORDER, "reject_id", next_key(rejects, "reject_id")
-        )
+        first_new = changes.next_key([rejects], "reject_id")
+        orphans = unresolved_fines(changed)
+        orphaned = assign_surrogate_keys(orphans, REJECT_ORDER, "reject_id", first_new)
         target.replace(MIGRATION_REJECT, untouched.unionByName(orphaned))
 
     fines, _ = run_together(
@@ -123,7 +113,7 @@ def merge_vehicle_target(
     register = with_target_lookups(Register(spark, data_dir), target)
 
     def store_first() -> None:
-        if not target.table(VEHICLE).exists():
+        if not target.has(VEHICLE):
             vehicles = assign_surrogate_keys(build_vehicle(register), ["vin"], "vehicle_id")
             target.replace(VEHICLE, vehicles)
 
@@ -152,17 +142,23 @@ def relink_fines(
 ) -> DataFrame:
     """Resolve the stored fines again after source corrections, and update their quarantine.
 
-    If the target holds vehicles, merge them first, so that every new VIN has a key.
+    If the target holds vehicles, merge them first, so that every new VIN has a key. If it holds
+    none, the keys that the fines point at are kept in the table ``vehicle_keys``.
     """
     register, target = Register(spark, data_dir), Target(spark, output_folder(spark, target_dir))
 
     def plates_of(source: Register) -> DataFrame:
-        return leading_rows(source.clean(FLAT_VEHICLES), plate_limit).select("vin", "plate_no")
+        plates = leading_rows(source.clean(FLAT_VEHICLES), plate_limit).select("vin", "plate_no")
+        keys = _vehicle_keys(source, target)
+        return resolve_parent_key(plates, keys, ["vin"], "vehicle_id", NO_HOT_KEYS)
 
     def store_first() -> None:
-        if not target.table(TRAFFIC_FINE).exists():
-            fines = resolve_vehicles(convert_fines(register.clean(FLAT_FINES)), plates_of(register))
-            staged = target.table(TRAFFIC_FINE).stage(fines)
+        plates = plates_of(register)
+        if not target.has(TRAFFIC_FINE):
+            fines = convert_fines(register.clean(FLAT_FINES))
+            keyed = assign_surrogate_keys(fines, ["source_isn"], "fine_id")
+            linked = resolve_vehicles(keyed, plates, also=["vehicle_id"])
+            staged = target.table(TRAFFIC_FINE).stage(linked)
             rejects = unresolved_fines(staged.read())
             stage_rejects(target, rejects, [UNRESOLVED_FINES.source_file]).commit()
             staged.commit()
@@ -171,6 +167,20 @@ def relink_fines(
     return relink(target, plates_of(corrected))
 
 
+def _vehicle_keys(source: Register, target: Target) -> DataFrame:
+    """The keys of the stored vehicles, or else a table of keys that grows with every new VIN."""
+    if target.has(VEHICLE):
+        return VEHICLES.stored_keys(target)
+    table = Table(target.spark, f"{target.folder}/vehicle_keys")
+    if not table.exists():
+        return table.replace(VEHICLES.new_keys(source))
+    known, vins = table.read(), VEHICLES.find(source)
+    first_new = changes.next_key([known], "vehicle_id")
+    newcomers = vins.join(known, "vin", "left_anti")
+    table.append(assign_surrogate_keys(newcomers, ["vin"], "vehicle_id", first_new))
+    return table.read()
+
+
 def remap_vehicle_types(
     spark: SparkSession,
     data_dir: str,
@@ -184,8 +194,9 @@ def remap_vehicle_types(
     """
     target = Target(spark, output_folder(spark, target_dir))
     register = with_target_lookups(Register(spark, data_dir), target)
+    require_seeds(target)
     old_map = register.stored(VEHICLE_TYPE_MAP)
-    if not target.table(VEHICLE).exists():
+    if not target.has(VEHICLE):
         typed = map_vehicle_types(surviving_vehicles(register), old_map)
         target.table(VEHICLE).replace(assign_surrogate_keys(typed, ["vin"], "vehicle_id"))
 
@@ -197,7 +208,7 @@ def remap_vehicle_types(
     retyped = others.unionByName(map_vehicle_types(affected, entries))
     _, updated = run_together(
         spark,
-        lambda: target.replace(VEHICLE_TYPE_MAP, new_map),
+        lambda: store_lookups(target, {VEHICLE_TYPE_MAP: new_map}),
         lambda: target.replace(VEHICLE, retyped),
     )
     before = affected.selectExpr("vin", "source_vehicle_type", "vehicle_type_code AS old_type_code")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from decantry.concurrency import run_together
 from decantry.errors import MigrationError
 from decantry.operators.reconcile import require_verified
-from decantry.plans.audit.reconciliation import audit_target
+from decantry.plans.audit.reconciliation import audit_target, eleven_checks
 from decantry.plans.load.loader import Load, stage_rejects, target_or_trial
 from decantry.plans.load.vehicles import build_vehicle
 from decantry.plans.maintenance.corrections import corrected_register
@@ -29,7 +29,7 @@ def catch_up(corrected: Register, target: Target, plate_limit: int = PLATE_LIMIT
             lambda: load.vehicle_plate.commit().read(),
             lambda: stage_rejects(target, surplus, [FILE_NAMES[FLAT_VEHICLES]]).commit(),
         )
-        relink(target, plates.select("vin", "plate_no"))
+        relink(target, plates)
 
 
 def catch_up_target(
@@ -42,7 +42,7 @@ def catch_up_target(
 ) -> DataFrame:
     """Carry source corrections through a target, and reconcile it with the corrected source.
 
-    Unlike a reload, this keeps the keys of vehicles and fines, which other systems may already
+    Unlike a reload, this keeps the keys of vehicles, fines and rejects, which other systems may
     hold. Without ``target_dir`` it is rehearsed on a trial load of the uncorrected extract.
     """
     register = Register(spark, data_dir)
@@ -57,4 +57,4 @@ def catch_up_target(
 
     report = audit_target(corrected, target, output_folder(spark, out_dir), plate_limit, update)
     require_verified(report)
-    return report
+    return eleven_checks(report)

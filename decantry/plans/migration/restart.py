@@ -14,7 +14,6 @@ from decantry.plans.load.lookups import tally_broken_references
 from decantry.plans.register import Register
 from decantry.plans.schemas import TARGET_TABLES, TRAFFIC_FINE
 from decantry.session import output_folder
-from decantry.sources.tables import Staged
 from decantry.sources.target import Target, reload_tables
 from decantry.spec import TableSpec
 
@@ -25,17 +24,15 @@ class _Stopped(Exception):
 
 def load_until(register: Register, target: Target, last_table: str) -> None:
     """Start a reload and break it off once the named table is committed."""
-    names = [spec.name for spec in TARGET_TABLES]
-    reached = names[: names.index(last_table) + 1]
-    load = Load(register, target)
+    if last_table not in [spec.name for spec in TARGET_TABLES[:-1]]:
+        raise MigrationError(f"a load that stops after {last_table} is not a partial one")
 
-    def stage(spec: TableSpec) -> Staged:
-        if spec.name not in reached:
+    def stop(spec: TableSpec) -> None:
+        if spec.name == last_table:
             raise _Stopped
-        return load.stage(spec)
 
     with suppress(_Stopped):
-        reload_tables(target, TARGET_TABLES, stage)
+        reload_tables(target, TARGET_TABLES, Load(register, target).stage, after_commit=stop)
 
 
 def target_integrity(target: Target) -> DataFrame:
@@ -61,7 +58,5 @@ def reload_after_stop(
     """Stop a load after one table, reload with no cleaning by hand, and check the result."""
     register, target = Register(spark, data_dir), Target(spark, output_folder(spark, target_dir))
     load_until(register, target, stop_after)
-    if target.is_complete():
-        raise MigrationError(f"a load that stops after {stop_after} is not a partial one")
     load_target(register, target)
     return target_integrity(target)

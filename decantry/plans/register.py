@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from decantry.functions.classify import TextRule
 from decantry.functions.text import blank_to_null
 from decantry.operators.copies import drop_copies
 from decantry.operators.projection import convert_columns
@@ -22,12 +23,16 @@ def trim_text(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 @dataclass(frozen=True)
 class Register:
-    """The tables ``<name>.parquet`` in a folder, except for those that are ``given`` instead."""
+    """The tables ``<name>.parquet`` in a folder, except for those that are ``given`` instead.
+
+    ``fuel_rules`` replaces the standard rules for fuel text, for the load and all that follows it.
+    """
 
     spark: SparkSession
     folder: str
     given: Mapping[TableSpec, DataFrame] = field(default_factory=dict)
     free_of_copies: frozenset[TableSpec] = frozenset()
+    fuel_rules: Sequence[TextRule] | None = None
 
     def replacing(self, tables: Mapping[TableSpec, DataFrame], copies: bool = True) -> Register:
         """The register with other content for some tables. ``copies=False`` saves a shuffle."""

@@ -1,4 +1,4 @@
-"""The migrated model as reports see it: read from a target, or derived from an extract.
+"""The migrated model as reports see it: read from a folder or database, or derived.
 
 Reports name the columns that they need, and tables are linked by natural keys. That lets the
 derived model leave out surrogate keys and every lookup that a report does not use.
@@ -6,12 +6,17 @@ derived model leave out surrogate keys and every lookup that a report does not u
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.errors import MigrationError
+from decantry.functions.classify import TextRule
+from decantry.operators.joins import distinct_keys, take_if_small
 from decantry.operators.routing import REJECT_COLUMNS
 from decantry.operators.skew import join_spread
 from decantry.plans.load.fines import (
@@ -23,13 +28,15 @@ from decantry.plans.load.fines import (
     decode_status,
     resolve_vehicles,
 )
-from decantry.plans.load.powertrain import classify_powertrain
+from decantry.plans.load.lookups import stored_fuel_rules
 from decantry.plans.load.vehicles import (
+    classify_vehicles,
     in_target_names,
     leading_rows,
     map_vehicle_types,
     plate_candidates,
     surviving_vehicles,
+    with_base_vin,
 )
 from decantry.plans.register import Register
 from decantry.plans.schemas import (
@@ -45,9 +52,9 @@ from decantry.plans.schemas import (
     VEHICLE,
     VEHICLE_PLATE,
     VEHICLE_TYPE_MAP,
-    VIN_POWERTRAIN_RULE,
 )
-from decantry.sources.target import Target
+from decantry.sources.database import Database
+from decantry.sources.target import Target, open_target
 from decantry.spec import TableSpec
 
 OWNER = "owner_national_id"
@@ -57,7 +64,20 @@ OWNER = "owner_national_id"
 class LoadedModel:
     """The tables of a completely loaded target."""
 
-    target: Target
+    target: Target | Database
+    of_payments: Column = field(default_factory=lambda: F.lit(True))
+
+    def about_fine(self, fine_no: str) -> LoadedModel:
+        """A model that is as good for the payments of this fine, and reads little else."""
+        fines = self.fines("source_isn", "fine_no").where(F.col("fine_no") == fine_no)
+        return replace(self, of_payments=_is_among("fine_isn", fines.select("source_isn")))
+
+    def about_vehicle(self, vin: str) -> LoadedModel:
+        """Stored fines carry their VIN, so a filter on it reaches the scan without any help."""
+        return self
+
+    def fuel_rules(self) -> Sequence[TextRule] | None:
+        return stored_fuel_rules(self.target)
 
     def lookup(self, spec: TableSpec) -> DataFrame:
         return self.target.read(spec)
@@ -79,7 +99,7 @@ class LoadedModel:
         return self.target.read(TRAFFIC_FINE_OFFENCE).select(*columns)
 
     def payments(self, *columns: str) -> DataFrame:
-        return self.target.read(TRAFFIC_FINE_PAYMENT).select(*columns)
+        return self.target.read(TRAFFIC_FINE_PAYMENT).where(self.of_payments).select(*columns)
 
     def rejects(self) -> DataFrame:
         return self.target.read(MIGRATION_REJECT).select(*REJECT_COLUMNS)
@@ -91,6 +111,30 @@ class DerivedModel:
 
     register: Register
 
+    def about_fine(self, fine_no: str) -> DerivedModel:
+        """A model that is as good for the payments of this fine, and shuffles little else."""
+        model = self._narrowed({FLAT_FINES: _holds_any("fine_no", [fine_no])})
+        fines = model.register.trimmed(FLAT_FINES).where(F.col("fine_no") == fine_no)
+        of_fines = _is_among("parent_key", distinct_keys(fines, ["isn"]))
+        return model._narrowed({FLAT_PAYMENTS: of_fines})
+
+    def about_vehicle(self, vin: str) -> DerivedModel:
+        """A model that is as good for the fines of this vehicle, and shuffles little else.
+
+        It has the fines on the vehicle's few plates, and all vehicles that compete for those.
+        """
+        own = self._narrowed({FLAT_VEHICLES: _holds_any("vin", [vin])}).plates("vin", "plate_no")
+        plates = [plate for _, plate in own.where(F.col("vin") == vin).dropna().collect()]
+        on_plates = _holds_any("plate_no", plates)
+        holders = with_base_vin(self.register.trimmed(FLAT_VEHICLES).where(on_plates))
+        filters = {FLAT_FINES: on_plates}
+        if (rivals := take_if_small(distinct_keys(holders, ["vin"]))) is not None:
+            filters[FLAT_VEHICLES] = _holds_any("vin", (row.vin for row in rivals))
+        return self._narrowed(filters)
+
+    def fuel_rules(self) -> Sequence[TextRule] | None:
+        return self.register.fuel_rules
+
     def lookup(self, spec: TableSpec) -> DataFrame:
         return self.register.stored(spec)
 
@@ -99,7 +143,7 @@ class DerivedModel:
         if "vehicle_type_code" in columns:
             vehicles = map_vehicle_types(vehicles, self.lookup(VEHICLE_TYPE_MAP))
         if "powertrain_code" in columns or "powertrain_source" in columns:
-            vehicles = classify_powertrain(vehicles, self.lookup(VIN_POWERTRAIN_RULE))
+            vehicles = classify_vehicles(vehicles, self.register)
         return vehicles.select(*columns)
 
     def plates(self, *columns: str) -> DataFrame:
@@ -130,15 +174,30 @@ class DerivedModel:
         fines = self.register.trimmed(FLAT_FINES)
         return build_migration_reject(plate_candidates(self.register), fines)
 
+    def _narrowed(self, filters: Mapping[TableSpec, Column]) -> DerivedModel:
+        tables = {spec: self.register.stored(spec).where(kept) for spec, kept in filters.items()}
+        return DerivedModel(self.register.replacing(tables))
+
 
 Model = LoadedModel | DerivedModel
 
 
-def open_model(spark: SparkSession, folder: str) -> Model:
-    """The model in a folder. A target that is only half loaded is refused."""
-    target = Target(spark, folder)
-    if not target.was_loaded():
-        return DerivedModel(Register(spark, folder))
-    if not target.is_complete():
-        raise MigrationError(f"the last load of {folder} did not finish; run it again")
+def open_model(spark: SparkSession, location: str) -> Model:
+    """The model in a folder or at a JDBC URL. A folder that is only half loaded is refused."""
+    target = open_target(spark, location)
+    if isinstance(target, Target) and not target.was_loaded():
+        return DerivedModel(Register(spark, location))
+    if isinstance(target, Target) and not target.is_complete():
+        raise MigrationError(f"the last load of {location} did not finish; run it again")
     return LoadedModel(target)
+
+
+def _holds_any(column: str, texts: Iterable[str]) -> Column:
+    """A filter for text that may be padded. Unlike one on trimmed text, a scan can apply it."""
+    return reduce(operator.or_, map(F.col(column).contains, texts), F.lit(False))
+
+
+def _is_among(column: str, keys: DataFrame) -> Column:
+    """A filter that a scan can apply if the keys are few; otherwise a later join does the work."""
+    few = take_if_small(keys)
+    return F.lit(True) if few is None else F.col(column).isin([key for (key,) in few])

@@ -187,6 +187,25 @@ VIN_POWERTRAIN_RULE = TableSpec(
 
 LOOKUP_TABLES = (CODE_LOOKUP, VEHICLE_TYPE, VEHICLE_TYPE_MAP, POWERTRAIN_TYPE, VIN_POWERTRAIN_RULE)
 
+# What each lookup held when it was installed or deliberately changed.
+SEED_COUNT = TableSpec(
+    "seed_count",
+    (Field("table_name", width=30), Field("seeded_rows", "bigint", required=True)),
+    key=("table_name",),
+)
+
+# The fuel rules of a target that does not use the standard ones.
+FUEL_RULE = TableSpec(
+    "fuel_rule",
+    (
+        Field("place", "int"),
+        Field("code", required=True),
+        Field("contains", "array<string>"),
+        Field("equals", "array<string>"),
+    ),
+    key=("place",),
+)
+
 # The target. Children carry their parent's natural key beside its surrogate key.
 
 VEHICLE = TableSpec(
@@ -219,13 +238,14 @@ VEHICLE_PLATE = TableSpec(
     (
         Field("vehicle_id", "bigint"),
         Field("vin", width=VIN_LENGTH, required=True),
-        Field("plate_seq", "int"),
+        Field("plate_seq", "int", width=1),
         Field("plate_no", width=15),
         Field("source_isn", "bigint", required=True),
     ),
     key=("vehicle_id", "plate_seq"),
     unique=("source_isn",),
     foreign_keys=(ForeignKey("vehicle_id", VEHICLE),),
+    indexed=("plate_no",),
 )
 
 TRAFFIC_FINE = TableSpec(
@@ -304,3 +324,13 @@ TARGET_TABLES = (
     TRAFFIC_FINE_PAYMENT,
     MIGRATION_REJECT,
 )
+
+# What tells the rows of a target table apart without any surrogate key.
+NATURAL_KEYS = {
+    VEHICLE: ("vin",),
+    VEHICLE_PLATE: ("vin", "plate_seq"),
+    TRAFFIC_FINE: ("source_isn",),
+    TRAFFIC_FINE_OFFENCE: ("fine_isn", "seq_no"),
+    TRAFFIC_FINE_PAYMENT: ("fine_isn", "seq_no"),
+    MIGRATION_REJECT: ("source_file", "source_isn"),
+}

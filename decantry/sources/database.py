@@ -5,47 +5,29 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from decantry.concurrency import map_together
+from decantry.operators.constraints import check_unique
 from decantry.session import runs_in_one_process
+from decantry.sources.ddl import Definition, Dialect
 from decantry.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
 BATCH_ROWS = 1000
+DELETE_ROWS = 100_000
 SETTINGS_PREFIX = "spark.decantry.jdbc."
 
-# Column types by JDBC subprotocol. Text has no length limit, so that no legacy value is cut.
-_STANDARD_TYPES = {"string": "CLOB", "int": "INTEGER"}
-_VENDOR_TYPES = {
-    "mysql": {"string": "LONGTEXT"},
-    "postgresql": {"string": "TEXT"},
-    "sqlserver": {"string": "NVARCHAR(MAX)"},
-}
-
-
-def create_table_statement(
-    spec: TableSpec, types: Mapping[str, str], parents: Collection[TableSpec]
-) -> str:
-    """DDL for a table with its primary key, required columns and foreign keys to ``parents``."""
-    parts = [
-        f"{column.name} {types.get(column.type, column.type.upper())}"
-        + (" NOT NULL" if column.name in spec.required_columns else "")
-        for column in spec.fields
-    ]
-    parts.append(f"PRIMARY KEY ({', '.join(spec.key)})")
-    parts += [
-        f"FOREIGN KEY ({link.column}) REFERENCES {link.parent.name} ({link.parent_column})"
-        for link in spec.foreign_keys
-        if link.parent in parents
-    ]
-    return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
+# How databases report a repeated key: the standard SQL state, or the general one for violated
+# constraints together with the error code of Oracle, MySQL or SQL Server.
+_REPEATED_KEY_STATE, _VIOLATION_STATE, _REPEATED_KEY_CODES = "23505", "23000", (1, 1062, 2627)
 
 
 @dataclass(frozen=True)
@@ -58,9 +40,16 @@ class Database:
     connections: int = 8
     types: Mapping[str, str] = field(default_factory=dict)
 
-    def column_types(self) -> dict[str, str]:
-        """The database's names for those Spark types that it spells differently."""
-        return {**_STANDARD_TYPES, **_VENDOR_TYPES.get(self.url.split(":")[1], {}), **self.types}
+    @property
+    def dialect(self) -> Dialect:
+        return Dialect(self.url.split(":")[1], self.types)
+
+    def has(self, spec: TableSpec) -> bool:
+        try:
+            self.execute(f"SELECT 1 FROM {spec.name} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
 
     def query(self, statement: str) -> DataFrame:
         """The result of a query that the database runs itself; meant for small results."""
@@ -82,82 +71,120 @@ class Database:
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert rows in batches, one transaction per task. A refused row fails the write."""
-        writer = spec.conform(rows).write.options(
-            batchsize=BATCH_ROWS, numPartitions=self.connections, isolationLevel="READ_COMMITTED"
-        )
-        writer.jdbc(self.url, spec.name, mode="append", properties=dict(self.properties))
-
-    def reload(self, tables: Mapping[TableSpec, DataFrame]) -> None:
+        rows = spec.conform(rows)
+        for part in _without_null_text(rows, spec) if self.dialect.vendor == "derby" else [rows]:
+            writer = part.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
+            writer = writer.option("isolationLevel", "READ_COMMITTED")
+            writer.jdbc(self.url, spec.name, mode="append", properties=dict(self.properties))
+
+    def create_missing(self, definitions: Iterable[Definition]) -> None:
+        """Create tables, given parents first. Those that exist keep their definitions."""
+        for definition in definitions:
+            if not self.has(definition.spec):
+                self.execute(*definition.statements(self.dialect))
+
+    def replace_all(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Refresh tables, given parents first, with their constraints left on.
 
         Missing tables are created and existing definitions are kept. That rules out Spark's
         overwrite mode, which drops the table, and TRUNCATE, which foreign keys forbid.
         """
-        for spec in tables:
-            if not self._has_table(spec):
-                self.execute(create_table_statement(spec, self.column_types(), tables))
+        self.create_missing(map(Definition, tables))
         for spec in reversed(tables):
-            self.execute(f"DELETE FROM {spec.name}")
+            self.empty(spec)
         waiting = list(tables)
         while waiting:
             ready = [spec for spec in waiting if spec.parents.isdisjoint(waiting)]
             map_together(self.spark, lambda spec: self._fill(spec, tables[spec]), ready)
             waiting = [spec for spec in waiting if spec not in ready]
 
-    def execute(self, statement: str) -> None:
-        """Run and commit one statement."""
+    def empty(self, spec: TableSpec, rows_at_once: int = DELETE_ROWS) -> None:
+        """Delete all rows, by ranges of a numeric key so that no transaction grows large."""
+        key, bounds = spec.key[0], ()
+        if key not in spec.text_columns:
+            figures = f"SELECT MIN({key}) lo, MAX({key}) hi, COUNT(*) n FROM {spec.name}"
+            low, high, count = (int(figure or 0) for figure in self.query(figures).first())
+            bounds = (low + (high - low) * done // count for done in range(0, count, rows_at_once))
+        ranges = (f"DELETE FROM {spec.name} WHERE {key} < {bound}" for bound in bounds)
+        self.execute(*ranges, f"DELETE FROM {spec.name}")
+
+    def execute(self, *statements: str) -> None:
+        """Run statements, each in a transaction of its own."""
         settings = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
         connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
         try:
-            connection.createStatement().executeUpdate(statement)
+            runner = connection.createStatement()
+            for statement in statements:
+                runner.execute(statement)
         finally:
             connection.close()
 
-    def _has_table(self, spec: TableSpec) -> bool:
-        try:
-            self.execute(f"DELETE FROM {spec.name} WHERE 1 = 0")
-        except Py4JJavaError:
-            return False
-        return True
-
     def _fill(self, spec: TableSpec, rows: DataFrame) -> None:
         # A task whose executor is lost just after its commit runs again and meets its own keys.
-        # Starting the table over cures that, while a row that is really refused fails again.
+        # Only that is cured by starting the table over.
         try:
             self.append(spec, rows)
-        except Py4JJavaError:
-            log.warning("writing %s failed; emptying it for one more attempt", spec.name)
-            self.execute(f"DELETE FROM {spec.name}")
+        except Py4JJavaError as error:
+            if not (self._is_repeated_key(error) and check_unique(rows, spec.key).isEmpty()):
+                raise
+            log.warning("a task may have written its rows of %s twice; starting over", spec.name)
+            self.empty(spec)
             self.append(spec, rows)
 
+    def _is_repeated_key(self, error: Py4JJavaError) -> bool:
+        refusal = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
+        cause = error.java_exception
+        while cause is not None and not refusal.isInstance(cause):
+            cause = cause.getCause()
+        state = None if cause is None else cause.getSQLState()
+        if state == _VIOLATION_STATE:
+            return cause.getErrorCode() in _REPEATED_KEY_CODES
+        return state == _REPEATED_KEY_STATE
 
-@contextmanager
-def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
-    """The database at ``url``, or the one that ``spark.decantry.jdbc.url`` names.
 
-    Under the same prefix, ``connections`` limits the writers and ``types`` maps Spark types to the
-    database's in JSON. Other settings there, such as ``user``, become connection properties.
-    With no URL at all, a local session rehearses on a database in its own memory.
+def _without_null_text(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
+    """The rows in groups that leave out their null text columns.
+
+    Spark sends Derby every null text as a CLOB, which it refuses for a VARCHAR column.
+    """
+    absent = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in spec.text_columns))
+    for (names,) in rows.select(absent).distinct().collect():
+        yield rows.where(absent == names).drop(*filter(None, names.split(",")))
+
+
+def connect(spark: SparkSession, url: str) -> Database:
+    """The database at ``url``, with the settings under ``spark.decantry.jdbc``.
+
+    There, ``connections`` limits the writers and ``types`` maps Spark types to the database's in
+    JSON. Other settings, such as ``user``, become connection properties.
     """
     properties = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
-        if name.startswith(SETTINGS_PREFIX)
+        if name.startswith(SETTINGS_PREFIX) and name != f"{SETTINGS_PREFIX}url"
     }
-    configured_url = properties.pop("url", None)
     connections = int(properties.pop("connections", Database.connections))
     types = json.loads(properties.pop("types", "{}"))
-    if url or configured_url:
-        yield Database(spark, url or configured_url, properties, connections, types)
+    return Database(spark, url, properties, connections, types)
+
+
+@contextmanager
+def open_database(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
+    """The database at ``url``, or the one that ``spark.decantry.jdbc.url`` names.
+
+    With no URL at all, a local session rehearses on a database in its own memory.
+    """
+    if url := url or spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        yield connect(spark, url)
         return
     if not runs_in_one_process(spark):
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     in_memory = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     try:
-        yield Database(spark, f"{in_memory};create=true", connections=connections)
+        yield Database(spark, f"{in_memory};create=true")
     finally:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):

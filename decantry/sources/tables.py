@@ -7,8 +7,8 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,16 +22,25 @@ _WHOLE, _ADDED = "whole", "added"
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written and can be inspected, but that readers see only after ``commit``."""
+    """Rows that are written and can be inspected, but that readers see only after ``commit``.
+
+    The tables ``beside`` them, such as reports about them, are committed at the same time.
+    """
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | str
+    beside: Sequence[Staged] = ()
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def along_with(self, *others: Staged) -> Staged:
+        return replace(self, beside=(*self.beside, *others))
+
     def commit(self) -> Staged:
+        for other in self.beside:
+            other.commit()
         folders.create_file(self.spark, f"{self.path}/{_MARKER}")
         return self
 
@@ -59,6 +68,23 @@ class Table:
         """Write rows that will replace the content when they are committed."""
         return self._write(rows, _WHOLE)
 
+    def stage_empty(self) -> Staged:
+        """Prepare to empty a table that has a declared schema. Whatever is staged later wins."""
+        path = self._next_path(_WHOLE)
+        folders.create_folder(self.spark, path)
+        return Staged(self.spark, path, self.schema)
+
+    def stage_apart(self, rows: DataFrame, flag: str) -> tuple[Staged, DataFrame]:
+        """In one write, stage the rows whose ``flag`` is false and set the others aside."""
+        both = self._next_path("aside")
+        rows.write.partitionBy(flag).parquet(both)
+        kept, aside = f"{both}/{flag}=false", f"{both}/{flag}=true"
+        for path in (kept, aside):
+            folders.create_folder(self.spark, path)
+        staged = Staged(self.spark, self._next_path(_WHOLE), rows.drop(flag).schema)
+        folders.move(self.spark, kept, staged.path)
+        return staged, replace(staged, path=aside).read()
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace the content and return it as read back."""
         return self._write(rows, _WHOLE, tag).commit().read()
@@ -73,10 +99,6 @@ class Table:
             for name in folders.numbered_entries(self.spark, self.folder)
         )
 
-    def clear(self) -> None:
-        """Empty a table that has a declared schema."""
-        folders.create_file(self.spark, f"{self._next_path(_WHOLE)}/{_MARKER}")
-
     def paths(self) -> list[str]:
         """The plain Parquet folders that make up the content, for other tools to read."""
         return [f"{self.folder}/{name}" for name in self._current()]

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from decantry.concurrency import each_together
+from decantry.concurrency import map_together
 from decantry.sources import folders
+from decantry.sources.database import Database, connect
 from decantry.sources.tables import Staged, Table
 from decantry.spec import TableSpec
 
@@ -26,6 +27,9 @@ class Target:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder}/{spec.name}", spec.schema)
 
+    def has(self, spec: TableSpec) -> bool:
+        return self.table(spec).exists()
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
@@ -35,6 +39,9 @@ class Target:
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         return self.table(spec).replace(spec.conform(rows))
 
+    def replace_all(self, tables: Mapping[TableSpec, DataFrame]) -> None:
+        map_together(self.spark, lambda spec: self.replace(spec, tables[spec]), tables)
+
     def was_loaded(self) -> bool:
         """Whether a load of the whole target has ever begun here."""
         return bool(self._journal())
@@ -55,16 +62,28 @@ class Target:
         return folders.numbered_entries(self.spark, f"{self.folder}/{_JOURNAL}")
 
 
+def open_target(spark: SparkSession, location: str) -> Target | Database:
+    """The tables in a folder, or in the database at a JDBC URL."""
+    return connect(spark, location) if location.startswith("jdbc:") else Target(spark, location)
+
+
 def reload_tables(
-    target: Target, specs: Sequence[TableSpec], stage: Callable[[TableSpec], Staged]
+    target: Target,
+    specs: Sequence[TableSpec],
+    stage: Callable[[TableSpec], Staged],
+    after_commit: Callable[[TableSpec], None] = lambda spec: None,
 ) -> None:
     """Refresh tables, given parents first: empty them children first, then fill them.
 
-    The files of all tables are written side by side and committed in order, so a reader never
-    meets a child without its parent. Other tables of the target are left alone.
+    All files are written before anything is emptied, so a load that fails leaves the old target
+    whole. The commits then go in order, so a reader never meets a child without its parent. Other
+    tables of the target are left alone.
     """
+    emptied = [target.table(spec).stage_empty() for spec in reversed(specs)]
+    filled = map_together(target.spark, stage, specs)
     with target.loading():
-        for spec in reversed(specs):
-            target.table(spec).clear()
-        for staged in each_together(target.spark, stage, specs):
+        for staged in emptied:
+            staged.commit()
+        for spec, staged in zip(specs, filled):
             staged.commit()
+            after_commit(spec)

@@ -32,13 +32,15 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name, columns and constraints of a table."""
+    """Name, columns and constraints of a table. ``checks`` pairs names with SQL conditions."""
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     unique: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    checks: tuple[tuple[str, str], ...] = ()
+    indexed: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -65,8 +67,7 @@ class TableSpec:
         """The columns in Spark's DDL notation."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select exactly the declared columns, in order and with their declared types."""
-        return rows.selectExpr(
-            *(f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in self.fields)
-        )
+    def conform(self, rows: DataFrame, *also: str) -> DataFrame:
+        """Select the declared columns, in order and with their types, and ``also`` any others."""
+        typed = (f"CAST(`{field.name}` AS {field.type}) AS `{field.name}`" for field in self.fields)
+        return rows.selectExpr(*typed, *also)

@@ -1,20 +1,24 @@
 from __future__ import annotations
 
+import shutil
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from decantry.operators.joins import BROADCAST_KEYS_SETTING
+from decantry.operators.narrowing import BROADCAST_KEYS_SETTING
 from decantry.operators.skew import HOT_KEY_ROWS_SETTING
+from decantry.plans.migration.runs import migrate_full
 from decantry.session import build_session
 from tests import registers
-from tests.support import write_register
+from tests.support import places, write_register
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
@@ -55,3 +59,17 @@ def miniature(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture(scope="session")
 def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_register(tmp_path_factory.mktemp("odd"), registers.odd_register(seed=1))
+
+
+@pytest.fixture(scope="session")
+def migrated(spark: SparkSession, miniature: str, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder with the ``work`` and the ``target`` of one migration of the miniature."""
+    folder = tmp_path_factory.mktemp("migrated")
+    migrate_full(spark, miniature, **places(folder))
+    return folder
+
+
+@pytest.fixture
+def copied(migrated: Path, tmp_path: Path) -> Path:
+    """A copy of that folder to damage."""
+    return Path(shutil.copytree(migrated, tmp_path / "copy"))

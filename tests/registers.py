@@ -1,4 +1,8 @@
-"""Small registers for the tests. All their content, the damaged text too, is made up for them."""
+"""Small registers for the tests. They describe no real vehicle, person or fine.
+
+The miniature is a fixed sample whose results are worked out by hand. The odd register, with its
+damaged text, is made up at random for the tests.
+"""
 
 from __future__ import annotations
 
@@ -49,6 +53,10 @@ def lookups() -> dict[TableSpec, list]:
     return tables
 
 
+# The figures of the eleven checks after a load of the miniature.
+MINIATURE_FIGURES = [4, 8, 9, 3, 4, 1, 7, 10, 4, 5, 3]
+
+
 def miniature() -> dict[TableSpec, list]:
     """A clean register that is small enough to migrate by hand, both nested and flat."""
     vehicles = [
@@ -188,6 +196,7 @@ class _Dice(random.Random):
         manifests = [None, "", sound[:-1], f"{sound} x", f"[{sound}]", f"{sound},{sound}", "{}"]
         manifests += [sound.replace('"', "'"), '{"files": {}}', '{"files": {"vehicles.csv": "9"}}']
         manifests += ['{"files": {"vehicles.csv": 9.5}}', '{"files": {"vehicles.csv": 9}}']
+        manifests.append(json.dumps({"files": counts | {"vehicles.csv": None}}))
         faults = [{"manifest.json": [manifest]} for manifest in manifests]
         faults += [
             {"manifest.json": []},

@@ -96,3 +96,11 @@ def largest_partition(result: DataFrame) -> int:
     """The most rows that one task produces."""
     rows = result.withColumn("task", F.spark_partition_id()).toArrow()
     return max(Counter(rows["task"].to_pylist()).values())
+
+
+def places(folder: Path) -> dict[str, str]:
+    return {"work_dir": f"{folder}/work", "target_dir": f"{folder}/target"}
+
+
+def figures(report: DataFrame, column: str = "actual") -> list[int]:
+    return [figure for _, figure in rows_of(report, "check_no", column)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from decantry.errors import DataQualityError
-from decantry.operators import joins, rules
+from decantry.operators import joins, narrowing, rules
 from decantry.operators.skew import detect_hot_keys, join_spread
 from tests.support import frame, largest_partition, plan_of, rows_of
 
@@ -39,6 +39,14 @@ def test_only_frequent_keys_are_hot(spark):
     assert not detect_hot_keys(rows, ["id"])
 
 
+def test_a_key_is_hot_by_its_share_of_a_partition_however_many_there_are(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "600")
+    for session, hot in ((spark, 0), (wide, 1_200)):
+        rows = session.range(1_200 * 12_000).selectExpr("id % 1200 AS key")
+        assert len(detect_hot_keys(rows, ["key"]).pieces_by_hash) == hot
+
+
 def test_joins_that_keep_unmatched_partners_cannot_be_spread(spark):
     with pytest.raises(ValueError, match="full"):
         join_spread(spark.range(1), spark.range(1), ["id"], "full")
@@ -93,18 +101,19 @@ def test_matching_and_orphan_rows_split_the_input(any_session):
 
 
 def test_narrowing_drops_rows_only_while_the_keys_are_few(spark, strained):
-    assert rows_of(joins.narrow_to(spark.range(9), spark.range(2), ["id"])) == [(0,), (1,)]
-    assert joins.narrow_to(strained.range(9), strained.range(2), ["id"]).count() == 9
+    assert rows_of(narrowing.narrow_to(spark.range(9), spark.range(2), ["id"])) == [(0,), (1,)]
+    assert narrowing.narrow_to(strained.range(9), strained.range(2), ["id"]).count() == 9
 
 
 def test_null_can_be_a_shared_key_but_copies_share_nothing(spark):
     rows = frame(spark, "id int, key int", [(1, None), (2, None), (3, 7), (3, 7), (4, 8), (5, 8)])
-    assert rows_of(joins.narrow_to_shared(rows, ["key"], "id"), "id") == [(1,), (2,), (4,), (5,)]
+    shared = narrowing.narrow_to_shared(rows, ["key"], "id")
+    assert rows_of(shared, "id") == [(1,), (2,), (4,), (5,)]
 
 
 def test_keys_of_different_types_are_not_compared_by_hash(spark):
     with pytest.raises(TypeError, match="same types"):
-        joins.narrow_to(spark.range(9), frame(spark, "id int", [(1,)]), ["id"])
+        narrowing.narrow_to(spark.range(9), frame(spark, "id int", [(1,)]), ["id"])
 
 
 def test_fetch_names_the_keys_not_found(spark):
@@ -138,6 +147,22 @@ def test_the_second_matcher_finds_the_same_texts(strained, rule_table):
     assert rows_of(matching) == sorted((text,) for text, rule in WINNERS.items() if rule)
 
 
+def test_every_hit_is_listed(strained, rule_table):
+    texts = frame(strained, "text string", [("ABCDEZ",), ("ABCDEFZ",), ("B",)])
+    hits = rules.rule_hits(texts, rule_table, "text", "pattern")
+    expected = [("ABCDEFZ", n) for n in (1, 3, 5)] + [("ABCDEZ", n) for n in (1, 2, 3, 5)]
+    assert rows_of(hits, "text", "rule") == expected
+
+
+def test_thousands_of_rules_that_start_with_a_wildcard_meet_only_their_own_texts(spark):
+    shapes = "array('_%04d__', '__%04d_', '_%%%04d')"
+    many = spark.range(5_000).selectExpr("id AS rule", f"printf({shapes}[id % 3], id) AS pattern")
+    texts = spark.range(3_000).selectExpr("printf('x%04dyz', id) AS text")
+    assert rules.candidate_rules(texts, many, "text", "pattern").count() == 1_000
+    matched = rules.match_rules(texts, many, "text", "pattern", ["rule"], ["rule"])
+    assert rows_of(matched) == [(f"x{n:04d}yz", None if n % 3 else n) for n in range(3_000)]
+
+
 def test_without_rules_all_rows_stay_unmatched(spark):
     none, texts = frame(spark, "rule int, pattern string", []), frame(spark, "text string", ["a"])
     assert rows_of(rules.match_rules(texts, none, "text", "pattern", ["rule"], ["rule"])) == [

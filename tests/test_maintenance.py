@@ -120,7 +120,10 @@ def test_relinking_moves_fines_out_of_and_into_quarantine(spark, miniature, tmp_
         (307, "RESOLVED"),
     ]
     assert relink_fines(spark, miniature, target_dir=folder).isEmpty()
-    unresolved = read_table(spark, folder, "traffic_fine").where("vin IS NULL")
+    fines = read_table(spark, folder, "traffic_fine")
+    keys = {1: None, 2: 1, 3: 4, 4: None, 5: 3, 6: 4, 7: 5}
+    assert dict(rows_of(fines, "fine_id", "vehicle_id")) == keys
+    unresolved = fines.where("vin IS NULL")
     rejects = read_table(spark, folder, "migration_reject")
     assert rows_of(unresolved, "source_isn") == rows_of(rejects, "source_isn") == [(301,), (304,)]
 

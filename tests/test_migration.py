@@ -28,42 +28,28 @@ from decantry.plans.load.keys import assign_surrogate_keys
 from decantry.plans.maintenance.corrections import apply_corrections
 from decantry.plans.migration.catch_up import catch_up_target
 from decantry.plans.migration.restart import load_until, reload_after_stop
-from decantry.plans.migration.runs import load_database_target, migrate_full, migrate_skip_extract
+from decantry.plans.migration.runs import migrate_full, migrate_skip_extract
 from decantry.plans.register import Register
 from decantry.plans.reports.rejects import reject_summary
 from decantry.plans.validation.target import check_target_constraints
-from decantry.sources.database import open_database
 from decantry.sources.tables import read_table
 from decantry.sources.target import Target
 from tests import registers
-from tests.support import assert_same_table, frame, rows_of, run_sql, stated, write_register
+from tests.registers import MINIATURE_FIGURES
+from tests.support import (
+    assert_same_table,
+    figures,
+    frame,
+    places,
+    rows_of,
+    run_sql,
+    stated,
+    write_register,
+)
 
-MINIATURE_FIGURES = [4, 8, 9, 3, 4, 1, 7, 10, 4, 5, 3]
 REPORTS = {name: job for name, job in all_jobs().items() if ".reports." in job.__module__}
 
 
-@pytest.fixture(scope="module")
-def migrated(spark, miniature, tmp_path_factory) -> Path:
-    """A folder with the ``work`` and the ``target`` of one migration of the miniature."""
-    folder = tmp_path_factory.mktemp("migrated")
-    migrate_full(spark, miniature, **places(folder))
-    return folder
-
-
-@pytest.fixture
-def copied(migrated, tmp_path) -> Path:
-    """A copy to damage."""
-    return Path(shutil.copytree(migrated, tmp_path / "copy"))
-
-
-def places(folder: Path) -> dict[str, str]:
-    return {"work_dir": f"{folder}/work", "target_dir": f"{folder}/target"}
-
-
-def figures(report, column: str = "actual") -> list[int]:
-    return [figure for _, figure in rows_of(report, "check_no", column)]
-
-
 def figures_by_sql(odd: str, folder: Path, tables: dict) -> list[int]:
     """The eleven figures of the odd register with some of its tables replaced."""
     changed = write_register(Path(shutil.copytree(odd, folder / "changed")), tables)
@@ -104,19 +90,19 @@ def test_the_miniature_loads_as_worked_out_by_hand(spark, migrated):
         (307, "fine F000000307 on plate FGN00001"),
     ]
     report = read_table(spark, f"{migrated}/work", "reconciliation")
-    assert figures(report) == MINIATURE_FIGURES
+    assert figures(report) == [*MINIATURE_FIGURES, 13, 6, 9, 5, 8, 9, 7, 10, 4]
     assert set(rows_of(report, "verdict")) == {("VERIFIED: 11/11",)}
 
 
 def test_a_rerun_from_the_files_replaces_the_target(spark, miniature, copied):
-    options = {"skip_extract": True, "split_files": True, "strict": True, "plate_limit": 4}
+    options = {"skip_extract": True, "strict": True, "plate_limit": 4}
     report = migrate_full(spark, miniature, **places(copied), **options)
     assert figures(report) == [4, 9, 9, 3, 4, 1, 7, 10, 4, 6, 1]
-    assert [path.name for path in (copied / "work/extract").iterdir()] == ["000000001"]
+    assert not (copied / "work/superseded").exists()
 
 
 def test_a_file_that_lost_a_record_stops_the_run_before_the_target(spark, miniature, copied):
-    (piece,) = copied.glob("work/extract/*/traffic_fine_offences.csv/part-*")
+    (piece,) = copied.glob("work/extract/traffic_fine_offences.csv/part-*")
     piece.write_text("".join(piece.read_text().splitlines(keepends=True)[:-1]))
     before = set((copied / "target").rglob("*"))
     with pytest.raises(ExtractError, match="holds 9 records, not 10"):
@@ -174,15 +160,6 @@ def test_a_lost_surplus_reject_fails_two_checks_and_the_report_stays(spark, mini
     assert set((copied / "target").rglob("*")) == before
 
 
-def test_a_database_is_loaded_and_audited_like_any_target(spark, miniature):
-    with open_database(spark) as database:
-        load_database_target(spark, miniature, url=database.url)
-        assert figures(reconcile_migration(spark, miniature, url=database.url)) == MINIATURE_FIGURES
-        database.execute("DELETE FROM traffic_fine_payment WHERE seq_no = 2")
-        with pytest.raises(ReconciliationError, match="payments: expected 4, found 3"):
-            reconcile_migration(spark, miniature, url=database.url)
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_read_a_loaded_target_as_they_read_its_extract(spark, miniature, migrated, name):
     assert_same_table(REPORTS[name](spark, f"{migrated}/target"), stated(REPORTS[name], miniature))
@@ -212,7 +189,7 @@ def test_loads_of_single_tables_share_the_reject_table(spark, miniature, tmp_pat
     for job in (jobs.load_vehicle_plate, jobs.load_traffic_fine, jobs.load_vehicle_plate):
         job(spark, miniature, target_dir=str(tmp_path))
     rejects = read_table(spark, str(tmp_path), "migration_reject")
-    assert rows_of(rejects, "reject_id", "source_isn") == [(1, 306), (2, 307), (3, 209)]
+    assert rows_of(rejects, "reject_id", "source_isn") == [(1, 209), (2, 306), (3, 307)]
 
 
 def test_later_loads_take_their_keys_from_the_key_map(spark, miniature, tmp_path):
@@ -320,6 +297,7 @@ def test_each_kind_of_constraint_notices_a_damaged_target(spark, miniature, copi
         ("vehicle_plate", "plate places", 1),
         ("vehicle_plate", "primary key", 1),
         ("vehicle_plate", "required columns", 1),
+        ("vehicle_plate", "right parent", 1),
         ("vehicle_plate", "unique source_isn", 1),
     ]
 
@@ -346,7 +324,7 @@ def test_every_value_of_an_odd_load_traces_back_to_its_source(spark, odd):
 
 
 def test_an_edited_value_shows_although_all_counts_agree(spark, miniature, copied):
-    (piece,) = copied.glob("work/extract/*/vehicles.csv/part-*")
+    (piece,) = copied.glob("work/extract/vehicles.csv/part-*")
     piece.write_text(piece.read_text().replace("BLUE", "PINK"))
     compared = verify_extract(spark, miniature, work_dir=f"{copied}/work")
     assert rows_of(compared.where("NOT same")) == [("vehicles.csv", 9, 9, False)]

@@ -10,13 +10,17 @@ from decantry.catalog import all_jobs
 from decantry.operators.copies import drop_copies
 from decantry.plans.extract.files import file_records
 from decantry.plans.load.fines import build_fine_offence
+from decantry.plans.load.loader import load_target
 from decantry.plans.load.vehicles import build_vehicle
 from decantry.plans.register import Register
 from decantry.plans.schemas import CODE_LOOKUP, FLAT_OFFENCES, FLAT_TABLES
+from decantry.sources.target import Target
 from decantry.streaming.running import replay, start_query
+from tests.event_log import logged_events, rows_scanned
 from tests.support import plan_of, write_register
 
 JOBS = all_jobs()
+VOLVO = "VOLZZ1JZW00000203"
 # These jobs write nothing, so the plan that they return holds their work.
 READING_JOBS = [
     "check_occurrence_gaps",
@@ -72,6 +76,27 @@ def test_a_report_reads_only_its_columns(spark, miniature):
     assert scans == ["struct<isn:bigint,vin:string,fuel_desc:string>"]
 
 
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [("payment_history", {"fine_no": "F000000303"}), ("fines_for_vehicle", {"vin": VOLVO})],
+)
+def test_asking_for_one_fine_or_vehicle_filters_every_scan(spark, miniature, name, options):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(JOBS[name](session, miniature, **options))
+    pushed = re.findall("PushedFilters: (.*), ReadSchema", plan)
+    assert len(pushed) == 2 and all(re.search("303|203", filters) for filters in pushed)
+
+
+def test_a_load_scans_no_input_more_than_twice(strained, odd, tmp_path):
+    with logged_events(strained, tmp_path / "events") as events:
+        load_target(Register(strained, odd), Target(strained, f"{tmp_path}/target"))
+    scanned = rows_scanned(events)
+    for spec in FLAT_TABLES:
+        size = Register(strained, odd).stored(spec).count()
+        assert size <= scanned[f"{spec.name}.parquet"] <= 2 * size
+
+
 def test_copies_in_a_stream_are_thinned_before_they_reach_the_state(spark, tmp_path):
     folder = write_register(tmp_path, {FLAT_OFFENCES: [(1, 1, "A")] * 3000 + [(1, 2, None)]})
     stream, arrived = replay(Register(spark, folder), FLAT_OFFENCES, folder, batches=3), []

@@ -4,16 +4,16 @@ import csv
 import json
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from decantry.errors import ExtractError
 from decantry.plans.schemas import SOURCE_VEHICLES
+from decantry.sources.buckets import BucketedTable
 from decantry.sources.csv_files import read_contract_csv, write_contract_csv
-from decantry.sources.database import SETTINGS_PREFIX, create_table_statement, open_database
 from decantry.sources.manifest import read_manifest, write_manifest
 from decantry.sources.records import scan_records
 from decantry.sources.tables import Table
@@ -64,13 +64,22 @@ def test_files_with_windows_line_ends_are_read(spark, tmp_path, line_breaks):
 
 
 # These files are broken on purpose.
-@pytest.mark.parametrize("content", ["note,id\n1,2\n", "id,note\none,a\n", "id,note\n1,a,b\n"])
+@pytest.mark.parametrize("content", ["note,id\n1,2\n", "id,note\n1,a,b\n"])
 def test_a_file_that_breaks_its_schema_fails_the_read(spark, tmp_path, content):
     (tmp_path / "notes.csv").write_text(content)
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         read_contract_csv(spark, str(tmp_path), PARENT).collect()
 
 
+@pytest.mark.parametrize("record", ["one,,", '1,,"25,50"', "1,,25.005", "1,,1e3", "+1,,"])
+def test_a_number_is_read_exactly_or_not_at_all(spark, tmp_path, record):
+    (tmp_path / "sound.csv").write_text("id,parent_id,amount\n 1 , , 25.5\n")
+    (tmp_path / "broken.csv").write_text(f"id,parent_id,amount\n{record}\n")
+    assert rows_of(read_contract_csv(spark, f"{tmp_path}/sound.csv", CHILD)) == [(1, None, 25.5)]
+    with pytest.raises(SparkRuntimeException, match="is no (bigint|decimal)"):
+        read_contract_csv(spark, f"{tmp_path}/broken.csv", CHILD).collect()
+
+
 def test_a_manifest_reads_back_and_is_required(spark, tmp_path):
     with pytest.raises(ExtractError, match="missing"):
         read_manifest(spark, str(tmp_path))
@@ -103,50 +112,25 @@ def test_failed_and_uncommitted_writes_leave_the_old_content(spark, tmp_path):
     assert rows_of(table.read()) == [(0,)]
 
 
-def test_a_reload_that_fails_leaves_parents_without_children_and_no_mark(spark, tmp_path):
-    target = Target(spark, str(tmp_path))
+def test_a_reload_empties_nothing_until_all_is_written(spark, tmp_path):
+    target, tables = Target(spark, str(tmp_path)), [PARENT, CHILD]
 
     def stage(spec):
         return target.stage(spec, frame(spark, spec.schema, [(1,)]))
 
-    reload_tables(target, [PARENT, CHILD], stage)
-    assert target.is_complete()
+    def state():
+        return target.is_complete(), target.read(PARENT).count(), target.read(CHILD).count()
+
+    reload_tables(target, tables, stage)
     with pytest.raises(ZeroDivisionError):
-        reload_tables(target, [PARENT, CHILD], lambda spec: 1 / 0 if spec == CHILD else stage(spec))
-    assert not target.is_complete()
-    assert (target.read(PARENT).count(), target.read(CHILD).count()) == (1, 0)
-
-
-def test_a_database_is_refreshed_with_its_keys_enforced(spark):
-    parents = frame(spark, PARENT.schema, [(1, "x" * 40_000), (2, None)])
-    children = frame(spark, CHILD.schema, [(1, 2, Decimal("-0.50")), (2, None, None)])
-    with open_database(spark) as database:
-        for _ in range(2):
-            database.reload({PARENT: parents, CHILD: children})
-        assert rows_of(database.read(PARENT)) == rows_of(parents)
-        assert rows_of(database.read(CHILD)) == rows_of(children)
-        with pytest.raises(Py4JJavaError, match="foreign key"):
-            database.reload({PARENT: parents.where("id = 1"), CHILD: children})
-    assert not Path("derby.log").exists()
-
-
-def test_an_existing_table_keeps_its_definition(spark):
-    with open_database(spark) as database:
-        database.execute("CREATE TABLE parent (id BIGINT CHECK (id > 0), note CLOB)")
-        with pytest.raises(Py4JJavaError, match="check constraint"):
-            database.reload({PARENT: frame(spark, PARENT.schema, [(0, "a")])})
-
-
-def test_the_connection_may_come_from_the_session(spark):
-    session = spark.newSession()
-    # The address and the user are made up, and nothing connects to them.
-    settings = {"url": "jdbc:postgresql://db.invalid/x", "user": "clerk", "connections": "3"}
-    settings["types"] = '{"bigint": "INT8"}'
-    for name, value in settings.items():
-        session.conf.set(SETTINGS_PREFIX + name, value)
-    with open_database(session) as database:
-        assert (database.url, database.properties) == (settings["url"], {"user": "clerk"})
-        assert database.connections == 3
-        assert create_table_statement(PARENT, database.column_types(), []) == (
-            "CREATE TABLE parent (id INT8 NOT NULL, note TEXT, PRIMARY KEY (id))"
-        )
+        reload_tables(target, tables, lambda spec: 1 / 0 if spec == CHILD else stage(spec))
+    assert state() == (True, 1, 1)
+    with pytest.raises(ZeroDivisionError):
+        reload_tables(target, tables, stage, after_commit=lambda spec: 1 / 0)
+    assert state() == (False, 1, 0)
+
+
+def test_a_lookup_in_buckets_opens_only_those_of_its_keys(strained):
+    table = BucketedTable.write(strained.range(1_000), "id", bucket_rows=100)
+    found = rows_of(table.narrowed_to(strained.range(7, 8)))
+    assert (7,) in found and len(found) < 200
