@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decantry.llm.arrays import list_array, offsets_of, owners_of, ranges_of, sizes_of
-from decantry.llm.batches import map_groups, piecewise_udf, whole
+from decantry.llm.arrays import sizes_of
+from decantry.llm.batches import map_groups, whole
+from decantry.llm.cells import CellIndex, unit_rows
 from decantry.llm.grouping import (
     content_key,
     into_tiles,
@@ -31,18 +32,14 @@ _USABLE = """
     label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))
 """
-_ITERATIONS = 10
-_SAMPLE_ROWS_PER_CELL = 8
-_PRODUCTS_AT_ONCE = 1 << 22
+_NO_CELL = np.iinfo(np.int64).max
 
 
 def find_duplicate_embeddings(
     vectors: DataFrame,
     threshold: float = 0.93,
-    cell_rows: int = 256,
-    probes: int = 4,
+    index: CellIndex = CellIndex(),
     block_rows: int = 1_024,
-    sample_values: int = 1 << 23,
 ) -> DataFrame:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
@@ -50,10 +47,7 @@ def find_duplicate_embeddings(
     double precision at least ``threshold``. A null label, and a vector that is null, empty, zero or
     has a null or non-finite component, link with nothing. Repeated rows link with each other.
     ``component_id`` is the least id that links lead to, and ``kept`` says that it is the row's own.
-
-    The centroids are fitted on a sample of at most ``sample_values`` numbers, and are so many that
-    about ``cell_rows`` vectors of the largest label are nearest to each. Every vector is indexed,
-    in ``probes`` cells. A cell of any size is compared in full, ``block_rows`` at a time.
+    A cell of any size is compared in full, ``block_rows`` vectors at a time.
     """
     with Scratch(vectors.sparkSession) as scratch:
         keyed = vectors.select(
@@ -65,10 +59,7 @@ def find_duplicate_embeddings(
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        centroids = _fit_to_sample(nodes, cell_rows, sample_values)
-        shared = vectors.sparkSession.sparkContext.broadcast(centroids)
-        cells = piecewise_udf(lambda some: _cells_of(some, shared.value, probes), "array<int>")
-        indexed = scratch.store(nodes.drop("key", "first_id").withColumn("cells", cells("vector")))
+        indexed = index.assign(nodes, scratch).select("node", "label", "vector", "copies", "cells")
         found = scratch.store(_compare_within_cells(indexed, threshold, block_rows))
 
         groups = connected_components(found.select("node", "root"))
@@ -87,69 +78,9 @@ def find_duplicate_embeddings(
         )
 
 
-def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
-    """Unit centroids of unit points in random order. An empty cell keeps its centroid."""
-    centroids = points[:count].copy()
-    for _ in range(_ITERATIONS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(points, centroids, 1)[:, 0], points)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, norms, out=centroids, where=norms > 0)
-    return centroids
-
-
-def _fit_to_sample(nodes: DataFrame, cell_rows: int, sample_values: int) -> np.ndarray:
-    kinds = nodes.groupBy("label", F.size("vector").alias("width")).count()
-    largest = kinds.orderBy(F.desc("count"), "width").first()
-    if largest is None:
-        return np.ones((1, 1), np.float32)
-    width = largest["width"]
-    sample = (
-        nodes.where(F.size("vector") == width)
-        .orderBy("key")
-        .limit(max(sample_values // width, 1))
-        .select("vector")
-        .toArrow()
-    )
-    points = _unit_rows(sample["vector"].combine_chunks(), width).astype(np.float32)
-    cells = min(largest["count"] // cell_rows, len(points) // _SAMPLE_ROWS_PER_CELL)
-    return spherical_kmeans(points, max(cells, 1))
-
-
-def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors scaled to length 1, as a matrix; those of another width are cut or padded."""
-    values, sizes = vectors.flatten().to_numpy(), sizes_of(vectors)
-    offsets = offsets_of(sizes)
-    row, column = owners_of(offsets), ranges_of(np.zeros_like(sizes), sizes)
-    # Scaling by the largest component first keeps the squares of extreme values in range.
-    values = values / np.maximum.reduceat(np.abs(values), offsets[:-1])[row]
-    values /= np.sqrt(np.add.reduceat(values * values, offsets[:-1]))[row]
-    matrix, inside = np.zeros((len(sizes), width)), column < width
-    matrix[row[inside], column[inside]] = values[inside]
-    return matrix
-
-
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    step = max(_PRODUCTS_AT_ONCE // len(centroids), 1)
-    nearest = np.empty((len(points), min(count, len(centroids))), np.int32)
-    for start in range(0, len(points), step):
-        cosines = points[start : start + step] @ centroids.T
-        for best in nearest[start : start + step].T:
-            best[:] = cosines.argmax(axis=1)
-            cosines[np.arange(len(best)), best] = -np.inf
-    return nearest
-
-
-def _cells_of(vectors: pa.Array, centroids: np.ndarray, probes: int) -> pa.Array:
-    points = _unit_rows(vectors, centroids.shape[1]).astype(np.float32)
-    cells = _nearest(points, centroids, probes)
-    return list_array(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
-
-
 def _compare_within_cells(indexed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Per tile and linked ``node``: the rows that it ``links`` to there, and its ``root``."""
-    cell = ["label", "width", "cell"]
-    members = indexed.select("*", F.size("vector").alias("width"), F.explode("cells").alias("cell"))
+    cell, members = ["label", "cell"], indexed.withColumn("cell", F.explode("cells"))
     sizes = members.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     blocks = F.col("blocks").cast("int")
     sized = join_spread(members, sizes, cell, row_id=["node"])
@@ -160,17 +91,20 @@ def _compare_within_cells(indexed: DataFrame, threshold: float, block_rows: int)
 
 def _link_tile(parts: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     tile = whole(parts)
-    points = _unit_rows(tile["vector"], tile["width"][0].as_py())
+    points = unit_rows(tile["vector"])
     rows, columns, wanted = sides_of(tile)
     left, right = np.nonzero(wanted & (points[rows] @ points[columns].T >= threshold))
     left, right = rows[left], columns[right]
 
     # A pair that shares several cells counts in the lowest of them only.
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T
-    for lower in np.where(cells < tile["cell"][0].as_py(), cells, -1):
-        for other in cells:
-            apart = lower[left] != other[right]
-            left, right = left[apart], right[apart]
+    counts = sizes_of(tile["cells"])
+    cells = np.full((len(tile), counts.max()), _NO_CELL)
+    cells[np.arange(counts.max()) < counts[:, None]] = tile["cells"].flatten().to_numpy()
+    for own in cells.T:
+        is_lower = own < tile["cell"][0].as_py()
+        for other in cells.T:
+            elsewhere = is_lower[left] & (own[left] == other[right])
+            left, right = left[~elsewhere], right[~elsewhere]
 
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(tile), np.int64)

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from decantry.llm.embedding_duplicates import find_duplicate_embeddings, spherical_kmeans
+from decantry.llm.cells import CellIndex, spherical_kmeans
+from decantry.llm.embedding_duplicates import find_duplicate_embeddings
 from decantry.llm.queries import group_embeddings
 from tests.llm.corpora import given_rows, lowest_reachable, with_clashes
 from tests.support import data_folder, frame, rows_of
@@ -40,17 +42,18 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(any_session):
     points = np.concatenate([loners, crowd, near, too_far, 3 * loners[:30], *[loners[:10]] * 4])
     labels = np.arange(len(points)) % 2
     vectors = table(any_session, points, labels)
-    result = find_duplicate_embeddings(vectors, cell_rows=20, block_rows=25)
+    result = find_duplicate_embeddings(vectors, index=CellIndex(cell_rows=20), block_rows=25)
     assert rows_of(result) == plain_groups(points, labels)
 
 
-def test_pairs_at_the_threshold_are_found_among_many_cells(spark):
+@pytest.mark.parametrize("fan_out, recall", [(512, 0.97), (20, 0.95)], ids=["flat", "two levels"])
+def test_pairs_at_the_threshold_are_found_among_many_cells(spark, fan_out, recall):
     chance = np.random.default_rng(2)
     loners = unit(chance.normal(size=(3_000, 64)))
     points = np.concatenate([loners, at_cosine(chance, loners, 0.9301)])
     vectors = table(spark, points, [0] * len(points))
-    result = find_duplicate_embeddings(vectors, cell_rows=16, sample_values=64 * 2_000)
-    assert result.where("n_links = 1").count() >= 0.97 * len(points)
+    result = find_duplicate_embeddings(vectors, index=CellIndex(cell_rows=16, fan_out=fan_out))
+    assert result.where("n_links = 1").count() >= recall * len(points)
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
