@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from decantry.functions.text import character_ngrams
 from decantry.operators.aggregates import summarize
+from decantry.session import output_folder
 
 # Every piece of text is hashed to one of so many weights per class, so no vocabulary is kept.
 FEATURES = 1 << 14
@@ -47,7 +48,13 @@ def train_text_classifier(
         IndexToString(inputCol="_predicted_class", outputCol="_predicted", labels=classes),
     ]
     place = F.array_position(F.lit(classes), F.col(label)) - 1
-    return Pipeline(stages=stages).fit(_with_pieces(labelled, text).withColumn("_class", place))
+    examples = _with_pieces(labelled, text).withColumn("_class", place)
+    hashing, regression, naming = Pipeline(stages=stages).fit(examples).stages
+    # A freshly fitted model of two classes holds on to the session, which tasks cannot always be
+    # sent. One that is read back does not.
+    folder = output_folder(examples.sparkSession)
+    regression.save(folder)
+    return PipelineModel([hashing, LogisticRegressionModel.load(folder), naming])
 
 
 def classify_spelling(
