@@ -33,8 +33,10 @@ def statement_for(job: Job) -> str | None:
 
     It lies beside the job's code under the job's name. Estimates and learned results have none.
     """
-    source = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return with_common_tables(source.read_text(encoding="utf-8")) if source.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    if not package or not (source := resources.files(package) / f"{job.__name__}.sql").is_file():
+        return None
+    return with_common_tables(source.read_text(encoding="utf-8"))
 
 
 def with_common_tables(select: str) -> str:
