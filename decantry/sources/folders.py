@@ -52,12 +52,12 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} cannot be moved to {new_path}")
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small UTF-8 file. It is an error if the file is already there."""
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a small file, text as UTF-8. It is an error if the file is already there."""
     file_system, location = _open(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
