@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,13 @@ from decantry.llm.arrays import (
     sizes_of,
     slices_of,
 )
-from decantry.llm.batches import PIECE_SIZE, piecewise_udf, with_fields
+from decantry.llm.batches import (
+    BATCH_BYTES,
+    PIECE_SIZE,
+    piecewise_udf,
+    use_small_batches,
+    with_fields,
+)
 from decantry.llm.words import is_space, text_or_empty
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -42,42 +49,57 @@ CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.it
 # The first bytes of all characters that Unicode or any regex dialect counts as white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_DICTIONARY_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
 
 
-def build_tokenizer(ranks_path: str) -> Tokenizer:
-    """The tokenizer for a rank file, whose lines hold a token in base 64 and its rank.
-
-    A rank file lists no merges: any two tokens merge if together they make a token, lowest rank
-    first. Texts are split by the GPT-2 pattern, and there are no special tokens.
-    """
-    lines = map(bytes.split, filter(bytes.strip, Path(ranks_path).read_bytes().splitlines()))
-    ranks = {
-        base64.b64decode(token).decode("latin-1").translate(BYTE_TO_CHARACTER): int(rank)
-        for token, rank in lines
-    }
-    merges = [
-        (token[:cut], token[cut:])
-        for token in sorted(ranks, key=ranks.get)
-        for cut in range(1, len(token))
-        if token[:cut] in ranks and token[cut:] in ranks
-    ]
-    tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    return tokenizer
+class _Vocabulary:
+    """The tokens of a rank file, in printable characters. Each worker builds the rest itself."""
+
+    def __init__(self, ranks_path: str) -> None:
+        lines = map(bytes.split, filter(bytes.strip, Path(ranks_path).read_bytes().splitlines()))
+        self._ranks = {
+            base64.b64decode(token).decode("latin-1").translate(BYTE_TO_CHARACTER): int(rank)
+            for token, rank in lines
+        }
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Any two tokens merge if together they make a token, the one of lowest rank first."""
+        merges = [
+            (token[:cut], token[cut:])
+            for token in sorted(self._ranks, key=self._ranks.get)
+            for cut in range(1, len(token))
+            if token[:cut] in self._ranks and token[cut:] in self._ranks
+        ]
+        tokenizer = Tokenizer(models.BPE(self._ranks, merges, ignore_merges=True))
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        return tokenizer
+
+    @cached_property
+    def tokens(self) -> pa.Array:
+        """The bytes of every id, by the reversed byte table, and a last entry for unknown ids."""
+        tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(self._ranks.values()) + 2)
+        for token, rank in self._ranks.items():
+            tokens[rank] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")
+        return pa.array(tokens, pa.binary())
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return sizes_of(self.tokens)
 
 
 class ByteBPE:
     """A vocabulary, read where the application runs and broadcast to the executors.
 
-    ``ranks_path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``.
+    Each line of ``ranks_path`` holds a token in base 64 and its rank. It defaults to
+    ``byte_bpe_50k.tiktoken`` in the folder ``$TOKENIZER_DIR``. Texts are split by the GPT-2
+    pattern, and there are no special tokens.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str | None = None) -> None:
-        tokenizer = build_tokenizer(ranks_path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_RANKS}")
-        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self._tokens = spark.sparkContext.broadcast(_bytes_by_id(tokenizer))
+        use_small_batches(spark)
+        vocabulary = _Vocabulary(ranks_path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_RANKS}")
+        self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def encode(self, docs: DataFrame, offsets: bool = True) -> DataFrame:
         """Add the ``ids`` of each whole text, and with ``offsets`` their ``starts`` and ``ends``.
@@ -85,14 +107,16 @@ class ByteBPE:
         Offsets count code points, ends exclusive; tokens that split a character each cover all of
         it. Null and empty texts give empty lists.
         """
-        tokenizer, tokens = self._tokenizer, self._tokens
+        shared = self._vocabulary
         names = ["ids", "starts", "ends"] if offsets else ["ids"]
 
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token_sizes = sizes_of(tokens.value)
+            # Spark gives a task one core, so the library must not start threads of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            token_sizes = shared.value.sizes
             for batch in batches:
-                for part in slices_of(sizes_of(batch), _DICTIONARY_BYTES):
-                    for texts, ids, bounds in _encode(tokenizer.value, batch[part]):
+                for part in slices_of(sizes_of(batch), BATCH_BYTES):
+                    for texts, ids, bounds in _encode(shared.value, batch[part]):
                         spans = _character_spans(texts, token_sizes[ids], bounds) if offsets else ()
                         lists = [list_array(values, bounds) for values in (ids, *spans)]
                         yield pa.StructArray.from_arrays(lists, names)
@@ -102,14 +126,12 @@ class ByteBPE:
 
     def decode_bytes(self, ids: ColumnOrName) -> Column:
         """The bytes of a list of ids. A null list is empty; a null or unknown id gives U+FFFD."""
-        tokens = self._tokens
+        shared = self._vocabulary
 
         def decode_lists(lists: pa.Array) -> pa.Array:
-            unknown = len(tokens.value) - 1
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            data, offsets = bytes_of(
-                tokens.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-            )
+            tokens, flat = shared.value.tokens, lists.flatten().fill_null(-1).to_numpy()
+            known = (flat >= 0) & (flat < len(tokens))
+            data, offsets = bytes_of(tokens.take(np.where(known, flat, len(tokens) - 1)))
             return binary_array(data, offsets[offsets_of(sizes_of(lists))])
 
         return piecewise_udf(decode_lists, "binary")(ids)
@@ -123,22 +145,13 @@ class ByteBPE:
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
 
-def _bytes_by_id(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of every id, by the reversed byte table, and one more entry for unknown ids."""
-    vocabulary = tokenizer.get_vocab()
-    tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(vocabulary.values()) + 2)
-    for token, token_id in vocabulary.items():
-        tokens[token_id] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")
-    return pa.array(tokens, pa.binary())
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple]:
+def _encode(vocabulary: _Vocabulary, texts: pa.Array) -> Iterator[tuple]:
     """Pieces of the texts, each with its ids end to end and the offsets that part them."""
     data, offsets = bytes_of(texts)
     cuts = _word_cuts(data, offsets)
     words = pc.dictionary_encode(binary_array(data, cuts))
     first_words = np.searchsorted(cuts, offsets)
-    word_ids, word_offsets = _encode_words(tokenizer, words.dictionary.cast(pa.string()))
+    word_ids, word_offsets = _encode_words(vocabulary, words.dictionary.cast(pa.string()))
     word_sizes, occurrences = np.diff(word_offsets), words.indices.to_numpy()
     for piece in slices_of(np.diff(offsets), PIECE_SIZE):
         firsts = first_words[piece.start : piece.stop + 1]
@@ -159,14 +172,15 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+def _encode_words(vocabulary: _Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words end to end, and the offsets that part them."""
+    parts = [np.empty(0, np.int32)]
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        sizes.append(np.bincount(encoding.word_ids, minlength=len(some)))
-    return np.concatenate(ids), offsets_of(np.concatenate(sizes))
+        (encoding,) = vocabulary.tokenizer.encode_batch_fast([some], is_pretokenized=True)
+        parts.append(np.array(encoding.ids, np.int32))
+    ids = np.concatenate(parts)
+    return ids, np.searchsorted(offsets_of(vocabulary.sizes[ids]), offsets_of(sizes_of(words)))
 
 
 def _character_spans(texts: pa.Array, sizes: np.ndarray, bounds: np.ndarray) -> tuple:
