@@ -164,10 +164,11 @@ def _encode(vocabulary: _Vocabulary, texts: pa.Array) -> Iterator[tuple]:
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places at which the split pattern always starts a match, whatever stands around them.
 
-    These are the ends of texts, and the last character of white space before something else.
+    These are the ends of texts, and the last white space before something else in a text.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: max(len(data) - 1, 0)] = is_space(data[:-1]) & ~_MAY_START_SPACE[data[1:]]
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
