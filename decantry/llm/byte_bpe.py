@@ -29,14 +29,9 @@ from decantry.llm.arrays import (
     sizes_of,
     slices_of,
 )
-from decantry.llm.batches import (
-    BATCH_BYTES,
-    PIECE_SIZE,
-    piecewise_udf,
-    use_small_batches,
-    with_fields,
-)
+from decantry.llm.batches import PIECE_SIZE, piecewise_udf, with_fields
 from decantry.llm.words import is_space, text_or_empty
+from decantry.llm.workers import BATCH_BYTES, prepare_workers
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -97,7 +92,7 @@ class ByteBPE:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str | None = None) -> None:
-        use_small_batches(spark)
+        prepare_workers(spark)
         vocabulary = _Vocabulary(ranks_path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_RANKS}")
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 

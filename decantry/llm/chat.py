@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from decantry.llm.batches import map_groups
 from decantry.llm.words import text_or_empty
+from decantry.llm.workers import prepare_workers
 
 # The control strings around the text of each role.
 FRAMES = {
@@ -76,6 +77,7 @@ def format_conversations(
     A null role or text is empty, null turn numbers come last, and ties go by role and then text.
     Repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation.
     """
+    prepare_workers(turns.sparkSession)
     rows = turns.select(
         "conv_id",
         F.coalesce(F.expr(f"turn div {section_turns:d}"), F.lit(_LAST_SECTION)).alias("section"),
@@ -113,6 +115,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     ``loss_sha256`` the unescaped text under the loss mask. A digest has to take its input in order,
     so the pieces of a conversation pass through one task, but only one at a time.
     """
+    prepare_workers(formatted.sparkSession)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         all_turns, all_loss = hashlib.sha256(), hashlib.sha256()

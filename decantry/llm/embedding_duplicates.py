@@ -25,6 +25,7 @@ from decantry.llm.grouping import (
     spanning_roots,
 )
 from decantry.llm.scratch import Scratch
+from decantry.llm.workers import prepare_workers
 from decantry.operators.components import connected_components
 from decantry.operators.skew import join_spread
 
@@ -49,6 +50,7 @@ def find_duplicate_embeddings(
     ``component_id`` is the least id that links lead to, and ``kept`` says that it is the row's own.
     A cell of any size is compared in full, ``block_rows`` vectors at a time.
     """
+    prepare_workers(vectors.sparkSession)
     with Scratch(vectors.sparkSession) as scratch:
         keyed = vectors.select(
             "vec_id", "label", F.col("embedding").cast("array<double>").alias("vector")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from decantry.functions import ColumnOrName
 from decantry.llm.arrays import bytes_of, hash_spans, offsets_of, owners_of, run_starts
 from decantry.llm.batches import piecewise_udf
+from decantry.llm.workers import prepare_workers
 
 SIGNATURE_SIZE = 128
 
@@ -46,6 +47,7 @@ def phrase_fingerprint(text: ColumnOrName, size: int = SIGNATURE_SIZE) -> Column
 
 def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     """Add the ``fingerprint`` of each text. Equal texts get equal ones; null counts as empty."""
+    prepare_workers(docs.sparkSession)
     return docs.withColumn("fingerprint", phrase_fingerprint("text", size))
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decantry.llm.arrays import list_array, offsets_of, owners_of
-from decantry.llm.batches import pieces_of, use_small_batches
+from decantry.llm.batches import pieces_of
 from decantry.llm.katz.estimates import START
 from decantry.llm.katz.parcels import pack_numbers, unpack_numbers
 from decantry.llm.words import hash_words
+from decantry.llm.workers import prepare_workers
 
 # The hash of the token that ends every text.
 END = 0
@@ -43,7 +44,7 @@ def tokenize(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
             row = {name: list_array(items, np.r_[0, len(items)]) for name, items in lists.items()}
             yield pa.record_batch(row | {"tokens": pack_numbers(places)})
 
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), "text")
     returns = (
         f"doc_ids array<{dict(rows.dtypes)['doc_id']}>, training array<boolean>, "

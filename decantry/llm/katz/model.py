@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decantry.llm.arrays import offsets_of
-from decantry.llm.batches import BATCH_BYTES
 from decantry.llm.katz.corpus import apply_vocabulary, grams_in, lengths_in, tokenize
 from decantry.llm.katz.estimates import Outline
 from decantry.llm.katz.parcels import (
@@ -33,6 +32,7 @@ from decantry.llm.katz.parcels import (
     unpack_floats,
 )
 from decantry.llm.scratch import Scratch
+from decantry.llm.workers import BATCH_BYTES
 
 
 @dataclass(frozen=True)

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decantry.llm.arrays import list_array, offsets_of, owners_of, ranges_of, run_starts, slices_of
-from decantry.llm.batches import BATCH_BYTES, PIECE_SIZE
+from decantry.llm.batches import PIECE_SIZE
 from decantry.llm.katz.corpus import tokenize, training_grams_in
 from decantry.llm.katz.estimates import RELIABLE_COUNT, Outline, good_turing_discounts, normalise
 from decantry.llm.katz.model import KatzModel, rows_in
 from decantry.llm.katz.parcels import Columns, deal, distinct_rows, pack, pack_floats, unpack
 from decantry.llm.scratch import Scratch, freeing_shuffles, write_and_read
+from decantry.llm.workers import BATCH_BYTES
 from decantry.operators.ranking import assign_surrogate_keys
 from decantry.session import output_folder
 from decantry.sources.folders import create_file

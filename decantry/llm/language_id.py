@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from decantry.llm.arrays import GOLDEN_GAMMA, LOW_BYTES, bytes_of, eight_bytes_at, mix, owners_of
 from decantry.llm.batches import PIECE_SIZE, pieces_of, piecewise_udf, with_fields
 from decantry.llm.words import text_or_empty
+from decantry.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 GRAM_BYTES = (3, 5)
@@ -71,6 +72,7 @@ def train_language_filters(
     language that uses it most, which keeps quotations and wrong labels out. The model takes
     ``2 ** slot_bits`` bits per language, whatever the size of the corpus.
     """
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     sizes = sorted(labelled.groupBy("lang").count().collect(), key=lambda row: (-row[1], row[0]))
     languages = tuple(language for language, _ in sizes)
@@ -115,6 +117,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     Only the text is looked at. One that is null or has no letter is ``und`` with score 0, and so is
     every text if no language was learned. Ties go to the language with most training rows.
     """
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from decantry.llm.batches import with_fields
 from decantry.llm.scratch import broadcast_if_small
 from decantry.llm.words import count_words
+from decantry.llm.workers import prepare_workers
 from decantry.operators.ranking import assign_surrogate_keys
 from decantry.session import pin
 
@@ -48,6 +49,7 @@ def plan_mix(
     positive weight or without words gives nothing. Repeated rows count apart but share their fate.
     The plan depends on the seed and the rows, not on their order or partitioning.
     """
+    prepare_workers(docs.sparkSession)
     lot = F.pmod(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]), F.lit(LOTS))
     size = count_words(docs["text"])
     lots = docs.groupBy("source", lot.alias("lot")).agg(F.sum(size).alias("words"))

@@ -28,14 +28,7 @@ from decantry.llm.arrays import (
     run_starts,
     runs_of,
 )
-from decantry.llm.batches import (
-    map_groups,
-    pieces_of,
-    piecewise_udf,
-    use_small_batches,
-    whole,
-    with_fields,
-)
+from decantry.llm.batches import map_groups, pieces_of, piecewise_udf, whole, with_fields
 from decantry.llm.grouping import (
     content_key,
     into_tiles,
@@ -47,9 +40,10 @@ from decantry.llm.grouping import (
 from decantry.llm.scratch import Scratch
 from decantry.llm.set_sketch import REGISTERS, JointEstimate, sketch_sets
 from decantry.llm.words import hash_words
+from decantry.llm.workers import prepare_workers
 from decantry.operators.components import connected_components
 from decantry.operators.copies import drop_copies
-from decantry.operators.joins import narrow_to
+from decantry.operators.narrowing import narrow_to
 from decantry.operators.ranking import deduplicate
 from decantry.operators.skew import join_spread
 
@@ -119,7 +113,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     ``component_id`` is the least id that links lead to, and ``kept`` says that it is the row's own;
     so repeated rows are kept alike, and a null id only where its group has no other.
     """
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         sketch = piecewise_udf(likeness.sketch, "n_shingles long, registers binary")
         keyed = docs.select("doc_id", content_key("text").alias("text_key"), "text")

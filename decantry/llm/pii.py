@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from decantry.llm import pii_parsers as parsers
 from decantry.llm.batches import piecewise_udf
 from decantry.llm.words import text_or_empty
+from decantry.llm.workers import prepare_workers
 
 # Every kind in the order of reporting, with its parser and its anchors in small letters.
 DETECTORS = {
@@ -50,6 +51,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Offsets count code points, ends exclusive. Spans of one kind never overlap; those of different
     kinds may. Null and empty texts have none.
     """
+    prepare_workers(docs.sparkSession)
 
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([scan(text) for text in texts.to_pylist()], _SPANS)
@@ -63,6 +65,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     Items that overlap are replaced together, by the kind of the one that starts first.
     """
+    prepare_workers(docs.sparkSession)
 
     def redact_all(texts: pa.Array) -> pa.Array:
         return pa.array([text and redact(text) for text in texts.to_pylist()], pa.string())

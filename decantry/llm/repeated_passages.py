@@ -24,20 +24,13 @@ from pyspark.sql import functions as F
 
 from decantry.llm.anchors import SEGMENTS, segments_of
 from decantry.llm.arrays import bytes_of, offsets_of, owners_of, sizes_of, slices_of
-from decantry.llm.batches import (
-    PIECE_SIZE,
-    groups_in,
-    pieces_of,
-    piecewise_udf,
-    use_small_batches,
-    whole,
-    with_fields,
-)
+from decantry.llm.batches import PIECE_SIZE, groups_in, pieces_of, piecewise_udf, whole, with_fields
 from decantry.llm.grouping import content_key
 from decantry.llm.run_length_index import RunLengthIndex
 from decantry.llm.scratch import Scratch
+from decantry.llm.workers import prepare_workers
 from decantry.operators.copies import drop_copies
-from decantry.operators.joins import narrow_to
+from decantry.operators.narrowing import narrow_to
 from decantry.operators.skew import join_spread
 
 _HOME_BYTES = 4_096
@@ -54,7 +47,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = 12
     repeated rows remove each other. An anchor of more than ``crowd`` segments is refined before it
     is indexed, which changes the work but not the result.
     """
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", text.alias("text"), content_key(text).alias("key"))
     anchors = sorted({max(length // 4, 1), length - length // 16, length})
