@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates and of repeated rows, the lowest id stays once. Wordless texts all stay."""
+    """Of near duplicates and repeated rows, the lowest id stays once. Wordless texts all stay."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
