@@ -1,3 +1,3 @@
 """Move legacy record data into a relational model on Spark, and prove that nothing was lost."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
