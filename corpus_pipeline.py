@@ -19,8 +19,8 @@ from decantry.llm.scratch import Scratch, write_and_read
 from decantry.session import output_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# The least share of a text's n-grams that one language must know.
-MIN_LANGUAGE_SCORE = 0.25
+# The least share of a text's n-grams that one language must know. Junk and mixtures fall short.
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
