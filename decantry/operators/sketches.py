@@ -94,7 +94,7 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
     """Draw ``size`` rows from each stratum, with their ``draw_no`` and the ``stratum_size``.
 
     The draw follows a seeded hash of the unique ``key``, so the order of rows does not matter.
-    It takes two rounds, so that the picks of all tasks for one stratum do not meet in one task.
+    It takes two steps, so that the picks of all tasks for one stratum do not meet in one task.
     """
     lot = F.xxhash64(F.lit(seed), key)
     heat = F.spark_partition_id() % math.isqrt(most_pieces(rows.sparkSession))
