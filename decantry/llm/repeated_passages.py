@@ -13,6 +13,7 @@ strings always meet in one:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -35,6 +36,9 @@ from decantry.operators.skew import join_spread
 
 _HOME_BYTES = 4_096
 _INDEX_BYTES = 1 << 16
+_REMEMBERED_SEGMENTS = 1 << 16
+_SPANS = "key binary, start long, end long"
+_PASSAGES = f"{_SPANS}, home long, text binary"
 _SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -79,15 +83,16 @@ class _Search:
             .withColumn("node", F.monotonically_increasing_id())
         )
         copied = distinct.where("count > 1").selectExpr("key", "0L AS start", "bigint(size) AS end")
-        passages = self.scratch.store(self._shared_passages(texts, distinct))
+        cutter = _Cutter(self.length, anchors_are_windows=len(anchors) == 1)
+        passages = self.scratch.store(
+            self._shared_segments(texts, distinct).mapInArrow(cutter.passages, _PASSAGES)
+        )
         housed = passages.where("home IS NOT NULL").repartition("home").sortWithinPartitions("home")
-        matches = partial(_long_matches, length=self.length)
-        spans = copied.union(housed.mapInArrow(matches, "key binary, start long, end long"))
+        matches = housed.mapInArrow(partial(_long_matches, length=self.length), _SPANS)
+        settled = passages.where("text IS NULL").select("key", "start", "end")
+        spans = copied.union(matches).union(settled)
 
-        crowded = passages.where("home IS NULL")
-        if len(anchors) == 1:
-            # These anchors are whole windows, so each crowded one is a repeat itself.
-            return spans.union(crowded.selectExpr("key", "start", "start + length(text)"))
+        crowded = passages.where("home IS NULL AND text IS NOT NULL")
         if crowded.isEmpty():
             return spans
         parts = crowded.selectExpr("key AS parent", "start AS shift", "text").withColumn(
@@ -97,8 +102,8 @@ class _Search:
         placed = join_spread(parts.drop("text"), inner, ["key"], row_id=["parent", "shift"])
         return spans.union(placed.selectExpr("parent", "shift + start", "shift + end"))
 
-    def _shared_passages(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
-        """The bytes of the segments that share their anchor, with their home unless crowded."""
+    def _shared_segments(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
+        """Each text with its segments that share an anchor, and their homes unless crowded."""
         segments = distinct.select("node", F.inline("segments"))
         stretch = F.expr(f"shiftleft(xxhash64(node), 20) | start div {_HOME_BYTES}")
         homes = (
@@ -115,29 +120,53 @@ class _Search:
             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "home"))).alias("segments"))
             .join(distinct.select("node", "key"), "node")
         )
-        sources = drop_copies(narrow_to(texts, wanted, ["key"]), ["key"]).join(wanted, "key")
-        cut = partial(_cut_passages, length=self.length)
-        return sources.mapInArrow(cut, "key binary, start long, home long, text binary")
+        return drop_copies(narrow_to(texts, wanted, ["key"]), ["key"]).join(wanted, "key")
+
 
+@dataclass(frozen=True)
+class _Cutter:
+    """Cuts segments out of their texts, joining neighbours that go the same way.
+
+    A crowded segment is *settled*, and travels without its bytes, if it is known to be a repeat:
+    because its anchor is a whole window, or because the task has passed on two equal ones already.
+    """
 
-def _cut_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut the segments out of their texts, joining neighbours that have the same home."""
-    for piece in pieces_of(batches):
+    length: int
+    anchors_are_windows: bool
+
+    def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for piece in pieces_of(batches):
+            if len(seen) > _REMEMBERED_SEGMENTS:
+                seen.clear()
+            yield self._cut(piece, seen)
+
+    def _cut(self, piece: pa.RecordBatch, seen: Counter) -> pa.RecordBatch:
         starts, ends, homes = piece["segments"].flatten().flatten()
         starts, ends, home = starts.to_numpy(), ends.to_numpy(), homes.fill_null(0).to_numpy()
         owners = owners_of(offsets_of(sizes_of(piece["segments"])))
-        housed = np.asarray(homes.is_valid())
-        adjacent = (owners[1:] == owners[:-1]) & (starts[1:] == ends[:-1] - length + 1)
-        joined = adjacent & housed[1:] & housed[:-1] & (home[1:] == home[:-1])
-        firsts, lasts = np.flatnonzero(np.r_[True, ~joined]), np.flatnonzero(np.r_[~joined, True])
-        texts = piece["text"].to_pylist()
-        bounds = zip(owners[firsts].tolist(), starts[firsts].tolist(), ends[lasts].tolist())
-        yield pa.record_batch(
+        texts, housed = piece["text"].to_pylist(), np.asarray(homes.is_valid())
+
+        def content(first: int, last: int) -> bytes:
+            return texts[owners[first]][starts[first] : ends[last]]
+
+        settled = ~housed
+        for at in () if self.anchors_are_windows else np.flatnonzero(settled).tolist():
+            seen[segment := content(at, at)] += 1
+            settled[at] = seen[segment] > 2
+
+        adjacent = (owners[1:] == owners[:-1]) & (starts[1:] == ends[:-1] - self.length + 1)
+        same_home = housed[1:] & housed[:-1] & (home[1:] == home[:-1])
+        apart = ~(adjacent & (same_home | settled[1:] & settled[:-1]))
+        firsts, lasts = np.flatnonzero(np.r_[True, apart]), np.flatnonzero(np.r_[apart, True])
+        contents = [None if settled[run[0]] else content(*run) for run in zip(firsts, lasts)]
+        return pa.record_batch(
             {
                 "key": piece["key"].take(owners[firsts]),
                 "start": starts[firsts].astype(np.int64),
+                "end": ends[lasts].astype(np.int64),
                 "home": homes.take(firsts),
-                "text": pa.array([texts[owner][start:end] for owner, start, end in bounds]),
+                "text": pa.array(contents, pa.binary()),
             }
         )
 
