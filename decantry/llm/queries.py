@@ -29,9 +29,13 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability, by a model of the six sevenths not ``held_out``."""
-    model, scores = train_and_score(read_corpus_table(spark, data_dir), ~in_fold(2, 7))
+def score_documents(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every document's log10 probability, by a bigram model of the six sevenths not ``held_out``.
+
+    The model is written to ``model_dir``, by default a new folder in the shared one.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    model, scores = train_and_score(docs, ~in_fold(2, 7), order=2, folder=model_dir)
     return scores.select(
         "doc_id",
         (~F.col("training")).alias("held_out"),
