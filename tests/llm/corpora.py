@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decantry.session import pin
 from tests.support import data_folder, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -27,7 +28,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("clash") for name in CLASHING_NAMES})
+    """The rows in three stored partitions, which keeps plans small, with the clashing columns."""
+    return pin(rows.coalesce(3)).withColumns({name: F.lit("clash") for name in CLASHING_NAMES})
 
 
 def given_rows(table: str = "documents", scale: str = "sf0.001") -> list[dict]:
