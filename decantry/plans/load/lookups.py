@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,12 +152,23 @@ def require_seeds(target: Target | Database) -> None:
 def stored_fuel_rules(target: Target | Database) -> list[TextRule] | None:
     if not target.has(FUEL_RULE):
         return None
-    return [TextRule(*rule) for _, *rule in sorted(target.read(FUEL_RULE).collect())]
+    rules = []
+    for _, code, match_type, keyword in sorted(target.read(FUEL_RULE).collect()):
+        if not rules or rules[-1].code != code:
+            rules.append(TextRule(code, [], []))
+        getattr(rules[-1], match_type).append(keyword)
+    return rules
 
 
 def stage_fuel_rules(target: Target, rules: Sequence[TextRule]) -> Staged:
     """Keep fuel rules with a target, so that later loads and updates classify alike."""
-    placed = [(place, *TextRule(*rule)) for place, rule in enumerate(rules)]
+    keywords = [
+        (rule.code, match_type, keyword)
+        for rule in starmap(TextRule, rules)
+        for match_type in ("contains", "equals")
+        for keyword in getattr(rule, match_type)
+    ]
+    placed = [(place, *keyword) for place, keyword in enumerate(keywords, 1)]
     return target.stage(FUEL_RULE, literal_rows(target.spark, FUEL_RULE, placed))
 
 

@@ -194,14 +194,15 @@ SEED_COUNT = TableSpec(
     key=("table_name",),
 )
 
-# The fuel rules of a target that does not use the standard ones.
+# The fuel rules of a target that does not use the standard ones, one row per keyword. Its
+# match_type is "contains" or "equals".
 FUEL_RULE = TableSpec(
     "fuel_rule",
     (
         Field("place", "int"),
         Field("code", required=True),
-        Field("contains", "array<string>"),
-        Field("equals", "array<string>"),
+        Field("match_type", width=8, required=True),
+        Field("keyword", required=True),
     ),
     key=("place",),
 )

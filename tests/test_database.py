@@ -177,3 +177,9 @@ def test_a_database_is_audited_and_reloaded_like_any_target(spark, miniature, lo
         reconcile_migration(spark, miniature, url=database.url)
     load_database_target(spark, miniature, url=database.url)
     assert figures(reconcile_migration(spark, miniature, url=database.url)) == MINIATURE_FIGURES
+
+
+def test_a_database_keeps_the_fuel_rules_that_it_was_loaded_with(spark, miniature, database):
+    migrate_to_database(spark, miniature, url=database.url, fuel_rules=[["EV", [], ["PETROL"]]])
+    conflicts = REPORTS["powertrain_conflicts"](spark, database.url)
+    assert rows_of(conflicts, "legacy_text", "text_class") == [("petrol", "EV")]
