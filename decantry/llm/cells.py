@@ -35,19 +35,21 @@ class CellIndex:
     sample_rows: int = 32
 
     def assign(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        """Add the ``cells`` of each ``vector``. No cell mixes labels or lengths of vectors."""
+        """The ``cells`` of each ``node``. No cell mixes labels or lengths of vectors."""
         root = F.xxhash64("label", F.size("vector"))
         largest = nodes.groupBy(root).count().agg(F.max("count")).first()[0] or 0
         leaves = max(largest / self.cell_rows, 1)
         levels = math.ceil(math.log(leaves, self.fan_out)) if leaves > self.probes else 0
-        placed = nodes.withColumn("cells", F.array(root))
+        placed = nodes.select("node", "key", F.array(root).alias("cells"))
         for level in range(levels):
             rows_per_cell = self.cell_rows * (self.probes if level else 1)
-            cells = self._split(placed, math.ceil(leaves ** (1 / levels)), rows_per_cell)
-            placed = scratch.store(nodes.join(cells, "node"))
-        return placed
+            fan_out = math.ceil(leaves ** (1 / levels))
+            placed = scratch.store(self._split(placed, nodes, fan_out, rows_per_cell))
+        return placed.drop("key")
 
-    def _split(self, placed: DataFrame, fan_out: int, rows_per_cell: int) -> DataFrame:
+    def _split(
+        self, placed: DataFrame, nodes: DataFrame, fan_out: int, rows_per_cell: int
+    ) -> DataFrame:
         """Each node's nearest cells among those into which its present ones are split."""
 
         def fit(sample: pa.Table) -> pa.Table:
@@ -62,11 +64,11 @@ class CellIndex:
             cosines = points @ centroids.reshape(-1, points.shape[1]).T
             nearest = np.argsort(-cosines, axis=1)[:, : self.probes]
             rows = np.arange(len(members)).repeat(nearest.shape[1])
-            choices = members.select(["node", "cell"]).take(rows)
+            choices = members.select(["node", "key", "cell"]).take(rows)
             choices = choices.append_column("part", [nearest.ravel()])
             return choices.append_column("cosine", [cosines[rows, nearest.ravel()]])
 
-        members = placed.select("node", "key", "vector", F.explode("cells").alias("cell"))
+        members = placed.select("node", "key", F.explode("cells").alias("cell"))
         sizes = members.groupBy("cell").agg(F.count("*").alias("size"), F.min("key").alias("first"))
         members = join_spread(members, sizes, ["cell"], row_id=["node"]).withColumns(
             {
@@ -74,23 +76,26 @@ class CellIndex:
                 "batches": F.ceil(F.col("size") / _ASSIGNED_AT_ONCE),
             }
         )
+        vectors = nodes.select("node", "vector")
         is_drawn = F.pmod(F.xxhash64("key", "cell"), "size") < F.col("parts") * self.sample_rows
         fitted = (
             members.where(is_drawn | (F.col("key") == F.col("first")))
+            .join(vectors, "node")
             .groupBy("cell")
             .applyInArrow(fit, "cell long, batches long, centroids array<float>")
             .selectExpr("cell AS of_cell", "explode(sequence(0L, batches - 1)) AS of", "centroids")
         )
         batched = members.withColumn("batch", F.pmod(F.xxhash64("key"), "batches"))
         choices = (
-            batched.select("cell", "batch", "node", "vector")
+            batched.select("cell", "batch", "node", "key")
+            .join(vectors, "node")
             .groupBy("cell", "batch")
             .cogroup(fitted.groupBy("of_cell", "of"))
-            .applyInArrow(rank, "node long, cell long, part long, cosine float")
+            .applyInArrow(rank, "node long, key binary, cell long, part long, cosine float")
         )
         ranked = F.collect_list(F.struct("cosine", F.xxhash64("cell", "part").alias("cell")))
         nearest = F.slice(F.sort_array(ranked, asc=False)["cell"], 1, self.probes)
-        return choices.groupBy("node").agg(nearest.alias("cells"))
+        return choices.groupBy("node", "key").agg(nearest.alias("cells"))
 
 
 def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
@@ -106,7 +111,7 @@ def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """One or more equally long vectors as a matrix, each scaled to length 1."""
-    points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    points = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling by the largest component first keeps the squares of extreme values in range.
     points = points / np.abs(points).max(axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)

@@ -52,17 +52,20 @@ def find_duplicate_embeddings(
     """
     prepare_workers(vectors.sparkSession)
     with Scratch(vectors.sparkSession) as scratch:
-        keyed = vectors.select(
-            "vec_id", "label", F.col("embedding").cast("array<double>").alias("vector")
-        ).withColumn("key", F.when(F.expr(_USABLE), content_key("label", "vector")))
+        # Single precision is widened only inside the tasks, which halves what is shuffled.
+        is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
+        vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+        keyed = vectors.select("vec_id", "label", vector.alias("vector")).withColumn(
+            "key", F.when(F.expr(_USABLE), content_key("label", "vector"))
+        )
         nodes = scratch.store(
             keyed.where("key IS NOT NULL")
             .groupBy("key", "label", "vector")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        indexed = index.assign(nodes, scratch).select("node", "label", "vector", "copies", "cells")
-        found = scratch.store(_compare_within_cells(indexed, threshold, block_rows))
+        cells = index.assign(nodes, scratch)
+        found = scratch.store(_compare_within_cells(cells, nodes, threshold, block_rows))
 
         groups = connected_components(found.select("node", "root"))
         named = name_components(nodes.select("node", "key", "copies", "first_id"), groups).join(
@@ -80,15 +83,18 @@ def find_duplicate_embeddings(
         )
 
 
-def _compare_within_cells(indexed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _compare_within_cells(
+    cells: DataFrame, nodes: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
     """Per tile and linked ``node``: the rows that it ``links`` to there, and its ``root``."""
-    cell, members = ["label", "cell"], indexed.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy(*cell).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    members = cells.withColumn("cell", F.explode("cells"))
+    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sized = join_spread(members, sizes, ["cell"], row_id=["node"])
+    filled = sized.join(nodes.select("node", "label", "vector", "copies"), "node")
     blocks = F.col("blocks").cast("int")
-    sized = join_spread(members, sizes, cell, row_id=["node"])
-    tiles = into_tiles(sized, F.pmod(F.xxhash64("node"), blocks), blocks, blocks)
-    link = partial(_link_tile, threshold=threshold)
-    return map_groups(tiles, [*cell, "low", "high"], link, "node long, links long, root long")
+    tiles = into_tiles(filled, F.pmod(F.xxhash64("node"), blocks), blocks, blocks)
+    keys, link = ["label", "cell", "low", "high"], partial(_link_tile, threshold=threshold)
+    return map_groups(tiles, keys, link, "node long, links long, root long")
 
 
 def _link_tile(parts: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
