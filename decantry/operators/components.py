@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decantry.concurrency import map_together
-from decantry.operators.aggregates import summarize
+from decantry.operators.aggregates import row_count, summarize
 from decantry.operators.skew import HotKeys, detect_hot_keys, join_spread
 from decantry.session import pin
 
@@ -27,14 +27,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .where("high != low")
         .distinct()
     )
-    while True:
+    while not _are_stars(links):
         # The first step leaves the upper ends as they are, so one look serves both steps.
         hot_high, hot_low = map_together(
             links.sparkSession, partial(detect_hot_keys, links), (["high"], ["low"])
         )
         links = pin(_merge_lower_neighbours(_skip_to_lowest(links, hot_low), hot_high))
-        if links.where("moved").isEmpty():
-            return links.selectExpr("high AS node", "low AS component")
+    return links.selectExpr("high AS node", "low AS component")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every upper end of an edge has no other edge, so that a pass changes nothing."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = summarize(ends, ["node"], edges=row_count(), is_high=F.max("is_high"))
+    return not nodes.where("is_high AND edges > 1").count()
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -45,14 +51,11 @@ def _skip_to_lowest(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Point every edge past its lower end, at that end's lowest neighbour."""
     onward = _lowest_neighbours(links).toDF("low", "lowest")
     return join_spread(links, onward, ["low"], "left", _EDGE, hot).selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+        "high", "coalesce(lowest, low) AS low"
     )
 
 
 def _merge_lower_neighbours(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Leave every node one lower neighbour, and tie its other lower neighbours to that one."""
     neighbours = join_spread(links, _lowest_neighbours(links), ["high"], "inner", _EDGE, hot)
-    rewired = neighbours.selectExpr(
-        "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
-    )
-    return summarize(rewired, _EDGE, moved=F.max("moved"))
+    return neighbours.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
