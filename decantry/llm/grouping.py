@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from decantry.functions import ColumnOrName
 from decantry.operators.components import connected_components
-from decantry.operators.skew import join_spread
+from decantry.operators.skew import detect_hot_keys, join_spread
 
 
 def content_key(*columns: ColumnOrName) -> Column:
@@ -74,4 +74,5 @@ def name_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "node")
     )
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return join_spread(placed, names, ["component"], row_id=["node"]).drop("component")
+    hot = detect_hot_keys(components, ["component"])
+    return join_spread(placed, names, ["component"], row_id=["node"], hot=hot).drop("component")
