@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.decantry.hotKeyRows"
-HOT_KEY_ROWS = 5_000
+HOT_KEY_ROWS = 1_000
 
-_SIGHTINGS = 50
+_SIGHTINGS = 20
 _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 
@@ -66,7 +66,7 @@ def detect_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]
     """The keys that would each fill a good part of a shuffle partition, judged by a sample.
 
     That is a share of one in ``most_pieces`` of all rows, so there cannot be more of them than
-    that, but never fewer than 5,000 rows. ``spark.decantry.hotKeyRows`` sets a number instead.
+    that, but never fewer than 1,000 rows. ``spark.decantry.hotKeyRows`` sets a number instead.
 
     ``row_id`` names columns that tell rows apart. Sampling on them is a plain filter, which Spark
     moves below joins and de-duplication, so that little of the work behind ``rows`` is repeated.

@@ -43,7 +43,7 @@ def test_a_key_is_hot_by_its_share_of_a_partition_however_many_there_are(spark):
     wide = spark.newSession()
     wide.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "600")
     for session, hot in ((spark, 0), (wide, 1_200)):
-        rows = session.range(1_200 * 12_000).selectExpr("id % 1200 AS key")
+        rows = session.range(1_200 * 6_000).selectExpr("id % 1200 AS key")
         assert len(detect_hot_keys(rows, ["key"]).pieces_by_hash) == hot
 
 
