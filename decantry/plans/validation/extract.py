@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decantry.concurrency import map_together
 from decantry.errors import DataQualityError
 from decantry.functions.text import blank_to_null
 from decantry.operators import constraints
@@ -98,7 +99,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str, *, strict: bool = Fals
         repeats = constraints.explain_repeated_keys(register.stored(spec), keys)
         return add_constants(repeats, table_name=spec.name)
 
-    repeated = stack(map(find_repeats, UNIQUE_KEYS))
+    repeated = stack(map_together(spark, find_repeats, UNIQUE_KEYS))
     if strict:
         require_none(repeated, "repeated keys")
     return repeated
