@@ -17,11 +17,13 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from decantry.llm.batches import map_groups
 from decantry.llm.words import text_or_empty
@@ -52,6 +54,15 @@ _ESCAPES = (
     re.compile(f"(?={_ANY_CONTROL}|{_ENTITY.pattern})."),
 )
 _LOSS_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_DIGEST = pa.struct(
+    {
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 _LAST_SECTION = (1 << 63) - 1
 
 
@@ -69,10 +80,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training text.
 
-    Returns ``conv_id``, ``section``, ``piece``, ``formatted`` and ``loss_spans``, the code points
-    of ``formatted`` that hold assistant text. Most conversations give one row. Long ones are cut
-    between turns, into sections of ``section_turns`` turn numbers that are formatted in different
-    tasks, and those into pieces of about ``piece_chars``; in that order they make the whole text.
+    Returns ``conv_id``, ``section``, ``piece``, ``is_whole``, ``formatted`` and ``loss_spans``, the
+    code points of ``formatted`` that hold assistant text. Most conversations give one row, which
+    ``is_whole``. Long ones are cut between turns, into sections of ``section_turns`` turn numbers
+    that are formatted in different tasks, and those into pieces of about ``piece_chars``; in that
+    order they make the whole text.
 
     A null role or text is empty, null turn numbers come last, and ties go by role and then text.
     Repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation.
@@ -85,26 +97,31 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
+    # A row without a role tells section 0 that its conversation has other sections.
+    notices = rows.where("section != 0").select("conv_id", F.lit(0).alias("section")).distinct()
+    rows = rows.unionByName(notices, allowMissingColumns=True)
 
     def format_section(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches)
-        source = (turn for part in ([first], batches) for batch in part for turn in _turns(batch))
+        is_alone = first["section"][0].as_py() == 0 and first["role"][0].is_valid
+        source = chain.from_iterable(map(_turns, chain([first], batches)))
         for piece, (formatted, loss_spans) in enumerate(_render_pieces(source, piece_chars)):
             yield pa.record_batch(
                 {
                     "conv_id": first["conv_id"].take([0]),
                     "section": first["section"].take([0]),
                     "piece": [piece],
+                    "is_whole": [is_alone and piece == 0 and len(formatted) < piece_chars],
                     "formatted": [formatted],
                     "loss_spans": pa.array([loss_spans], _LOSS_SPANS),
                 }
             )
 
     returns = (
-        f"conv_id {dict(rows.dtypes)['conv_id']}, section long, piece long, formatted string, "
-        "loss_spans array<struct<start int, end int>>"
+        f"conv_id {dict(rows.dtypes)['conv_id']}, section long, piece long, is_whole boolean, "
+        "formatted string, loss_spans array<struct<start int, end int>>"
     )
-    order = [F.col("turn").asc_nulls_last(), "role", "text"]
+    order = [F.isnotnull("role"), F.col("turn").asc_nulls_last(), "role", "text"]
     return map_groups(rows, ["conv_id", "section"], format_section, returns, order)
 
 
@@ -112,40 +129,36 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """What formatted text says, in one row of counts and SHA-256 digests per conversation.
 
     ``turns_sha256`` covers role and text of each parsed turn, each followed by a line break, and
-    ``loss_sha256`` the unescaped text under the loss mask. A digest has to take its input in order,
-    so the pieces of a conversation pass through one task, but only one at a time.
+    ``loss_sha256`` the unescaped text under the loss mask. A row that ``is_whole`` is read where it
+    lies, so its text is not shuffled. A digest has to take its input in order, so the pieces of any
+    other conversation pass through one task, but only one at a time.
     """
     prepare_workers(formatted.sparkSession)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_turns, all_loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for batch in batches:
-            for text, spans in zip(batch["formatted"].to_pylist(), batch["loss_spans"].to_pylist()):
-                turns = parse(text)
-                loss = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-                all_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
-                all_loss.update(loss.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss)
-                formatted_chars += len(text)
+    def read_whole(is_whole: pa.Array, texts: pa.Array, loss_spans: pa.Array) -> pa.Array:
+        rows = zip(is_whole.to_pylist(), _pieces(texts, loss_spans))
+        return pa.array([_digest([piece]) if wanted else None for wanted, piece in rows], _DIGEST)
+
+    def read_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        pieces = (_pieces(rows["text"], rows["spans"]) for rows in chain([first], batches))
+        digest = first["digest"][0].as_py() or _digest(chain.from_iterable(pieces))
         yield pa.record_batch(
-            {
-                "conv_id": batch["conv_id"].take([0]),
-                "n_turns": [n_turns],
-                "turns_sha256": [all_turns.hexdigest()],
-                "loss_chars": [loss_chars],
-                "loss_sha256": [all_loss.hexdigest()],
-                "formatted_chars": [formatted_chars],
-            }
+            {"conv_id": first["conv_id"].take([0]), "digest": pa.array([digest], _DIGEST)}
         )
 
-    returns = (
-        f"conv_id {dict(formatted.dtypes)['conv_id']}, n_turns long, turns_sha256 string, "
-        "loss_chars long, loss_sha256 string, formatted_chars long"
+    digest_type, is_cut = from_arrow_type(_DIGEST), ~F.col("is_whole")
+    read = formatted.select(
+        "conv_id",
+        "section",
+        "piece",
+        F.arrow_udf(read_whole, digest_type)("is_whole", "formatted", "loss_spans").alias("digest"),
+        F.when(is_cut, F.col("formatted")).alias("text"),
+        F.when(is_cut, F.col("loss_spans")).alias("spans"),
     )
-    pieces = formatted.select("conv_id", "section", "piece", "formatted", "loss_spans")
-    return map_groups(pieces, ["conv_id"], digest, returns, ["section", "piece"])
+    returns = read.select("conv_id", "digest").schema.toDDL()
+    digests = map_groups(read, ["conv_id"], read_in_order, returns, ["section", "piece"])
+    return digests.select("conv_id", "digest.*")
 
 
 def parse(formatted: str) -> list[Turn]:
@@ -200,7 +213,26 @@ def _parses_as(formatted: str, turns: list[Turn]) -> bool:
 
 
 def _turns(batch: pa.RecordBatch) -> Iterator[Turn]:
-    return map(Turn, batch["role"].to_pylist(), batch["text"].to_pylist())
+    turns = map(Turn, batch["role"].to_pylist(), batch["text"].to_pylist())
+    return (turn for turn in turns if turn.role is not None)
+
+
+def _pieces(texts: pa.Array, loss_spans: pa.Array) -> Iterator[tuple[str, list]]:
+    return zip(texts.to_pylist(), loss_spans.to_pylist())
+
+
+def _digest(pieces: Iterable[tuple[str, list]]) -> tuple:
+    all_turns, all_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for text, spans in pieces:
+        turns = parse(text)
+        loss = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        all_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
+        all_loss.update(loss.encode())
+        n_turns += len(turns)
+        loss_chars += len(loss)
+        formatted_chars += len(text)
+    return n_turns, all_turns.hexdigest(), loss_chars, all_loss.hexdigest(), formatted_chars
 
 
 def _render_pieces(turns: Iterable[Turn], piece_chars: int) -> Iterator[tuple[str, list]]:

@@ -79,6 +79,15 @@ def test_given_and_odd_rows_read_back_as_they_were(spark, sizes):
     assert {row[0]: row[1:5] for row in read_back(formatted).collect()} == plain_digests(rows)
 
 
+def test_only_a_row_with_all_turns_of_its_conversation_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, None], 4: [-2, 0], 5: [2, 4], None: [1, 2]}
+    rows = [(conv_id, turn, "user", "a") for conv_id, turns in numbers.items() for turn in turns]
+    rows += [(6, 0, "assistant", "a" * 50), (6, 1, "assistant", "b")]
+    formatted = format_conversations(frame(spark, TURNS, rows), section_turns=2, piece_chars=50)
+    assert rows_of(formatted.where("is_whole"), "conv_id") == [(1,)]
+    assert {row[0]: row[1:5] for row in read_back(formatted).collect()} == plain_digests(rows)
+
+
 def test_a_very_long_conversation_is_formatted_by_many_tasks(strained):
     turns = frame(strained, TURNS, [(1, turn, "user", "again") for turn in range(2_000)])
     assert largest_partition(format_conversations(turns, section_turns=10)) < 100
