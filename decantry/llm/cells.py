@@ -19,38 +19,34 @@ from decantry.operators.skew import join_spread
 
 _ITERATIONS = 10
 _ASSIGNED_AT_ONCE = 4_096
+_NOT_WORTH_FITTING = 4
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """About ``cell_rows`` vectors are nearest to each cell, and each vector is in ``probes`` cells.
+    """About ``cell_rows`` vectors are nearest to each cell, and each vector is in one cell.
 
     A cell is split into at most ``fan_out`` smaller ones, whose centroids are fitted on a sample of
     about ``sample_rows`` vectors for each. Every vector is assigned, sampled or not.
     """
 
     cell_rows: int = 256
-    probes: int = 4
     fan_out: int = 512
     sample_rows: int = 32
 
     def assign(self, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-        """The ``cells`` of each ``node``. No cell mixes labels or lengths of vectors."""
-        root = F.xxhash64("label", F.size("vector"))
-        largest = nodes.groupBy(root).count().agg(F.max("count")).first()[0] or 0
+        """The ``cell`` of each ``node``, within the ``family`` of its label and vector length."""
+        family = F.xxhash64("label", F.size("vector"))
+        largest = nodes.groupBy(family).count().agg(F.max("count")).first()[0] or 0
         leaves = max(largest / self.cell_rows, 1)
-        levels = math.ceil(math.log(leaves, self.fan_out)) if leaves > self.probes else 0
-        placed = nodes.select("node", "key", F.array(root).alias("cells"))
-        for level in range(levels):
-            rows_per_cell = self.cell_rows * (self.probes if level else 1)
-            fan_out = math.ceil(leaves ** (1 / levels))
-            placed = scratch.store(self._split(placed, nodes, fan_out, rows_per_cell))
+        levels = math.ceil(math.log(leaves, self.fan_out)) if leaves > _NOT_WORTH_FITTING else 0
+        placed = nodes.select("node", "key", family.alias("family"), family.alias("cell"))
+        for _ in range(levels):
+            placed = scratch.store(self._split(placed, nodes, math.ceil(leaves ** (1 / levels))))
         return placed.drop("key")
 
-    def _split(
-        self, placed: DataFrame, nodes: DataFrame, fan_out: int, rows_per_cell: int
-    ) -> DataFrame:
-        """Each node's nearest cells among those into which its present ones are split."""
+    def _split(self, placed: DataFrame, nodes: DataFrame, fan_out: int) -> DataFrame:
+        """Each node's nearest cell among those into which its present one is split."""
 
         def fit(sample: pa.Table) -> pa.Table:
             points = unit_rows(sample.sort_by("key")["vector"].combine_chunks()).astype(np.float32)
@@ -58,21 +54,17 @@ class CellIndex:
             first = sample.select(["cell", "batches"])[:1]
             return first.append_column("centroids", [[centroids.ravel()]])
 
-        def rank(members: pa.Table, fitted: pa.Table) -> pa.Table:
+        def choose(members: pa.Table, fitted: pa.Table) -> pa.Table:
             points = unit_rows(members["vector"].combine_chunks()).astype(np.float32)
             centroids = fitted["centroids"].combine_chunks().flatten().to_numpy()
-            cosines = points @ centroids.reshape(-1, points.shape[1]).T
-            nearest = np.argsort(-cosines, axis=1)[:, : self.probes]
-            rows = np.arange(len(members)).repeat(nearest.shape[1])
-            choices = members.select(["node", "key", "cell"]).take(rows)
-            choices = choices.append_column("part", [nearest.ravel()])
-            return choices.append_column("cosine", [cosines[rows, nearest.ravel()]])
-
-        members = placed.select("node", "key", F.explode("cells").alias("cell"))
-        sizes = members.groupBy("cell").agg(F.count("*").alias("size"), F.min("key").alias("first"))
-        members = join_spread(members, sizes, ["cell"], row_id=["node"]).withColumns(
+            nearest = (points @ centroids.reshape(-1, points.shape[1]).T).argmax(axis=1)
+            choices = members.select(["node", "key", "family", "cell"])
+            return choices.append_column("part", [nearest])
+
+        sizes = placed.groupBy("cell").agg(F.count("*").alias("size"), F.min("key").alias("first"))
+        members = join_spread(placed, sizes, ["cell"], row_id=["node"]).withColumns(
             {
-                "parts": F.least(F.ceil(F.col("size") / rows_per_cell), F.lit(fan_out)),
+                "parts": F.least(F.ceil(F.col("size") / self.cell_rows), F.lit(fan_out)),
                 "batches": F.ceil(F.col("size") / _ASSIGNED_AT_ONCE),
             }
         )
@@ -87,15 +79,13 @@ class CellIndex:
         )
         batched = members.withColumn("batch", F.pmod(F.xxhash64("key"), "batches"))
         choices = (
-            batched.select("cell", "batch", "node", "key")
+            batched.select("cell", "batch", "node", "key", "family")
             .join(vectors, "node")
             .groupBy("cell", "batch")
             .cogroup(fitted.groupBy("of_cell", "of"))
-            .applyInArrow(rank, "node long, key binary, cell long, part long, cosine float")
+            .applyInArrow(choose, "node long, key binary, family long, cell long, part long")
         )
-        ranked = F.collect_list(F.struct("cosine", F.xxhash64("cell", "part").alias("cell")))
-        nearest = F.slice(F.sort_array(ranked, asc=False)["cell"], 1, self.probes)
-        return choices.groupBy("node", "key").agg(nearest.alias("cells"))
+        return choices.withColumn("cell", F.xxhash64("cell", "part")).drop("part")
 
 
 def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
@@ -109,6 +99,19 @@ def spherical_kmeans(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def enclosing_cap(points: np.ndarray) -> tuple[np.ndarray, float]:
+    """A unit centre for the unit points, and the angle from it to the farthest of them."""
+    total = points.sum(axis=0)
+    length = np.linalg.norm(total)
+    # Points that cancel out have no mean direction, and any centre gives a valid cap.
+    centre = total / length if length > 1e-9 else points[0]
+    return centre, angle_of((points @ centre).min())
+
+
+def angle_of(cosines: np.ndarray | float) -> np.ndarray | float:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """One or more equally long vectors as a matrix, each scaled to length 1."""
     points = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

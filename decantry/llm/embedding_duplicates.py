@@ -1,7 +1,8 @@
 """Groups of near-duplicate embeddings, after SemDeDup (Abbas et al., 2023).
 
-Spherical k-means cuts the sphere into cells, and vectors are compared only within a cell, block
-against block. Each vector goes to its few nearest cells, so a pair on a border is still found.
+Spherical k-means cuts the sphere into cells. Each is compared with itself and with every other
+whose centre and radius still allow a link, so the result is that of comparing all pairs. The cells
+only decide the work: little if they lie apart, all pairs of a label if they overlap.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decantry.llm.arrays import sizes_of
+from decantry.llm.arrays import runs_of
 from decantry.llm.batches import map_groups, whole
-from decantry.llm.cells import CellIndex, unit_rows
+from decantry.llm.cells import CellIndex, angle_of, enclosing_cap, unit_rows
 from decantry.llm.grouping import (
     content_key,
     into_tiles,
@@ -33,7 +34,10 @@ _USABLE = """
     label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))
 """
-_NO_CELL = np.iinfo(np.int64).max
+# A vector is shuffled once per tile, so a tile's sides are longer than what is multiplied at once.
+_PIECES_PER_SIDE = 8
+# In radians, and far more than rounding can take from a sum of angles.
+_ANGLE_SLACK = 1e-4
 
 
 def find_duplicate_embeddings(
@@ -48,7 +52,7 @@ def find_duplicate_embeddings(
     double precision at least ``threshold``. A null label, and a vector that is null, empty, zero or
     has a null or non-finite component, link with nothing. Repeated rows link with each other.
     ``component_id`` is the least id that links lead to, and ``kept`` says that it is the row's own.
-    A cell of any size is compared in full, ``block_rows`` vectors at a time.
+    Every link is found, whatever the ``index``; about ``block_rows`` vectors meet as many at once.
     """
     prepare_workers(vectors.sparkSession)
     with Scratch(vectors.sparkSession) as scratch:
@@ -65,7 +69,7 @@ def find_duplicate_embeddings(
             .withColumn("node", F.monotonically_increasing_id())
         )
         cells = index.assign(nodes, scratch)
-        found = scratch.store(_compare_within_cells(cells, nodes, threshold, block_rows))
+        found = scratch.store(_compare_cells(cells, nodes, threshold, block_rows))
 
         groups = connected_components(found.select("node", "root"))
         named = name_components(nodes.select("node", "key", "copies", "first_id"), groups).join(
@@ -83,40 +87,97 @@ def find_duplicate_embeddings(
         )
 
 
-def _compare_within_cells(
+def _compare_cells(
     cells: DataFrame, nodes: DataFrame, threshold: float, block_rows: int
 ) -> DataFrame:
-    """Per tile and linked ``node``: the rows that it ``links`` to there, and its ``root``."""
-    members = cells.withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    sized = join_spread(members, sizes, ["cell"], row_id=["node"])
-    filled = sized.join(nodes.select("node", "label", "vector", "copies"), "node")
-    blocks = F.col("blocks").cast("int")
-    tiles = into_tiles(filled, F.pmod(F.xxhash64("node"), blocks), blocks, blocks)
-    keys, link = ["label", "cell", "low", "high"], partial(_link_tile, threshold=threshold)
-    return map_groups(tiles, keys, link, "node long, links long, root long")
-
-
-def _link_tile(parts: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Per tile and linked ``node``: the rows that it ``links`` to there, and its ``root``.
+
+    The caps around the pieces visit the tiles first, and vectors follow only where they can link.
+    """
+    reach = angle_of(threshold) + _ANGLE_SLACK
+    vectors = nodes.select("node", "label", "vector", "copies")
+    members = _into_pieces(cells, block_rows).join(vectors, "node").repartition("piece")
+    cap = "family long, piece long, block int, blocks int, centre array<double>, radius double"
+    caps = map_groups(members, ["piece"], _enclose_piece, cap)
+    keys, blocks = ["family", "low", "high"], F.col("blocks")
+    visits = map_groups(
+        into_tiles(caps, F.col("block"), blocks, blocks),
+        keys,
+        partial(_pieces_in_reach, reach=reach),
+        "piece long, low int, high int",
+    )
+    link = partial(_link_tile, threshold=threshold, reach=reach, block_rows=block_rows)
+    return map_groups(
+        members.join(visits, "piece"),
+        ["label", *keys],
+        link,
+        "node long, links long, root long",
+        order_by=["block", "piece"],
+    )
+
+
+def _into_pieces(cells: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each cell into pieces of bounded size, and deal those to the blocks of their family."""
+    sizes = cells.groupBy("family", "cell").agg(F.count("*").alias("size"))
+    blocks = F.ceil(F.sum("size") / (block_rows * _PIECES_PER_SIDE)).cast("int")
+    families = sizes.groupBy("family").agg(blocks.alias("blocks"))
+    sizes = join_spread(sizes, families, ["family"], row_id=["cell"])
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / block_rows))
+    return (
+        join_spread(cells, sizes, ["family", "cell"], row_id=["node"])
+        .select("node", "family", "blocks", F.xxhash64("cell", part).alias("piece"))
+        .withColumn("block", F.pmod("piece", "blocks").cast("int"))
+    )
+
+
+def _enclose_piece(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    piece = whole(parts)
+    centre, radius = enclosing_cap(unit_rows(piece["vector"]))
+    first = piece.select(["family", "piece", "block", "blocks"]).take([0])
+    yield first.append_column("centre", pa.array([centre])).append_column("radius", [radius])
+
+
+def _pieces_in_reach(parts: Iterator[pa.RecordBatch], reach: float) -> Iterator[pa.RecordBatch]:
+    """The pieces whose cap comes within the angle ``reach`` of one on the tile's other side."""
     tile = whole(parts)
-    points = unit_rows(tile["vector"])
-    rows, columns, wanted = sides_of(tile)
-    left, right = np.nonzero(wanted & (points[rows] @ points[columns].T >= threshold))
-    left, right = rows[left], columns[right]
-
-    # A pair that shares several cells counts in the lowest of them only.
-    counts = sizes_of(tile["cells"])
-    cells = np.full((len(tile), counts.max()), _NO_CELL)
-    cells[np.arange(counts.max()) < counts[:, None]] = tile["cells"].flatten().to_numpy()
-    for own in cells.T:
-        is_lower = own < tile["cell"][0].as_py()
-        for other in cells.T:
-            elsewhere = is_lower[left] & (own[left] == other[right])
-            left, right = left[~elsewhere], right[~elsewhere]
+    centres, radii = unit_rows(tile["centre"]), tile["radius"].to_numpy()
+    rows, columns, _ = sides_of(tile)
+    gaps = angle_of(centres[rows] @ centres[columns].T) - radii[rows, None] - radii[columns]
+    near = gaps <= reach
+    needed = np.union1d(rows[near.any(axis=1)], columns[near.any(axis=0)])
+    yield tile.select(["piece", "low", "high"]).take(needed)
+
 
+def _link_tile(
+    parts: Iterator[pa.RecordBatch], threshold: float, reach: float, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    tile = whole(parts)
+    points = unit_rows(tile["vector"])
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    roots = nodes[spanning_roots(len(tile), left, right)]
-    yield pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for rows, columns in _candidates(tile, points, reach, block_rows):
+        linked = points[rows] @ points[columns].T >= threshold
+        if linked.any():
+            linked &= rows[:, None] < columns
+            links[rows] += linked @ copies[columns]
+            links[columns] += copies[rows] @ linked
+            left, right = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+            roots = spanning_roots(len(tile), roots[rows[left]], roots[columns[right]])[roots]
+    yield pa.record_batch({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
+
+
+def _candidates(
+    tile: pa.RecordBatch, points: np.ndarray, reach: float, block_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each piece of the low block with the rows of the high one in its reach, a few at a time.
+
+    The tile must be sorted by block and piece. Rows before a piece have met it already.
+    """
+    block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
+    first_high = np.count_nonzero(block != high)
+    for piece in runs_of(tile["piece"].to_numpy()[block == low]):
+        centre, radius = enclosing_cap(points[piece])
+        start = max(piece.start, first_high)
+        columns = start + np.flatnonzero(angle_of(points[start:] @ centre) <= radius + reach)
+        for at in range(0, len(columns), block_rows):
+            yield np.arange(piece.start, piece.stop), columns[at : at + block_rows]

@@ -56,6 +56,31 @@ def test_pairs_at_the_threshold_are_found_among_many_cells(spark, fan_out, recal
     assert result.where("n_links = 1").count() >= recall * len(points)
 
 
+def test_a_crowd_that_fills_many_cells_keeps_all_its_links(spark):
+    chance = np.random.default_rng(4)
+    centre = unit(chance.normal(size=(1, 64)))
+    points = at_cosine(chance, np.repeat(centre, 10_000, axis=0), 0.995)
+    links = np.concatenate([(part @ points.T >= 0.93).sum(axis=1) for part in np.split(points, 10)])
+    result = find_duplicate_embeddings(table(spark, points, [0] * len(points)))
+    assert rows_of(result) == [(at, count - 1, 0, at == 0) for at, count in enumerate(links)]
+
+
+@pytest.mark.parametrize("dimensions", [2, 3, 6])
+def test_no_link_is_lost_where_most_cells_are_out_of_reach(spark, dimensions):
+    distinct = np.random.default_rng(5).normal(size=(800, dimensions))
+    points = np.concatenate([distinct, distinct[:100], distinct[:10]])
+    labels = np.arange(len(points)) % 2
+    vectors = table(spark, points, labels)
+    result = find_duplicate_embeddings(vectors, index=CellIndex(cell_rows=4), block_rows=3)
+    assert rows_of(result) == plain_groups(points, labels)
+
+
+def test_vectors_that_cancel_out_keep_their_links(spark):
+    points = np.array([[1.0, 0.0], [2.0, 0.0], [-1.0, 0.0], [-2.0, 0.0]])
+    result = find_duplicate_embeddings(table(spark, points, [0] * 4))
+    assert rows_of(result) == plain_groups(points, [0] * 4)
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(at, vector, 1) for at, vector in enumerate(odd * 2)]
