@@ -56,6 +56,15 @@ def test_pairs_at_the_threshold_are_found_among_many_cells(spark, fan_out, recal
     assert result.where("n_links = 1").count() >= recall * len(points)
 
 
+@pytest.mark.parametrize("index", [CellIndex(), CellIndex(fan_out=16)], ids=["flat", "two levels"])
+def test_a_large_label_loses_no_pair_at_the_threshold(spark, index):
+    chance = np.random.default_rng(6)
+    loners = unit(chance.normal(size=(10_000, 64)))
+    points = np.concatenate([loners, at_cosine(chance, loners, 0.9301)])
+    result = find_duplicate_embeddings(table(spark, points, [0] * len(points)), index=index)
+    assert rows_of(result) == [(at, 1, at % 10_000, at < 10_000) for at in range(len(points))]
+
+
 def test_a_crowd_that_fills_many_cells_keeps_all_its_links(spark):
     chance = np.random.default_rng(4)
     centre = unit(chance.normal(size=(1, 64)))
