@@ -37,7 +37,7 @@ from decantry.llm.grouping import (
     sides_of,
     spanning_roots,
 )
-from decantry.llm.scratch import Scratch
+from decantry.llm.scratch import Scratch, measured_broadcasts
 from decantry.llm.set_sketch import REGISTERS, JointEstimate, sketch_sets
 from decantry.llm.words import hash_words
 from decantry.llm.workers import prepare_workers
@@ -114,7 +114,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     so repeated rows are kept alike, and a null id only where its group has no other.
     """
     prepare_workers(docs.sparkSession)
-    with Scratch(docs.sparkSession) as scratch:
+    with measured_broadcasts(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         sketch = piecewise_udf(likeness.sketch, "n_shingles long, registers binary")
         keyed = docs.select("doc_id", content_key("text").alias("text_key"), "text")
         sketched = scratch.store(with_fields(keyed, sketch("text")).drop("text"))

@@ -16,6 +16,30 @@ BROADCAST_BYTES = 16 << 20
 
 _ROW_OVERHEAD = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
+
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Let Spark broadcast a table by its size in a shuffle, but not by an estimate.
+
+    Estimates start from the size of compressed files and take no account of exploded arrays. Tables
+    about repeats compress very well, so one that passes for a few megabytes can fill a whole heap.
+    """
+    names = _ESTIMATED_BROADCAST, _MEASURED_BROADCAST
+    before = {name: spark.conf.get(name, None) for name in names}
+    threshold = before[_MEASURED_BROADCAST] or spark.conf.get(_ESTIMATED_BROADCAST)
+    spark.conf.set(_MEASURED_BROADCAST, threshold)
+    spark.conf.set(_ESTIMATED_BROADCAST, "-1")
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

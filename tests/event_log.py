@@ -51,3 +51,18 @@ def rows_scanned(events: list[dict]) -> Counter:
                 if update["ID"] in names:
                     scanned[names[update["ID"]]] += int(update["Update"])
     return scanned
+
+
+def unmeasured_broadcasts(events: list[dict]) -> list[str]:
+    """The scans whose rows were to be broadcast with no shuffle between that could weigh them."""
+
+    def scans(node: dict, broadcast: bool) -> Iterator[str]:
+        if node["nodeName"].endswith("Exchange"):
+            broadcast = node["nodeName"] == "BroadcastExchange"
+        if broadcast and not node["children"]:
+            yield node["simpleString"]
+        for child in node["children"]:
+            yield from scans(child, broadcast)
+
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    return [scan for plan in plans for scan in scans(plan, False)]

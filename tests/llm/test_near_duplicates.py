@@ -9,6 +9,7 @@ import pytest
 from decantry.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from decantry.llm.queries import group_near_duplicates
 from decantry.llm.set_sketch import JointEstimate, sketch_sets
+from tests.event_log import logged_events, unmeasured_broadcasts
 from tests.llm.corpora import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -113,3 +114,15 @@ def test_the_joint_estimate_finds_the_similarity_and_spares_linked_pairs(own, co
     assert joint.jaccard().mean() == pytest.approx(truth, abs=0.01)
     assert (joint.log_likelihood(joint.jaccard()) >= joint.log_likelihood(truth) - 0.05).all()
     assert set(joint.may_reach(0.75)) == {truth >= 0.75}
+
+
+def test_grouping_broadcasts_nothing_on_an_estimate(spark, tmp_path):
+    chance = random.Random(3)
+    original = prose(chance, 140)
+    docs = documents(spark, [edited(chance, original, 1) for _ in range(5)])
+    names = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    before = [spark.conf.get(name, None) for name in names]
+    with logged_events(spark, tmp_path / "events") as events:
+        assert rows_of(find_near_duplicates(docs), "component_id") == [(0,)] * 5
+    assert not unmeasured_broadcasts(events)
+    assert [spark.conf.get(name, None) for name in names] == before
