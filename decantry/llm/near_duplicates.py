@@ -147,7 +147,8 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns; repeated ones once."""
     kept = find_near_duplicates(docs, likeness).where("kept")
-    keys = kept.select(content_key("doc_id", "text_key").alias("key"))
+    # There is a key for nearly every document, too many to broadcast whatever Spark estimates.
+    keys = kept.select(content_key("doc_id", "text_key").alias("key")).hint("merge")
     rows = docs.select(
         content_key("doc_id", content_key("text")).alias("key"), F.struct("*").alias("row")
     )

@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     with_clashes,
     words_of,
 )
-from tests.support import data_folder, frame, rows_of
+from tests.support import data_folder, frame, plan_of, rows_of
 
 
 def plain_groups(texts: dict) -> list[tuple]:
@@ -126,3 +126,11 @@ def test_grouping_broadcasts_nothing_on_an_estimate(spark, tmp_path):
         assert rows_of(find_near_duplicates(docs), "component_id") == [(0,)] * 5
     assert not unmeasured_broadcasts(events)
     assert [spark.conf.get(name, None) for name in names] == before
+
+
+def test_the_kept_keys_are_never_broadcast(spark):
+    eager = spark.newSession()
+    eager.conf.set("spark.sql.autoBroadcastJoinThreshold", str(2**63 - 1))
+    kept = drop_near_duplicates(documents(eager, ["a b", "a b", "c"]))
+    assert rows_of(kept, "doc_id") == [(0,), (2,)]
+    assert len(kept.collect()) == 2 and "Broadcast" not in plan_of(kept)
