@@ -28,7 +28,7 @@ from decantry.llm.arrays import bytes_of, offsets_of, owners_of, sizes_of, slice
 from decantry.llm.batches import PIECE_SIZE, groups_in, pieces_of, piecewise_udf, whole, with_fields
 from decantry.llm.grouping import content_key
 from decantry.llm.run_length_index import RunLengthIndex
-from decantry.llm.scratch import Scratch
+from decantry.llm.scratch import Scratch, measured_broadcasts
 from decantry.llm.workers import prepare_workers
 from decantry.operators.copies import drop_copies
 from decantry.operators.narrowing import narrow_to
@@ -55,12 +55,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = 12
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", text.alias("text"), content_key(text).alias("key"))
     anchors = sorted({max(length // 4, 1), length - length // 16, length})
-    with Scratch(docs.sparkSession) as scratch:
+    with measured_broadcasts(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         found = _Search(length, crowd, scratch).spans(texts.drop("doc_id"), anchors)
         spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
         by_text = scratch.result(found.groupBy("key").agg(spans))
     cut_out = F.arrow_udf(_cut_out, "removed array<struct<start long, end long>>, kept binary")
-    marked = join_spread(texts, by_text, ["key"], "left", ["doc_id"])
+    # Spark's estimate counts one span for each list, however long, so it must not pick a broadcast.
+    marked = join_spread(texts, by_text.hint("merge"), ["key"], "left", ["doc_id"])
     return with_fields(marked, cut_out("text", "spans")).select(
         "doc_id", F.length("text").cast("long").alias("n_bytes"), "removed", "kept"
     )

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decantry.operators.aggregates import aggregate_having
+from decantry.operators.aggregates import aggregate_having, summarize
 from decantry.operators.skew import require_same_key_types
 from decantry.session import pin
 
-# Up to this many keys are broadcast, as hashes of eight bytes each.
+# Up to this many keys are broadcast.
 BROADCAST_KEYS_SETTING = "spark.decantry.broadcastKeys"
 BROADCAST_KEYS = 2_000_000
 
-_HASH = "_hash"
+_HASH, _WORD, _BITS = "_hash", "_word", "_bits"
+# A broadcast row takes about 64 bytes of memory, so the keys travel as a Bloom filter of at most
+# so many rows, each one word of 64 bits.
+_FILTER_WORDS = 250_000
+_BITS_PER_KEY = 4
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -45,4 +50,16 @@ def are_few(keys: DataFrame) -> bool:
 def _keep_hashes(rows: DataFrame, on: Sequence[str], hashes: DataFrame) -> DataFrame:
     if not are_few(hashes):
         return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col(_HASH), "left_semi")
+    word, bits = _filter_entry(F.col(_HASH))
+    words = summarize(hashes, [word.alias(_WORD)], **{_BITS: F.bit_or(bits)})
+    word, bits = _filter_entry(F.xxhash64(*on))
+    is_set = (word == F.col(_WORD)) & (F.bitwise_not(_BITS).bitwiseAND(bits) == 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _filter_entry(hashed: Column) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a hash belongs to, and the bits that it sets there."""
+    places = (F.shiftright(hashed, 58 - 6 * at).bitwiseAND(63) for at in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)

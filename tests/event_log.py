@@ -66,3 +66,15 @@ def unmeasured_broadcasts(events: list[dict]) -> list[str]:
 
     plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     return [scan for plan in plans for scan in scans(plan, False)]
+
+
+def largest_broadcast(events: list[dict]) -> int:
+    """The most bytes of memory that a broadcast table took."""
+    sizes = set()
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes += node["children"]
+        if node["nodeName"] == "BroadcastExchange":
+            sizes |= {one["accumulatorId"] for one in node["metrics"] if one["name"] == "data size"}
+    updates = [update for event in events for update in event.get("accumUpdates", ())]
+    return max((value for metric, value in updates if metric in sizes), default=0)

@@ -16,6 +16,7 @@ from decantry.llm.arrays import bytes_of
 from decantry.llm.queries import report_repeated_passages
 from decantry.llm.repeated_passages import remove_repeated_passages
 from decantry.llm.run_length_index import RunLengthIndex
+from tests.event_log import logged_events, unmeasured_broadcasts
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, edited, given_rows, prose, sha256
 from tests.support import data_folder, frame, rows_of
 
@@ -119,3 +120,11 @@ def test_every_window_lies_in_one_segment_and_decides_its_anchor(texts, anchor,
         assert [at for at, _ in places] == list(range(len(text) - window + 1))
         for at, found in places:
             assert anchors.setdefault(text[at : at + window], found) == found
+
+
+def test_the_search_broadcasts_nothing_on_an_estimate(spark, tmp_path):
+    passage = prose(random.Random(2), 150)
+    docs = documents(spark, [f"({passage})", f"[{passage}]"])
+    with logged_events(spark, tmp_path / "events") as events:
+        assert rows_of(remove_repeated_passages(docs), "kept") == [(b"()",), (b"[]",)]
+    assert not unmeasured_broadcasts(events)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import SparkRuntimeException
 
 from decantry.errors import DataQualityError
 from decantry.operators import joins, narrowing, rules
 from decantry.operators.skew import detect_hot_keys, join_spread
+from tests.event_log import largest_broadcast, logged_events
 from tests.support import frame, largest_partition, plan_of, rows_of
 
 
@@ -169,3 +171,12 @@ def test_without_rules_all_rows_stay_unmatched(spark):
         ("a", None)
     ]
     assert rules.matches_any_pattern(texts, none, "text", "pattern").isEmpty()
+
+
+def test_narrowing_keeps_every_wanted_key_with_a_bounded_broadcast(spark, tmp_path):
+    wanted = 1_000_000
+    with logged_events(spark, tmp_path / "events") as events:
+        narrowed = narrowing.narrow_to(spark.range(2 * wanted), spark.range(wanted), ["id"])
+        found = dict(narrowed.groupBy(F.col("id") < wanted).count().collect())
+    assert found[True] == wanted and found.get(False, 0) < wanted / 100
+    assert 0 < largest_broadcast(events) < 20 << 20
