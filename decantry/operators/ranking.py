@@ -53,6 +53,19 @@ def assign_surrogate_keys(
     return placed.withColumn(name, number).drop(_PLACE)
 
 
+def number_by_key(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Number the distinct values in the one column of ``keys``, and join the numbers to ``rows``.
+
+    Only keys are sorted, so wide rows are shuffled once, or not at all if they lie by that key.
+    A row whose key has a value that is not among them gets null.
+    """
+    (key,) = keys.columns
+    numbered = assign_surrogate_keys(keys.distinct(), [key], name)
+    # A null key matches nothing in a join, but it sorts first.
+    of_null = F.when(F.isnull(key), F.lit(1).cast("bigint"))
+    return rows.drop(name).join(numbered, key, "left").withColumn(name, F.coalesce(name, of_null))
+
+
 def number_within_group(
     rows: DataFrame,
     keys: Sequence[str],
@@ -145,7 +158,8 @@ def _accumulate(
         rows.where(~is_hot)
         .withColumn(_SLICE, F.lit(-1))
         .unionByName(sliced)
-        .withColumns({name: within(*keys, _SLICE), _GROUP: F.struct(*keys)})
+        .withColumn(name, within(*keys, _SLICE))
+        .withColumn(_GROUP, F.struct(*keys))
         .join(F.broadcast(carried), [_GROUP, _SLICE], "left")
         .withColumn(name, F.col(name) + default_if_null(_CARRIED, 0))
         .drop(_GROUP, _SLICE, _CARRIED)

@@ -17,10 +17,11 @@ from decantry.functions.dates import is_invalid_date
 from decantry.operators.changes import keep_keys, next_key
 from decantry.operators.constraints import check_foreign_key, check_unique, require_none
 from decantry.operators.joins import resolve_parent_key
+from decantry.operators.narrowing import narrow_to
 from decantry.operators.projection import add_constants, one_row_each, record, stack
-from decantry.operators.ranking import assign_surrogate_keys
+from decantry.operators.ranking import assign_surrogate_keys, number_by_key
 from decantry.operators.routing import union_rejects
-from decantry.operators.skew import NO_HOT_KEYS, detect_hot_keys
+from decantry.operators.skew import NO_HOT_KEYS, HotKeys, detect_hot_keys
 from decantry.plans.load import keys
 from decantry.plans.load.fines import (
     build_fine_payment,
@@ -136,6 +137,7 @@ class Load:
     def traffic_fine(self) -> Staged:
         def shared_numbers() -> Staged:
             fines = self.fine_rows.read().withColumnRenamed("source_isn", "isn")
+            fines = narrow_to(fines, pin(check_unique(fines, ["fine_no"])), ["fine_no"])
             return self._stage_beside("findings/shared_fine_numbers", shared_fine_numbers(fines))
 
         def flaws() -> list[Staged]:
@@ -148,11 +150,19 @@ class Load:
     @shared_property
     def fine_rows(self) -> Staged:
         """The table of fines without its findings, which is all that other tables wait for."""
-        rows, (plates, _), hot_plates = self._together(
-            lambda: self._keyed_fines,
-            lambda: self.plates_and_surplus,
-            lambda: detect_hot_keys(self.register.trimmed(FLAT_FINES), ["plate_no"]),
-        )
+
+        def fines_and_hot_plates() -> tuple[DataFrame, HotKeys]:
+            # Parsed files can be sampled by one column; flat tables have had their two scans.
+            parsed = FLAT_FINES in self.register.free_of_copies
+            sampled = self.register.trimmed(FLAT_FINES) if parsed else self._keyed_fines
+            return self._keyed_fines, detect_hot_keys(sampled, ["plate_no"])
+
+        def loaded_plates() -> DataFrame:
+            if VEHICLE_PLATE in self.replaced:
+                return self.vehicle_plate.read()
+            return self.plates_and_surplus[0]
+
+        (rows, hot_plates), plates = self._together(fines_and_hot_plates, loaded_plates)
         fines = build_traffic_fine(rows, plates, self.register.stored(CODE_LOOKUP), hot_plates)
         return self.target.stage(TRAFFIC_FINE, fines)
 
@@ -192,9 +202,13 @@ class Load:
     def _with_keys(self, entity: keys.Entity, rows: DataFrame, loads: Column) -> DataFrame:
         """All rows, computed once. Those that are held sort last, so they use up no key."""
         given = self._given_keys(entity)
-        if given is None:
-            return assign_surrogate_keys(rows, [~loads, entity.natural_key], entity.surrogate_key)
-        return pin(rows.join(given, entity.natural_key, "left"))
+        if given is not None:
+            return pin(rows.join(given, entity.natural_key, "left"))
+        if entity == keys.FINES and FLAT_FINES not in self.register.free_of_copies:
+            # Dropping the copies has dealt the fines out by their key, and there they can stay.
+            loading = self.register.trimmed(FLAT_FINES).where(loads).selectExpr("isn AS source_isn")
+            return pin(number_by_key(rows, loading, "fine_id"))
+        return assign_surrogate_keys(rows, [~loads, entity.natural_key], entity.surrogate_key)
 
     def _given_keys(self, entity: keys.Entity) -> DataFrame | None:
         if self.target.has(entity.table) and entity.table not in self.replaced:
@@ -218,8 +232,9 @@ class Load:
         )
         reason, description = holding_reason(source), spec.text_columns[-1]
         routes = F.array(F.when(reason == "", False), F.when(_is_flawed(source), True))
+        children = self.register.clean(source, dealt_by=[] if hot_parents else ["parent_key"])
         routed = (
-            with_parent(self.register.clean(source), fine_keys, hot_parents)
+            with_parent(children, fine_keys, hot_parents)
             .withColumn("record", F.struct(*source.columns, "has_parent"))
             .withColumn("aside", F.explode(routes))
             .dropna(subset=["aside"])

@@ -53,18 +53,24 @@ class Register:
             return self._scan(CODE_LOOKUP).where("domain != 'POWERTRAIN'")
         return self._scan(spec)
 
-    def once(self, spec: TableSpec) -> DataFrame:
-        """Each record once, with values as stored."""
+    def once(self, spec: TableSpec, dealt_by: Sequence[str] = ()) -> DataFrame:
+        """Each record once, with values as stored.
+
+        Copies meet in a shuffle by the key, or by its part ``dealt_by``, which must have no hot
+        value. A join on that part then needs no shuffle of its own.
+        """
         rows = self.stored(spec)
-        return rows if spec in self.free_of_copies else drop_copies(rows, spec.key)
+        if spec in self.free_of_copies:
+            return rows
+        return drop_copies(rows.repartition(*dealt_by) if dealt_by else rows, spec.key)
 
     def trimmed(self, spec: TableSpec) -> DataFrame:
         """Trimmed rows with their copies, for work that copies cannot change."""
         return trim_text(self.stored(spec), spec)
 
-    def clean(self, spec: TableSpec) -> DataFrame:
+    def clean(self, spec: TableSpec, dealt_by: Sequence[str] = ()) -> DataFrame:
         """Each record once, trimmed."""
-        return trim_text(self.once(spec), spec)
+        return trim_text(self.once(spec, dealt_by), spec)
 
     def _scan(self, spec: TableSpec) -> DataFrame:
         return scan_records(self.spark, self.path(spec), spec)

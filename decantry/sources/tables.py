@@ -18,6 +18,7 @@ from decantry.sources import folders
 
 _MARKER = "_COMMITTED"
 _WHOLE, _ADDED = "whole", "added"
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class Table:
     def stage_apart(self, rows: DataFrame, flag: str) -> tuple[Staged, DataFrame]:
         """In one write, stage the rows whose ``flag`` is false and set the others aside."""
         both = self._next_path("aside")
-        rows.write.partitionBy(flag).parquet(both)
+        rows.write.options(**_COMPRESSION).partitionBy(flag).parquet(both)
         kept, aside = f"{both}/{flag}=false", f"{both}/{flag}=true"
         for path in (kept, aside):
             folders.create_folder(self.spark, path)
@@ -126,7 +127,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> Staged:
         path = self._next_path(f"{kind}-{tag}" if tag else kind)
-        rows.write.parquet(path)
+        rows.write.options(**_COMPRESSION).parquet(path)
         return Staged(self.spark, path, rows.schema)
 
 

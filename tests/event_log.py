@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -78,3 +79,17 @@ def largest_broadcast(events: list[dict]) -> int:
             sizes |= {one["accumulatorId"] for one in node["metrics"] if one["name"] == "data size"}
     updates = [update for event in events for update in event.get("accumUpdates", ())]
     return max((value for metric, value in updates if metric in sizes), default=0)
+
+
+def rows_shuffled(events: list[dict], partitioning: str) -> int:
+    """How many rows went into the shuffles whose description matches a regular expression."""
+    counters = set()
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes += node["children"]
+        if node["nodeName"] == "Exchange" and re.search(partitioning, node["simpleString"]):
+            metrics = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+            counters.add(metrics["shuffle records written"])
+    tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    updates = [update for task in tasks for update in task["Accumulables"]]
+    return sum(int(update["Update"]) for update in updates if update["ID"] in counters)

@@ -16,7 +16,7 @@ from decantry.plans.register import Register
 from decantry.plans.schemas import CODE_LOOKUP, FLAT_OFFENCES, FLAT_TABLES
 from decantry.sources.target import Target
 from decantry.streaming.running import replay, start_query
-from tests.event_log import logged_events, rows_scanned
+from tests.event_log import logged_events, rows_scanned, rows_shuffled
 from tests.support import plan_of, write_register
 
 JOBS = all_jobs()
@@ -42,6 +42,14 @@ READING_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def shuffling(spark):
+    """A session that broadcasts no table by itself, and in which no key is hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.mark.parametrize("name", READING_JOBS)
 def test_jobs_need_no_python_no_pairs_and_no_forced_broadcast(strained, odd, name):
     plan = plan_of(JOBS[name](strained, odd))
@@ -109,3 +117,13 @@ def test_copies_in_a_stream_are_thinned_before_they_reach_the_state(spark, tmp_p
     assert sorted(arrived) == [(1, 1, "A"), (1, 2, None)]
     metrics = [progress.stateOperators[0].customMetrics for progress in query.recentProgress]
     assert sum(batch["numDroppedDuplicateRows"] for batch in metrics) == 2
+
+
+def test_a_load_shuffles_children_once_and_sorts_no_whole_fines(shuffling, odd, tmp_path):
+    register = Register(shuffling, odd)
+    with logged_events(shuffling, tmp_path / "events") as events:
+        load_target(register, Target(shuffling, f"{tmp_path}/target"))
+    assert rows_shuffled(events, "parent_key") and not rows_shuffled(events, "occurrence_index")
+    assert not rows_shuffled(events, "rangepartitioning.*fine_no")
+    for spec in FLAT_TABLES:
+        assert rows_scanned(events)[f"{spec.name}.parquet"] <= 2 * register.stored(spec).count()
