@@ -9,17 +9,25 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decantry.concurrency import run_together
+from decantry.concurrency import map_together, run_together
 from decantry.functions.classify import TextRule
 from decantry.operators import changes
 from decantry.operators.aggregates import value_counts
 from decantry.operators.projection import add_constants, stack
 from decantry.plans.load.keys import row_key
-from decantry.plans.load.loader import target_or_trial
+from decantry.plans.load.loader import Groundwork, target_or_trial
 from decantry.plans.load.lookups import with_target_lookups
 from decantry.plans.migration.runs import load_and_verify
 from decantry.plans.register import Register
-from decantry.plans.schemas import CODE_LOOKUP, LOOKUP_TABLES, PLATE_LIMIT, TARGET_TABLES
+from decantry.plans.schemas import (
+    CODE_LOOKUP,
+    LOOKUP_TABLES,
+    NATURAL_KEYS,
+    PLATE_LIMIT,
+    TARGET_TABLES,
+    TRAFFIC_FINE,
+    VEHICLE,
+)
 from decantry.session import output_folder
 from decantry.sources import folders
 from decantry.sources.records import literal_rows
@@ -38,6 +46,8 @@ PROPOSED_ENTRIES = {
 }
 
 _SURROGATE_KEYS = ("vehicle_id", "fine_id", "reject_id")
+# The rows of the other tables are hardly larger than a key with a fingerprint.
+_WIDE_TABLES = (VEHICLE, TRAFFIC_FINE)
 
 
 def with_entries(register: Register, entries: Mapping[str, Sequence]) -> Register:
@@ -57,12 +67,16 @@ def diff_targets(old: Target, new: Target) -> DataFrame:
     """Every row and value in which two targets differ, apart from their surrogate keys."""
 
     def diff(spec: TableSpec) -> DataFrame:
-        columns = [name for name in spec.columns if name not in _SURROGATE_KEYS]
-        before, after = (target.read(spec).select(row_key(spec), *columns) for target in (old, new))
+        keys = NATURAL_KEYS[spec]
+        columns = [name for name in spec.columns if name not in (*_SURROGATE_KEYS, *keys)]
+        versions = old.read(spec), new.read(spec)
+        if spec in _WIDE_TABLES:
+            versions = changes.narrow_to_changed(*versions, keys, columns)
+        before, after = (rows.select(row_key(spec), *columns) for rows in versions)
         differences = changes.diff_snapshots(before, after, ["row_key"], columns)
         return add_constants(differences, table_name=spec.name)
 
-    return stack(map(diff, TARGET_TABLES))
+    return stack(map_together(old.spark, diff, TARGET_TABLES))
 
 
 def rehearse_mapping_change(
@@ -82,13 +96,16 @@ def rehearse_mapping_change(
     with a load under the standard mapping. The result is written as ``differences``.
     """
     register, folder = Register(spark, data_dir), output_folder(spark, out_dir)
-    current, fill = target_or_trial(register, target_dir, PLATE_LIMIT)
+    groundwork = Groundwork(register)
+    current, fill = target_or_trial(register, target_dir, PLATE_LIMIT, groundwork)
     trial = Target(spark, folders.next_entry(spark, f"{folder}/trial"))
     mapping = with_target_lookups(replace(register, fuel_rules=fuel_rules), current)
     changed = with_entries(mapping, lookup_entries)
-    run_together(
-        spark, fill, lambda: load_and_verify(changed, folder, trial, plate_limit=plate_limit)
-    )
+
+    def fill_trial() -> None:
+        load_and_verify(changed, folder, trial, plate_limit=plate_limit, groundwork=groundwork)
+
+    run_together(spark, fill, fill_trial)
     differences = write_table(diff_targets(current, trial), folder, "differences")
     counts = dict(value_counts(differences, ["table_name"]).collect())
     for spec in TARGET_TABLES:

@@ -7,17 +7,18 @@ import re
 import pytest
 
 from decantry.catalog import all_jobs
+from decantry.operators.changes import narrow_to_changed
 from decantry.operators.copies import drop_copies
 from decantry.plans.extract.files import file_records
 from decantry.plans.load.fines import build_fine_offence
 from decantry.plans.load.loader import load_target
 from decantry.plans.load.vehicles import build_vehicle
 from decantry.plans.register import Register
-from decantry.plans.schemas import CODE_LOOKUP, FLAT_OFFENCES, FLAT_TABLES
+from decantry.plans.schemas import CODE_LOOKUP, FLAT_FINES, FLAT_OFFENCES, FLAT_TABLES
 from decantry.sources.target import Target
 from decantry.streaming.running import replay, start_query
 from tests.event_log import logged_events, rows_scanned, rows_shuffled
-from tests.support import plan_of, write_register
+from tests.support import frame, plan_of, rows_of, write_register
 
 JOBS = all_jobs()
 VOLVO = "VOLZZ1JZW00000203"
@@ -127,3 +128,19 @@ def test_a_load_shuffles_children_once_and_sorts_no_whole_fines(shuffling, odd,
     assert not rows_shuffled(events, "rangepartitioning.*fine_no")
     for spec in FLAT_TABLES:
         assert rows_scanned(events)[f"{spec.name}.parquet"] <= 2 * register.stored(spec).count()
+
+
+def test_both_loads_of_a_rehearsal_share_the_numbered_fines(shuffling, miniature, tmp_path):
+    with logged_events(shuffling, tmp_path / "events") as events:
+        JOBS["rehearse_mapping_change"](shuffling, miniature)
+    fines = Register(shuffling, miniature).stored(FLAT_FINES).count()
+    # Twice for the loads, and once for the audit.
+    assert rows_scanned(events)["flat_fines.parquet"] <= 3 * fines
+
+
+def test_only_changed_records_are_left_to_compare(spark):
+    schema, same = "id long, a string, b string", [(1, "x", None), (2, None, None)]
+    old, new = [(None, "x", "y"), (3, "x", None), (4, "x", "y")], [(None, "x", "z"), (3, None, "x")]
+    new.append((5, None, None))
+    tables = frame(spark, schema, same + old), frame(spark, schema, same + new)
+    assert [*map(rows_of, narrow_to_changed(*tables, ["id"], ["a", "b"]))] == [old, new]
