@@ -15,6 +15,7 @@ from decantry.operators.projection import stack
 from decantry.operators.skew import detect_hot_keys, join_spread
 from decantry.plans.load.keys import FINES, VEHICLES, row_key
 from decantry.plans.schemas import (
+    NATURAL_KEYS,
     TRAFFIC_FINE,
     TRAFFIC_FINE_OFFENCE,
     TRAFFIC_FINE_PAYMENT,
@@ -38,28 +39,27 @@ LINKS = {
 def broken_links(target: Target | Database, spec: TableSpec) -> DataFrame:
     """The rows of a child table whose key leads to another parent than their own, or to none."""
     entity, own_parent = LINKS[spec]
-    parents = entity.stored_keys(target).selectExpr(
-        f"string({entity.natural_key})", entity.surrogate_key
-    )
+    parents = entity.stored_keys(target)
+    # Keys are smaller as they are stored, so they become text only after the joins.
+    address = NATURAL_KEYS[spec]
     references = target.read(spec).select(
-        row_key(spec),
-        F.col(entity.surrogate_key).alias("stored_id"),
-        F.col(own_parent).cast("string").alias("expected_parent"),
+        *dict.fromkeys([*address, own_parent]), F.col(entity.surrogate_key).alias("stored_id")
     )
     references = references.dropna(subset=["stored_id"])
 
     def look_up(rows: DataFrame, on: str, *names: str) -> DataFrame:
         hot = detect_hot_keys(references, [on])
-        return join_spread(rows, parents.toDF(*names), [on], "left", ["row_key"], hot)
+        return join_spread(rows, parents.toDF(*names), [on], "left", address, hot)
 
     followed = look_up(references, "stored_id", "found_parent", "stored_id")
-    broken = followed.where("NOT (expected_parent <=> found_parent)")
-    return look_up(broken, "expected_parent", "expected_parent", "repair_id").selectExpr(
+    broken = followed.where(f"NOT ({own_parent} <=> found_parent)")
+    repaired = look_up(broken, own_parent, own_parent, "repair_id")
+    return repaired.select("*", row_key(spec)).selectExpr(
         f"'{spec.name}' AS table_name",
         "row_key",
         "stored_id",
-        "expected_parent",
-        "found_parent",
+        f"string({own_parent}) AS expected_parent",
+        "string(found_parent) AS found_parent",
         "if(found_parent IS NULL, 'DANGLING', 'WRONG_PARENT') AS problem",
         "repair_id",
     )

@@ -9,6 +9,7 @@ import pytest
 from decantry.catalog import all_jobs
 from decantry.operators.changes import narrow_to_changed
 from decantry.operators.copies import drop_copies
+from decantry.plans.audit.links import LINKS, broken_links
 from decantry.plans.extract.files import file_records
 from decantry.plans.load.fines import build_fine_offence
 from decantry.plans.load.loader import load_target
@@ -144,3 +145,9 @@ def test_only_changed_records_are_left_to_compare(spark):
     new.append((5, None, None))
     tables = frame(spark, schema, same + old), frame(spark, schema, same + new)
     assert [*map(rows_of, narrow_to_changed(*tables, ["id"], ["a", "b"]))] == [old, new]
+
+
+@pytest.mark.parametrize("spec", LINKS, ids=lambda spec: spec.name)
+def test_the_link_audit_shuffles_no_keys_as_text(shuffling, migrated, spec):
+    plan = plan_of(broken_links(Target(shuffling, f"{migrated}/target"), spec))
+    assert not re.findall("concat_ws|as string", plan[plan.index("Join") :])
