@@ -10,6 +10,7 @@ from decantry.catalog import all_jobs
 from decantry.operators.changes import narrow_to_changed
 from decantry.operators.copies import drop_copies
 from decantry.plans.audit.links import LINKS, broken_links
+from decantry.plans.deliveries.parsing import parse_records
 from decantry.plans.extract.files import file_records
 from decantry.plans.load.fines import build_fine_offence
 from decantry.plans.load.loader import load_target
@@ -151,3 +152,10 @@ def test_only_changed_records_are_left_to_compare(spark):
 def test_the_link_audit_shuffles_no_keys_as_text(shuffling, migrated, spec):
     plan = plan_of(broken_links(Target(shuffling, f"{migrated}/target"), spec))
     assert not re.findall("concat_ws|as string", plan[plan.index("Join") :])
+
+
+def test_records_are_parsed_without_an_interpreted_loop(spark):
+    lines = spark.range(1).selectExpr("""concat(id, ', 2,"A,""B"') AS content""", "3 layout_fields")
+    parsed = parse_records(lines, FLAT_OFFENCES)
+    assert "lambdafunction" not in plan_of(parsed)
+    assert rows_of(parsed, *FLAT_OFFENCES.columns, "problem") == [(0, 2, 'A,"B', None)]
