@@ -128,3 +128,13 @@ def test_the_search_broadcasts_nothing_on_an_estimate(spark, tmp_path):
     with logged_events(spark, tmp_path / "events") as events:
         assert rows_of(remove_repeated_passages(docs), "kept") == [(b"()",), (b"[]",)]
     assert not unmeasured_broadcasts(events)
+
+
+def test_the_report_goes_by_the_bytes_of_a_passage_and_not_by_its_words(spark, tmp_path):
+    # Made up for the test: 60 words in 399 and in 400 bytes, each twice, and a text of its own.
+    short, long, alone = (" ".join(f"{mark}{at:04d}" for at in range(60)) for mark in "abc")
+    passages = short.ljust(399, "x"), long.ljust(400, "y")
+    texts = [f"{left}{passage}{right}" for passage in passages for left, right in ("()", "[]")]
+    documents(spark, [*texts, alone.ljust(500, "z")]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = rows_of(report_repeated_passages(spark, str(tmp_path)), "n_bytes", "n_removed")
+    assert report == [(401, 0), (401, 0), (402, 400), (402, 400), (500, 0)]
