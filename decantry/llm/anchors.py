@@ -1,4 +1,4 @@
-"""Cut texts into segments such that equal windows of bytes lie in segments with equal anchors.
+"""Cut texts into segments such that equal windows of symbols lie in segments with equal anchors.
 
 A window's anchor is the string of a given length inside it whose first bytes hash lowest: its
 minimizer (Roberts et al., 2004). That depends on the window's content alone, and neighbouring
@@ -7,6 +7,8 @@ windows mostly agree on it, so a text has few segments.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -22,23 +24,30 @@ from decantry.llm.arrays import (
 
 SEGMENTS = "array<struct<anchor long, start int, end int, sightings int>>"
 
+# Gives the symbols of all texts end to end, as unsigned numbers, and the offsets that part them.
+SymbolReader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 _BLOCK = 1 << 15
 _PLACE = np.uint64((1 << 32) - 1)
 
 
-def segments_of(texts: pa.Array, window: int, anchor: int) -> pa.Array:
+def segments_of(
+    texts: pa.Array, window: int, anchor: int, symbols_of: SymbolReader = bytes_of
+) -> pa.Array:
     """For each text its segments, which between them hold each of its windows exactly once.
 
     ``sightings`` is above 1 where periodic text shows the same anchor several times in a row.
+    Lengths and places count symbols.
     """
-    data, offsets = bytes_of(texts)
+    data, offsets = symbols_of(texts)
     changes, places = _minimizers(data, window, anchor)
     cuts = np.union1d(changes, offsets[:-1][np.diff(offsets) >= window])
     owners = np.searchsorted(offsets, cuts, "right") - 1
     inside = cuts + window <= offsets[owners + 1]
     cuts, owners = cuts[inside], owners[inside]
     places = places[np.searchsorted(changes, cuts, "right") - 1]
-    hashes = hash_spans(data, places, np.full(len(places), anchor)).view(np.int64)
+    lengths = np.full(len(places), anchor * data.itemsize)
+    hashes = hash_spans(data.view(np.uint8), places * data.itemsize, lengths).view(np.int64)
 
     firsts = run_starts(owners, hashes, (cuts - offsets[owners]) // window)
     sightings = np.diff(firsts, append=len(cuts))
@@ -54,10 +63,12 @@ def segments_of(texts: pa.Array, window: int, anchor: int) -> pa.Array:
 
 def _minimizers(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the anchor moves, and where it lies from each of them on."""
-    words, choices, windows = eight_bytes_at(data), window - anchor + 1, len(data) - window + 1
+    heads = eight_bytes_at(data.view(np.uint8))[:: data.itemsize]
+    in_anchor = LOW_BYTES[min(anchor * data.itemsize, 8)]
+    choices, windows = window - anchor + 1, len(data) - window + 1
     changes, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for start in range(0, windows, _BLOCK):
-        keys = words[start : min(start + _BLOCK, windows) + choices - 1] & LOW_BYTES[min(anchor, 8)]
+        keys = heads[start : min(start + _BLOCK, windows) + choices - 1] & in_anchor
         keys *= GOLDEN_GAMMA
         keys &= ~_PLACE
         keys |= np.arange(len(keys), dtype=np.uint64)

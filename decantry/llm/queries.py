@@ -17,6 +17,7 @@ from decantry.llm.repeated_passages import remove_repeated_passages
 SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_EPOCHS = 1.5
 MAX_EPOCHS = 2
+PASSAGE_WORDS = 51
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -58,13 +59,20 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to repeats of 400 bytes, and a digest of what it keeps."""
-    return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
+    """What every document loses to repeats of 400 bytes, and a digest of what it keeps.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    in_runs = F.aggregate(
+        "repeated_words", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]
+    )
+    return remove_repeated_passages(read_corpus_table(spark, data_dir), words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_runs.alias("n_repeated_words"),
     )
 
 

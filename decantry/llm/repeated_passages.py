@@ -9,12 +9,14 @@ strings always meet in one:
 3. Each home gets a ``RunLengthIndex``, whose matching statistics mark the long matches.
 4. An anchor that is too common for one task gets no home. Its segments go through the same steps
    as texts of their own, where equal ones collapse and longer anchors tell the others apart.
+
+The same search runs over words, to mark repeats that are too short in bytes or spaced differently.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,26 +25,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decantry.llm.anchors import SEGMENTS, segments_of
-from decantry.llm.arrays import bytes_of, offsets_of, owners_of, sizes_of, slices_of
+from decantry.llm.anchors import SEGMENTS, SymbolReader, segments_of
+from decantry.llm.arrays import binary_array, bytes_of, offsets_of, owners_of, sizes_of, slices_of
 from decantry.llm.batches import PIECE_SIZE, groups_in, pieces_of, piecewise_udf, whole, with_fields
 from decantry.llm.grouping import content_key
 from decantry.llm.run_length_index import RunLengthIndex
 from decantry.llm.scratch import Scratch, measured_broadcasts
+from decantry.llm.words import hash_words
 from decantry.llm.workers import prepare_workers
 from decantry.operators.copies import drop_copies
 from decantry.operators.narrowing import narrow_to
 from decantry.operators.skew import join_spread
 
-_HOME_BYTES = 4_096
+_HOME_SYMBOLS = 4_096
 _INDEX_BYTES = 1 << 16
 _REMEMBERED_SEGMENTS = 1 << 16
 _SPANS = "key binary, start long, end long"
 _PASSAGES = f"{_SPANS}, home long, text binary"
+_RUNS = "array<struct<start long, end long>>"
 _SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = 128) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, length: int = 400, crowd: int = 128, words: int | None = None
+) -> DataFrame:
     """Cut out each byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
     Returns ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as byte offsets, and the ``kept``
@@ -50,46 +56,83 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = 12
     cross documents, may overlap themselves, and are judged on the input; every occurrence goes, so
     repeated rows remove each other. An anchor of more than ``crowd`` segments is refined before it
     is indexed, which changes the work but not the result.
+
+    With ``words``, a second search adds ``repeated_words``: the maximal runs, as word offsets into
+    the input, that lie in a sequence of so many words which also starts elsewhere, whatever the
+    white space and the case of A to Z. They are only marked, and do not change what is removed.
     """
     prepare_workers(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", text.alias("text"), content_key(text).alias("key"))
-    anchors = sorted({max(length // 4, 1), length - length // 16, length})
     with measured_broadcasts(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-        found = _Search(length, crowd, scratch).spans(texts.drop("doc_id"), anchors)
-        spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-        by_text = scratch.result(found.groupBy("key").agg(spans))
-    cut_out = F.arrow_udf(_cut_out, "removed array<struct<start long, end long>>, kept binary")
+        found = _Search(_BYTES, length, crowd, scratch).by_text(texts)
+        if words:
+            in_words = _Search(_WORDS, words, crowd, scratch).by_text(texts)
+            runs = piecewise_udf(_as_runs, _RUNS)("spans").alias("runs")
+            found = found.join(in_words.select("key", runs), "key", "full")
+        by_text = scratch.result(found)
+    cut_out = F.arrow_udf(_cut_out, f"removed {_RUNS}, kept binary")
     # Spark's estimate counts one span for each list, however long, so it must not pick a broadcast.
     marked = join_spread(texts, by_text.hint("merge"), ["key"], "left", ["doc_id"])
+    marks = [F.coalesce("runs", F.array()).alias("repeated_words")] if words else []
     return with_fields(marked, cut_out("text", "spans")).select(
-        "doc_id", F.length("text").cast("long").alias("n_bytes"), "removed", "kept"
+        "doc_id", F.length("text").cast("long").alias("n_bytes"), "removed", "kept", *marks
     )
 
 
+@dataclass(frozen=True)
+class _Unit:
+    """What a search counts in: how texts become symbols, and how one is taken apart and joined."""
+
+    symbols_of: SymbolReader
+    split: Callable[[bytes], Sequence]
+    join: Callable[[Sequence], bytes]
+
+
+def _word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    # A view, because a cast would refuse bytes that are no valid UTF-8.
+    return hash_words(binary_array(*bytes_of(texts)).view(pa.string()))
+
+
+_BYTES = _Unit(bytes_of, bytes, bytes)
+_WORDS = _Unit(_word_symbols, lambda text: text.lower().split(), b" ".join)
+
+
 @dataclass(frozen=True)
 class _Search:
+    unit: _Unit
     length: int
     crowd: int
     scratch: Scratch
 
+    def by_text(self, texts: DataFrame) -> DataFrame:
+        """The ``key`` and the sorted ``spans`` of each text that holds a repeat."""
+        anchors = sorted({max(self.length // 4, 1), self.length - self.length // 16, self.length})
+        spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        return self.spans(texts.select("key", "text"), anchors).groupBy("key").agg(spans)
+
     def spans(self, texts: DataFrame, anchors: Sequence[int]) -> DataFrame:
         """The ``key``, ``start`` and ``end`` of spans that together cover all repeats."""
         texts = texts.where(F.length("text") >= self.length)
-        cut = piecewise_udf(partial(segments_of, window=self.length, anchor=anchors[0]), SEGMENTS)
+        cut = partial(
+            segments_of, window=self.length, anchor=anchors[0], symbols_of=self.unit.symbols_of
+        )
         distinct = self.scratch.store(
-            texts.select("key", F.length("text").alias("size"), cut("text").alias("segments"))
-            .groupBy("key", "size", "segments")
+            texts.select("key", piecewise_udf(cut, SEGMENTS)("text").alias("segments"))
+            .groupBy("key", "segments")
             .count()
             .withColumn("node", F.monotonically_increasing_id())
         )
-        copied = distinct.where("count > 1").selectExpr("key", "0L AS start", "bigint(size) AS end")
-        cutter = _Cutter(self.length, anchors_are_windows=len(anchors) == 1)
+        copied = distinct.where("count > 1 AND size(segments) > 0").selectExpr(
+            "key", "0L AS start", "bigint(array_max(segments.end)) AS end"
+        )
+        cutter = _Cutter(self.unit, self.length, anchors_are_windows=len(anchors) == 1)
         passages = self.scratch.store(
             self._shared_segments(texts, distinct).mapInArrow(cutter.passages, _PASSAGES)
         )
         housed = passages.where("home IS NOT NULL").repartition("home").sortWithinPartitions("home")
-        matches = housed.mapInArrow(partial(_long_matches, length=self.length), _SPANS)
+        match = partial(_long_matches, length=self.length, symbols_of=self.unit.symbols_of)
+        matches = housed.mapInArrow(match, _SPANS)
         settled = passages.where("text IS NULL").select("key", "start", "end")
         spans = copied.union(matches).union(settled)
 
@@ -106,7 +149,7 @@ class _Search:
     def _shared_segments(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
         """Each text with its segments that share an anchor, and their homes unless crowded."""
         segments = distinct.select("node", F.inline("segments"))
-        stretch = F.expr(f"shiftleft(xxhash64(node), 20) | start div {_HOME_BYTES}")
+        stretch = F.expr(f"shiftleft(xxhash64(node), 20) | start div {_HOME_SYMBOLS}")
         homes = (
             segments.groupBy("anchor")
             .agg(
@@ -132,6 +175,7 @@ class _Cutter:
     because its anchor is a whole window, or because the task has passed on two equal ones already.
     """
 
+    unit: _Unit
     length: int
     anchors_are_windows: bool
 
@@ -146,10 +190,11 @@ class _Cutter:
         starts, ends, homes = piece["segments"].flatten().flatten()
         starts, ends, home = starts.to_numpy(), ends.to_numpy(), homes.fill_null(0).to_numpy()
         owners = owners_of(offsets_of(sizes_of(piece["segments"])))
-        texts, housed = piece["text"].to_pylist(), np.asarray(homes.is_valid())
+        texts = [self.unit.split(text) for text in piece["text"].to_pylist()]
+        housed = np.asarray(homes.is_valid())
 
         def content(first: int, last: int) -> bytes:
-            return texts[owners[first]][starts[first] : ends[last]]
+            return self.unit.join(texts[owners[first]][starts[first] : ends[last]])
 
         settled = ~housed
         for at in () if self.anchors_are_windows else np.flatnonzero(settled).tolist():
@@ -172,9 +217,11 @@ class _Cutter:
         )
 
 
-def _long_matches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _long_matches(
+    batches: Iterator[pa.RecordBatch], length: int, symbols_of: SymbolReader
+) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
-        index = RunLengthIndex.build(*bytes_of(shard["text"]))
+        index = RunLengthIndex.build(*symbols_of(shard["text"]))
         passages, starts, ends = index.long_matches(length)
         shifts = shard["start"].to_numpy()[passages]
         yield pa.record_batch(
@@ -205,6 +252,10 @@ def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
             )
 
 
+def _as_runs(spans: pa.Array) -> pa.Array:
+    return pa.array(map(_merged, spans.to_pylist()), _SPAN_LISTS)
+
+
 def _merged(spans: Sequence[dict]) -> list[tuple[int, int]]:
     """Sorted spans as maximal runs; spans that touch become one."""
     runs = []

@@ -32,9 +32,14 @@ class RunLengthIndex:
 
     @classmethod
     def build(cls, data: np.ndarray, offsets: np.ndarray) -> RunLengthIndex:
-        """Index one or more passages, given as bytes end to end and the offsets that part them."""
-        numbers = np.arange(len(offsets) - 1)
-        symbols = np.insert(data.astype(np.int32), offsets[1:], 256 + numbers)
+        """Index one or more passages, given as symbols end to end and the offsets that part them.
+
+        Symbols wider than a byte are replaced by their ranks, and the terminators follow those.
+        """
+        numbers, alphabet = np.arange(len(offsets) - 1), range(256)
+        if data.itemsize > 1:
+            alphabet, data = np.unique(data, return_inverse=True)
+        symbols = np.insert(data.astype(np.int32), offsets[1:], len(alphabet) + numbers)
         suffixes, ranks_by_level = _sort_suffixes(symbols)
         transform = symbols[suffixes - 1]
         starts = run_starts(transform)

@@ -38,6 +38,18 @@ def plain_removal(texts, length):
         yield len(text), runs, bytes(compress(text, keep))
 
 
+def plain_word_runs(texts, length):
+    """For each text the runs of words that repeated windows cover, by counting every window."""
+    texts = [tuple((text or "").encode().lower().split()) for text in texts]
+    windows = [[text[at : at + length] for at in range(len(text) - length + 1)] for text in texts]
+    counts = Counter(window for some in windows for window in some)
+    for own in windows:
+        starts = [at for at, window in enumerate(own) if counts[window] > 1]
+        covered = {start + step for start in starts for step in range(length)}
+        edges = sorted(covered ^ {at + 1 for at in covered})
+        yield list(zip(edges[::2], edges[1::2]))
+
+
 def corpus() -> list[str | None]:
     chance = random.Random(4)
     passage, original, long = prose(chance, 25), prose(chance, 150), prose(chance, 30_000)
@@ -61,9 +73,10 @@ def test_exactly_the_repeated_bytes_go(request, session, crowd):
 
 def test_the_report_agrees_with_counting_windows(spark):
     ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in given_rows()))
+    repeated = [sum(end - start for start, end in runs) for runs in plain_word_runs(texts, 51)]
     expected = [
-        (at, size, size - len(kept), len(runs), sha256(kept))
-        for at, (size, runs, kept) in zip(ids, plain_removal(texts, 400))
+        (at, size, size - len(kept), len(runs), sha256(kept), words)
+        for at, (size, runs, kept), words in zip(ids, plain_removal(texts, 400), repeated)
     ]
     assert any(row[2] for row in expected)
     assert rows_of(report_repeated_passages(spark, data_folder("sf0.001"))) == expected
@@ -138,3 +151,23 @@ def test_the_report_goes_by_the_bytes_of_a_passage_and_not_by_its_words(spark, t
     documents(spark, [*texts, alone.ljust(500, "z")]).write.parquet(f"{tmp_path}/documents.parquet")
     report = rows_of(report_repeated_passages(spark, str(tmp_path)), "n_bytes", "n_removed")
     assert report == [(401, 0), (401, 0), (402, 400), (402, 400), (500, 0)]
+
+
+def test_the_report_counts_repeats_of_over_fifty_words_too_short_to_remove(spark, tmp_path):
+    # Made up for the test: 50 and 51 words, each twice, and 60 words that occur once.
+    fifty, more, alone = (" ".join(f"w{n}{at:02d}" for at in range(n)) for n in (50, 51, 60))
+    reflowed = more.upper().replace(" ", "\r\n")
+    texts = [f"a {fifty} b", f"c {fifty} d", f"e {more} f", f"g {reflowed} h", alone, None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    report = report_repeated_passages(spark, str(tmp_path))
+    expected = [(at, 0, words) for at, words in enumerate([0, 0, 51, 51, 0, 0])]
+    assert rows_of(report, "doc_id", "n_removed", "n_repeated_words") == expected
+
+
+@pytest.mark.parametrize("session, crowd", [("spark", 128), ("strained", 2)])
+def test_exactly_the_repeated_words_are_marked_and_no_more_is_removed(request, session, crowd):
+    texts = [*corpus(), *["too few words to count"] * 2, "ha " * 9, "ho " * 10, "la di " * 200]
+    found = enumerate(zip(plain_removal(texts, 40), plain_word_runs(texts, 9)))
+    docs = documents(request.getfixturevalue(session), texts)
+    result = remove_repeated_passages(docs, 40, crowd, words=9)
+    assert rows_of(result) == [(at, *removal, runs) for at, (removal, runs) in found]
